@@ -1,0 +1,245 @@
+"""Load a news-metadata feed into an article store, and query it."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from newsweir.functions.periods import FIRST_MONTH, Grain
+from newsweir.functions.relevance import HOME, Relevance
+from newsweir.operators.categories import Categories
+from newsweir.operators.control import ERROR
+from newsweir.plans.categories.views import ThematicViews
+from newsweir.plans.loads import jobs
+from newsweir.plans.loads.batches import BadRows, BatchOutcome
+from newsweir.plans.loads.monitoring import verify_loads
+from newsweir.reports import all_reports
+from newsweir.scratch import tidy
+from newsweir.session import get_session
+from newsweir.sources import json_export, schemas
+from newsweir.sources.feed import read_feed
+from newsweir.sources.snapshot import Snapshot
+from newsweir.sources.store import ArticleStore, StoreError
+from newsweir.streaming.feed import start_ingest
+from newsweir.streaming.runtime import watch_folder
+
+EXIT_OK, EXIT_NEEDS_ATTENTION, EXIT_REFUSED = 0, 1, 2
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_FLAG = {"action": "store_true"}
+_OPTIONS = {
+    "--store": {"required": True, "help": "root folder of the store"},
+    "--feed": {"required": True, "help": "Parquet feed, best stored in one folder per ingest_date"},
+    "--today": {**_DAY, "help": "the day taken as today"},
+    "--country": {"default": HOME.country_code, "help": "location code of the country"},
+    "--outlet-mark": {"default": HOME.outlet_mark, "help": "text that marks the country's outlets"},
+    "--strict-outlets": {**_FLAG, "help": "require the mark to be a whole label of the host"},
+    "--quarantine": {**_FLAG, "help": "set bad rows aside instead of failing their batch"},
+    "--start": {**_DAY, "required": True, "help": "first day"},
+    "--end": {**_DAY, "required": True, "help": "day after the last"},
+    "--inclusive-end": {**_FLAG, "help": "take the end day too"},
+    "--first-month": {**_DAY, "default": FIRST_MONTH, "help": "where history begins"},
+    "--closed-months-only": {**_FLAG, "help": "leave the running month to the daily update"},
+    "--months-per-pass": {"type": int, "help": "record progress after this many months"},
+    "--snapshot": {"help": "folder of existing tables to move in"},
+    "--rules": {"required": True, "help": "Parquet table of category, kind and value"},
+    "--loaded-since": {**_DAY, "help": "only add the articles loaded from this day on"},
+    "--to": {"required": True, "help": "folder to write"},
+    "--format": {"choices": json_export.FORMATS, "default": "parquet"},
+    "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
+    "--every": {"help": "keep running and look for files at this interval, such as '15 minutes'"},
+    "--data": {"required": True, "help": "root folder of a store, or a folder of snapshot tables"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
+    "query": {"help": "Spark SQL over articles, staging, quarantine, batch_control and daily_control"},
+    "name": {"help": "one of the names that the command 'reports' lists"},
+}
+_SOURCE = ("--store", "--feed", "--country", "--outlet-mark", "--strict-outlets")
+
+
+def _takes(*options: str) -> Callable:
+    """Mark a method of :class:`Commands` as a command with these options."""
+
+    def mark(method: Callable) -> Callable:
+        method.options = options
+        return method
+
+    return mark
+
+
+class Commands:
+    """One method per command. It returns true if something needs an operator's attention."""
+
+    def __init__(self, arguments: argparse.Namespace):
+        self.arguments = arguments
+
+    @_takes("--store", "--snapshot")
+    def setup(self) -> None:
+        """Create the store's tables, optionally filled with existing rows."""
+        store = self._store()
+        if self.arguments.snapshot:
+            for name, rows in Snapshot(get_session(), self.arguments.snapshot).store_tables().items():
+                if store.tables[name].read().isEmpty():
+                    store.adopt(name, rows)
+                else:
+                    print(f"{name} has rows already and is left as it is")
+        store.create()
+
+    @_takes(*_SOURCE, "--today", "--quarantine", "--first-month", "--closed-months-only", "--months-per-pass")
+    def backfill(self) -> bool:
+        """Load every month that is not done."""
+        given = self.arguments
+        return self._load(
+            jobs.backfill,
+            today=self._today(),
+            bad_rows=self._bad_rows(),
+            first_month=given.first_month,
+            closed_months_only=given.closed_months_only,
+            months_per_pass=given.months_per_pass,
+        )
+
+    @_takes(*_SOURCE, "--today", "--quarantine")
+    def daily(self) -> bool:
+        """Load the days after the latest stored article, through yesterday."""
+        return self._load(jobs.update_daily, today=self._today(), bad_rows=self._bad_rows())
+
+    @_takes(*_SOURCE, "--today")
+    def catch_up(self) -> bool:
+        """Load every day that failed or was missed."""
+        return self._load(jobs.catch_up, today=self._today())
+
+    @_takes(*_SOURCE)
+    def rebuild(self) -> bool:
+        """Fill a new store from the whole feed."""
+        return self._load(jobs.rebuild)
+
+    @_takes(*_SOURCE, "--start", "--end", "--inclusive-end")
+    def load_range(self) -> bool:
+        """Load one range of days as a single batch."""
+        given = self.arguments
+        days = {"start": given.start, "end": given.end, "inclusive_end": given.inclusive_end}
+        return _print_outcomes([jobs.load_days(self._store(), self._feed(), relevance=self._relevance(), **days)])
+
+    @_takes("--store")
+    def load_staged(self) -> bool:
+        """Transform and insert the batch that lies in staging."""
+        return _print_outcomes([jobs.load_staged(self._store())])
+
+    @_takes(*_SOURCE)
+    def repair(self) -> None:
+        """Replace articles stored without themes by copies that have some."""
+        print(f"{jobs.repair_themeless(self._store(), self._feed(), relevance=self._relevance())} articles repaired")
+
+    @_takes(*_SOURCE, "--checkpoint", "--every")
+    def stream(self) -> None:
+        """Load the feed's files as they appear."""
+        given = self.arguments
+        feed = watch_folder(get_session(), given.feed, schemas.FEED)
+        start_ingest(feed, given.checkpoint, given.store, self._relevance(), given.every).awaitTermination()
+
+    @_takes("--store", "--today")
+    def verify(self) -> bool:
+        """Show the months that failed, have failed days or have no articles."""
+        store = self._store()
+        controls = [store.control[grain].read() for grain in (Grain.MONTH, Grain.DAY)]
+        months = sorted(verify_loads(store.articles.read(), *controls, self._today()).collect())
+        troubled = [month for month in months if month.needs_attention]
+        for month in troubled:
+            print(f"{month.month_start} {month.status}: {month.error_days} failed days, {month.n_articles} articles")
+        if months:
+            print(f"{months[0].total_articles} articles, the latest of {months[0].last_published_day}")
+        return bool(troubled)
+
+    @_takes("--store", "--rules", "--to", "--loaded-since")
+    def views(self) -> None:
+        """Publish the thematic views, or add recent articles to them."""
+        given, articles = self.arguments, self._store().articles.read()
+        views = ThematicViews(get_session(), given.to)
+        categories = Categories(get_session().read.schema(schemas.RULES).parquet(given.rules))
+        if given.loaded_since:
+            views.add(articles.where(articles.loaded_at >= given.loaded_since), categories)
+        else:
+            views.publish(articles, categories)
+
+    @_takes("--store", "--to", "--format")
+    def export(self) -> None:
+        """Write the articles with their nested columns as JSON text."""
+        json_export.write_export(self._store().articles.read(), self.arguments.to, self.arguments.format)
+
+    @_takes("query", "--store", "--output")
+    def sql(self) -> None:
+        """Run a query on the store's tables."""
+        self._store().register_views()
+        self._deliver(get_session().sql(self.arguments.query))
+
+    @_takes()
+    def reports(self) -> None:
+        """List the reports."""
+        for name, report in all_reports().items():
+            print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
+
+    @_takes("name", "--data", "--today", "--output")
+    def report(self) -> None:
+        """Run one report."""
+        report = all_reports()[self.arguments.name]
+        dated = {"today": self._today()} if "today" in inspect.signature(report).parameters else {}
+        self._deliver(report(get_session(), self.arguments.data, **dated))
+
+    def _store(self) -> ArticleStore:
+        return ArticleStore(get_session(), self.arguments.store)
+
+    def _feed(self) -> DataFrame:
+        return read_feed(get_session(), self.arguments.feed)
+
+    def _today(self) -> date:
+        return self.arguments.today or date.today()
+
+    def _relevance(self) -> Relevance:
+        return Relevance(self.arguments.country, self.arguments.outlet_mark, self.arguments.strict_outlets)
+
+    def _bad_rows(self) -> BadRows:
+        return BadRows.QUARANTINE if self.arguments.quarantine else BadRows.FAIL_BATCH
+
+    def _load(self, job: Callable[..., list[BatchOutcome]], **parameters: object) -> bool:
+        return _print_outcomes(job(self._store(), self._feed(), relevance=self._relevance(), **parameters))
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self.arguments.output:
+            result.write.parquet(self.arguments.output)
+        else:
+            result.show(truncate=60)
+
+
+def _print_outcomes(outcomes: Sequence[BatchOutcome]) -> bool:
+    for batch in outcomes:
+        counts = f"{batch.rows_loaded} extracted, {batch.rows_rejected} rejected, {batch.rows_inserted} inserted"
+        print(f"{batch.batch_start} {batch.status}: {counts}")
+    if not outcomes:
+        print("Nothing to load.")
+    return any(batch.status == ERROR for batch in outcomes)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="newsweir", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    options = _OPTIONS | {"name": {**_OPTIONS["name"], "choices": list(all_reports()), "metavar": "name"}}
+    for name, method in vars(Commands).items():
+        if hasattr(method, "options"):
+            command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+            command.set_defaults(run=method)
+            for option in method.options:
+                command.add_argument(option, **options[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit code tells a scheduler whether a batch failed (1) or the job refused to run (2)."""
+    arguments = _parser().parse_args(argv)
+    try:
+        with tidy():
+            return EXIT_NEEDS_ATTENTION if arguments.run(Commands(arguments)) else EXIT_OK
+    except StoreError as refusal:
+        print(refusal, file=sys.stderr)
+        return EXIT_REFUSED

@@ -1,5 +1,6 @@
 """Calendar arithmetic on dates and zone-less times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from enum import Enum
 
@@ -20,6 +21,12 @@ def month_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Whether the date in ``column`` is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def whole_calendar() -> WindowSpec:
     """A window over a result that has one row per day, month or year.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsweir.functions.building import built_once
 from newsweir.functions.casts import safe_timestamp
 from newsweir.functions.logic import is_filled
 
@@ -14,6 +15,7 @@ BAD_DATE = "bad_date"
 _CONTENT_COLUMNS = ("v2themes", "v2organizations", "v2persons", "v2locations")
 
 
+@built_once
 def reject_reason() -> Column:
     """Why the store cannot take the record, or null if it can. A missing date is fine; an impossible one is not."""
     date = F.col("date")
@@ -26,6 +28,7 @@ def is_sound() -> Column:
     return reject_reason().isNull()
 
 
+@built_once
 def published_day() -> Column:
     """The calendar day of the record's date; null if that is missing or unreadable."""
     return safe_timestamp(F.col("date")).cast("date")
@@ -36,6 +39,7 @@ def has_themes() -> Column:
     return is_filled(F.col("v2themes"))
 
 
+@built_once
 def content_chars() -> Column:
     """Code points in the theme, organization, person and location texts together."""
     return sum(F.coalesce(F.length(name), F.lit(0)) for name in _CONTENT_COLUMNS)
@@ -43,6 +47,6 @@ def content_chars() -> Column:
 
 def row_digest(columns: Sequence[str]) -> Column:
     """A SHA-256 that stands in for whole rows in a shuffle. Lengths keep columns, and null and empty, apart."""
-    texts = [F.col(name).cast("string") for name in columns]
-    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
-    return F.sha2(F.concat_ws("|", *lengths, *texts), 256)
+    texts = [f"string(`{name}`)" for name in columns]
+    lengths = [f"coalesce(octet_length({text}), -1)" for text in texts]
+    return F.sha2(F.expr(f"concat_ws('|', {', '.join(lengths + texts)})"), 256)

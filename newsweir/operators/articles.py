@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions import parsing
+from newsweir.functions.building import built_once
 from newsweir.functions.casts import safe_timestamp
 from newsweir.functions.periods import wall_time
 from newsweir.functions.records import is_sound
@@ -40,9 +41,9 @@ class LoadStamp:
         return F.col("loaded_at") == wall_time(self.loaded_at)
 
 
-def parse_articles(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
-    """The 17 typed article columns of each raw row: one projection, no shuffle."""
-    return rows.select(
+@built_once
+def _parsed_columns() -> tuple[Column, ...]:
+    return (
         F.col("gkgrecordid").alias("gkg_record_id"),
         safe_timestamp(F.col("date")).alias("published_at"),
         F.col("sourcecollectionidentifier").alias("media_type"),
@@ -58,11 +59,15 @@ def parse_articles(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
         parsing.amount_mentions(F.col("amounts")).alias("mentioned_amounts"),
         parsing.null_if_empty(F.col("quotations")).alias("mentioned_quotes"),
         parsing.name_mentions(F.col("allnames")).alias("additional_names"),
-        wall_time(stamp.loaded_at).alias("loaded_at"),
-        stamp.batch_id().alias("extraction_batch_id"),
     )
 
 
+def parse_articles(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
+    """The 17 typed article columns of each raw row: one projection, no shuffle."""
+    audit = wall_time(stamp.loaded_at).alias("loaded_at"), stamp.batch_id().alias("extraction_batch_id")
+    return rows.select(*_parsed_columns(), *audit)
+
+
 def new_records(
     rows: DataFrame, stored: DataFrame, earliest: str | None = None, id_bytes: int | None = None
 ) -> DataFrame:

@@ -19,10 +19,10 @@ def keep_best_copy(rows: DataFrame, keys: Sequence[str] = ("gkgrecordid",), earl
     Results can be chosen from again: an ``n_copies`` column in ``rows`` is added up.
     """
     payload = [name for name in rows.columns if name not in (*keys, "n_copies")]
-    order = [F.col(earliest).alias("arrival")] if earliest else []
+    order = [earliest] if earliest else []
     order += [(~has_themes()).alias("lacks_themes"), (-content_chars()).alias("shortfall")]
-    for name in payload:
-        order += [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
+    nulls_last = ", ".join(f"`{name}` IS NULL AS `lacks_{name}`, `{name}`" for name in payload)
+    best = F.min(F.struct(*order, F.expr(f"struct({nulls_last}) AS copy")))["copy"]
     n_copies = F.sum("n_copies") if "n_copies" in rows.columns else F.count("*")
-    chosen = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("best"), n_copies.alias("n_copies"))
-    return chosen.select(*keys, *[f"best.{name}" for name in payload], "n_copies")
+    chosen = rows.groupBy(*keys).agg(best.alias("best"), n_copies.alias("n_copies"))
+    return chosen.selectExpr(*keys, *[f"best.`{name}`" for name in payload], "n_copies")

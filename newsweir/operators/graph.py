@@ -1,14 +1,16 @@
 """Algorithms on undirected graphs held in DataFrames. Each step is a join and an aggregation."""
 
-import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
-from newsweir.operators.joins import fits_broadcast, heaviest_keys, join_spread, measure, size_in_bytes
+from newsweir.operators.joins import even_part, fits_broadcast, heaviest_keys, join_spread, measure, row_bytes
 from newsweir.scratch import materialize
 
 # What a node sends in one step (its name, another node's and a few numbers) against the size of its own row.
@@ -50,7 +52,7 @@ class Graph:
         degrees = edges.groupBy("node").agg(F.count("*").alias("n_partners"), F.sum("weight").alias("strength"))
         nodes = materialize(degrees)
         loops = nodes.select("node", F.col("node").alias("partner"), F.lit(0).alias("weight"))
-        sizes = nodes.agg(F.count("*"), total("strength"), size_in_bytes(nodes.schema.fields)).first()
+        sizes = nodes.agg(F.count("*"), total("strength"), total(row_bytes(nodes.schema.fields))).first()
         return cls(edges.unionByName(loops), nodes, *sizes)
 
     def send(self, state: DataFrame, state_bytes: int | None = None, edges: DataFrame | None = None) -> DataFrame:
@@ -60,10 +62,26 @@ class Graph:
         ``state_bytes`` is needed where there is more than one row per node.
         """
         edges = self.edges if edges is None else edges
-        if fits_broadcast(state.sparkSession, state_bytes or _STATE_PER_NODE_ROW * self.node_bytes):
+        if self._is_small(state_bytes):
             return edges.join(F.broadcast(state), "node")
         return join_spread(edges, materialize(state), self._hubs)
 
+    @contextmanager
+    def settled_edges(self) -> Iterator[None]:
+        """Inside the block, a large graph's edges stay partitioned by node, so that a step shuffles only the state."""
+        if self._is_small():
+            yield
+            return
+        settled = even_part(self.edges, self._hubs).persist(StorageLevel.DISK_ONLY)
+        try:
+            settled.count()
+            yield
+        finally:
+            settled.unpersist()
+
+    def _is_small(self, state_bytes: int | None = None) -> bool:
+        return fits_broadcast(self.nodes.sparkSession, state_bytes or _STATE_PER_NODE_ROW * self.node_bytes)
+
     @cached_property
     def _hubs(self) -> DataFrame:
         return materialize(heaviest_keys(self.nodes, ["node"], "n_partners"))
@@ -80,21 +98,23 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
         return graph.nodes.withColumn("score", F.lit(0.0))
     teleport, even = (1 - damping) / graph.n_nodes, F.lit(1 / graph.n_nodes)
     is_own = F.col("node") == F.col("partner")
-    own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in ("n_partners", "strength", "guess", "earlier")]
+    kept = ("n_partners", "strength", "guess", "earlier", "boost")
+    own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in kept]
     score = (teleport + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))).alias("score")
-
-    state, boost = graph.nodes.withColumns({"guess": even, "earlier": even}), 1.0
-    for step in itertools.count(1):
-        heard = graph.send(state).groupBy(F.col("partner").alias("node")).agg(*own, score)
-        state = heard.withColumns(
-            {
-                "residual": F.abs(F.col("score") - F.col("guess")),
-                "guess": F.col("earlier") + boost * (F.col("score") - F.col("earlier")),
-                "earlier": F.col("guess"),
-            }
-        )
-        boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
-        if step % _STEPS_PER_TABLE == 0:
+    # The acceleration factor travels in a column, so that every step runs the same generated code. The first step,
+    # where it is null, is a plain one.
+    advanced = {
+        "residual": F.abs(F.col("score") - F.col("guess")),
+        "guess": F.coalesce(F.col("earlier") + F.col("boost") * (F.col("score") - F.col("earlier")), "score"),
+        "earlier": F.col("guess"),
+        "boost": 1 / (1 - damping**2 * F.coalesce("boost", F.lit(2.0)) / 4),
+    }
+    receiver = F.col("partner").alias("node")
+    state = graph.nodes.withColumns({"guess": even, "earlier": even, "boost": F.lit(None).cast("double")})
+    with graph.settled_edges():
+        while True:
+            for _ in range(_STEPS_PER_TABLE):
+                state = graph.send(state).groupBy(receiver).agg(*own, score).withColumns(advanced)
             state = materialize(state)
             if state.where(F.col("residual") > tolerance * teleport).isEmpty():
                 return state.select(*graph.nodes.columns, "score")
@@ -109,7 +129,7 @@ def nearest_origins(graph: Graph, seeds: DataFrame, group: str) -> DataFrame:
     layers = [materialize(seeds.select(*keys, F.lit(0).alias("hops"), F.col("node").alias("origin")))]
     while frontier_bytes := measure(layers[-1]):
         reached = graph.send(layers[-1], frontier_bytes).groupBy(group, F.col("partner").alias("node"))
-        reached = reached.agg(F.lit(len(layers)).alias("hops"), F.min("origin").alias("origin"))
+        reached = reached.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         # Links run both ways, so a partner that was seen before lies in one of the last two layers.
         seen = reduce(DataFrame.unionByName, layers[-2:])
         layers.append(materialize(reached.join(seen, keys, "left_anti")))

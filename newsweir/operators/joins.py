@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from newsweir.scratch import materialize
+
 BROADCAST_SETTING = "spark.newsweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -20,16 +22,15 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def size_in_bytes(fields: Sequence[StructField]) -> Column:
-    """Aggregate: the memory that these flat columns take."""
-    texts = [F.octet_length(field.name) for field in fields if isinstance(field.dataType, StringType)]
-    row = sum((F.coalesce(length, F.lit(0)) for length in texts), F.lit(_BYTES_PER_VALUE * len(fields)).cast("long"))
-    return F.coalesce(F.sum(row), F.lit(0))
+def row_bytes(fields: Sequence[StructField]) -> Column:
+    """The memory that these flat columns of one row take."""
+    texts = [f"coalesce(octet_length(`{field.name}`), 0)" for field in fields if isinstance(field.dataType, StringType)]
+    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(fields)}L", *texts]))
 
 
 def measure(table: DataFrame) -> int:
     """The size of a flat table in bytes. It runs a job, so pass something that is cheap to read."""
-    return table.agg(size_in_bytes(table.schema.fields)).first()[0]
+    return table.agg(F.sum(row_bytes(table.schema.fields))).first()[0] or 0
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -55,15 +56,21 @@ def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: str) -> DataF
     return weights.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys)
 
 
+def even_part(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """The rows without one of the :func:`heaviest_keys`, partitioned and sorted by key as a join needs them."""
+    keys = hot_keys.columns
+    return spread(rows.join(F.broadcast(hot_keys), keys, "left_anti"), *keys).sortWithinPartitions(keys)
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame) -> DataFrame:
     """Inner join in which rows with one of the :func:`heaviest_keys` stay where they are.
 
     Their part of ``lookup``, a few rows per key, is broadcast to them. The other rows are evenly spread over their
     keys and go through an ordinary shuffle. Both inputs are read twice.
     """
-    keys, hot = hot_keys.columns, F.broadcast(hot_keys)
-    hot_part = rows.join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys)
-    return hot_part.unionByName(rows.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys))
+    keys = hot_keys.columns
+    hot_part = rows.join(F.broadcast(lookup.join(F.broadcast(hot_keys), keys, "left_semi")), keys)
+    return hot_part.unionByName(even_part(rows, hot_keys).join(lookup.hint("merge"), keys))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:

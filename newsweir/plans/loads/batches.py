@@ -17,13 +17,13 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.periods import Grain, wall_time
+from newsweir.functions.periods import Grain, is_among, wall_time
 from newsweir.functions.records import is_sound, reject_reason, row_digest
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
 from newsweir.operators.copies import keep_best_copy
-from newsweir.operators.joins import size_in_bytes
+from newsweir.operators.joins import fits_broadcast, row_bytes
 from newsweir.scratch import temporary_table
 from newsweir.sources import schemas
 from newsweir.sources.feed import extract_batches
@@ -83,7 +83,7 @@ def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_r
         quarantine_bad_rows(store, rows, stamp)
     inserted = {}
     if passed:
-        usable = rows.where(~F.col("batch_start").isin(sorted(failed)))
+        usable = rows.where(~is_among("batch_start", failed))
         inserted = _append_new(store, usable, stamp, sum(tally.id_bytes for tally in passed))
     return [BatchOutcome(start, ERROR) for start in failed] + [
         BatchOutcome(tally.batch_start, DONE, tally.n_rows, tally.n_bad, inserted.get(tally.batch_start, 0))
@@ -100,11 +100,13 @@ def insert_batch(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, start:
 
 def _tally(rows: DataFrame) -> list[Row]:
     """One row of counts per batch, so the calendar bounds what is collected."""
+    is_bad, id_bytes = ~is_sound(), row_bytes([schemas.FEED["gkgrecordid"]])
     tallies = rows.groupBy("batch_start").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~is_sound()).alias("n_bad"),
+        F.count_if(is_bad).alias("n_bad"),
         F.count_if(F.isnull("gkgrecordid")).alias("n_null_ids"),
-        size_in_bytes([schemas.FEED["gkgrecordid"]]).alias("id_bytes"),
+        F.sum(id_bytes).alias("id_bytes"),
+        F.max(id_bytes).alias("longest_id"),
     )
     return tallies.collect()
 
@@ -112,14 +114,13 @@ def _tally(rows: DataFrame) -> list[Row]:
 def _failed_batches(rows: DataFrame, tallies: Sequence[Row]) -> set[date]:
     """The batches that would keep a bad copy. A bad date does no harm on a copy that loses to a sound one."""
     failed = {tally.batch_start for tally in tallies if tally.n_null_ids}
-    doubtful = [tally.batch_start for tally in tallies if tally.n_bad and not tally.n_null_ids]
-    if doubtful:
-        keys = ["batch_start", "gkgrecordid"]
-        examined = rows.where(F.col("batch_start").isin(doubtful))
-        suspects = examined.where(~is_sound()).select(keys).distinct()
-        with temporary_table(suspects) as suspect_ids:
-            spoiled = keep_best_copy(examined, keys).join(suspect_ids, keys, "left_semi").where(~is_sound())
-            failed.update(row.batch_start for row in spoiled.select("batch_start").distinct().collect())
+    if doubtful := [tally for tally in tallies if tally.n_bad and not tally.n_null_ids]:
+        examined = rows.where(is_among("batch_start", [tally.batch_start for tally in doubtful]))
+        if fits_broadcast(rows.sparkSession, sum(tally.n_bad * tally.longest_id for tally in doubtful)):
+            suspects = examined.where(~is_sound()).select("gkgrecordid")
+            examined = examined.join(F.broadcast(suspects), "gkgrecordid", "left_semi")
+        spoiled = keep_best_copy(examined, ["gkgrecordid", "batch_start"]).where(~is_sound())
+        failed.update(row.batch_start for row in spoiled.select("batch_start").distinct().collect())
     return failed
 
 

@@ -15,7 +15,7 @@ from newsweir.operators.copies import keep_best_copy
 from newsweir.plans.loads.batches import BadRows, BatchLoader, BatchOutcome, insert_batch
 from newsweir.scratch import temporary_table
 from newsweir.sources.feed import extract
-from newsweir.sources.store import ArticleStore
+from newsweir.sources.store import ArticleStore, StoreError
 
 DAILY = "daily-{batch}"
 RANGE = "range-{batch}"
@@ -23,11 +23,7 @@ REPAIR = "repair"
 ONE_DAY = timedelta(days=1)
 
 
-class StoreStateError(RuntimeError):
-    """The store is not in the state that a job needs."""
-
-
-class NoHistoryError(StoreStateError):
+class NoHistoryError(StoreError):
     """The store has no dated article from which a daily update could go on."""
 
 

@@ -186,3 +186,26 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the store's timeline."""
     snapshot = Snapshot(spark, data_dir)
     return find_gaps(snapshot.articles(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
+
+
+def find_unfetched_days(feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME) -> DataFrame:
+    """Days whose month was marked done before they were over, and that no daily batch finished either.
+
+    The backfill never returns to a done month, so their ``rows_waiting`` stay out of the store until loaded by range.
+    """
+    month = F.col("month_start")
+    rest_of_month = Grain.DAY.starts(F.greatest(month, F.col("processed_at").cast("date")), F.last_day(month))
+    finished = daily.where(F.col("status") == DONE).select(F.col("day_start").alias("ingest_date"))
+    days = (
+        monthly.where(F.col("status") == DONE)
+        .select(F.explode(rest_of_month).alias("ingest_date"), F.col("processed_at").alias("month_recorded_at"))
+        .join(finished, "ingest_date", "left_anti")
+    )
+    counted = days.join(_rows_per_day(feed, days, relevance), "ingest_date", "left").fillna(0)
+    return counted.withColumnsRenamed({"ingest_date": "day_start", "n_rows": "rows_waiting"})
+
+
+def unfetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a backfill of the running month marked done without fetching them."""
+    snapshot = Snapshot(spark, data_dir)
+    return find_unfetched_days(snapshot.feed(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))

@@ -20,7 +20,7 @@ from newsweir.plans.loads.batches import BatchLoader, BatchOutcome, insert_batch
 from newsweir.scratch import new_folder
 from newsweir.sources.feed import extract
 from newsweir.sources.snapshot import SNAPSHOT_DAY, Snapshot
-from newsweir.sources.store import KEYS, ArticleStore
+from newsweir.sources.store import KEYS, ArticleStore, StoreError
 
 log = logging.getLogger(__name__)
 
@@ -148,13 +148,13 @@ def historical_backfill(spark: SparkSession, data_dir: str, today: date = SNAPSH
 def backfill_restart(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Stop a backfill at its worst moment, restart it, and return the articles that the two runs added.
 
-    The first run writes the articles of half the open months and ends before recording any of them.
+    The first run loads half the open months, and ends when the last of them has its articles but no control row.
     """
     snapshot = Snapshot(spark, data_dir)
     store, feed = working_copy(snapshot, Grain.MONTH), snapshot.feed()
     stopped = BatchLoader(store, feed, Grain.MONTH, LoadStamp(_BY_MONTH))
     if months := stopped.pending(batches_between(spark, Grain.MONTH, FIRST_MONTH, today)):
-        stopped.insert(months[: (len(months) + 1) // 2])
+        stopped.record(stopped.insert(months[: (len(months) + 1) // 2])[:-1])
 
     reopened, restart = ArticleStore(spark, store.root), LoadStamp(_BY_MONTH)
     jobs.backfill(reopened, feed, today, stamp=restart)
@@ -215,7 +215,7 @@ def first_install_run(
     n_inserted = sum(outcome.rows_inserted for run in outcomes.values() for outcome in run)
     n_stored = store.articles.read().count()
     if n_stored != n_inserted:
-        raise jobs.StoreStateError(f"The loads inserted {n_inserted} articles, but the store holds {n_stored}.")
+        raise StoreError(f"The loads inserted {n_inserted} articles, but the store holds {n_stored}.")
     runs = [outcome_frame(spark, run).withColumn("granularity", F.lit(grain.value)) for grain, run in outcomes.items()]
     report = reduce(DataFrame.unionByName, runs)
     return report.select("granularity", "batch_start", "status", "rows_loaded", "rows_inserted")

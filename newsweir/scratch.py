@@ -11,7 +11,8 @@ from newsweir.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_here: set[str] = set()
+# The working folders that this process made, with the session that can reach each.
+_made_here: dict[str, SparkSession] = {}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh working folder inside the cluster's shared folder."""
     folder = f"{_shared_root(spark)}/newsweir-{purpose}-{uuid.uuid4().hex}"
-    _made_here.add(folder)
+    _made_here[folder] = spark
     return folder
 
 
@@ -37,9 +38,8 @@ def _written(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    _made_here.remove(folder)
-    files.remove(spark, folder)
+def _remove(folder: str) -> None:
+    files.remove(_made_here.pop(folder), folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -57,15 +57,15 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(frame, folder)
     finally:
-        _remove(frame.sparkSession, folder)
+        _remove(folder)
 
 
 @contextmanager
-def tidy(spark: SparkSession) -> Iterator[None]:
+def tidy() -> Iterator[None]:
     """Remove the working folders made inside the block when it ends; consume lazy results before then."""
     earlier = set(_made_here)
     try:
         yield
     finally:
-        for folder in _made_here - earlier:
-            _remove(spark, folder)
+        for folder in _made_here.keys() - earlier:
+            _remove(folder)

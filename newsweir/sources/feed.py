@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from newsweir.functions.periods import Grain
+from newsweir.functions.periods import Grain, is_among
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.sources import schemas
 
@@ -55,4 +55,4 @@ def extract_batches(feed: DataFrame, grain: Grain, starts: Sequence[date], relev
     """The relevant rows of the given months or days in one scan, each marked with its ``batch_start``."""
     rows = extract(feed, min(starts), grain.following(max(starts)), relevance)
     rows = rows.withColumn("batch_start", grain.start_of(F.col("ingest_date")))
-    return rows.where(F.col("batch_start").isin(list(starts)))
+    return rows.where(is_among("batch_start", starts))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from newsweir.functions.periods import Grain
 from newsweir.sources import schemas
+from newsweir.sources.store import ArticleStore
 
 # The day taken as "today" when a job runs on a snapshot and is given no other.
 SNAPSHOT_DAY = date(2020, 6, 18)
@@ -15,12 +16,18 @@ SNAPSHOT_DAY = date(2020, 6, 18)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Reads ``<folder>/<table>.parquet``, which may be one file or a (partitioned) folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a (partitioned) folder of files.
+
+    ``folder`` may also be the root of a live store, whose own tables are then read as they are now.
+    """
 
     spark: SparkSession
     folder: str
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
+    def _read(self, table: str, schema: StructType, in_store: str | None = None) -> DataFrame:
+        live = ArticleStore(self.spark, self.folder).tables.get(in_store)
+        if live and live.exists():
+            return live.read()
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
     def feed(self) -> DataFrame:
@@ -29,15 +36,15 @@ class Snapshot:
 
     def staging(self) -> DataFrame:
         """A landed batch that awaits its transform."""
-        return self._read("staging_batch", schemas.STAGING)
+        return self._read("staging_batch", schemas.STAGING, in_store="staging")
 
     def articles(self) -> DataFrame:
         """The stored articles, one row per id."""
-        return self._read("stored_articles", schemas.ARTICLES)
+        return self._read("stored_articles", schemas.ARTICLES, in_store="articles")
 
     def control(self, grain: Grain) -> DataFrame:
         """State of the monthly backfill or of the daily update."""
-        return self._read(grain.control_table, schemas.control(grain.key, schemas.INT))
+        return self._read(grain.control_table, schemas.control(grain.key, schemas.INT), in_store=grain.control_table)
 
     def store_tables(self) -> dict[str, DataFrame]:
         """The rows that a store takes over, by the name of its table."""

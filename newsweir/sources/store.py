@@ -16,7 +16,11 @@ KEYS = {"articles": "gkg_record_id", **{grain.control_table: grain.key for grain
 _MONTH = "published_month"
 
 
-class BrokenKeyError(ValueError):
+class StoreError(RuntimeError):
+    """The store, or what is offered to it, is not in the state that a job needs."""
+
+
+class BrokenKeyError(StoreError):
     """Rows offered to a keyed table have a null or repeated key."""
 
 

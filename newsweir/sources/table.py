@@ -16,8 +16,7 @@ _MANIFEST = "_table.json"
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in fields]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class ParquetTable:
         return None
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
