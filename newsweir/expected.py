@@ -20,7 +20,12 @@ def stated_results() -> list[str]:
     return list(_statements())
 
 
+def with_common_relations(query: str) -> str:
+    """``query`` made self-contained."""
+    common = (_PACKAGE / "common_relations.sql").read_text(encoding="utf-8")
+    return f"{common}SELECT * FROM (\n{query})"
+
+
 def expected_sql(name: str) -> str:
     """One self-contained query for the result of the report ``name``."""
-    common = (_PACKAGE / "common_relations.sql").read_text(encoding="utf-8")
-    return f"{common}SELECT * FROM (\n{_statements()[name].read_text(encoding='utf-8')})"
+    return with_common_relations(_statements()[name].read_text(encoding="utf-8"))

@@ -67,10 +67,12 @@ def find_by_location(articles: DataFrame, **fields: object) -> DataFrame:
     """
 
     def matches(mention: Column) -> Column:
-        return mention.isNotNull() & all_hold(mention[name] == value for name, value in fields.items())
+        return all_hold(mention[name] == value for name, value in fields.items())
 
-    found = articles.where(F.exists("location_mentions", matches))
-    found = found.withColumn("matching", F.filter("location_mentions", matches))
+    if not fields:
+        raise ValueError("Name at least one location field to search by.")
+    mentions = mention_fields("location_mentions", *sorted({*fields, "feature_id", "char_offset"}))
+    found = articles.where(F.exists(mentions, matches)).withColumn("matching", F.filter(mentions, matches))
     summary = {
         "n_mentions": F.size("matching"),
         "n_places": F.size(F.array_distinct(F.array_compact("matching.feature_id"))),

@@ -1,24 +1,15 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from newsweir.expected import expected_sql
-
-TABLES = (
-    "news_feed",
-    "staging_batch",
-    "stored_articles",
-    "article_reviews",
-    "batch_control",
-    "daily_control",
-    "batch_attempts",
-    "category_rules",
-    "saved_searches",
-)
+from newsweir.expected import expected_sql, with_common_relations
+from tests.building import SNAPSHOT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -26,7 +17,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view over each table of a snapshot."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SNAPSHOT_SCHEMAS:
         connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
     return connection
 
@@ -57,3 +48,16 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in wanted.types]
         assert result.dtypes == list(zip(wanted.columns, types)), (result.dtypes, wanted.columns, types)
         assert_same_rows(result.collect(), wanted.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def query_snapshot(folder: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the common relations."""
+    with connect(folder) as connection:
+        return connection.sql(with_common_relations(query)).fetchall()
