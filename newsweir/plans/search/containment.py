@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import tone
-from newsweir.functions.lists import contains_all, contains_any, text_array
+from newsweir.functions.lists import contains_all, contains_any, mention_fields, text_array
 from newsweir.functions.logic import all_hold
 from newsweir.functions.periods import wall_time
 from newsweir.sources.snapshot import Snapshot
