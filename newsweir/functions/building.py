@@ -1,10 +1,12 @@
 """Keeping large expressions cheap to build: every column operation in Python is a dozen calls into the JVM."""
 
+import json
 from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
@@ -15,6 +17,6 @@ def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
     return wraps(build)(lambda: for_context(SparkSession.active().sparkContext))
 
 
-def sql_text(value: str | None) -> str:
-    """``value`` as a SQL constant. Written as bytes it needs no escaping, whatever it holds."""
-    return "string(NULL)" if value is None else f"string(X'{value.encode().hex()}')"
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal of the given type, sent in one call however many entries it has; the optimizer folds it."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

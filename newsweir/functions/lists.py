@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsweir.functions.building import sql_text
+from newsweir.functions.building import constant
 from newsweir.functions.logic import is_true
 
 # The column that holds the free-text names of each kind.
@@ -14,7 +14,7 @@ NAME_COLUMNS = {"organization": "organization_names", "person": "person_names"}
 
 def text_array(values: Iterable[str | None]) -> Column:
     """A literal list of texts, typed even when it is empty."""
-    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)")
+    return constant(list(values), "array<string>")
 
 
 def distinct_values(values: Column | str) -> Column:

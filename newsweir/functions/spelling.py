@@ -15,8 +15,10 @@ SUFFIXES = {
 
 def fold(name: Column) -> Column:
     """``name`` in lower case, without accents, and with single inner spaces."""
-    bare = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), r"[̀-ͯ]", "")
-    return F.trim(F.regexp_replace(bare, r"\s+", " "))
+    bare = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), r"[\u0300-\u036f]", "")
+    # Most names are printable ASCII with single spaces, and can skip the replacements.
+    is_plain = ~name.rlike("[^ -~]|  ")
+    return F.trim(F.when(is_plain, F.lower(name)).otherwise(F.regexp_replace(bare, r"\s+", " ")))
 
 
 def core(name: Column, kind: str) -> Column:

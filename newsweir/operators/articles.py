@@ -12,7 +12,8 @@ from newsweir.functions.casts import safe_timestamp
 from newsweir.functions.periods import wall_time
 from newsweir.functions.records import is_sound
 from newsweir.operators.copies import keep_best_copy
-from newsweir.operators.joins import without_keys
+from newsweir.operators.keys import without_keys
+from newsweir.operators.sizes import Size
 
 # The batch label that historical loads have always carried.
 HISTORICAL = "historico"
@@ -62,20 +63,18 @@ def _parsed_columns() -> tuple[Column, ...]:
     )
 
 
-def parse_articles(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
-    """The 17 typed article columns of each raw row: one projection, no shuffle."""
+def parse_articles(rows: DataFrame, stamp: LoadStamp, *carried: str) -> DataFrame:
+    """The 17 typed article columns of each raw row, and the ``carried`` ones: one projection, no shuffle."""
     audit = wall_time(stamp.loaded_at).alias("loaded_at"), stamp.batch_id().alias("extraction_batch_id")
-    return rows.select(*_parsed_columns(), *audit)
+    return rows.select(*_parsed_columns(), *audit, *carried)
 
 
-def new_records(
-    rows: DataFrame, stored: DataFrame, earliest: str | None = None, id_bytes: int | None = None
-) -> DataFrame:
+def new_records(rows: DataFrame, stored: DataFrame, ids: Size, earliest: str | None = None) -> DataFrame:
     """The best sound copy of every id in ``rows`` that ``stored`` lacks. A stored article wins, even if poorer.
 
-    ``id_bytes`` is the size of the ids in ``rows``, if it was measured; see :func:`without_keys`.
+    ``ids`` is the measured size of the id column of ``rows``. ``earliest`` is as in :func:`keep_best_copy`.
     """
     sound = rows.where(is_sound())
     best = keep_best_copy(sound, earliest=earliest).drop("n_copies")
     taken = stored.withColumnRenamed("gkg_record_id", "gkgrecordid")
-    return without_keys(best, taken, sound.select("gkgrecordid"), id_bytes)
+    return without_keys(best, taken, sound.select("gkgrecordid"), ids)

@@ -2,55 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from newsweir.scratch import materialize
-
-BROADCAST_SETTING = "spark.newsweir.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+from newsweir.operators.sizes import fits_broadcast, materialize_sized
 
 # Once this many of the heaviest keys are set apart, no other key holds more than a thousandth of the rows.
 HOT_KEYS = 1000
 
-_BYTES_PER_VALUE = 16
-
-
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether that much data may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def row_bytes(fields: Sequence[StructField]) -> Column:
-    """The memory that these flat columns of one row take."""
-    texts = [f"coalesce(octet_length(`{field.name}`), 0)" for field in fields if isinstance(field.dataType, StringType)]
-    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(fields)}L", *texts]))
-
-
-def measure(table: DataFrame) -> int:
-    """The size of a flat table in bytes. It runs a job, so pass something that is cheap to read."""
-    return table.agg(F.sum(row_bytes(table.schema.fields))).first()[0] or 0
-
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are small to read but costly to expand over all tasks, which Spark would merge by size."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def without_keys(rows: DataFrame, table: DataFrame, keys: DataFrame, key_bytes: int | None) -> DataFrame:
-    """The ``rows`` whose key is not in ``table``, where keys are unique.
-
-    ``keys`` holds the keys of ``rows``, and ``key_bytes`` is its measured size, if known. If it fits a broadcast, the
-    table is only scanned for those keys instead of being shuffled, so a small batch stays cheap against a huge table.
-    """
-    taken = table.select(keys.columns)
-    if key_bytes is not None and fits_broadcast(rows.sparkSession, key_bytes):
-        # The table's keys are unique, so the matches are no larger than the keys looked for.
-        taken = F.broadcast(taken.join(F.broadcast(keys), keys.columns, "left_semi"))
-    return rows.join(taken, keys.columns, "left_anti")
-
-
 def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """The at most ``HOT_KEYS`` keys of greatest weight."""
     return weights.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys)
@@ -73,21 +38,28 @@ def join_spread(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame) -> Data
     return hot_part.unionByName(even_part(rows, hot_keys).join(lookup.hint("merge"), keys))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, max_bytes: int | None = None
+) -> DataFrame:
     """Inner join with a table that has one row per key, where ``rows`` may be heavily skewed.
 
-    A lookup that is measured to be small is broadcast. For a large one, its column ``weight``, which grows with a
-    key's rows, tells which keys :func:`join_spread` sets apart.
+    The lookup is written down and measured, unless the caller knows a small enough bound, ``max_bytes``. A small one is
+    broadcast. For a large one, its column ``weight``, which grows with a key's rows, tells which keys
+    :func:`join_spread` sets apart.
     """
-    if fits_broadcast(rows.sparkSession, measure(lookup)):
-        return rows.join(F.broadcast(lookup), list(keys))
-    lookup = materialize(lookup)
-    return join_spread(rows, lookup, heaviest_keys(lookup, keys, weight))
+    spark = rows.sparkSession
+    if max_bytes is None or not fits_broadcast(spark, max_bytes):
+        lookup, size = materialize_sized(lookup)
+        if not fits_broadcast(spark, size.n_bytes):
+            return join_spread(rows, lookup, heaviest_keys(lookup, keys, weight))
+    return rows.join(F.broadcast(lookup), list(keys))
 
 
-def with_group_stats(table: DataFrame, keys: Sequence[str], size: str, *stats: Column) -> DataFrame:
+def with_group_stats(
+    table: DataFrame, keys: Sequence[str], size: str, *stats: Column, max_bytes: int | None = None
+) -> DataFrame:
     """Attach to each row of a materialized table its group's row count, as ``size``, and further aggregates.
 
     This is what a window over ``keys`` would give, without moving a whole group to one task.
     """
-    return join_lookup(table, table.groupBy(*keys).agg(F.count("*").alias(size), *stats), keys, size)
+    return join_lookup(table, table.groupBy(*keys).agg(F.count("*").alias(size), *stats), keys, size, max_bytes)

@@ -57,7 +57,7 @@ def measure_overlap(articles: DataFrame, categories: Categories) -> DataFrame:
     Articles are first counted per combination of categories, so pairs are formed once per combination. The
     combination of all categories, with no articles, supplies the empty pairs.
     """
-    tagged = categories.tag(articles).groupBy(F.sort_array("memberships.category").alias("combination")).count()
+    tagged = categories.tag(articles).groupBy(F.sort_array("categories").alias("combination")).count()
     everything = categories.names.agg(F.collect_list("category").alias("combination"), F.lit(0).alias("count"))
     first, second = F.col("category_a"), F.col("category_b")
     pairs = (

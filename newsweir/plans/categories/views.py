@@ -7,7 +7,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from newsweir.functions.aggregates import tone
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.categories import Categories
-from newsweir.operators.joins import measure, without_keys
+from newsweir.operators.keys import without_keys
+from newsweir.operators.sizes import measure
 from newsweir.scratch import materialize, new_folder, temporary_table
 from newsweir.sources import schemas
 from newsweir.sources.snapshot import Snapshot
@@ -26,17 +27,14 @@ _KEY = ["category", "gkg_record_id"]
 
 
 class ThematicViews:
-    """One table with a folder per category, each holding all article columns."""
+    """One table with a folder per category, each holding all article columns.
+
+    Every task files the articles that it reads under their categories, so publishing shuffles nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ParquetTable(
-            spark,
-            path,
-            VIEW_SCHEMA,
-            "One row per research category and article that belongs to it.",
-            partition_by=("category",),
-            sort_by=("published_at",),
-        )
+        description = "One row per research category and article that belongs to it."
+        self.table = ParquetTable(spark, path, VIEW_SCHEMA, description, partition_by=("category",))
 
     def publish(self, articles: DataFrame, categories: Categories) -> None:
         """Build all views anew, as is needed when rules change."""
@@ -74,7 +72,9 @@ def thematic_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = Categories(snapshot.rules())
     views.publish(snapshot.articles(), categories)
     before = materialize(views.sizes("n_before"))
-    views.add(parse_articles(new_records(snapshot.staging(), snapshot.articles()), LoadStamp()), categories)
+    staged = snapshot.staging()
+    arrived = new_records(staged, snapshot.articles(), measure(staged.select("gkgrecordid")))
+    views.add(parse_articles(arrived, LoadStamp()), categories)
     counts = categories.names.join(before, "category", "left").join(views.sizes("n_after"), "category", "left")
     n_added = (F.col("n_after") - F.col("n_before")).alias("n_added")
     return counts.fillna(0).select("category", "n_before", n_added, "n_after")

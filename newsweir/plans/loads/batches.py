@@ -23,14 +23,16 @@ from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
 from newsweir.operators.copies import keep_best_copy
-from newsweir.operators.joins import fits_broadcast, row_bytes
-from newsweir.scratch import temporary_table
+from newsweir.operators.sizes import Size, fits_broadcast, row_bytes
 from newsweir.sources import schemas
 from newsweir.sources.feed import extract_batches
 from newsweir.sources.store import ArticleStore
 
 log = logging.getLogger(__name__)
 
+# Progress is recorded at least this often: after every twenty years of months, or eight months of days.
+BATCHES_PER_PASS = 240
+
 _OUTCOME_COLUMNS = {
     "batch_start": pa.date32(),
     "status": pa.string(),
@@ -81,13 +83,10 @@ def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_r
     passed = [tally for tally in tallies if tally.batch_start not in failed]
     if bad_rows is BadRows.QUARANTINE and any(tally.n_bad for tally in passed):
         quarantine_bad_rows(store, rows, stamp)
-    inserted = {}
-    if passed:
-        usable = rows.where(~is_among("batch_start", failed))
-        inserted = _append_new(store, usable, stamp, sum(tally.id_bytes for tally in passed))
+    inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else []
     return [BatchOutcome(start, ERROR) for start in failed] + [
-        BatchOutcome(tally.batch_start, DONE, tally.n_rows, tally.n_bad, inserted.get(tally.batch_start, 0))
-        for tally in passed
+        BatchOutcome(tally.batch_start, DONE, tally.n_rows, tally.n_bad, n_inserted)
+        for tally, n_inserted in zip(passed, inserted, strict=True)
     ]
 
 
@@ -124,13 +123,12 @@ def _failed_batches(rows: DataFrame, tallies: Sequence[Row]) -> set[date]:
     return failed
 
 
-def _append_new(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, id_bytes: int) -> dict[date, int]:
-    """Append the articles that the store lacks, and count them per batch."""
-    with temporary_table(new_records(rows, store.articles.read(), "batch_start", id_bytes)) as chosen:
-        counts = dict(chosen.groupBy("batch_start").count().collect())
-        if counts:
-            store.articles.append(parse_articles(chosen, stamp))
-    return counts
+def _append_new(store: ArticleStore, rows: DataFrame, tallies: Sequence[Row], stamp: LoadStamp) -> list[int]:
+    """Append the articles that the store lacks, and return how many each of the tallied batches brought."""
+    ids = Size(sum(tally.n_rows for tally in tallies), sum(tally.id_bytes for tally in tallies))
+    chosen = new_records(rows, store.articles.read(), ids, earliest="batch_start")
+    counts = ", ".join(f"count_if(batch_start = DATE '{tally.batch_start}')" for tally in tallies)
+    return store.articles.append_with(parse_articles(chosen, stamp, "batch_start"), F.expr(f"array({counts})"))
 
 
 @dataclass(frozen=True)
@@ -151,7 +149,7 @@ class BatchLoader:
     def run(self, batches: DataFrame, batches_per_pass: int | None = None) -> list[BatchOutcome]:
         """Load those of ``batches`` that are not done, saving progress after every ``batches_per_pass``."""
         starts = self.pending(batches)
-        step = batches_per_pass or len(starts) or 1
+        step = batches_per_pass or BATCHES_PER_PASS
         outcomes = []
         for at in range(0, len(starts), step):
             finished = self.insert(starts[at : at + step])

@@ -12,6 +12,8 @@ from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, parse_articles
 from newsweir.operators.control import batches_between, days_since_first_update
 from newsweir.operators.copies import keep_best_copy
+from newsweir.operators.keys import narrow_to_keys
+from newsweir.operators.sizes import measure
 from newsweir.plans.loads.batches import BadRows, BatchLoader, BatchOutcome, insert_batch
 from newsweir.scratch import temporary_table
 from newsweir.sources.feed import extract
@@ -118,15 +120,21 @@ def repair_themeless(
 ) -> int:
     """Replace each article stored without themes by the feed's best copy that has some; return how many.
 
-    The articles table is rewritten, and only if there is something to repair.
+    Only the themeless articles meet the feed. The table is rewritten, and only if there is something to repair.
     """
-    stored = store.articles.read()
-    themeless = stored.where(F.size("theme_codes") == 0).select(F.col("gkg_record_id").alias("gkgrecordid"))
+    stamp, is_themeless = stamp or LoadStamp(REPAIR), F.size("theme_codes") == 0
     candidates = feed.where(relevance.holds() & has_blocks(F.col("v2themes")) & is_sound())
-    better = keep_best_copy(candidates).join(themeless, "gkgrecordid", "left_semi")
-    with temporary_table(parse_articles(better, stamp or LoadStamp(REPAIR))) as repairs:
-        n_repaired = repairs.count()
-        if n_repaired:
-            untouched = stored.join(repairs.select("gkg_record_id"), "gkg_record_id", "left_anti")
-            store.articles.replace(untouched.unionByName(repairs))
+    with temporary_table(store.articles.read().where(is_themeless)) as themeless:
+        ids = themeless.select(F.col("gkg_record_id").alias("gkgrecordid"))
+        better = keep_best_copy(narrow_to_keys(candidates, ids, measure(ids))).join(ids, "gkgrecordid", "left_semi")
+        with temporary_table(parse_articles(better, stamp)) as repairs:
+            if n_repaired := repairs.count():
+                unhelped = themeless.join(repairs.select("gkg_record_id"), "gkg_record_id", "left_anti")
+                store.articles.exchange(is_themeless, repairs.unionByName(unhelped))
     return n_repaired
+
+
+def compact(store: ArticleStore) -> None:
+    """Rewrite the articles and the quarantine, merging the small files that many loads have left."""
+    store.articles.replace(store.articles.read())
+    store.quarantine.replace(store.quarantine.read().hint("rebalance"))

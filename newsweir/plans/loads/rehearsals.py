@@ -47,7 +47,7 @@ def new_store(spark: SparkSession) -> ArticleStore:
 def working_copy(snapshot: Snapshot, grain: Grain | None = None) -> ArticleStore:
     """A store in a working folder with the snapshot's articles and, if asked for, one of its control tables."""
     store = new_store(snapshot.spark)
-    store.articles.replace(snapshot.articles())
+    store.articles.copy(snapshot.articles())
     if grain:
         store.control[grain].replace(snapshot.control(grain))
     return store

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from newsweir.sources import files
 
@@ -50,6 +50,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, new_folder(frame.sparkSession, "step"))
 
 
+def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
+    """The table that :func:`materialize` gives, followed by the values of ``aggregates``, taken while it is written."""
+    seen = Observation()
+    named = [aggregate.alias(f"value_{at}") for at, aggregate in enumerate(aggregates)]
+    return materialize(frame.observe(seen, *named)), *seen.get.values()
+
+
 @contextmanager
 def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a result that is needed only inside the ``with`` block."""

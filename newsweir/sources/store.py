@@ -5,16 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from newsweir.functions.periods import Grain, month_of, wall_time
-from newsweir.sources import files, schemas
+from newsweir.functions.periods import Grain
+from newsweir.sources import schemas
+from newsweir.sources.articles import ArticleTable
 from newsweir.sources.table import ParquetTable
 
 KEYS = {"articles": "gkg_record_id", **{grain.control_table: grain.key for grain in Grain}}
 
-_MONTH = "published_month"
-
 
 class StoreError(RuntimeError):
     """The store, or what is offered to it, is not in the state that a job needs."""
@@ -24,48 +23,13 @@ class BrokenKeyError(StoreError):
     """Rows offered to a keyed table have a null or repeated key."""
 
 
-class ArticleTable(ParquetTable):
-    """Articles in folders by publication month, sorted by outlet and time so that both filters skip data."""
-
-    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """All articles, or those published from ``start`` up to but excluding ``end``, reading only their months."""
-        rows = super().read()
-        month, published = F.col(_MONTH), F.col("published_at")
-        if start is not None:
-            rows = rows.where((month >= month_of(wall_time(start))) & (published >= wall_time(start)))
-        if end is not None:
-            rows = rows.where((month.cast(schemas.TIME) < wall_time(end)) & (published < wall_time(end)))
-        return rows.drop(_MONTH)
-
-    def last_published_day(self) -> date | None:
-        """The high-water mark, found by reading the latest month alone; None if no article is dated."""
-        folder = self.current_folder()
-        names = files.list_names(self.spark, folder) if folder else []
-        dated = [name for name in names if name.startswith(f"{_MONTH}=") and name.endswith("-01")]
-        for name in reversed(dated):
-            month = self.spark.read.schema(schemas.ARTICLES).parquet(f"{folder}/{name}")
-            if day := month.agg(F.max("published_at").cast("date")).first()[0]:
-                return day
-        return None
-
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        super()._write(rows.withColumn(_MONTH, month_of(F.col("published_at"))), folder, mode)
-
-
 class ArticleStore:
     """The tables that loads write and research reads. A table that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.articles = ArticleTable(
-            spark,
-            f"{root}/articles",
-            StructType([*schemas.ARTICLES, StructField(_MONTH, schemas.DAY)]),
-            "One row per news article that mentions the country or comes from one of its outlets.",
-            partition_by=(_MONTH,),
-            sort_by=("media_outlet", "published_at"),
-        )
+        self.articles = ArticleTable(spark, f"{root}/articles")
         self.staging = self._table("staging", schemas.STAGING, "The batch landed last, as raw text.")
         self.quarantine = self._table("quarantine", schemas.QUARANTINE, "Raw rows that no load can take, and why.")
         self.control = {

@@ -1,7 +1,9 @@
 """A Parquet table that can be appended to or replaced without ever overwriting a file."""
 
 import json
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,10 @@ from newsweir.sources import files
 
 _MANIFEST = "_table.json"
 
+# Hadoop publishes all finished task files that it finds under one attempt number, even those that a killed writer left
+# there. A number of its own keeps a write from publishing them next to their repeats.
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer removes from joins and unions."""
@@ -19,6 +25,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order, with its types and descriptions. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Rows live in numbered version folders; the highest one with a manifest is the table.
@@ -32,7 +43,6 @@ class ParquetTable:
     schema: StructType
     description: str = ""
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -53,17 +63,13 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         folder = self.current_folder()
-        if folder is None:
-            self.replace(rows)
-        else:
-            self._write(rows, folder, "append")
+        with nullcontext(folder) if folder else self._new_version() as target:
+            self._write(rows, target)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once."""
-        folder = f"{self.path}/{max(files.list_numbers(self.spark, self.path), default=0) + 1}"
-        self._write(rows, folder, "errorifexists")
-        manifest = {"description": self.description, "schema": self.schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=1))
+        with self._new_version() as folder:
+            self._write(rows, folder)
 
     def current_folder(self) -> str | None:
         """The folder that holds the table's rows, for other tools to read."""
@@ -72,9 +78,20 @@ class ParquetTable:
                 return f"{self.path}/{version}"
         return None
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.parquet(folder, mode=mode, partitionBy=list(self.partition_by))
+    def superseded_folders(self) -> list[str]:
+        """The versions before the current one, which an operator may delete once no reader is on them."""
+        folders = [f"{self.path}/{version}" for version in files.list_numbers(self.spark, self.path)]
+        current = self.current_folder()
+        return folders[: folders.index(current)] if current else []
+
+    @contextmanager
+    def _new_version(self) -> Iterator[str]:
+        """A fresh folder that becomes the table if the block ends without an error."""
+        folder = f"{self.path}/{max(files.list_numbers(self.spark, self.path), default=0) + 1}"
+        yield folder
+        manifest = {"description": self.description, "schema": self.schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=1))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = conform(rows, self.schema).write.option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer.parquet(folder, mode="append", partitionBy=list(self.partition_by))

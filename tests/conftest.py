@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from newsweir.operators import categories
-from newsweir.operators.joins import BROADCAST_SETTING
+from newsweir.operators.sizes import BROADCAST_SETTING
 from newsweir.scratch import tidy
 from newsweir.session import get_session
 from newsweir.sources.store import ArticleStore
