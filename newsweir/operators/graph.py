@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
-from newsweir.operators.joins import even_part, fits_broadcast, heaviest_keys, join_spread, measure, row_bytes
+from newsweir.operators.joins import even_part, heaviest_keys, join_spread
+from newsweir.operators.sizes import fits_broadcast, measure, row_bytes
 from newsweir.scratch import materialize
 
 # What a node sends in one step (its name, another node's and a few numbers) against the size of its own row.
@@ -127,7 +128,7 @@ def nearest_origins(graph: Graph, seeds: DataFrame, group: str) -> DataFrame:
     """
     keys = [group, "node"]
     layers = [materialize(seeds.select(*keys, F.lit(0).alias("hops"), F.col("node").alias("origin")))]
-    while frontier_bytes := measure(layers[-1]):
+    while frontier_bytes := measure(layers[-1]).n_bytes:
         reached = graph.send(layers[-1], frontier_bytes).groupBy(group, F.col("partner").alias("node"))
         reached = reached.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         # Links run both ways, so a partner that was seen before lies in one of the last two layers.
