@@ -16,6 +16,7 @@ from newsweir.plans.categories.views import ThematicViews
 from newsweir.plans.loads import jobs
 from newsweir.plans.loads.batches import BadRows, BatchOutcome
 from newsweir.plans.loads.monitoring import verify_loads
+from newsweir.plans.loads.repair import repair_themeless
 from newsweir.reports import all_reports
 from newsweir.scratch import tidy
 from newsweir.session import get_session
@@ -130,7 +131,16 @@ class Commands:
     @_takes(*_SOURCE)
     def repair(self) -> None:
         """Replace articles stored without themes by copies that have some."""
-        print(f"{jobs.repair_themeless(self._store(), self._feed(), relevance=self._relevance())} articles repaired")
+        print(f"{repair_themeless(self._store(), self._feed(), relevance=self._relevance())} articles repaired")
+
+    @_takes("--store")
+    def compact(self) -> None:
+        """Merge the small files that many loads leave, and list the old table versions that may be deleted."""
+        store = self._store()
+        jobs.compact(store)
+        for table in store.tables.values():
+            for folder in table.superseded_folders():
+                print(f"superseded: {folder}")
 
     @_takes(*_SOURCE, "--checkpoint", "--every")
     def stream(self) -> None:

@@ -56,7 +56,8 @@ batch_rows AS (
     )
 ),
 batch_totals AS (
-    SELECT granularity, batch_start, batch_fails, count(*) AS n_rows, count(reason) AS n_bad FROM batch_rows GROUP BY ALL
+    SELECT granularity, batch_start, batch_fails, count(*) AS n_rows, count(reason) AS n_bad
+    FROM batch_rows GROUP BY ALL
 ),
 months AS (SELECT unnest(generate_series(DATE '2015-02-01', DATE '2020-06-01', INTERVAL 1 MONTH))::DATE AS month_start),
 open_days AS (

@@ -32,5 +32,4 @@ def total(counts: Column | str) -> Column:
 
 def leader(value: str, count: str) -> Column:
     """The non-null ``value`` with the greatest ``count``, ties going to the smallest value."""
-    ranked = F.struct((-F.col(count)).alias("rank"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
+    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))

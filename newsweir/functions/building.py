@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark.sql import Column, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
@@ -14,7 +15,7 @@ Built = TypeVar("Built")
 def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
     """Reuse what ``build`` returns for as long as the Spark context lives."""
     for_context = lru_cache(maxsize=1)(lambda context: build())
-    return wraps(build)(lambda: for_context(SparkSession.active().sparkContext))
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
 
 
 def constant(value: list | dict, data_type: str) -> Column:

@@ -46,52 +46,57 @@ def name_list(text: Column) -> Column:
     return F.array_distinct(list_values(text))
 
 
-def location_mentions(text: Column) -> Column:
-    """One struct per location block; null without blocks. Fields are read by position, shifted or not."""
+def location_fields(block: Column) -> Column:
+    """The fields of a location block, by position. Missing ones are empty."""
     width = len(schemas.LOCATION)
+    return F.split(F.concat(block, F.lit("#" * (width - 1))), "#", width + 1)
 
-    def split_fields(block: Column) -> Column:
-        return F.split(F.concat(block, F.lit("#" * (width - 1))), "#", width + 1)
-
-    def typed(fields: Column) -> Column:
-        return F.struct(
-            safe_int(fields[0]).alias("location_type"),
-            fields[1].alias("name"),
-            fields[2].alias("country_code"),
-            null_if_empty(fields[3]).alias("adm1_code"),
-            null_if_empty(fields[4]).alias("adm2_code"),
-            safe_decimal(fields[5]).alias("lat"),
-            safe_decimal(fields[6]).alias("long"),
-            fields[7].alias("feature_id"),
-            safe_int(fields[8]).alias("char_offset"),
-        )
 
-    # Two steps, so that a block is split once rather than once per field.
-    return F.when(has_blocks(text), F.transform(F.transform(blocks(text), split_fields), typed))
+def location(fields: Column) -> Column:
+    """:func:`location_fields` as a typed struct. Shifted fields are not repaired."""
+    return F.struct(
+        safe_int(fields[0]).alias("location_type"),
+        fields[1].alias("name"),
+        fields[2].alias("country_code"),
+        null_if_empty(fields[3]).alias("adm1_code"),
+        null_if_empty(fields[4]).alias("adm2_code"),
+        safe_decimal(fields[5]).alias("lat"),
+        safe_decimal(fields[6]).alias("long"),
+        fields[7].alias("feature_id"),
+        safe_int(fields[8]).alias("char_offset"),
+    )
 
 
-def amount_mentions(text: Column) -> Column:
-    """One struct per amount block, all null for a block that does not fit; null without blocks."""
+def amount(block: Column) -> Column:
+    """An amount block as a struct, all null if the block does not fit."""
+    mention = F.struct(
+        safe_decimal(F.substring_index(block, ",", 1)).alias("amount"),
+        F.regexp_extract(block, AMOUNT_BLOCK, 2).alias("object"),
+        _final_offset(block),
+    )
+    return F.when(block.rlike(AMOUNT_BLOCK), mention).otherwise(_placeholder(schemas.AMOUNT))
 
-    def typed(block: Column) -> Column:
-        mention = F.struct(
-            safe_decimal(F.substring_index(block, ",", 1)).alias("amount"),
-            F.regexp_extract(block, AMOUNT_BLOCK, 2).alias("object"),
-            _final_offset(block),
-        )
-        return F.when(block.rlike(AMOUNT_BLOCK), mention).otherwise(_placeholder(schemas.AMOUNT))
 
-    return F.when(has_blocks(text), F.transform(blocks(text), typed))
+def name(block: Column) -> Column:
+    """A name block as a struct, all null if the block does not fit."""
+    mention = F.struct(F.regexp_extract(block, NAME_BLOCK, 1).alias("name"), _final_offset(block))
+    return F.when(block.rlike(NAME_BLOCK), mention).otherwise(_placeholder(schemas.NAME))
 
 
-def name_mentions(text: Column) -> Column:
-    """One struct per name block, all null for a block that does not fit; null without blocks."""
+def location_mentions(text: Column) -> Column:
+    """One :func:`location` per block; null without blocks."""
+    # Two steps, so that a block is split once rather than once per field.
+    return F.when(has_blocks(text), F.transform(F.transform(blocks(text), location_fields), location))
+
 
-    def typed(block: Column) -> Column:
-        mention = F.struct(F.regexp_extract(block, NAME_BLOCK, 1).alias("name"), _final_offset(block))
-        return F.when(block.rlike(NAME_BLOCK), mention).otherwise(_placeholder(schemas.NAME))
+def amount_mentions(text: Column) -> Column:
+    """One :func:`amount` per block; null without blocks."""
+    return F.when(has_blocks(text), F.transform(blocks(text), amount))
 
-    return F.when(has_blocks(text), F.transform(blocks(text), typed))
+
+def name_mentions(text: Column) -> Column:
+    """One :func:`name` per block; null without blocks."""
+    return F.when(has_blocks(text), F.transform(blocks(text), name))
 
 
 def _final_offset(block: Column) -> Column:

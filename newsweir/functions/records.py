@@ -46,7 +46,6 @@ def content_chars() -> Column:
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """A SHA-256 that stands in for whole rows in a shuffle. Lengths keep columns, and null and empty, apart."""
-    texts = [f"string(`{name}`)" for name in columns]
-    lengths = [f"coalesce(octet_length({text}), -1)" for text in texts]
-    return F.sha2(F.expr(f"concat_ws('|', {', '.join(lengths + texts)})"), 256)
+    """A 128-bit hash that stands in for whole rows in a shuffle. It tells null from empty, and columns apart."""
+    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS low, xxhash64(2, {values}) AS high)")

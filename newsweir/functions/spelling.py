@@ -21,10 +21,11 @@ def fold(name: Column) -> Column:
     return F.trim(F.when(is_plain, F.lower(name)).otherwise(F.regexp_replace(bare, r"\s+", " ")))
 
 
-def core(name: Column, kind: str) -> Column:
-    """The folded ``name`` without points, commas and a final suffix of its kind."""
-    folded = fold(F.translate(name, ",.", " "))
-    return F.regexp_replace(folded, rf" (?:{'|'.join(SUFFIXES[kind])})\z", "")
+def core(name: Column, kind: Column) -> Column:
+    """The folded ``name`` without points, commas and a final suffix of its ``kind``."""
+    folded = fold(F.replace(F.replace(name, F.lit(","), F.lit(" ")), F.lit(".")))
+    endings = {of_kind: rf" (?:{'|'.join(suffixes)})\z" for of_kind, suffixes in SUFFIXES.items()}
+    return F.coalesce(*[F.when(kind == of_kind, F.regexp_replace(folded, end, "")) for of_kind, end in endings.items()])
 
 
 def without(text: Column, position: Column, length: Column | int = 1) -> Column:

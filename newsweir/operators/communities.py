@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.operators.graph import Graph
-from newsweir.operators.joins import with_group_stats
-from newsweir.scratch import materialize
+from newsweir.operators.joins import join_lookup, with_group_stats
+from newsweir.scratch import materialize_with
 
 
 @dataclass(frozen=True)
@@ -29,20 +29,21 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Nodes move between communities while that pays; then each community becomes one node, and the search repeats on
     the smaller graph. It ends when a level gains less than ``tolerance``. A community is named by its smallest node.
     """
-    graph = Graph.of(links)
+    graph = whole = Graph.of(links)
     members = graph.nodes.select("node", "strength", F.col("node").alias("community"))
     if not graph.n_nodes:
         return members.withColumn("modularity", F.lit(0.0))
     while True:
-        apart = _assess(graph, graph.nodes.select("node", "strength", F.col("node").alias("community")))
-        division = _improve(graph, apart, tolerance)
+        with graph.cached() as level:
+            apart = _assess(level, level.nodes.select("node", "strength", F.col("node").alias("community")))
+            division = _improve(level, apart, tolerance)
         moves = division.nodes.select("node", "community")
-        members = members.join(moves.toDF("community", "merged"), "community")
+        members = join_lookup(members, moves.toDF("community", "merged"), ["community"], max_bytes=graph.state_bytes)
         members = members.select("node", "strength", F.col("merged").alias("community"))
         if division.modularity - apart.modularity < tolerance:
             break
         graph = _contract(graph, moves)
-    named = with_group_stats(materialize(members), ["community"], "n_members", F.min("node").alias("smallest"))
+    named = with_group_stats(members, ["community"], whole.state_bytes, smallest=F.min("node"))
     modularity = F.lit(division.modularity).alias("modularity")
     return named.select("node", "strength", F.col("smallest").alias("community"), modularity)
 
@@ -72,7 +73,7 @@ def _improve(graph: Graph, division: _Division, tolerance: float) -> _Division:
 
 def _assess(graph: Graph, nodes: DataFrame) -> _Division:
     """Measure the division ``nodes`` (node, strength, community), and find each node's best neighbouring community."""
-    state = with_group_stats(nodes, ["community"], "n_members", F.sum("strength").alias("volume"))
+    state = with_group_stats(nodes, ["community"], graph.state_bytes, n_members=F.count("*"), volume=F.sum("strength"))
     is_own = F.col("node") == F.col("partner")
     options = (
         graph.send(state)
@@ -90,7 +91,7 @@ def _assess(graph: Graph, nodes: DataFrame) -> _Division:
     # A lone node joins only a larger community, or two of them would just trade places.
     is_larger = F.struct("option_volume", "option") > F.struct("volume", "community")
     choices = (
-        graph.send(state, edges=options)
+        graph.send(state, along=options)
         .where(stays | is_larger | (F.col("n_members") > 1))
         .groupBy("node", "strength", "community")
         .agg(
@@ -99,15 +100,14 @@ def _assess(graph: Graph, nodes: DataFrame) -> _Division:
             F.max(F.when(stays, worth + F.col("loop") / whole - share * share)).alias("contribution"),
         )
     )
-    choices = materialize(choices)
     keenest = F.max(F.struct("gain", "node"))["node"]
-    return _Division(choices, *choices.agg(F.sum("contribution"), F.sum("gain"), keenest).first())
+    return _Division(*materialize_with(choices, F.sum("contribution"), F.sum("gain"), keenest))
 
 
 def _contract(graph: Graph, communities: DataFrame) -> Graph:
     """The graph whose nodes are the ``communities`` (node, community); links inside one become a loop."""
     edges = graph.edges
     for _ in ("node", "partner"):
-        renamed = graph.send(communities, edges=edges)
+        renamed = graph.send(communities, along=edges)
         edges = renamed.select(F.col("partner").alias("node"), F.col("community").alias("partner"), "weight")
     return Graph.of_edges(edges.groupBy("node", "partner").agg(F.sum("weight").alias("weight")))

@@ -41,22 +41,14 @@ def apply_attempts(control: DataFrame, attempts: DataFrame, grain: Grain) -> Dat
     The last attempt sets the status. Only a successful one sets the row count, so a failure keeps the last good
     count, or 0 for a new batch. ``processed_at`` stays the time at which the batch was first recorded.
     """
-    order = F.struct("processed_at", "attempt_id")
-    succeeded = F.col("status") == DONE
-    changes = (
-        attempts.where((F.col("granularity") == grain.value) & F.col("status").isin(DONE, ERROR))
-        .groupBy(F.col("batch_start").alias(grain.key))
-        .agg(
-            F.max_by("status", order).alias("last_status"),
-            F.bool_or(succeeded).alias("any_success"),
-            F.max_by("rows_loaded", F.when(succeeded, order)).alias("last_good_count"),
-            F.min("processed_at").alias("first_attempt"),
-        )
-    )
-    count = F.when(F.col("any_success"), F.col("last_good_count")).otherwise(F.coalesce("rows_loaded", F.lit(0)))
-    return control.join(changes, grain.key, "full").select(
-        grain.key,
-        F.coalesce("last_status", "status").alias("status"),
-        count.cast("long").alias("rows_loaded"),
-        F.coalesce("processed_at", "first_attempt").alias("processed_at"),
+    usable = attempts.where((F.col("granularity") == grain.value) & F.col("status").isin(DONE, ERROR))
+    # A batch's present row goes before all its attempts, and is told from them by having no attempt id.
+    history = control.unionByName(usable.withColumnRenamed("batch_start", grain.key), allowMissingColumns=True)
+    order = F.struct(F.isnotnull("attempt_id"), "processed_at", "attempt_id")
+    sets_count = F.isnull("attempt_id") | (F.col("status") == DONE)
+    count = F.when(sets_count, F.col("rows_loaded")).otherwise(0).cast("long")
+    return history.groupBy(grain.key).agg(
+        F.max_by("status", order).alias("status"),
+        F.max_by(count, F.struct(sets_count, order)).alias("rows_loaded"),
+        F.min_by("processed_at", order).alias("processed_at"),
     )

@@ -1,166 +1,114 @@
-"""Algorithms on undirected graphs held in DataFrames. Each step is a join and an aggregation."""
+"""An undirected graph held in DataFrames. A step of any algorithm on it is one join and one aggregation."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
-from newsweir.operators.joins import even_part, heaviest_keys, join_spread
-from newsweir.operators.sizes import fits_broadcast, measure, row_bytes
+from newsweir.operators.joins import Salting, join_lookup, shuffle_tasks, spread
+from newsweir.operators.sizes import fits_broadcast, materialize_sized
 from newsweir.scratch import materialize
 
-# What a node sends in one step (its name, another node's and a few numbers) against the size of its own row.
+# What a node holds in one step (its name, another node's and a few numbers) against the size of its own row.
 _STATE_PER_NODE_ROW = 2
-# PageRank steps that are planned as one query before their result is written down.
-_STEPS_PER_TABLE = 6
+_MIN_EDGES_PER_TASK = 50_000
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def both_ways(links: DataFrame) -> DataFrame:
     """Each link ``(left, right)`` as two rows ``(node, partner)``."""
     ends = (("left", "right"), ("right", "left"))
     directions = F.array([F.struct(F.col(a).alias("node"), F.col(b).alias("partner")) for a, b in ends])
     return links.select(F.inline(directions), "*").drop("left", "right")
 
 
+def _hubs_among(nodes: DataFrame) -> Salting:
+    return Salting.by_weight(nodes, ["node"], "n_partners")
+
+
 @dataclass(frozen=True)
 class Graph:
     """``edges`` (node, partner, weight) and ``nodes`` (node, n_partners, strength), both written down.
 
     Every link is there in both directions. Each node also has a loop of weight 0, along which it hears its own state,
-    so that no step needs a second join.
+    so that no step needs a second join. ``hubs`` is set if the state of all nodes is too large for a broadcast.
     """
 
     edges: DataFrame
     nodes: DataFrame
     n_nodes: int
+    n_edges: int
     total_strength: int
-    node_bytes: int
+    state_bytes: int
+    hubs: Salting | None
 
     @classmethod
     def of(cls, links: DataFrame) -> "Graph":
         """The graph of rows ``(left, right, weight)`` that name each link once."""
-        return cls.of_edges(_both_ways(links))
+        return cls.of_edges(both_ways(links))
 
     @classmethod
     def of_edges(cls, edges: DataFrame) -> "Graph":
         """The graph of rows ``(node, partner, weight)`` that name each link in both directions."""
         edges = materialize(edges)
         degrees = edges.groupBy("node").agg(F.count("*").alias("n_partners"), F.sum("weight").alias("strength"))
-        nodes = materialize(degrees)
+        nodes, size, n_edges, total_strength = materialize_sized(degrees, total("n_partners"), total("strength"))
         loops = nodes.select("node", F.col("node").alias("partner"), F.lit(0).alias("weight"))
-        sizes = nodes.agg(F.count("*"), total("strength"), total(row_bytes(nodes.schema.fields))).first()
-        return cls(edges.unionByName(loops), nodes, *sizes)
+        state_bytes = _STATE_PER_NODE_ROW * size.n_bytes
+        hubs = None if fits_broadcast(edges.sparkSession, state_bytes) else _hubs_among(nodes)
+        return cls(edges.unionByName(loops), nodes, size.n_rows, n_edges, total_strength, state_bytes, hubs)
 
-    def send(self, state: DataFrame, state_bytes: int | None = None, edges: DataFrame | None = None) -> DataFrame:
-        """Join the ``state`` of each ``node`` to its edges, or to ``edges`` derived from them.
-
-        Small state is broadcast. Otherwise only that of the hubs is, so that their edges stay spread over the cluster.
-        ``state_bytes`` is needed where there is more than one row per node.
-        """
-        edges = self.edges if edges is None else edges
-        if self._is_small(state_bytes):
-            return edges.join(F.broadcast(state), "node")
-        return join_spread(edges, materialize(state), self._hubs)
+    def renamed(self, new_name: Callable[[str], Column]) -> "Graph":
+        """The same graph with every node called by ``new_name``, which gets the column that holds the old name."""
+        edges = self.edges.withColumns({end: new_name(end) for end in ("node", "partner")})
+        nodes = self.nodes.withColumn("node", new_name("node"))
+        return replace(self, edges=edges, nodes=nodes, hubs=self.hubs and _hubs_among(nodes))
 
     @contextmanager
-    def settled_edges(self) -> Iterator[None]:
-        """Inside the block, a large graph's edges stay partitioned by node, so that a step shuffles only the state."""
-        if self._is_small():
-            yield
-            return
-        settled = even_part(self.edges, self._hubs).persist(StorageLevel.DISK_ONLY)
+    def cached(self) -> Iterator["Graph"]:
+        """The same graph with its edges kept where :meth:`send` needs them, so that no step shuffles them again.
+
+        With broadcast state they lie with the partner that sums them; a hub has no more edges than there are nodes.
+        Otherwise they lie with the node that sends along them, and those of hubs are salted. A lost part of the cache
+        is rebuilt from the written edges.
+        """
+        if self.hubs:
+            edges = spread(self.hubs.split(self.edges), "node", "salt").sortWithinPartitions("node", "salt")
+        else:
+            n_tasks = min(shuffle_tasks(self.edges.sparkSession), self.n_edges // _MIN_EDGES_PER_TASK + 1)
+            edges = self.edges.repartition(n_tasks, "partner")
         try:
-            settled.count()
-            yield
+            edges.persist().count()
+            yield replace(self, edges=edges)
         finally:
-            settled.unpersist()
+            edges.unpersist()
 
-    def _is_small(self, state_bytes: int | None = None) -> bool:
-        return fits_broadcast(self.nodes.sparkSession, state_bytes or _STATE_PER_NODE_ROW * self.node_bytes)
-
-    @cached_property
-    def _hubs(self) -> DataFrame:
-        return materialize(heaviest_keys(self.nodes, ["node"], "n_partners"))
+    def send(self, state: DataFrame, along: DataFrame | None = None) -> DataFrame:
+        """Join the ``state`` of each ``node`` to its edges, or to the rows ``along`` that were derived from them."""
+        edges = self.edges if along is None else along
+        if not self.hubs:
+            return edges.join(F.broadcast(state), "node")
+        return self.hubs.join(edges if "salt" in edges.columns else self.hubs.split(edges), state)
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The nodes with their weighted PageRank ``score``, each provably within ``tolerance`` of its exact value.
+def nearest_origins(links: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
+    """Breadth-first search along ``links`` (left, right) from the ``seeds`` (group, node) of all groups at once.
 
-    The transition matrix of an undirected graph has real eigenvalues, so Chebyshev acceleration applies and needs
-    under a third of the steps of plain iteration. A residual below ``tolerance`` times the teleport term at every
-    node bounds the relative error of every score by ``tolerance``, because the system's inverse is non-negative.
+    One row per group and ``node`` reachable at any depth, with its ``hops`` and the smallest seed that near, its
+    ``origin``.
     """
-    if not graph.n_nodes:
-        return graph.nodes.withColumn("score", F.lit(0.0))
-    teleport, even = (1 - damping) / graph.n_nodes, F.lit(1 / graph.n_nodes)
-    is_own = F.col("node") == F.col("partner")
-    kept = ("n_partners", "strength", "guess", "earlier", "boost")
-    own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in kept]
-    score = (teleport + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))).alias("score")
-    # The acceleration factor travels in a column, so that every step runs the same generated code. The first step,
-    # where it is null, is a plain one.
-    advanced = {
-        "residual": F.abs(F.col("score") - F.col("guess")),
-        "guess": F.coalesce(F.col("earlier") + F.col("boost") * (F.col("score") - F.col("earlier")), "score"),
-        "earlier": F.col("guess"),
-        "boost": 1 / (1 - damping**2 * F.coalesce("boost", F.lit(2.0)) / 4),
-    }
-    receiver = F.col("partner").alias("node")
-    state = graph.nodes.withColumns({"guess": even, "earlier": even, "boost": F.lit(None).cast("double")})
-    with graph.settled_edges():
-        while True:
-            for _ in range(_STEPS_PER_TABLE):
-                state = graph.send(state).groupBy(receiver).agg(*own, score).withColumns(advanced)
-            state = materialize(state)
-            if state.where(F.col("residual") > tolerance * teleport).isEmpty():
-                return state.select(*graph.nodes.columns, "score")
-
-
-def nearest_origins(graph: Graph, seeds: DataFrame, group: str) -> DataFrame:
-    """Breadth-first search from the ``seeds`` (group, node) of all groups at once, to any depth.
-
-    One row per group and reachable ``node``, with its ``hops`` and the smallest seed that near, its ``origin``.
-    """
-    keys = [group, "node"]
-    layers = [materialize(seeds.select(*keys, F.lit(0).alias("hops"), F.col("node").alias("origin")))]
-    while frontier_bytes := measure(layers[-1]).n_bytes:
-        reached = graph.send(layers[-1], frontier_bytes).groupBy(group, F.col("partner").alias("node"))
-        reached = reached.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
+    keys, edges = [group, "node"], both_ways(materialize(links.select("left", "right")))
+    frontier, size = materialize_sized(seeds.select(*keys, F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    layers = [frontier]
+    while size.n_rows:
+        sent = join_lookup(edges, frontier, ["node"], max_bytes=size.n_bytes)
+        offers = sent.select(group, F.col("partner").alias("node"), (F.col("hops") + 1).alias("hops"), "origin")
         # Links run both ways, so a partner that was seen before lies in one of the last two layers.
-        seen = reduce(DataFrame.unionByName, layers[-2:])
-        layers.append(materialize(reached.join(seen, keys, "left_anti")))
+        known = reduce(DataFrame.unionByName, layers[-2:], offers)
+        nearest = known.groupBy(keys).agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
+        frontier, size = materialize_sized(nearest.where(F.col("hops") == len(layers)))
+        layers.append(frontier)
     return reduce(DataFrame.unionByName, layers)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the links ``(left, right)`` with a ``component``: a member shared by all that it connects to.
-
-    Randomized contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    partners hashes lowest, until no link is left. That takes a logarithmic number of passes even on a long chain.
-    """
-    merges = []
-    links = materialize(links.select("left", "right"))
-    while not merges or not links.isEmpty():
-        drawn = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("end")) for end in ("node", "partner")]
-        merged = materialize(_both_ways(links).groupBy("node").agg(F.min(F.least(*drawn))["end"].alias("component")))
-        merges.append(merged)
-        ends = links.join(merged.toDF("left", "a"), "left").join(merged.toDF("right", "b"), "right")
-        ends = ends.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-        links = materialize(ends.toDF("left", "right").distinct())
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("component", "final"), "component", "left")
-        return joined.select("node", F.coalesce("final", "component").alias("component"))
-
-    return reduce(follow, reversed(merges))
-
-
-def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add under ``name`` the component of each row's ``node``; a node without links is its own."""
-    joined = rows.join(connected_components(links).toDF(node, name), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))

@@ -1,65 +1,94 @@
 """Joins that broadcast only what was measured, and never send a hot key to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsweir.operators.sizes import fits_broadcast, materialize_sized
+from newsweir.operators.sizes import check_small
+from newsweir.scratch import materialize
 
-# Once this many of the heaviest keys are set apart, no other key holds more than a thousandth of the rows.
-HOT_KEYS = 1000
+# A key is hot, and is cut into parts, if it alone would fill more than this much of an average task.
+_TASK_SHARE_PER_PART = 0.25
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are small to read but costly to expand over all tasks, which Spark would merge by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
-def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """The at most ``HOT_KEYS`` keys of greatest weight."""
-    return weights.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys)
+@dataclass(frozen=True)
+class Salting:
+    """Cuts each hot key of a join into as many parts as its share of the rows needs, told apart by a ``salt``.
 
+    ``hot_keys`` holds two numbers per key, ``key_hash`` and ``n_parts``. Shares sum to 1, so it has at most four rows
+    per shuffle task whatever the size of the data, and can be broadcast.
+    """
 
-def even_part(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    """The rows without one of the :func:`heaviest_keys`, partitioned and sorted by key as a join needs them."""
-    keys = hot_keys.columns
-    return spread(rows.join(F.broadcast(hot_keys), keys, "left_anti"), *keys).sortWithinPartitions(keys)
+    hot_keys: DataFrame
+    keys: list[str]
 
+    @classmethod
+    def by_weight(cls, weights: DataFrame, keys: Sequence[str], weight: str) -> "Salting":
+        """From a table with one row per key, whose column ``weight`` grows with the key's rows."""
+        share = F.try_divide(weight, weights.agg(F.sum(weight)).scalar())
+        n_parts = F.ceil(share * shuffle_tasks(weights.sparkSession) / _TASK_SHARE_PER_PART).cast("int")
+        parts = weights.select(F.xxhash64(*keys).alias("key_hash"), n_parts.alias("n_parts"))
+        return cls(materialize(parts.where(F.col("n_parts") > 1).dropDuplicates(["key_hash"])), list(keys))
 
-def join_spread(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    """Inner join in which rows with one of the :func:`heaviest_keys` stay where they are.
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Salt the skewed side, by each row's values and, to part equal rows too, its partition.
 
-    Their part of ``lookup``, a few rows per key, is broadcast to them. The other rows are evenly spread over their
-    keys and go through an ordinary shuffle. Both inputs are read twice.
-    """
-    keys = hot_keys.columns
-    hot_part = rows.join(F.broadcast(lookup.join(F.broadcast(hot_keys), keys, "left_semi")), keys)
-    return hot_part.unionByName(even_part(rows, hot_keys).join(lookup.hint("merge"), keys))
+        Nothing is drawn at random, so a task that is run again sends every row where it went before.
+        """
+        return self._salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "n_parts"))
+
+    def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join what :meth:`split` gave with ``lookup``, whose rows are repeated for every part of their key."""
+        repeated = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        return split_rows.join(repeated.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.keys))
+        with_parts = hashed.join(F.broadcast(self.hot_keys), "key_hash", "left").fillna(1, "n_parts")
+        return with_parts.withColumn("salt", salt).drop("key_hash", "n_parts")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, max_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """Inner join with a table that has one row per key, where ``rows`` may be heavily skewed.
+    """Join ``rows``, in which some keys may be very hot, with a table that is usually much smaller.
 
-    The lookup is written down and measured, unless the caller knows a small enough bound, ``max_bytes``. A small one is
-    broadcast. For a large one, its column ``weight``, which grows with a key's rows, tells which keys
-    :func:`join_spread` sets apart.
+    A lookup that passes :func:`check_small` is broadcast. Otherwise the hot keys are salted. They are found by counting
+    ``rows``, unless the lookup has one row per key and a column, ``weight``, that already tells.
     """
-    spark = rows.sparkSession
-    if max_bytes is None or not fits_broadcast(spark, max_bytes):
-        lookup, size = materialize_sized(lookup)
-        if not fits_broadcast(spark, size.n_bytes):
-            return join_spread(rows, lookup, heaviest_keys(lookup, keys, weight))
-    return rows.join(F.broadcast(lookup), list(keys))
+    lookup, is_small = check_small(lookup, max_bytes)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    weights = lookup if weight else materialize(rows.groupBy(*keys).count())
+    salting = Salting.by_weight(weights, keys, weight or "count")
+    return salting.join(salting.split(rows), lookup, how)
 
 
-def with_group_stats(
-    table: DataFrame, keys: Sequence[str], size: str, *stats: Column, max_bytes: int | None = None
-) -> DataFrame:
-    """Attach to each row of a materialized table its group's row count, as ``size``, and further aggregates.
+def with_group_stats(rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None, **stats: Column) -> DataFrame:
+    """Attach to each row the aggregates ``stats`` of its group. Keys must not be null.
 
-    This is what a window over ``keys`` would give, without moving a whole group to one task.
+    A window moves each group to one task, so it is used only if all the rows together pass :func:`check_small`.
     """
-    return join_lookup(table, table.groupBy(*keys).agg(F.count("*").alias(size), *stats), keys, size, max_bytes)
+    rows, is_small = check_small(rows, max_bytes)
+    if is_small:
+        return rows.withColumns({name: stat.over(Window.partitionBy(*keys)) for name, stat in stats.items()})
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_grouped"), *[stats[name].alias(name) for name in stats])
+    return join_lookup(rows, groups, keys, weight="n_grouped").select(*rows.columns, *stats)

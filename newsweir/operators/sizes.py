@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from newsweir.functions.aggregates import total
 from newsweir.scratch import materialize_with
@@ -13,38 +13,55 @@ from newsweir.scratch import materialize_with
 BROADCAST_SETTING = "spark.newsweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# What any value takes in a row, apart from the bytes of its text.
 _BYTES_PER_VALUE = 16
 
 
 class Size(NamedTuple):
-    """The rows of a flat table, and the memory that they take."""
+    """The rows of a table, and the memory that they take."""
 
     n_rows: int
     n_bytes: int
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether that much data may be sent to every executor."""
+    """Whether that much data may be held in one place, or sent to every executor."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def row_bytes(fields: Sequence[StructField]) -> Column:
-    """The memory that these flat columns of one row take."""
-    texts = [f"coalesce(octet_length(`{field.name}`), 0)" for field in fields if isinstance(field.dataType, StringType)]
-    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(fields)}L", *texts]))
+    """The memory that these columns of one row take."""
+    terms = [f"{_BYTES_PER_VALUE * len(fields)}L"]
+    for field in fields:
+        if isinstance(field.dataType, StringType | ArrayType | StructType):
+            terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+        if isinstance(field.dataType, ArrayType):
+            terms.append(f"coalesce({_BYTES_PER_VALUE}L * array_size(`{field.name}`), 0)")
+    return F.expr(" + ".join(terms))
 
 
-def size_aggregates(table: DataFrame) -> tuple[Column, Column]:
-    """The aggregates that give the :class:`Size` of a flat table."""
+def _size_aggregates(table: DataFrame) -> tuple[Column, Column]:
     return F.count("*"), total(row_bytes(table.schema.fields))
 
 
 def measure(table: DataFrame) -> Size:
-    """The size of a flat table. It runs a job, so pass something that is cheap to read."""
-    return Size(*table.agg(*size_aggregates(table)).first())
+    """The size of a table. It runs a job, so pass something that is cheap to read."""
+    return Size(*table.agg(*_size_aggregates(table)).first())
 
 
-def materialize_sized(frame: DataFrame) -> tuple[DataFrame, Size]:
-    """Write a flat table down and measure it on the way."""
-    table, *size = materialize_with(frame, *size_aggregates(frame))
-    return table, Size(*size)
+def materialize_sized(frame: DataFrame, *aggregates: Column) -> tuple:
+    """Write a table down, and return it with its :class:`Size` and the values of any further ``aggregates``."""
+    table, n_rows, n_bytes, *values = materialize_with(frame, *_size_aggregates(frame), *aggregates)
+    return table, Size(n_rows, n_bytes), *values
+
+
+def check_small(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """``frame``, and whether it fits a broadcast.
+
+    A small enough bound, ``max_bytes``, settles that for free. Otherwise the frame is written down and measured, so
+    what comes back as too large is at least cheap to read again.
+    """
+    if max_bytes is not None and fits_broadcast(frame.sparkSession, max_bytes):
+        return frame, True
+    table, size = materialize_sized(frame)
+    return table, fits_broadcast(frame.sparkSession, size.n_bytes)

@@ -38,8 +38,10 @@ def category_theme_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weigh_rules(articles: DataFrame, categories: Categories) -> DataFrame:
     """Per rule, the articles it matches and those that its category would lose without it."""
     rule = ["category", "kind", "value"]
-    is_alone = F.count("*").over(Window.partitionBy("gkg_record_id", "category")) == 1
-    hits = categories.hits(articles, "gkg_record_id").withColumn("is_alone", is_alone)
+    # A category stands in this list once for each of its rules that the article matches.
+    tagged = categories.tag(articles).withColumn("matched", F.concat("by_theme", "by_organization"))
+    is_alone = F.size("matched") - F.size(F.array_remove("matched", F.col("category"))) == 1
+    hits = categories.hits(tagged, "matched").withColumn("is_alone", is_alone)
     counts = hits.groupBy(rule).agg(F.count("*").alias("n_articles"), F.count_if("is_alone").alias("n_only"))
     verdict = F.when(F.col("n_articles") == 0, "dead").when(F.col("n_only") == 0, "redundant").otherwise("needed")
     return categories.rules.join(counts, rule, "left").fillna(0).withColumn("verdict", verdict)

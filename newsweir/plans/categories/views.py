@@ -9,7 +9,7 @@ from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.categories import Categories
 from newsweir.operators.keys import without_keys
 from newsweir.operators.sizes import measure
-from newsweir.scratch import materialize, new_folder, temporary_table
+from newsweir.scratch import materialize, new_folder, tidy
 from newsweir.sources import schemas
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.table import ParquetTable
@@ -42,7 +42,8 @@ class ThematicViews:
 
     def add(self, articles: DataFrame, categories: Categories) -> None:
         """Add a batch of articles to the views that do not hold them yet; nothing is rewritten."""
-        with temporary_table(categories.members(articles)) as members:
+        with tidy():
+            members = materialize(categories.members(articles))
             keys = members.select(_KEY)
             self.table.append(without_keys(members, self.read(), keys, measure(keys)))
 

@@ -81,8 +81,9 @@ def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_r
     tallies = _tally(rows)
     failed = _failed_batches(rows, tallies) if bad_rows is BadRows.FAIL_BATCH else set()
     passed = [tally for tally in tallies if tally.batch_start not in failed]
-    if bad_rows is BadRows.QUARANTINE and any(tally.n_bad for tally in passed):
-        quarantine_bad_rows(store, rows, stamp)
+    flawed = [tally.batch_start for tally in passed if tally.n_bad]
+    if flawed and bad_rows is BadRows.QUARANTINE:
+        quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
     inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else []
     return [BatchOutcome(start, ERROR) for start in failed] + [
         BatchOutcome(tally.batch_start, DONE, tally.n_rows, tally.n_bad, n_inserted)

@@ -188,7 +188,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(snapshot.articles(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
 
 
-def find_unfetched_days(feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME) -> DataFrame:
+def find_unfetched_days(
+    feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME
+) -> DataFrame:
     """Days whose month was marked done before they were over, and that no daily batch finished either.
 
     The backfill never returns to a done month, so their ``rows_waiting`` stay out of the store until loaded by range.

@@ -6,7 +6,7 @@ The snapshot itself is never changed, so these show what a job would do before i
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from newsweir.functions.aggregates import tone
 from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import apply_attempts, batches_between, with_status
+from newsweir.parallel import side_by_side
 from newsweir.plans.loads import jobs
 from newsweir.plans.loads.batches import BatchLoader, BatchOutcome, insert_batch, outcome_frame
+from newsweir.plans.loads.repair import REPAIR, find_repairs, is_themeless
 from newsweir.scratch import new_folder
 from newsweir.sources.feed import extract
 from newsweir.sources.snapshot import SNAPSHOT_DAY, Snapshot
@@ -44,12 +46,11 @@ def new_store(spark: SparkSession) -> ArticleStore:
     return ArticleStore(spark, new_folder(spark, "store"))
 
 
-def working_copy(snapshot: Snapshot, grain: Grain | None = None) -> ArticleStore:
-    """A store in a working folder with the snapshot's articles and, if asked for, one of its control tables."""
+def working_copy(snapshot: Snapshot, *grains: Grain) -> ArticleStore:
+    """A store in a working folder with the snapshot's articles and the control tables of ``grains``."""
     store = new_store(snapshot.spark)
-    store.articles.copy(snapshot.articles())
-    if grain:
-        store.control[grain].replace(snapshot.control(grain))
+    controls = [partial(store.control[grain].replace, snapshot.control(grain)) for grain in grains]
+    side_by_side(snapshot.spark, partial(store.articles.copy, snapshot.articles()), *controls)
     return store
 
 
@@ -78,8 +79,7 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move existing rows into newly declared tables, checking their keys, and profile what was written."""
     store = new_store(spark)
     existing = Snapshot(spark, data_dir).store_tables()
-    for name, rows in existing.items():
-        store.adopt(name, rows)
+    side_by_side(spark, *[partial(store.adopt, name, rows) for name, rows in existing.items()])
     return reduce(DataFrame.unionByName, [profile_columns(name, store.tables[name].read()) for name in existing])
 
 
@@ -233,9 +233,9 @@ def control_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_themeless_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the articles stored without themes, and return the whole store with the replaced ones marked."""
-    snapshot, stamp = Snapshot(spark, data_dir), LoadStamp(jobs.REPAIR)
-    store = working_copy(snapshot)
-    jobs.repair_themeless(store, snapshot.feed(), stamp=stamp)
+    """Write a copy of the store with its themeless articles repaired, and return it with those marked."""
+    snapshot, store, stamp = Snapshot(spark, data_dir), new_store(spark), LoadStamp(REPAIR)
+    repairs = find_repairs(snapshot.articles(), snapshot.feed(), stamp)
+    store.articles.copy(snapshot.articles().where(~is_themeless()).unionByName(repairs.articles))
     n_themes = F.array_size("theme_codes").alias("n_themes")
     return store.articles.read().select("gkg_record_id", stamp.wrote().alias("repaired"), "url", "tone_raw", n_themes)

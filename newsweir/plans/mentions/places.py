@@ -23,7 +23,7 @@ def _mention_totals(opens_article: Column) -> list[Column]:
 
 
 def measure_places(articles: DataFrame) -> DataFrame:
-    """Mentions, articles, outlets and tone per country and region, and each region's share of its country's articles."""
+    """Mentions, articles, outlets and tone per country and region, and a region's share of its country's articles."""
 
     def region(mention: Column) -> Column:
         adm1_code = F.coalesce(mention["adm1_code"], F.lit(""))

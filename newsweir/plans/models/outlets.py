@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.lists import distinct_values, text_array
 from newsweir.operators.joins import join_lookup, with_group_stats
+from newsweir.operators.sizes import materialize_sized
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
 
@@ -14,6 +15,11 @@ from newsweir.sources.snapshot import Snapshot
 # one small row however many themes it uses. Reported distances come from the full profiles.
 DIMENSIONS = 256
 
+# Every article is counted under this theme too, which gives an outlet's total and keeps themeless outlets in.
+_ANY_THEME = ""
+# No later table has more rows than the counts per outlet and theme, nor rows more than this many times as wide.
+_MAX_GROWTH = 3
+
 
 def cluster_outlets(articles: DataFrame, n_clusters: int = 5, min_articles: int = 5, seed: int = 0) -> DataFrame:
     """K-means on the outlets' theme profiles, a profile being the share of an outlet's articles with each theme.
@@ -21,11 +27,19 @@ def cluster_outlets(articles: DataFrame, n_clusters: int = 5, min_articles: int
     There are ``n_clusters`` clusters unless there are fewer distinct profiles. Each is named by its smallest outlet,
     and ``squared_distance`` is an outlet's exact distance from its cluster's mean profile.
     """
-    profiles = materialize(_profiles(articles, min_articles))
-    outlets = _assign(materialize(_projected(profiles)), n_clusters, seed)
-    named = with_group_stats(outlets, ["cluster"], "n_members", F.min("media_outlet").alias("cluster_name"))
-    members = named.select("media_outlet", "n_themes", "cluster_name", "n_members")
-    return _distances(materialize(join_lookup(profiles, members, ["media_outlet"], "n_themes")))
+    themes = F.concat(distinct_values("theme_codes"), text_array([_ANY_THEME]))
+    uses = articles.where(F.isnotnull("media_outlet")).select("media_outlet", F.explode(themes).alias("theme"))
+    counts, size = materialize_sized(uses.groupBy("media_outlet", "theme").count())
+    max_bytes = _MAX_GROWTH * size.n_bytes
+
+    counts = with_group_stats(counts, ["media_outlet"], max_bytes, n_articles=F.max("count"))
+    n_with = F.when(F.col("theme") == _ANY_THEME, 0).otherwise(F.col("count"))
+    profiles = counts.where(F.col("n_articles") >= min_articles).select(
+        "media_outlet", "n_articles", "theme", n_with.alias("n_with"), (n_with / F.col("n_articles")).alias("share")
+    )
+    members = _assign(materialize(_projected(profiles)), n_clusters, seed).select("media_outlet", "n_themes", "cluster")
+    clustered = join_lookup(profiles, members, ["media_outlet"], weight="n_themes", max_bytes=max_bytes)
+    return _distances(clustered, max_bytes)
 
 
 def outlet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +47,6 @@ def outlet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_outlets(Snapshot(spark, data_dir).articles())
 
 
-def _profiles(articles: DataFrame, min_articles: int) -> DataFrame:
-    """``n_with`` and ``share`` per outlet and theme. The empty theme, with share 0, keeps themeless outlets in."""
-    themes = F.concat(distinct_values("theme_codes"), text_array([""]))
-    uses = articles.where(F.isnotnull("media_outlet")).select("media_outlet", F.explode(themes).alias("theme"))
-    counts = materialize(uses.groupBy("media_outlet", "theme").count())
-    is_total = F.col("theme") == ""
-    sizes = counts.where(is_total & (F.col("count") >= min_articles)).drop("theme").toDF("media_outlet", "n_articles")
-    n_with = F.when(is_total, 0).otherwise(F.col("count"))
-    return join_lookup(counts, sizes, ["media_outlet"], "n_articles").select(
-        "media_outlet", "n_articles", "theme", n_with.alias("n_with"), (n_with / F.col("n_articles")).alias("share")
-    )
-
-
 def _projected(profiles: DataFrame) -> DataFrame:
     """One row per outlet with its projected ``features``, and a ``fingerprint`` that equal profiles share."""
     sign = F.when(F.hash("theme") < 0, -1).otherwise(1)
@@ -55,13 +56,22 @@ def _projected(profiles: DataFrame) -> DataFrame:
         F.count("*").alias("n_themes"),
     )
     outlets = slots.groupBy("media_outlet").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"),
+        F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("filled"),
         F.bit_xor("fingerprint").alias("fingerprint"),
         F.sum("n_themes").alias("n_themes"),
     )
-    all_slots = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
-    dense = F.transform(all_slots, lambda slot: F.coalesce(F.try_element_at("values", slot), F.lit(0.0)))
-    return outlets.withColumn("features", array_to_vector(dense)).drop("values")
+    return outlets.withColumn("features", array_to_vector(_dense(F.col("filled")))).drop("filled")
+
+
+def _dense(filled: Column) -> Column:
+    """Ascending ``(slot, value)`` entries as a list of all ``DIMENSIONS`` values."""
+
+    def with_zeros_before(entry: Column, position: Column) -> Column:
+        previous_slot = F.coalesce(F.get(filled, position - 1)["slot"], F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0.0), entry["slot"] - previous_slot - 1), entry["value"])
+
+    padded = F.concat(F.flatten(F.transform(filled, with_zeros_before)), F.array_repeat(F.lit(0.0), DIMENSIONS))
+    return F.slice(padded, 1, DIMENSIONS)
 
 
 def _assign(outlets: DataFrame, n_clusters: int, seed: int) -> DataFrame:
@@ -78,13 +88,22 @@ def _assign(outlets: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return assigned
 
 
-def _distances(profiles: DataFrame) -> DataFrame:
-    """Each outlet's squared distance from its cluster's mean, using only the themes that the outlet has."""
-    keys, share, mean = ["cluster_name", "theme"], F.col("share"), F.col("mean_share")
-    centred = with_group_stats(profiles, keys, "n_users", F.sum(share / F.col("n_members")).alias("mean_share"))
-    outlets = centred.groupBy("media_outlet", "n_articles", "cluster_name").agg(
+def _distances(profiles: DataFrame, max_bytes: int) -> DataFrame:
+    """Each outlet's squared distance from its cluster's mean, using only the themes that the outlet has.
+
+    The distance from x to m is the sum of x(x - 2m), which is 0 wherever x is, plus the squared length of m.
+    """
+    share, mean = F.col("share"), F.col("mean_share")
+    is_outlet = F.col("theme") == _ANY_THEME
+    sized = with_group_stats(profiles, ["cluster"], max_bytes, n_members=F.count(F.when(is_outlet, 1)))
+    centred = with_group_stats(
+        sized, ["cluster", "theme"], max_bytes, n_users=F.count("*"), mean_share=F.sum(share / F.col("n_members"))
+    )
+    outlets = centred.groupBy("media_outlet", "n_articles", "cluster").agg(
         F.sum(share * (share - 2 * mean)).alias("own_part"), F.sum(mean * mean / F.col("n_users")).alias("centre_part")
     )
-    outlets = with_group_stats(materialize(outlets), keys[:1], "n_members", F.sum("centre_part").alias("centre_norm"))
-    distance = F.greatest(F.col("own_part") + F.col("centre_norm"), F.lit(0.0)).alias("squared_distance")
+    outlets = with_group_stats(
+        outlets, ["cluster"], max_bytes, cluster_name=F.min("media_outlet"), centre_length=F.sum("centre_part")
+    )
+    distance = F.greatest(F.col("own_part") + F.col("centre_length"), F.lit(0.0)).alias("squared_distance")
     return outlets.select("media_outlet", "n_articles", "cluster_name", distance)

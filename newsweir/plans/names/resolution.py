@@ -1,60 +1,48 @@
 """Resolving each mention of a name to an entity, from its spelling and the themes around it.
 
-1. Spellings with the same core (no case, accents, punctuation or suffix) are one *form*.
+1. Spellings with the same core (no case, accents, punctuation or suffix) are one *form*, written 'kind:core'.
 2. A form that is another with letters lost or a word left off joins it, if their themes allow.
-3. A name whose articles fall into groups with no characteristic theme in common is split into namesakes.
+3. A name whose articles fall into groups with hardly a characteristic theme in common is split into namesakes.
+
+All decisions are made on counts per form. The mentions only look them up.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import leader
-from newsweir.functions.lists import NAME_COLUMNS, distinct_values
-from newsweir.functions.spelling import core, without
-from newsweir.operators.graph import connected_components, with_component
-from newsweir.operators.joins import join_lookup, spread, with_group_stats
-from newsweir.operators.mentions import count_values
-from newsweir.operators.pairs import pair_rows
+from newsweir.functions.lists import NAME_COLUMNS
+from newsweir.functions.spelling import core
+from newsweir.operators.components import roots
+from newsweir.operators.joins import join_lookup
+from newsweir.operators.mentions import count_values, kind_value_rows, value_rows
+from newsweir.operators.sizes import materialize_sized
+from newsweir.plans.names import namesakes, shortenings
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
 
-# A slip loses up to two adjacent letters of a name this long, and is this much rarer than the name, or very rare.
-MIN_SLIP_LENGTH = 10
-MAX_SLIP_SHARE = 0.2
-# Below this many articles, a form's themes are too few to speak against its spelling.
-FEW_ARTICLES = 5
-# Cosine similarity of two theme profiles from which they count as the same subject.
-MIN_SIMILARITY = 0.2
-# A theme is characteristic of a name if it is in this many, and this share, of the name's articles, and this much
-# more common there than in the store.
-MIN_THEME_ARTICLES = 3
-MIN_THEME_SHARE = 0.1
-MIN_THEME_LIFT = 2.0
-
 
 def resolve_entities(articles: DataFrame) -> DataFrame:
     """One row per article and name in it, with an ``entity_id`` and the entity's usual spelling, ``entity_name``."""
-    named = materialize(articles.select("gkg_record_id", "theme_codes", _spelled_names().alias("names")))
-    mentions = named.select("gkg_record_id", F.inline("names"))
-    spellings = mentions.groupBy("form", "name").count()
-    forms = materialize(
-        spellings.groupBy("form").agg(F.sum("count").alias("n_form"), leader("name", "count").alias("usual_name"))
-    )
-    contexts = materialize(_contexts(named))
-
-    grouped = materialize(with_component(forms, "form", _confirmed_shortenings(forms, contexts), "group"))
-    entities = with_group_stats(
-        grouped,
-        ["group"],
-        "n_forms",
-        leader("form", "n_form").alias("entity"),
-        leader("usual_name", "n_form").alias("entity_name"),
-        F.sum("n_form").alias("n_entity"),
-    )
-    entities = materialize(entities.select("form", "n_form", "entity", "entity_name", "n_entity"))
-    namesakes = _namesakes(join_lookup(contexts, entities, ["form"], "n_form"))
-    resolved = join_lookup(mentions, entities, ["form"], "n_form").join(namesakes, ["entity", "gkg_record_id"], "left")
-    entity_id = F.concat_ws("#", "entity", F.coalesce("namesake", F.lit(1))).alias("entity_id")
+    mentions = kind_value_rows(articles, NAME_COLUMNS, "name", "gkg_record_id", "theme_codes")
+    mentions = mentions.withColumn("form", F.concat_ws(":", "kind", core(F.col("name"), F.col("kind"))))
+    forms, size = materialize_sized(_count_forms(mentions))
+
+    candidates = materialize(shortenings.find_candidates(forms, size))
+    well_known = forms.where(F.col("n_form") >= namesakes.MIN_ARTICLES_TO_SPLIT).select("form", "n_form")
+    studied = well_known.union(shortenings.forms_to_compare(candidates)).distinct()
+    studied_mentions = join_lookup(mentions, studied, ["form"], weight="n_form", max_bytes=size.n_bytes)
+    profiles, profiles_size = materialize_sized(_theme_profiles(studied_mentions, articles))
+
+    entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles)))
+    with_traits = entities.join(namesakes.find_traits(profiles, profiles_size), "entity", "left")
+    is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
+    entities, size, n_examined = materialize_sized(with_traits, F.count_if(is_examined))
+    described = join_lookup(mentions, entities, ["form"], weight="n_form", max_bytes=size.n_bytes)
+    entities = entities.drop("traits").join(namesakes.find_bearers(described, n_examined), "entity", "left")
+
+    resolved = join_lookup(mentions, entities, ["form"], weight="n_form")
+    entity_id = F.concat_ws("#", "entity", namesakes.bearer_number()).alias("entity_id")
     return resolved.select("gkg_record_id", "kind", "name", entity_id, "entity_name")
 
 
@@ -63,103 +51,29 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_entities(Snapshot(spark, data_dir).articles())
 
 
-def _spelled_names() -> Column:
-    """An article's names as ``(kind, name, form)``, a form being written 'kind:core'."""
-
-    def of_kind(kind: str, column: str) -> Column:
-        def spelled(name: Column) -> Column:
-            form = F.concat(F.lit(f"{kind}:"), core(name, kind))
-            return F.struct(F.lit(kind).alias("kind"), name.alias("name"), form.alias("form"))
-
-        return F.transform(distinct_values(column), spelled)
-
-    return F.concat(*[of_kind(kind, column) for kind, column in NAME_COLUMNS.items()])
-
-
-def _contexts(named: DataFrame) -> DataFrame:
-    """One row per article, ``form`` and ``theme``, with the theme's share of all articles, its ``base_rate``."""
-    uses = pair_rows(named.withColumn("forms", F.col("names.form")), "forms", "theme_codes", ["gkg_record_id"])
-    themes = count_values(named, "theme_codes", "theme")
-    rated = join_lookup(uses.toDF("form", "theme", "gkg_record_id"), themes, ["theme"], "n_articles")
-    return rated.withColumn("base_rate", F.col("n_articles") / named.agg(F.count("*")).scalar()).drop("n_articles")
-
-
-def _shortenings(forms: DataFrame) -> DataFrame:
-    """Pairs of a ``short`` and a ``full`` form, found by shortening every form and looking the result up."""
-    kind = F.substring_index("full", ":", 1)
-    text = F.substr("full", F.length(kind) + 2)
-    fulls = spread(forms.select("form", "n_form").toDF("full", "n_full"), "full").withColumn("text", text)
-    slips = (
-        fulls.where(F.length("text") >= MIN_SLIP_LENGTH)
-        .withColumn("cut", F.explode(F.sequence(F.lit(2), F.length("text"))))
-        .withColumn("lost", F.explode(F.lit([1, 2])))
-        # Names that differ in a number are different things.
-        .where(~F.substr("text", "cut", "lost").rlike("[0-9]"))
-        .select("full", "n_full", without(F.col("text"), F.col("cut"), F.col("lost")).alias("text"))
-    )
-    word_dropped = F.array(F.regexp_replace("text", r"^[^ ]+ ", ""), F.regexp_replace("text", r" [^ ]+\z", ""))
-    clipped = fulls.where(F.col("text").contains(" ")).select("full", "n_full", F.explode(word_dropped).alias("text"))
-    shortened = slips.withColumn("is_slip", F.lit(True)).unionByName(clipped.withColumn("is_slip", F.lit(False)))
-    shorts = forms.select("form", "n_form").toDF("short", "n_short")
-    found = shortened.withColumn("short", F.concat_ws(":", kind, "text")).join(shorts, "short")
-    return found.groupBy("short", "full", "n_short", "n_full").agg(F.bool_or("is_slip").alias("is_slip"))
-
-
-def _confirmed_shortenings(forms: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Links from a short form to the one full form that it stands for; an ambiguous short form gets none."""
-    candidates = materialize(_shortenings(forms))
-    # A theme that every article has says nothing about a name.
-    profiles = materialize(contexts.groupBy("form", "theme").agg(F.sum(-F.log("base_rate")).alias("weight")))
-    norms = profiles.groupBy("form").agg(F.sqrt(F.sum(F.col("weight") ** 2)))
-    overlaps = (
-        candidates.join(profiles.toDF("full", "theme", "full_weight"), "full")
-        .join(profiles.toDF("short", "theme", "short_weight"), ["short", "theme"])
-        .groupBy("short", "full")
-        .agg(F.sum(F.col("full_weight") * F.col("short_weight")).alias("overlap"))
-        .join(norms.toDF("short", "short_norm"), "short")
-        .join(norms.toDF("full", "full_norm"), "full")
-    )
-    n_short, n_full = F.col("n_short"), F.col("n_full")
-    same_subject = F.try_divide("overlap", F.col("short_norm") * F.col("full_norm")) >= MIN_SIMILARITY
-    plausible_slip = (n_short < FEW_ARTICLES) | (same_subject & (n_short <= MAX_SLIP_SHARE * n_full))
-    accepted = candidates.join(overlaps, ["short", "full"], "left").where(
-        F.when(F.col("is_slip"), plausible_slip).otherwise(same_subject)
-    )
-    readings = accepted.groupBy(F.col("short").alias("left")).agg(
-        leader("full", "n_full").alias("right"), (F.max(n_full) / F.sum(n_full)).alias("dominance")
-    )
-    return readings.where(F.col("dominance") >= 1 - MAX_SLIP_SHARE)
-
-
-def _namesakes(contexts: DataFrame) -> DataFrame:
-    """``namesake`` numbers, from 2, for the mentions (entity, gkg_record_id) that mean a lesser bearer of a name.
-
-    Characteristic themes are linked when one article about the name has both. Each connected group with several
-    themes and enough articles is one bearer. Mentions outside all such groups go with the most covered bearer.
+def _count_forms(mentions: DataFrame) -> DataFrame:
+    """Each ``form`` with its mentions, ``n_form``, and its most used spelling, ``usual_name``."""
+    spellings = mentions.groupBy("form", "name").count()
+    return spellings.groupBy("form").agg(F.sum("count").alias("n_form"), leader("name", "count").alias("usual_name"))
+
+
+def _theme_profiles(mentions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per form and theme: ``n_with`` of the form's ``n_form`` mentions, and the theme's ``base_rate`` in the store.
+
+    ``weight`` is the theme's part in the form's profile, a vector of length 1 in which rare themes count for more.
     """
-    uses = contexts.where(F.col("n_entity") >= 2 * FEW_ARTICLES)
-    share = F.col("count") / F.col("n_entity")
-    traits = uses.groupBy("entity", "theme", "n_entity", "base_rate").count()
-    traits = traits.where(
-        (F.col("count") >= MIN_THEME_ARTICLES)
-        & (share >= MIN_THEME_SHARE)
-        & (share >= MIN_THEME_LIFT * F.col("base_rate"))
-    )
-    marked = join_lookup(uses, materialize(traits.select("entity", "theme", "count")), ["entity", "theme"], "count")
-    mentions = materialize(marked.groupBy("entity", "gkg_record_id").agg(F.collect_set("theme").alias("themes")))
-    mentions = mentions.withColumn("theme", F.array_min("themes"))
-
-    trait = F.struct("entity", "theme")
-    links = mentions.withColumn("left", trait).withColumn("theme", F.explode("themes")).withColumn("right", trait)
-    groups = connected_components(links.select("left", "right").distinct())
-    groups = groups.select("node.*", F.col("component.theme").alias("group"))
-    groups = materialize(groups.join(mentions.groupBy("entity", "theme").count(), ["entity", "theme"], "left"))
-    bearers = (
-        groups.groupBy("entity", "group")
-        .agg(F.sum("count").alias("n_articles"), F.count("*").alias("n_themes"))
-        .where((F.col("n_articles") >= FEW_ARTICLES) & (F.col("n_themes") > 1))
-        .withColumn("namesake", F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("n_articles"), "group")))
-    )
-    lesser = groups.join(bearers.where(F.col("namesake") > 1), ["entity", "group"])
-    lesser = materialize(lesser.select("entity", "theme", "count", "namesake"))
-    return join_lookup(mentions, lesser, ["entity", "theme"], "count").select("entity", "gkg_record_id", "namesake")
+    counts = value_rows(mentions, "theme_codes", "theme", "form", "n_form").groupBy("form", "n_form", "theme")
+    themes = count_values(articles, "theme_codes", "theme")
+    rates = themes.withColumn("base_rate", F.col("n_articles") / articles.agg(F.count("*")).scalar())
+    rated = join_lookup(counts.agg(F.count("*").alias("n_with")), rates, ["theme"], weight="n_articles")
+    surprise = F.col("n_with") * -F.log("base_rate")
+    # A form has at most one row per code of the theme vocabulary.
+    length = F.sqrt(F.sum(surprise * surprise).over(Window.partitionBy("form")))
+    return rated.withColumn("weight", F.try_divide(surprise, length)).drop("n_articles")
+
+
+def _with_entities(forms: DataFrame, fullest: DataFrame) -> DataFrame:
+    """Each form with its ``entity``, the fullest form that it stands for, and that one's usual spelling."""
+    linked = forms.join(fullest.toDF("form", "fullest"), "form", "left")
+    linked = linked.select("form", "n_form", F.coalesce("fullest", "form").alias("entity"))
+    return linked.join(forms.select("form", "usual_name").toDF("entity", "entity_name"), "entity")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsweir.functions.aggregates import leader
 from newsweir.functions.lists import NAME_COLUMNS, distinct_values, lists_by_kind
 from newsweir.functions.spelling import fold, without
-from newsweir.operators.graph import with_component
+from newsweir.operators.components import with_component
 from newsweir.operators.joins import spread, with_group_stats
 from newsweir.operators.mentions import count_values, opens_run, sorted_entry_rows
 from newsweir.scratch import materialize
@@ -24,7 +24,7 @@ def unify_spellings(articles: DataFrame) -> DataFrame:
 
     lists = lists_by_kind({kind: F.col(column) for kind, column in NAME_COLUMNS.items()})
     by_kind = articles.select(F.explode(lists).alias("kind", "names"))
-    spellings = materialize(
+    spellings = (
         sorted_entry_rows(by_kind, F.transform(distinct_values("names"), with_fold), "kind")
         .where(F.col("entry.folded_name") != "")
         .groupBy("kind", "entry.name", "entry.folded_name")
@@ -33,9 +33,9 @@ def unify_spellings(articles: DataFrame) -> DataFrame:
     grouped = with_group_stats(
         spellings,
         ["kind", "folded_name"],
-        "n_spellings",
-        leader("name", "n_articles").alias("canonical_name"),
-        F.sum("n_opening").alias("group_articles"),
+        n_spellings=F.count("*"),
+        canonical_name=leader("name", "n_articles"),
+        group_articles=F.sum("n_opening"),
     )
     return grouped.select(
         "kind", "name", "folded_name", "canonical_name", "n_articles", "n_spellings", "group_articles"
@@ -65,13 +65,13 @@ def one_slip_links(forms: DataFrame) -> DataFrame:
 
 
 def cluster_spellings(articles: DataFrame, min_length: int = 8) -> DataFrame:
-    """Organization spellings, clustered by chains of case changes and, from ``min_length`` letters, one-letter slips."""
+    """Organization spellings, joined by chains of case changes and, from ``min_length`` letters, one-letter slips."""
     counts = count_values(articles, "organization_names", "organization")
     spellings = materialize(counts.withColumn("form", F.lower("organization")))
     forms = spread(spellings.select("form").where(F.length("form") >= min_length), "form").distinct()
-    clustered = materialize(with_component(spellings, "form", one_slip_links(forms), "cluster"))
-    canonical_name = leader("organization", "n_articles").alias("canonical_name")
-    clusters = with_group_stats(clustered, ["cluster"], "cluster_size", canonical_name)
+    clustered = with_component(spellings, "form", one_slip_links(forms), "cluster")
+    most_used = leader("organization", "n_articles")
+    clusters = with_group_stats(clustered, ["cluster"], cluster_size=F.count("*"), canonical_name=most_used)
     return clusters.select("organization", "n_articles", "canonical_name", "cluster_size")
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.operators.graph import Graph, nearest_origins, page_rank
+from newsweir.operators.centrality import page_rank
+from newsweir.operators.graph import Graph, nearest_origins
 from newsweir.operators.joins import join_lookup
 from newsweir.operators.mentions import count_values
 from newsweir.operators.pairs import joint_mentions, pair_rows
 from newsweir.operators.ranking import first_per_group
-from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
 
 
@@ -25,9 +25,9 @@ def link_persons(articles: DataFrame, min_articles: int = 2, limit: int = 5) ->
         .where(F.col("n_articles") >= min_articles)
     )
     closest = first_per_group(pairs, ["organization"], [F.desc("n_articles"), "person"], limit, "link_rank")
-    persons = materialize(count_values(articles, "person_names", "person", min_articles)).toDF("person", "n_person")
+    persons = count_values(articles, "person_names", "person", min_articles).toDF("person", "n_person")
     share = (F.col("n_articles") / F.col("n_person")).alias("person_share")
-    linked = join_lookup(closest, persons, ["person"], "n_person")
+    linked = join_lookup(closest, persons, ["person"], weight="n_person")
     return linked.select("organization", "person", "link_rank", "n_articles", share, "first_seen", "last_seen")
 
 
@@ -54,8 +54,8 @@ def grow_organization_lists(articles: DataFrame, rules: DataFrame, min_articles:
     """
     listed = rules.where(F.col("kind") == "organization").select("category", F.col("value").alias("node")).distinct()
     seeds = listed.join(count_values(articles, "organization_names", "node"), "node", "left_semi")
-    graph = Graph.of(joint_mentions(articles, "organization_names", min_articles))
-    return nearest_origins(graph, seeds, "category").withColumnRenamed("node", "organization")
+    links = joint_mentions(articles, "organization_names", min_articles)
+    return nearest_origins(links, seeds, "category").withColumnRenamed("node", "organization")
 
 
 def category_organization_reach(spark: SparkSession, data_dir: str) -> DataFrame:

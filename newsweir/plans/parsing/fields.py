@@ -1,12 +1,13 @@
 """What a load makes of each raw field, for every feed row: the same expressions, laid out flat for inspection."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions import parsing
 from newsweir.functions.casts import safe_timestamp
 from newsweir.functions.lists import lists_by_kind
-from newsweir.operators.mentions import counted_value_rows, mention_rows
+from newsweir.operators.mentions import counted_value_rows
+from newsweir.sources.schemas import NUMBER
 from newsweir.sources.snapshot import Snapshot
 
 _RAW_LISTS = {"theme": "v2themes", "organization": "v2organizations", "person": "v2persons"}
@@ -31,19 +32,31 @@ def parse_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_value_rows(by_kind, parsing.list_values(F.col("text")), "gkgrecordid", "kind")
 
 
+def _block_rows(feed: DataFrame, column: str) -> DataFrame:
+    """One row per ``block`` of a raw column, numbered from 1 within its record."""
+    rows = feed.select("gkgrecordid", F.posexplode(parsing.blocks(F.col(column))).alias("position", "block"))
+    return rows.select("gkgrecordid", (F.col("position") + 1).alias("mention_index"), "block")
+
+
+def _flattened(rows: DataFrame, mention: Column) -> DataFrame:
+    """The fields of each block's ``mention`` as columns, with numbers as doubles."""
+    flat = rows.withColumn("mention", mention).select("gkgrecordid", "mention_index", "mention.*")
+    numbers = [field.name for field in flat.schema if field.dataType == NUMBER]
+    return flat.withColumns({name: F.col(name).cast("double") for name in numbers})
+
+
 def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location mention in nine typed fields; a malformed block loses only its unreadable values."""
-    feed = Snapshot(spark, data_dir).feed()
-    mentions = mention_rows(feed, parsing.location_mentions(F.col("v2locations")), "gkgrecordid")
-    return mentions.withColumns({axis: F.col(axis).cast("double") for axis in ("lat", "long")})
+    rows = _block_rows(Snapshot(spark, data_dir).feed(), "v2locations")
+    rows = rows.withColumn("fields", parsing.location_fields(F.col("block")))
+    return _flattened(rows, parsing.location(F.col("fields")))
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mentioned amount as number, object and offset; a malformed block gives a row of nulls."""
-    mentions = mention_rows(Snapshot(spark, data_dir).feed(), parsing.amount_mentions(F.col("amounts")), "gkgrecordid")
-    return mentions.withColumn("amount", F.col("amount").cast("double"))
+    return _flattened(_block_rows(Snapshot(spark, data_dir).feed(), "amounts"), parsing.amount(F.col("block")))
 
 
 def parse_all_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every additional name with its offset; a malformed block gives a row of nulls."""
-    return mention_rows(Snapshot(spark, data_dir).feed(), parsing.name_mentions(F.col("allnames")), "gkgrecordid")
+    return _flattened(_block_rows(Snapshot(spark, data_dir).feed(), "allnames"), parsing.name(F.col("block")))

@@ -11,9 +11,10 @@ from newsweir.functions.records import is_sound
 from newsweir.functions.relevance import HOME, Relevance, relevance_basis
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.joins import join_lookup
+from newsweir.operators.keys import narrow_to_keys
+from newsweir.operators.sizes import measure
 from newsweir.plans.loads.batches import quarantine_bad_rows
 from newsweir.plans.loads.rehearsals import new_store
-from newsweir.scratch import materialize
 from newsweir.sources.feed import extract
 from newsweir.sources.schemas import RAW_COLUMNS
 from newsweir.sources.snapshot import Snapshot
@@ -74,13 +75,12 @@ def outlet_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def assess_rejects(quarantined: DataFrame, checked: DataFrame) -> DataFrame:
     """Tell for each quarantined row of ``checked`` whether a sound copy saves its article."""
     rejects = quarantined.select("ingest_date", "gkgrecordid", "date", "documentidentifier", "reason")
-    has_id = F.isnotnull("gkgrecordid")
-    copies = checked.groupBy("gkgrecordid").agg(
-        F.count_if(~is_sound()).alias("n_rejected"), F.bool_or(is_sound()).alias("has_sound_copy")
-    )
-    rejected_ids = materialize(copies.join(rejects.select("gkgrecordid").distinct(), "gkgrecordid", "left_semi"))
-    identified = join_lookup(rejects.where(has_id), rejected_ids, ["gkgrecordid"], "n_rejected").drop("n_rejected")
-    return rejects.where(~has_id).withColumn("has_sound_copy", F.lit(False)).unionByName(identified)
+    ids = rejects.select("gkgrecordid").dropna().distinct()
+    size = measure(ids)
+    saved = narrow_to_keys(checked.where(is_sound()).select("gkgrecordid"), ids, size).distinct()
+    saved = saved.withColumn("has_sound_copy", F.lit(True))
+    assessed = join_lookup(rejects, saved, ["gkgrecordid"], "left", max_bytes=2 * size.n_bytes)
+    return assessed.fillna(False).select(*rejects.columns, "has_sound_copy")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from newsweir.functions.lists import contains_all, contains_any, lists_by_kind, text_array
 from newsweir.functions.logic import all_hold
 from newsweir.functions.periods import Grain, month_of
+from newsweir.operators.joins import join_lookup
 from newsweir.sources.snapshot import Snapshot
 
+_SEARCHED_COLUMNS = (
+    "gkg_record_id",
+    "published_at",
+    "media_outlet",
+    "theme_codes",
+    "organization_names",
+    "person_names",
+)
 _SEARCH_LISTS = ("all_themes", "any_organizations", "any_persons")
 
 
@@ -65,9 +74,9 @@ def match_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     options = [F.when(values.isNotNull(), lists_by_kind({kind: values})) for kind, (values, _) in anchors.items()]
     filed = _under_anchors(searches.withColumnRenamed("media_outlet", "wanted_outlet"), F.coalesce(*options))
 
-    searchable = articles.withColumn("countries", F.col("location_mentions.country_code"))
+    searchable = articles.select(*_SEARCHED_COLUMNS, F.col("location_mentions.country_code").alias("countries"))
     offered = _under_anchors(searchable, lists_by_kind({kind: values for kind, (_, values) in anchors.items()}))
-    met = offered.join(filed, ["kind", "anchor"]).where(_meets_all_conditions() & _is_first_meeting())
+    met = join_lookup(offered, filed, ["kind", "anchor"]).where(_meets_all_conditions() & _is_first_meeting())
     return met.select("search_id", "gkg_record_id", "published_at")
 
 

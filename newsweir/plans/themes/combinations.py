@@ -3,26 +3,25 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import distinct_values
 from newsweir.operators.communities import find_communities
+from newsweir.operators.itemsets import frequent_sets
 from newsweir.operators.joins import join_lookup
 from newsweir.operators.mentions import count_values
 from newsweir.operators.pairs import joint_mentions
-from newsweir.scratch import materialize
+from newsweir.operators.sizes import materialize_sized
 from newsweir.sources.snapshot import Snapshot
-from newsweir.sources.table import empty_frame
 
 
 def measure_cooccurrence(articles: DataFrame, min_articles: int = 2) -> DataFrame:
     """Lift and Jaccard similarity of every pair of themes that share at least ``min_articles`` articles."""
     pairs = joint_mentions(articles, "theme_codes", min_articles).toDF("theme_a", "theme_b", "n_both")
-    counts = materialize(count_values(articles, "theme_codes", "theme", min_articles))
+    counts, size = materialize_sized(count_values(articles, "theme_codes", "theme", min_articles))
     for side in "ab":
-        pairs = join_lookup(pairs, counts.toDF(f"theme_{side}", f"n_{side}"), [f"theme_{side}"], f"n_{side}")
+        theme, n_theme = f"theme_{side}", f"n_{side}"
+        pairs = join_lookup(pairs, counts.toDF(theme, n_theme), [theme], weight=n_theme, max_bytes=size.n_bytes)
     n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
     lift = n_both / n_a * articles.agg(F.count("*")).scalar() / n_b
     jaccard = n_both / (n_a + n_b - n_both)
@@ -37,18 +36,12 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_theme_sets(articles: DataFrame, min_articles: int = 5, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Every set of two or more themes that is contained in ``min_articles`` articles and in ``min_share`` of all."""
     n_all = articles.count()
-    needed = max(min_articles, math.ceil(min_share * n_all))
-    if needed > n_all:
-        sets = empty_frame(articles.sparkSession, "items array<string>, freq long")
-    else:
-        # Half an article below the threshold, so that floating point cannot move it.
-        miner = FPGrowth(itemsCol="themes", minSupport=(needed - 0.5) / n_all)
-        sets = miner.fit(articles.select(distinct_values("theme_codes").alias("themes"))).freqItemsets
-    return sets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), ";").alias("themes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("n_articles"),
-        (F.col("freq") / n_all).alias("support"),
+    sets = frequent_sets(articles, "theme_codes", max(min_articles, math.ceil(min_share * n_all)))
+    return sets.where(F.size("members") > 1).select(
+        F.array_join(F.sort_array("members"), ";").alias("themes"),
+        F.size("members").alias("set_size"),
+        "n_articles",
+        F.try_divide("n_articles", F.lit(n_all)).alias("support"),
     )
 
 

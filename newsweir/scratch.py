@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,8 +12,8 @@ from newsweir.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The working folders that this process made, with the session that can reach each.
-_made_here: dict[str, SparkSession] = {}
+# The working folders made inside the innermost tidy() block, with the session that can reach each.
+_made_in_block: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_block")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -29,25 +30,18 @@ def _shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh working folder inside the cluster's shared folder."""
     folder = f"{_shared_root(spark)}/newsweir-{purpose}-{uuid.uuid4().hex}"
-    _made_here[folder] = spark
+    _made_in_block.get({})[folder] = spark
     return folder
 
 
-def _written(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-def _remove(folder: str) -> None:
-    files.remove(_made_here.pop(folder), folder)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a working table and read it back.
 
     This cuts lineage in a way that survives lost executors, and gives the optimizer the true size of the result.
     """
-    return _written(frame, new_folder(frame.sparkSession, "step"))
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
@@ -57,22 +51,17 @@ def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
     return materialize(frame.observe(seen, *named)), *seen.get.values()
 
 
-@contextmanager
-def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a result that is needed only inside the ``with`` block."""
-    folder = new_folder(frame.sparkSession, "step")
-    try:
-        yield _written(frame, folder)
-    finally:
-        _remove(folder)
-
-
 @contextmanager
 def tidy() -> Iterator[None]:
-    """Remove the working folders made inside the block when it ends; consume lazy results before then."""
-    earlier = set(_made_here)
+    """Remove the working folders made inside the block when it ends; consume lazy results before then.
+
+    Those that other threads make in the meantime are left alone.
+    """
+    made = {}
+    outer = _made_in_block.set(made)
     try:
         yield
     finally:
-        for folder in _made_here.keys() - earlier:
-            _remove(folder)
+        _made_in_block.reset(outer)
+        for folder, spark in made.items():
+            files.remove(spark, folder)

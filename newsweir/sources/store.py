@@ -1,7 +1,6 @@
 """The article store: articles, staging, quarantine and the two control tables under one root folder."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

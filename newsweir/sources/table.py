@@ -6,9 +6,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from newsweir.sources import files
 
@@ -26,8 +26,20 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` in its order, with its types and descriptions. A missing column is an error."""
-    return rows.selectExpr(*schema.names).to(schema)
+    """The columns of ``schema`` in its order, with its types and descriptions. A missing column is an error.
+
+    ``DataFrame.to`` would also copy every list entry by entry, even where nothing changes.
+    """
+
+    def declared(field: StructField) -> Column | str:
+        given = rows.schema[field.name]
+        if given.dataType.simpleString() != field.dataType.simpleString():
+            return F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        if given.metadata != field.metadata:
+            return F.col(field.name).alias(field.name, metadata=field.metadata)
+        return field.name
+
+    return rows.select([declared(field) for field in schema])
 
 
 @dataclass(frozen=True)

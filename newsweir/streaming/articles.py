@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsweir.functions.aggregates import pooled_tone, tone, tone_totals
-from newsweir.operators.categories import Categories
+from newsweir.operators.categories import RULE_COLUMNS, Categories
 from newsweir.operators.mentions import value_rows
 from newsweir.scratch import new_folder
 from newsweir.sources.snapshot import Snapshot
@@ -17,6 +17,8 @@ from newsweir.streaming.upserts import UpsertTable, latest_per
 
 WEEKS_PER_WINDOW = 4
 
+_TIMED_TONE = ("loaded_at", "published_at", "tone_avg")
+
 
 def category_tone_table(spark: SparkSession, path: str) -> UpsertTable:
     """Volume and tone per category and four-week window; a window starts every Monday."""
@@ -44,7 +46,8 @@ def stream_category_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole store in the order in which it was loaded, and return the final windows."""
     snapshot, path = Snapshot(spark, data_dir), new_folder(spark, "windows")
     categories = Categories(snapshot.rules())
-    replay(snapshot.articles(), "loaded_at", partial(start_category_tone, path=path, categories=categories))
+    articles = snapshot.articles().select("gkg_record_id", *_TIMED_TONE, *RULE_COLUMNS.values())
+    replay(articles, "loaded_at", partial(start_category_tone, path=path, categories=categories))
     return category_tone_table(spark, path).read()
 
 
@@ -80,7 +83,8 @@ def join_into_episodes(days: DataFrame, quiet: timedelta = timedelta(hours=72),
         raise ValueError("Pauses shorter than a day cannot be seen in daily totals.")
     timeline = Window.partitionBy("organization").orderBy("day")
     after_pause = F.col("first_at") > F.lag("last_at").over(timeline) + F.lit(quiet)
-    numbered = days.withColumn("after_pause", after_pause).withColumn("episode", F.count_if("after_pause").over(timeline))
+    marked = days.withColumn("after_pause", after_pause)
+    numbered = marked.withColumn("episode", F.count_if("after_pause").over(timeline))
     episodes = numbered.groupBy("organization", "episode").agg(
         F.min("first_at").alias("episode_start"),
         F.max("last_at").alias("episode_end"),
@@ -94,5 +98,6 @@ def join_into_episodes(days: DataFrame, quiet: timedelta = timedelta(hours=72),
 def stream_organization_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole store in the order in which it was loaded, and return each organization's news episodes."""
     path = new_folder(spark, "episodes")
-    replay(Snapshot(spark, data_dir).articles(), "loaded_at", partial(start_organization_days, path=path))
+    articles = Snapshot(spark, data_dir).articles().select(*_TIMED_TONE, "organization_names")
+    replay(articles, "loaded_at", partial(start_organization_days, path=path))
     return join_into_episodes(organization_days_table(spark, path).read())

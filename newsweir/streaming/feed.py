@@ -1,5 +1,6 @@
 """Streams over the raw feed."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +26,30 @@ _SALTS = 64
 
 
 def start_ingest(
-    feed: DataFrame, checkpoint: str, store_root: str, relevance: Relevance = HOME, every: str | None = None
+    feed: DataFrame,
+    checkpoint: str,
+    store_root: str,
+    relevance: Relevance = HOME,
+    every: str | None = None,
+    label: str = "stream",
 ) -> StreamingQuery:
-    """Load each micro-batch as a batch load would.
+    """Load each micro-batch as a batch load would, marking its articles with ``label`` and the batch's number.
 
     The store itself tells which ids were seen, so the stream has no state, and a replayed batch inserts nothing.
     """
 
     def load(rows: DataFrame, batch: int) -> None:
-        insert_batch(ArticleStore(rows.sparkSession, store_root), rows, LoadStamp(f"stream-{batch}"))
+        insert_batch(ArticleStore(rows.sparkSession, store_root), rows, LoadStamp(f"{label}-{batch}"))
 
     return start(feed.where(relevance.holds()), load, checkpoint, every)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole feed into a working copy of the store, and return the articles that it added."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot, label = Snapshot(spark, data_dir), f"replay-{uuid.uuid4().hex}"
     store = working_copy(snapshot)
-    replay(snapshot.feed(), "ingest_date", partial(start_ingest, store_root=store.root))
-    added = store.articles.read().join(snapshot.articles().select("gkg_record_id"), "gkg_record_id", "left_anti")
+    replay(snapshot.feed(), "ingest_date", partial(start_ingest, store_root=store.root, label=label))
+    added = store.articles.read().where(F.col("extraction_batch_id").startswith(label))
     return added.select("gkg_record_id", "published_at", "media_outlet", "url", "tone_raw")
 
 
@@ -106,5 +112,6 @@ def start_daily_volume(
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole feed, and return the monitor's final figures."""
     snapshot, path = Snapshot(spark, data_dir), new_folder(spark, "volume")
-    replay(snapshot.feed(), "ingest_date", partial(start_daily_volume, path=path))
+    feed = snapshot.feed().select("gkgrecordid", "date", "sourcecommonname", "v2locations", "ingest_date")
+    replay(feed, "ingest_date", partial(start_daily_volume, path=path))
     return daily_volume_table(spark, path).read()

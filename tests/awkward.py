@@ -1,4 +1,4 @@
-"""A small snapshot in which nearly every row is odd in some way. All of it is made up, and much is broken on purpose."""
+"""A small snapshot in which nearly every row is odd. All of it is made up, and much is broken on purpose."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -10,7 +10,8 @@ THEMES = ["MINING_COPPER", "GENERAL_OFFICIAL", "NATURE_WATER", "GENERAL_CRISIS",
 ORGANIZATIONS = ["Minera Torvalque", "MINERA TORVALQUE", " Minera \t Torvalque", "Minera Torvalqe", "Banco Zelmirano"]
 ORGANIZATIONS += ["Fundación Sol", "Fundación Sol", "Fundacion Sol", "澜朔岚矿业", "𝟚 Norte", "Ａ Norte", " "]
 PERSONS = ["Ilvarax Quenzor", "ilvarax quenzor", "Minera Torvalque", "Ñato Peña", "Nato Pena"]
-OUTLETS = ["diarioquelmar.cl.example"] * 4 + ["a.club.example", "b.CL.example", "c.example", "cl.example", "d.cl", "", None]
+OUTLETS = ["diarioquelmar.cl.example"] * 4 + ["a.club.example", "b.CL.example", "c.example", "cl.example", "d.cl"]
+OUTLETS += ["", None]
 DAYS = ["2015-01-31", "2015-02-01", "2017-10-15", "2018-12-31", "2019-01-01", "2019-12-31", "2020-01-01", "2020-04-01"]
 DAYS += ["2020-05-01", "2020-05-20", "2020-06-03", "2020-06-09", "2020-06-10", "2020-06-17", "2020-06-18", "2020-07-01"]
 BAD_DATES = ["", "20190230101500", "20200101240000", "20200101235960", "00000101000000", " 20200101000000", "2020010"]

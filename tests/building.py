@@ -87,10 +87,14 @@ def values_of(row, column):
 @contextmanager
 def settings(spark, values):
     """Session settings that hold for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -19,7 +19,8 @@ def exact_page_rank(links):
     weights = np.zeros((len(index), len(index)))
     for (a, b), weight in links.items():
         weights[index[a], index[b]] = weights[index[b], index[a]] = weight
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.full(len(index), 0.15 / len(index)))
+    teleport = np.full(len(index), 0.15 / len(index))
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), teleport)
     return {node: (np.count_nonzero(weights[at]), weights[at].sum(), scores[at]) for node, at in index.items()}
 
 

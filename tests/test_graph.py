@@ -3,9 +3,12 @@
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from newsweir.operators import centrality
 from newsweir.operators.communities import find_communities
-from newsweir.operators.graph import Graph, connected_components, nearest_origins, page_rank
+from newsweir.operators.components import connected_components, roots
+from newsweir.operators.graph import Graph, nearest_origins
 from newsweir.plans.organizations.network import organization_centrality
 from newsweir.plans.themes.combinations import theme_communities
 from tests import graphs
@@ -29,18 +32,25 @@ def test_centrality_solves_the_linear_system(spark, sample_dir):
     assert_exact_enough(organization_centrality(spark, sample_dir).collect(), links)
 
 
-def test_page_rank_with_a_hub_and_without_broadcasts(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr("newsweir.operators.joins.HOT_KEYS", 1)
+def test_page_rank_with_a_hub_and_without_broadcasts(spark, as_if_huge):
     links = {("hub", f"leaf{n}"): n + 1 for n in range(8)} | {("leaf0", "tail"): 50, ("x", "y"): 1}
-    assert_exact_enough(page_rank(Graph.of(links_of(spark, links))).collect(), links)
+    assert_exact_enough(centrality.page_rank(Graph.of(links_of(spark, links))).collect(), links)
+
+
+def test_page_rank_notices_names_that_hash_alike(spark, monkeypatch):
+    sound = centrality._hash_function
+    monkeypatch.setattr(centrality, "_hash_function", lambda seed: sound(seed) if seed else F.length)
+    links = {("a", "b"): 1, ("b", "cc"): 4}
+    assert_exact_enough(centrality.page_rank(Graph.of(links_of(spark, links))).collect(), links)
 
 
 def test_search_follows_a_chain_and_breaks_ties_by_the_smallest_origin(spark):
-    graph = Graph.of(links_of(spark, dict.fromkeys([*pairwise("eabcdfgh"), ("x", "y")], 1)))
+    links = links_of(spark, dict.fromkeys([*pairwise("eabcdfgh"), ("x", "y")], 1))
     seeds = frame(spark, "list string, node string", [("L", "e"), ("L", "d"), ("L", "alone")])
-    found = {row.node: (row.hops, row.origin) for row in nearest_origins(graph, seeds, "list").collect()}
+    found = {row.node: (row.hops, row.origin) for row in nearest_origins(links, seeds, "list").collect()}
     from_d = {"d": 0, "c": 1, "b": 2, "f": 1, "g": 2, "h": 3}
-    assert found == {node: (n, "d") for node, n in from_d.items()} | {"e": (0, "e"), "a": (1, "e"), "alone": (0, "alone")}
+    others = {"e": (0, "e"), "a": (1, "e"), "alone": (0, "alone")}
+    assert found == {node: (hops, "d") for node, hops in from_d.items()} | others
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -50,6 +60,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert graphs.groups(found) == graphs.components({node for pair in links for node in pair}, links)
 
 
+def test_components_without_broadcasts(spark, as_if_huge):
+    links = dict.fromkeys([*pairwise("abcdef"), ("x", "y"), ("y", "x"), ("z", "z")], 1)
+    found = connected_components(links_of(spark, links)).select("node", "component").collect()
+    assert graphs.groups(found) == set(map(frozenset, ["abcdef", "xy", "z"]))
+
+
+def test_every_node_of_a_forest_finds_its_root(spark):
+    parents = frame(spark, "node string, parent string", [*pairwise("abcdefghij"), ("k", "c"), ("x", "y")])
+    assert dict(roots(parents).collect()) == dict.fromkeys("abcdefghik", "j") | {"x": "y"}
+
+
 def test_theme_communities_are_as_good_as_the_families_in_their_codes(spark, sample_dir):
     links = graphs.joint_counts(read_rows(sample_dir, "stored_articles"), "theme_codes", least=2)
     found = theme_communities(spark, sample_dir).collect()
@@ -67,3 +88,10 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     links = dict.fromkeys([*ring, *(pair for clique in cliques for pair in combinations(clique, 2))], 2)
     found = find_communities(links_of(spark, links)).select("node", "community").collect()
     assert graphs.groups(found) == set(map(frozenset, cliques))
+
+
+def test_communities_without_broadcasts(spark, as_if_huge):
+    links = {("a", "b"): 9, ("c", "d"): 9, ("b", "c"): 1}
+    found = find_communities(links_of(spark, links)).collect()
+    assert sorted((row.node, row.community) for row in found) == list(zip("abcd", "aacc"))
+    assert found[0].modularity == pytest.approx(graphs.modularity(links, lambda node: node < "c"))

@@ -12,6 +12,7 @@ from newsweir.operators.control import apply_attempts
 from newsweir.operators.copies import keep_best_copy
 from newsweir.plans.loads import jobs
 from newsweir.plans.loads.batches import BatchLoader, BatchOutcome
+from newsweir.plans.loads.repair import repair_themeless
 from newsweir.sources import schemas
 from newsweir.sources.feed import read_feed, write_feed_by_day
 from newsweir.sources.snapshot import Snapshot
@@ -180,8 +181,9 @@ def test_a_rebuild_records_every_month_and_quarantines_bad_rows(spark, store):
 def test_a_repair_replaces_only_themeless_articles_and_only_once(spark, store):
     untouched = articles_of(spark, article("themed", theme_codes=["OLD"]), article("unhelped"))
     store.articles.replace(untouched.unionByName(articles_of(spark, article("bare"))))
-    feed = feed_of(spark, *[raw(key, v2themes="NEW,1") for key in ("bare", "themed", "new")], raw("unhelped", v2themes=";"))
-    assert [jobs.repair_themeless(store, feed), jobs.repair_themeless(store, feed)] == [1, 0]
+    themed = [raw(key, v2themes="NEW,1") for key in ("bare", "themed", "new")]
+    feed = feed_of(spark, *themed, raw("unhelped", v2themes=";"))
+    assert [repair_themeless(store, feed), repair_themeless(store, feed)] == [1, 0]
     repaired, *others = sorted(store.articles.read().collect())
     assert repaired.theme_codes == ["NEW"] and others == untouched.collect()
 

@@ -31,7 +31,8 @@ def test_every_awkward_article_gets_its_role_and_a_training_label(spark, awkward
     labels, expected = labels_of(awkward_dir), []
     for row in read_rows(awkward_dir, "stored_articles"):
         label, is_early = labels.get(row["gkg_record_id"]), row["published_at"] and row["published_at"].year < 2019
-        expected.append((row["gkg_record_id"], "unlabelled" if label is None else "train" if is_early else "test", label))
+        role = "unlabelled" if label is None else "train" if is_early else "test"
+        expected.append((row["gkg_record_id"], role, label))
     found = category_classifier(spark, awkward_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(expected)
     assert {row.predicted for row in found} <= {row.label for row in found if row.role == "train"}

@@ -61,8 +61,8 @@ def entity_of(spark):
         ("Ana Quenzor", "finance"): 8,
     }
     rows = [
-        article(f"{subject}/{name}/{n}", organization_names=[name], theme_codes=["NEWS", f"{subject}_1", f"{subject}_2"])
-        for (name, subject), count in stories.items()
+        article(f"{topic}/{name}/{n}", organization_names=[name], theme_codes=["NEWS", f"{topic}_1", f"{topic}_2"])
+        for (name, topic), count in stories.items()
         for n in range(count)
     ]
     rows.append(article("person", person_names=["Minera Torvalque", None, ""]))
@@ -87,6 +87,21 @@ def test_namesakes_are_numbered_by_their_coverage(entity_of):
     assert entity_of["Ana Quenzor", "finance"][0] == "organization:ana quenzor#2"
 
 
+def test_two_organizations_given_one_name_are_told_apart_again(spark, sample_dir):
+    rows = read_rows(sample_dir, "stored_articles")
+    hidden, truth = {"Minera Torvalque", "Club Vildrilven"}, {}
+    for row in rows:
+        if len(named := hidden & values_of(row, "organization_names")) == 1:
+            truth[row["gkg_record_id"]] = named.pop()
+            row["organization_names"] = ["Shared" if name in hidden else name for name in row["organization_names"]]
+    resolved = resolve_entities(articles_of(spark, *rows)).collect()
+    readings = Counter((row.entity_id, truth[row.gkg_record_id]) for row in resolved if row.name == "Shared")
+    (first, n_first), (second, n_second) = readings.most_common(2)
+    assert first[0] != second[0] and first[1] != second[1]
+    assert n_first + n_second >= 0.8 * len(truth)
+    assert {row.entity_name for row in resolved if not row.entity_id.endswith("#1")} == {"Shared"}
+
+
 def test_every_mention_in_an_awkward_store_is_resolved_once(spark, awkward_dir):
     mentions = [
         (row["gkg_record_id"], kind, name)

@@ -5,14 +5,19 @@ import statistics
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsweir.operators import joins, pairs
 from newsweir.operators.categories import Categories
+from newsweir.operators.itemsets import frequent_sets
+from newsweir.operators.keys import narrow_to_keys, without_keys
 from newsweir.operators.ranking import exact_median, with_cumulative_counts
+from newsweir.operators.sizes import BROADCAST_SETTING, measure
 from newsweir.plans.categories.views import ThematicViews
 from newsweir.sources.snapshot import Snapshot
-from tests.building import article, articles_of, frame
+from tests.building import article, articles_of, frame, settings
+from tests.comparing import physical_plan
 
 
 def test_cumulative_counts_are_exact_when_one_value_spans_several_slices(spark, as_if_huge):
@@ -28,18 +33,83 @@ def test_cumulative_counts_are_exact_when_one_value_spans_several_slices(spark,
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
 
 
-def test_a_lookup_join_keeps_a_hot_key_spread_over_tasks(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
-    rows = spark.range(6000, numPartitions=6).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
-    joined = joins.with_group_stats(rows, ["key"], "size").withColumn("task", F.spark_partition_id()).collect()
+def half_hot(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
+    return spark.range(6000, numPartitions=6).select("id", key.alias("key"))
+
+
+@pytest.fixture
+def many_tasks(spark, as_if_huge):
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        yield
+
+
+def collect_with_task(rows):
+    return rows.withColumn("task", F.spark_partition_id()).collect()
+
+
+def test_group_stats_keep_a_hot_group_spread_over_tasks(spark, many_tasks):
+    joined = collect_with_task(joins.with_group_stats(half_hot(spark, 0), ["key"], size=F.count("*")))
     assert sorted((row.id, row.size) for row in joined) == [(n, 1 if n % 2 else 3000) for n in range(6000)]
     assert max(Counter(row.task for row in joined).values()) < 1000
 
 
+@pytest.mark.parametrize("hot_key", [0, -1, None])
+def test_a_lookup_join_spreads_a_hot_key_whether_it_matches_or_not(spark, many_tasks, hot_key):
+    lookup = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (1, "c"), (None, "never")])
+    joined = collect_with_task(joins.join_lookup(half_hot(spark, hot_key), lookup, ["key"], "left"))
+    hot_labels = {"a": 3000, "b": 3000, None: 2999} if hot_key == 0 else {None: 5999}
+    assert Counter(row.label for row in joined) == hot_labels | {"c": 1}
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
+
+
+def test_a_lookup_is_broadcast_only_up_to_the_configured_size(spark):
+    rows, lookup = half_hot(spark, 0), spark.range(100).select(F.col("id").alias("key"), F.array(F.lit("x" * 1000)))
+    for limit, is_salted in ((50_000, True), (200_000, False)):
+        with settings(spark, {BROADCAST_SETTING: str(limit)}):
+            assert ("salt" in physical_plan(joins.join_lookup(rows, lookup.toDF("key", "texts"), ["key"]))) == is_salted
+
+
+@pytest.mark.parametrize(("limit", "most_kept"), [(100_000, 1000), (10_000, 2000), (100, 100_000)])
+def test_keys_are_found_exactly_however_far_the_table_can_be_narrowed(spark, limit, most_kept):
+    table = spark.range(100_000).select(F.hex("id").alias("key"))
+    rows = spark.range(0, 200_000, 100).select(F.hex("id").alias("key"), "id")
+    keys = rows.select("key")
+    with settings(spark, {BROADCAST_SETTING: str(limit)}):
+        assert 1000 <= narrow_to_keys(table, keys, measure(keys)).count() <= most_kept
+        absent = without_keys(rows, table, keys, measure(keys)).collect()
+    assert sorted(row.id for row in absent) == list(range(100_000, 200_000, 100))
+
+
+def random_lists(seed, n_values, longest):
+    generator = random.Random(seed)
+    values = [*map(str, range(n_values)), "", None]
+    return [generator.choices(values, k=generator.randint(0, longest)) for _ in range(40)]
+
+
+@pytest.mark.parametrize("plan", [None, "as_if_huge"])
+def test_frequent_sets_equal_those_among_all_subsets(spark, request, plan):
+    if plan:
+        request.getfixturevalue(plan)
+    lists = random_lists(4, n_values=7, longest=11)
+    articles = articles_of(spark, *[article(n, theme_codes=values) for n, values in enumerate(lists)])
+    distinct = [sorted(set(filter(None, values))) for values in lists]
+    counts = Counter(members for values in distinct for size in range(1, 8) for members in combinations(values, size))
+    found = [(tuple(sorted(members)), n) for members, n in frequent_sets(articles, "theme_codes", 5).collect()]
+    assert sorted(found) == sorted((members, n) for members, n in counts.items() if n >= 5)
+    assert max(len(members) for members, _ in found) >= 4
+
+
+def test_one_list_with_every_frequent_value_is_not_expanded_into_its_subsets(spark):
+    values = [f"T{n}" for n in range(300)]
+    lists = [values, *([value] for value in values)]
+    articles = articles_of(spark, *[article(n, theme_codes=themes) for n, themes in enumerate(lists)])
+    assert sorted(frequent_sets(articles, "theme_codes", 2).collect()) == sorted(([value], 2) for value in values)
+
+
 def test_tiled_pairs_equal_plain_pairs(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE", 3)
-    generator = random.Random(3)
-    lists = [generator.choices([*map(str, range(60)), "", None], k=generator.randint(0, 12)) for _ in range(40)]
+    lists = random_lists(3, n_values=60, longest=12)
     articles = articles_of(spark, *[article(n, theme_codes=values) for n, values in enumerate(lists)])
     counts = Counter(pair for values in lists for pair in combinations(sorted(set(filter(None, values))), 2))
     for least in (1, 2):
