@@ -48,6 +48,7 @@ _OPTIONS = {
     "--snapshot": {"help": "folder of existing tables to move in"},
     "--rules": {"required": True, "help": "Parquet table of category, kind and value"},
     "--loaded-since": {**_DAY, "help": "only add the articles loaded from this day on"},
+    "--views": {"help": "published thematic views, to query as the table thematic_views"},
     "--to": {"required": True, "help": "folder to write"},
     "--format": {"choices": json_export.FORMATS, "default": "parquet"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
@@ -178,10 +179,12 @@ class Commands:
         """Write the articles with their nested columns as JSON text."""
         json_export.write_export(self._store().articles.read(), self.arguments.to, self.arguments.format)
 
-    @_takes("query", "--store", "--output")
+    @_takes("query", "--store", "--views", "--output")
     def sql(self) -> None:
         """Run a query on the store's tables."""
-        self._store().register_views()
+        self._store().open_to_sql()
+        if self.arguments.views:
+            ThematicViews(get_session(), self.arguments.views).read().createOrReplaceTempView("thematic_views")
         self._deliver(get_session().sql(self.arguments.query))
 
     @_takes()

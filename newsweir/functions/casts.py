@@ -4,7 +4,7 @@ Each checks the spelling first: Spark's own casts also accept control characters
 text by way of a costly exception.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.sources.schemas import NUMBER
@@ -36,3 +36,16 @@ def safe_timestamp(text: Column) -> Column:
     """Exactly 14 digits that form a real time, as a zone-less timestamp, else null."""
     parts = [F.substring(text, start, length).try_cast("int") for start, length in _TIMESTAMP_PARTS]
     return F.when(text.rlike(_TIMESTAMP), F.try_make_timestamp_ntz(*parts))
+
+
+def register_sql_casts(spark: SparkSession) -> None:
+    """Offer :func:`safe_int` and :func:`safe_decimal` to ``spark.sql``, as ``safe_int`` and ``safe_numeric``."""
+    number = NUMBER.simpleString()
+    definitions = {
+        "safe_int": f"CASE WHEN text RLIKE r'{_INTEGER}' THEN try_cast(text AS int) END",
+        "safe_numeric": f"""coalesce(
+            CASE WHEN text RLIKE r'{_DECIMAL}' THEN try_cast(text AS {number}) END,
+            CASE WHEN text RLIKE r'{_VANISHING}' THEN cast(0 AS {number}) END)""",
+    }
+    for name, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text string) RETURN {body}")

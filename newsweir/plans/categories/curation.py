@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweir.functions.lists import distinct_values, text_array
-from newsweir.operators.categories import Categories
+from newsweir.operators.categories import Categories, latest_labels
 from newsweir.operators.ranking import first_per_group
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
@@ -53,6 +53,33 @@ def rule_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return weigh_rules(snapshot.articles(), Categories(snapshot.rules()))
 
 
+def judge_rules(articles: DataFrame, categories: Categories, reviews: DataFrame) -> DataFrame:
+    """Per rule, the reviewed articles it matches and those that curators put in its category.
+
+    ``rule_recall`` is the share of all articles put in that category which the rule finds.
+    """
+    rule = ["category", "kind", "value"]
+    labels = materialize(latest_labels(reviews).join(articles.select("gkg_record_id"), "gkg_record_id", "left_semi"))
+    hits = categories.hits(articles, "gkg_record_id").join(labels, "gkg_record_id")
+    agrees = F.col("label") == F.col("category")
+    judged = hits.groupBy(rule).agg(F.count("*").alias("n_reviewed"), F.count_if(agrees).alias("n_agreed"))
+    sizes = labels.groupBy(F.col("label").alias("category")).agg(F.count("*").alias("n_labelled"))
+    return (
+        categories.rules.join(judged, rule, "left")
+        .fillna(0)
+        .join(sizes, "category", "left")
+        .withColumn("rule_precision", F.try_divide("n_agreed", "n_reviewed"))
+        .withColumn("rule_recall", F.col("n_agreed") / F.col("n_labelled"))
+        .drop("n_labelled")
+    )
+
+
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the curators' verdicts bear out each rule."""
+    snapshot = Snapshot(spark, data_dir)
+    return judge_rules(snapshot.articles(), Categories(snapshot.rules()), snapshot.reviews())
+
+
 def measure_overlap(articles: DataFrame, categories: Categories) -> DataFrame:
     """The articles that each two categories share, pairs that share none included.
 

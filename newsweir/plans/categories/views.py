@@ -1,6 +1,6 @@
 """Thematic views: the articles of each research category, written so that one category can be read alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -20,12 +20,22 @@ VIEW_SCHEMA = StructType(
         StructField("via_theme", BooleanType()),
         StructField("via_organization", BooleanType()),
         StructField("category", schemas.TEXT),
+        StructField("view", schemas.TEXT),
     ]
 )
 
 _KEY = ["category", "gkg_record_id"]
 
 
+def _folder_name(category: Column) -> Column:
+    """The category itself if any file system accepts it as a name, else its hash."""
+    return F.when(category.rlike(r"^[a-z0-9][a-z0-9_-]{0,99}\z"), category).otherwise(F.md5(category))
+
+
+def _filed(members: DataFrame) -> DataFrame:
+    return members.withColumn("view", _folder_name(F.col("category")))
+
+
 class ThematicViews:
     """One table with a folder per category, each holding all article columns.
 
@@ -34,26 +44,25 @@ class ThematicViews:
 
     def __init__(self, spark: SparkSession, path: str):
         description = "One row per research category and article that belongs to it."
-        self.table = ParquetTable(spark, path, VIEW_SCHEMA, description, partition_by=("category",))
+        self.table = ParquetTable(spark, path, VIEW_SCHEMA, description, partition_by=("view",))
 
     def publish(self, articles: DataFrame, categories: Categories) -> None:
         """Build all views anew, as is needed when rules change."""
-        self.table.replace(categories.members(articles))
+        self.table.replace(_filed(categories.members(articles)))
 
     def add(self, articles: DataFrame, categories: Categories) -> None:
         """Add a batch of articles to the views that do not hold them yet; nothing is rewritten."""
         with tidy():
             members = materialize(categories.members(articles))
             keys = members.select(_KEY)
-            self.table.append(without_keys(members, self.read(), keys, measure(keys)))
+            self.table.append(_filed(without_keys(members, self.read(), keys, measure(keys))))
 
     def read(self, category: str | None = None) -> DataFrame:
         """All views together, or one category from its own folder."""
         rows = self.table.read()
-        # A folder name cannot be empty, so the category '' is filed under null.
         if category is not None:
-            rows = rows.where(F.col("category").eqNullSafe(category or None))
-        return rows.fillna("", "category")
+            rows = rows.where((F.col("view") == _folder_name(F.lit(category))) & (F.col("category") == category))
+        return rows.drop("view")
 
     def sizes(self, name: str) -> DataFrame:
         """The number of articles in each category's view, under ``name``."""

@@ -211,3 +211,30 @@ def unfetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a backfill of the running month marked done without fetching them."""
     snapshot = Snapshot(spark, data_dir)
     return find_unfetched_days(snapshot.feed(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
+
+
+def find_count_drift(feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME) -> DataFrame:
+    """The done batches for which the feed now holds another number of relevant rows than was recorded.
+
+    No job returns to a done batch, so rows that the source files under a past day need a load by range.
+    """
+    per_day = feed.where(relevance.holds()).groupBy("ingest_date").count()
+    compared = []
+    for grain, control in ((Grain.MONTH, monthly), (Grain.DAY, daily)):
+        per_batch = per_day.groupBy(grain.start_of(F.col("ingest_date")).alias(grain.key))
+        counted = control.join(per_batch.agg(F.sum("count").alias("rows_in_feed")), grain.key, "left")
+        compared.append(
+            counted.where(F.col("status") == DONE).select(
+                F.lit(grain.value).alias("granularity"),
+                F.col(grain.key).alias("batch_start"),
+                F.col("rows_loaded").cast("long"),
+                F.coalesce("rows_in_feed", F.lit(0)).alias("rows_in_feed"),
+            )
+        )
+    return reduce(DataFrame.unionByName, compared).where(F.col("rows_loaded") != F.col("rows_in_feed"))
+
+
+def batch_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished months and days that the source has changed since they were loaded."""
+    snapshot = Snapshot(spark, data_dir)
+    return find_count_drift(snapshot.feed(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import leader, pooled_tone, tone
 from newsweir.functions.lists import mention_fields
+from newsweir.functions.logic import all_hold
 from newsweir.functions.parsing import null_if_empty
 from newsweir.operators.mentions import opens_run, sorted_entry_rows
 from newsweir.sources.snapshot import Snapshot
@@ -12,6 +13,10 @@ from newsweir.sources.snapshot import Snapshot
 _WHOLE_COUNTRY = 1
 
 
+def _is_on_globe(lat: Column, long: Column) -> Column:
+    return lat.between(-90, 90) & long.between(-180, 180)
+
+
 def _mention_totals(opens_article: Column) -> list[Column]:
     """All mentions, and the tone totals of the distinct articles behind them."""
     return [
@@ -59,8 +64,7 @@ def map_on_grid(articles: DataFrame) -> DataFrame:
     """Mentions, articles, tone and the leading name per one-degree cell. Whole countries have no cell."""
 
     def is_point(mention: Column) -> Column:
-        on_globe = mention["lat"].between(-90, 90) & mention["long"].between(-180, 180)
-        return (mention["location_type"] > _WHOLE_COUNTRY) & on_globe
+        return (mention["location_type"] > _WHOLE_COUNTRY) & _is_on_globe(mention["lat"], mention["long"])
 
     def in_cell(mention: Column) -> Column:
         return F.struct(
@@ -86,3 +90,29 @@ def map_on_grid(articles: DataFrame) -> DataFrame:
 def location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map of news attention and tone."""
     return map_on_grid(Snapshot(spark, data_dir).articles())
+
+
+def list_places(articles: DataFrame) -> DataFrame:
+    """Each place with the name and position that it is most often given, and how far its mentions disagree.
+
+    Loads keep whatever coordinates a block has, right or wrong. Joining mentions to this table by ``country_code`` and
+    ``feature_id`` gives a map the majority's position instead.
+    """
+    place, lat, long = ["country_code", "feature_id"], F.col("lat"), F.col("long")
+    mentions = articles.select(F.inline(mention_fields("location_mentions", *place, "name", "lat", "long")))
+    is_usable = all_hold(F.col(name) != "" for name in (*place, "name")) & _is_on_globe(lat, long)
+    readings = mentions.where(is_usable).groupBy(*place, "name", lat, long).count()
+    readings = readings.withColumn("reading", F.struct("name", lat, long))
+    places = readings.groupBy(place).agg(
+        leader("reading", "count").alias("usual"),
+        F.sum("count").alias("n_mentions"),
+        (F.max("count") / F.sum("count")).alias("usual_share"),
+        F.greatest(F.max(lat) - F.min(lat), F.max(long) - F.min(long)).cast("double").alias("spread_degrees"),
+    )
+    position = [F.col(f"usual.{axis}").cast("double").alias(axis) for axis in ("lat", "long")]
+    return places.select(*place, "usual.name", *position, "n_mentions", "usual_share", "spread_degrees")
+
+
+def place_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed name and position for every place in the store."""
+    return list_places(Snapshot(spark, data_dir).articles())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsweir.functions.lists import distinct_values, text_array
 from newsweir.functions.periods import wall_time
-from newsweir.operators.categories import RULE_COLUMNS
+from newsweir.operators.categories import RULE_COLUMNS, latest_labels
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
 
@@ -19,12 +19,6 @@ from newsweir.sources.snapshot import Snapshot
 MAX_TERMS = 1 << 18
 
 
-def latest_labels(reviews: DataFrame) -> DataFrame:
-    """Each reviewed article's ``label``: its last verdict that names a category."""
-    decided = reviews.where(F.isnotnull("category"))
-    return decided.groupBy("gkg_record_id").agg(F.max_by("category", "review_id").alias("label"))
-
-
 def _terms() -> Column:
     """An article's themes and organizations, kept apart by kind, and one term that every article has."""
 

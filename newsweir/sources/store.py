@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsweir.functions.casts import register_sql_casts
 from newsweir.functions.periods import Grain
 from newsweir.sources import schemas
 from newsweir.sources.articles import ArticleTable
@@ -62,7 +63,8 @@ class ArticleStore:
             table = replace(table, schema=schemas.control(key, schemas.INT))
         table.replace(rows)
 
-    def register_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+    def open_to_sql(self) -> None:
+        """Make the tables, as they are now, and the tolerant casts available to ``spark.sql`` under their names."""
+        register_sql_casts(self.spark)
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)

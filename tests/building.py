@@ -9,8 +9,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsweir.operators.sizes import BROADCAST_SETTING
 from newsweir.sources import schemas
 
+# With these settings small inputs take the paths meant for data that cannot be broadcast, inlined or held in one task.
+AS_IF_HUGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 SNAPSHOT_SCHEMAS = {
     "news_feed": schemas.FEED,
     "staging_batch": schemas.STAGING,

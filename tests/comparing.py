@@ -4,14 +4,17 @@ import math
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from newsweir.expected import expected_sql, with_common_relations
 from tests.building import SNAPSHOT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ONE_PRINTER = Lock()
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -41,18 +44,30 @@ def assert_same_rows(found: list, wanted: list) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
+class Result(NamedTuple):
+    """What a report returned, and how."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        return cls(frame.dtypes, frame.collect(), physical_plan(frame))
+
+
+def assert_matches_sql(result: Result, name: str, folder: str) -> None:
     """``result`` has the columns, types and rows of the SQL statement ``name`` over the snapshot in ``folder``."""
     with connect(folder) as connection:
         wanted = connection.sql(expected_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in wanted.types]
         assert result.dtypes == list(zip(wanted.columns, types)), (result.dtypes, wanted.columns, types)
-        assert_same_rows(result.collect(), wanted.fetchall())
+        assert_same_rows(result.rows, wanted.fetchall())
 
 
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    with _ONE_PRINTER, redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

@@ -5,13 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from newsweir.operators import categories
-from newsweir.operators.sizes import BROADCAST_SETTING
 from newsweir.scratch import tidy
 from newsweir.session import get_session
 from newsweir.sources.store import ArticleStore
 from tests.awkward import awkward_tables
-from tests.building import settings, write_snapshot
+from tests.building import AS_IF_HUGE, settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +17,7 @@ def spark():
     # This zone skips midnight once a year, which exposes any result that depends on the session's zone.
     session = get_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -58,13 +56,6 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small inputs take the paths meant for data that cannot be broadcast, inlined or sorted in one task."""
-    monkeypatch.setattr(categories, "MAX_INLINE_RULES", 0)
-    limits = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, limits):
+def as_if_huge(spark):
+    with settings(spark, AS_IF_HUGE):
         yield

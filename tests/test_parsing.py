@@ -4,11 +4,13 @@ import random
 import re
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsweir.functions import parsing
-from newsweir.functions.casts import safe_decimal, safe_int, safe_timestamp
+from newsweir.functions.casts import register_sql_casts, safe_decimal, safe_int, safe_timestamp
 from newsweir.functions.lists import text_array
 from newsweir.plans.parsing.quotations import quotation_fields, split_quotations
 from tests.building import article, articles_of, frame, read_rows
@@ -24,16 +26,24 @@ def check(spark, function, expected, nulls=()):
     assert parsed(spark, function, expected) == expected
 
 
-def test_integers(spark):
+@pytest.fixture(params=["columns", "sql"])
+def casts(request, spark):
+    if request.param == "columns":
+        return {"int": safe_int, "decimal": safe_decimal}
+    register_sql_casts(spark)
+    return {"int": partial(F.call_function, "safe_int"), "decimal": partial(F.call_function, "safe_numeric")}
+
+
+def test_integers(spark, casts):
     numbers = {"5": 5, " -5 ": -5, "+007": 7, "2147483647": 2147483647}
-    check(spark, safe_int, numbers, ["", "GG", "5.0", "1e3", "2147483648", "5\n", "\t5", "٥", None])
+    check(spark, casts["int"], numbers, ["", "GG", "5.0", "1e3", "2147483648", "5\n", "\t5", "٥", None])
 
 
-def test_decimals(spark):
+def test_decimals(spark, casts):
     numbers = {"-1.94805194805195": "-1.94805194805195", " .5 ": "0.5", "1.": "1", "+1E2": "100", "9" * 20: "9" * 20}
     numbers |= {"0e99": "0", "1e-999999999": "0", "0.0000000000000000015": "2e-18"}
     unreadable = ["", ".", "NaN", "Infinity", "1.5f", "4.500.000", "1e20", "1e99999999999", "1\n", "٥", None]
-    check(spark, safe_decimal, {text: Decimal(value) for text, value in numbers.items()}, unreadable)
+    check(spark, casts["decimal"], {text: Decimal(value) for text, value in numbers.items()}, unreadable)
 
 
 def test_timestamps(spark):

@@ -1,10 +1,14 @@
 """Every report that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newsweir.expected import stated_results
 from newsweir.reports import all_reports
-from tests.comparing import assert_matches_sql, physical_plan
+from newsweir.scratch import tidy
+from tests.building import AS_IF_HUGE, settings
+from tests.comparing import Result, assert_matches_sql
 
 REPORTS = all_reports()
 
@@ -15,11 +19,15 @@ SIZE_SENSITIVE = [
     "category_monthly_tone",
     "category_organization_reach",
     "category_overlap",
+    "frequent_theme_sets",
     "historical_backfill",
     "name_variants",
     "outlet_adjusted_tone",
     "person_organization_links",
     "rejected_records",
+    "repair_themeless_articles",
+    "rule_accuracy",
+    "rule_contribution",
     "saved_search_matches",
     "stream_category_tone",
     "thematic_views_refresh",
@@ -29,28 +37,60 @@ SIZE_SENSITIVE = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def run_selected(request, spark, folder):
+    """Run, several at a time, the reports that the selected tests will ask the requesting fixture for."""
+
+    def run(name):
+        with tidy():
+            return Result.of(REPORTS[name](spark, folder))
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_as_if_huge(request, spark, awkward_dir):
+    with settings(spark, AS_IF_HUGE):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", stated_results())
-def test_on_sample_tables(spark, sample_dir, name):
-    result = REPORTS[name](spark, sample_dir)
+def test_on_sample_tables(on_sample, sample_dir, name):
+    result = on_sample[name].result()
     assert_matches_sql(result, name, sample_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in result.plan]
 
 
 @pytest.mark.parametrize("name", stated_results())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    assert_matches_sql(on_awkward[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_with_plans_for_huge_tables(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), name, awkward_dir)
+def test_with_plans_for_huge_tables(on_awkward_as_if_huge, awkward_dir, name):
+    assert_matches_sql(on_awkward_as_if_huge[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = REPORTS[name](spark, empty_dir)
+def test_on_empty_tables(on_empty, empty_dir, name):
+    result = on_empty[name].result()
     if name in stated_results():
         assert_matches_sql(result, name, empty_dir)
     else:
-        assert result.collect() == []
+        assert result.rows == []
