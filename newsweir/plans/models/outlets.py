@@ -1,6 +1,7 @@
 """Grouping outlets by what they write about."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,12 @@ def _assign(outlets: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add a ``cluster`` number, leaving no cluster empty that a distinct profile could fill."""
     if outlets.select("fingerprint").distinct().limit(n_clusters + 1).count() <= n_clusters:
         return outlets.withColumn("cluster", F.col("fingerprint"))
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster").fit(outlets)
-    assigned = model.transform(outlets)
+    # The means of k clusters span k - 1 directions. In the others lies the noise of small outlets, which k-means would
+    # take for clusters of their own.
+    axes = PCA(k=min(n_clusters - 1, DIMENSIONS), inputCol="features", outputCol="position").fit(outlets)
+    placed = axes.transform(outlets)
+    model = KMeans(k=n_clusters, seed=seed, featuresCol="position", predictionCol="cluster").fit(placed)
+    assigned = model.transform(placed)
     for empty in (number for number, size in enumerate(model.summary.clusterSizes) if not size):
         spans = assigned.groupBy("cluster").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
         spare = spans.where(F.col("low") < F.col("high")).agg(F.min("high")).first()[0]
