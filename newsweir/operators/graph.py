@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
-from newsweir.operators.joins import Salting, join_lookup, shuffle_tasks, spread
+from newsweir.operators.joins import Salting, join_lookup, spread
 from newsweir.operators.sizes import fits_broadcast, materialize_sized
 from newsweir.scratch import materialize
+from newsweir.session import shuffle_tasks
 
 # What a node holds in one step (its name, another node's and a few numbers) against the size of its own row.
 _STATE_PER_NODE_ROW = 2

@@ -34,7 +34,10 @@ def frequent_sets(articles: DataFrame, column: str, min_articles: int) -> DataFr
 
 
 def _extensions(rests: DataFrame, min_articles: int) -> DataFrame:
-    """Per set, the ``values`` that it is still frequent with, rarest first, and their ``counts``."""
+    """Per set, the ``values`` that it is still frequent with, rarest first, and their ``counts``.
+
+    If ``min_articles`` is a share of all articles, the average length of a list over that share bounds their number.
+    """
     counted = (
         rests.select("members", F.explode("rest").alias("value"), "n_articles")
         .groupBy("members", "value")

@@ -3,21 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweir.operators.sizes import check_small
 from newsweir.scratch import materialize
+from newsweir.session import shuffle_tasks
 
 # A key is hot, and is cut into parts, if it alone would fill more than this much of an average task.
 _TASK_SHARE_PER_PART = 0.25
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are small to read but costly to expand over all tasks, which Spark would merge by size."""
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)

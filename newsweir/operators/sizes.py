@@ -1,7 +1,7 @@
 """Measuring tables, so that nothing is broadcast on the strength of a guess."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,15 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
 
 
-class Size(NamedTuple):
+@dataclass(frozen=True)
+class Size:
     """The rows of a table, and the memory that they take."""
 
-    n_rows: int
-    n_bytes: int
+    n_rows: int = 0
+    n_bytes: int = 0
+
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.n_rows + other.n_rows, self.n_bytes + other.n_bytes)
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:

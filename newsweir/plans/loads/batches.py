@@ -6,24 +6,26 @@ then picks every id's copy: years of history cost one shuffle and one look at th
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from enum import Enum
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.periods import Grain, is_among, wall_time
-from newsweir.functions.records import is_sound, reject_reason, row_digest
+from newsweir.functions.periods import Grain, is_among, month_of, wall_time
+from newsweir.functions.records import NULL_ID, is_sound, published_day, reject_reason, row_digest
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
 from newsweir.operators.copies import keep_best_copy
-from newsweir.operators.sizes import Size, fits_broadcast, row_bytes
+from newsweir.operators.keys import narrow_to_keys
+from newsweir.operators.sizes import Size, row_bytes
 from newsweir.sources import schemas
 from newsweir.sources.feed import extract_batches
 from newsweir.sources.store import ArticleStore
@@ -79,15 +81,16 @@ def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp)
 def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_rows: BadRows) -> list[BatchOutcome]:
     """Insert the new articles among raw ``rows`` marked with a ``batch_start``; one outcome per batch with rows."""
     tallies = _tally(rows)
-    failed = _failed_batches(rows, tallies) if bad_rows is BadRows.FAIL_BATCH else set()
-    passed = [tally for tally in tallies if tally.batch_start not in failed]
-    flawed = [tally.batch_start for tally in passed if tally.n_bad]
+    flawed = {start: tally for start, tally in tallies.items() if tally.bad_ids.n_rows}
+    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else set()
     if flawed and bad_rows is BadRows.QUARANTINE:
         quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
-    inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else []
+
+    passed = {start: tally for start, tally in tallies.items() if start not in failed}
+    inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else {}
     return [BatchOutcome(start, ERROR) for start in failed] + [
-        BatchOutcome(tally.batch_start, DONE, tally.n_rows, tally.n_bad, n_inserted)
-        for tally, n_inserted in zip(passed, inserted, strict=True)
+        BatchOutcome(start, DONE, tally.ids.n_rows, tally.bad_ids.n_rows, inserted[start])
+        for start, tally in passed.items()
     ]
 
 
@@ -98,38 +101,53 @@ def insert_batch(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, start:
     return outcomes[0] if outcomes else BatchOutcome(start)
 
 
-def _tally(rows: DataFrame) -> list[Row]:
-    """One row of counts per batch, so the calendar bounds what is collected."""
-    is_bad, id_bytes = ~is_sound(), row_bytes([schemas.FEED["gkgrecordid"]])
-    tallies = rows.groupBy("batch_start").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_bad).alias("n_bad"),
-        F.count_if(F.isnull("gkgrecordid")).alias("n_null_ids"),
-        F.sum(id_bytes).alias("id_bytes"),
-        F.max(id_bytes).alias("longest_id"),
-    )
-    return tallies.collect()
+@dataclass
+class _Tally:
+    """What a first, narrow scan learns about a batch. It decides which further steps are needed, and their plans."""
+
+    ids: Size = Size()
+    bad_ids: Size = Size()
+    has_null_id: bool = False
+    rows_by_month: Counter = field(default_factory=Counter)
+
+
+def _tally(rows: DataFrame) -> dict[date, _Tally]:
+    """Count per batch and publication month, so the calendar bounds what is collected."""
+    id_bytes = row_bytes([schemas.FEED["gkgrecordid"]])
+    cells = rows.groupBy("batch_start", month_of(published_day()), reject_reason()).agg(F.count("*"), F.sum(id_bytes))
+    tallies = defaultdict(_Tally)
+    for start, month, reason, n_rows, n_bytes in cells.collect():
+        tally = tallies[start]
+        tally.ids += Size(n_rows, n_bytes)
+        tally.rows_by_month[month] += n_rows
+        if reason:
+            tally.bad_ids += Size(n_rows, n_bytes)
+            tally.has_null_id |= reason == NULL_ID
+    return tallies
 
 
-def _failed_batches(rows: DataFrame, tallies: Sequence[Row]) -> set[date]:
+def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> set[date]:
     """The batches that would keep a bad copy. A bad date does no harm on a copy that loses to a sound one."""
-    failed = {tally.batch_start for tally in tallies if tally.n_null_ids}
-    if doubtful := [tally for tally in tallies if tally.n_bad and not tally.n_null_ids]:
-        examined = rows.where(is_among("batch_start", [tally.batch_start for tally in doubtful]))
-        if fits_broadcast(rows.sparkSession, sum(tally.n_bad * tally.longest_id for tally in doubtful)):
-            suspects = examined.where(~is_sound()).select("gkgrecordid")
-            examined = examined.join(F.broadcast(suspects), "gkgrecordid", "left_semi")
-        spoiled = keep_best_copy(examined, ["gkgrecordid", "batch_start"]).where(~is_sound())
+    failed = {start for start, tally in flawed.items() if tally.has_null_id}
+    if doubtful := flawed.keys() - failed:
+        examined = rows.where(is_among("batch_start", doubtful))
+        suspects = examined.where(~is_sound()).select("gkgrecordid")
+        rivals = narrow_to_keys(examined, suspects, sum((flawed[start].bad_ids for start in doubtful), Size()))
+        spoiled = keep_best_copy(rivals, ["gkgrecordid", "batch_start"]).where(~is_sound())
         failed.update(row.batch_start for row in spoiled.select("batch_start").distinct().collect())
     return failed
 
 
-def _append_new(store: ArticleStore, rows: DataFrame, tallies: Sequence[Row], stamp: LoadStamp) -> list[int]:
+def _append_new(
+    store: ArticleStore, rows: DataFrame, tallies: Mapping[date, _Tally], stamp: LoadStamp
+) -> dict[date, int]:
     """Append the articles that the store lacks, and return how many each of the tallied batches brought."""
-    ids = Size(sum(tally.n_rows for tally in tallies), sum(tally.id_bytes for tally in tallies))
+    ids = sum((tally.ids for tally in tallies.values()), Size())
+    month_sizes = sum((tally.rows_by_month for tally in tallies.values()), Counter())
     chosen = new_records(rows, store.articles.read(), ids, earliest="batch_start")
-    counts = ", ".join(f"count_if(batch_start = DATE '{tally.batch_start}')" for tally in tallies)
-    return store.articles.append_with(parse_articles(chosen, stamp, "batch_start"), F.expr(f"array({counts})"))
+    counts = ", ".join(f"count_if(batch_start = DATE '{start}')" for start in tallies)
+    articles = parse_articles(chosen, stamp, "batch_start")
+    return dict(zip(tallies, store.articles.append_with(articles, F.expr(f"array({counts})"), month_sizes)))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.app.name": "newsweir",
     "spark.ui.enabled": "false",
@@ -17,3 +19,8 @@ DEFAULTS = {
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``DEFAULTS`` and, over them, ``settings``."""
     return SparkSession.builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to spread work over: what the session gives a shuffle or, if it leaves that open, its cores."""
+    return int(spark.conf.get(SHUFFLE_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)

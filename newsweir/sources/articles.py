@@ -1,6 +1,6 @@
 """The table of articles, and how it is laid out on disk."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from newsweir.functions.building import constant
 from newsweir.functions.periods import month_of, wall_time
+from newsweir.session import shuffle_tasks
 from newsweir.sources import files, schemas
 from newsweir.sources.table import ParquetTable, conform
 
@@ -22,9 +24,20 @@ def _stored_schema() -> StructType:
     return StructType([*schemas.ARTICLES, StructField(_MONTH, schemas.DAY)])
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Rebalancing gathers a small month into one file and splits a busy one over many tasks."""
-    return rows.withColumn(_MONTH, month_of(F.col("published_at"))).hint("rebalance", _MONTH)
+def _gathered(rows: DataFrame, month_sizes: Mapping[date | None, int] | None = None) -> DataFrame:
+    """Bring each month's rows together, so that a small month makes one file. Spark splits a large one by size.
+
+    Where the rows per month are known roughly, a month also gets its share of the tasks. Otherwise one task would write
+    nearly all of a daily load.
+    """
+    filed = rows.withColumn(_MONTH, month_of(F.col("published_at")))
+    if not month_sizes:
+        return filed.hint("rebalance", _MONTH)
+    rows_per_task = sum(month_sizes.values()) / shuffle_tasks(rows.sparkSession)
+    # Two parts per task, because some hash to the same one.
+    busy = {str(month): round(2 * size / rows_per_task) for month, size in month_sizes.items() if size > rows_per_task}
+    n_parts = F.try_element_at(constant(busy, "map<string, int>"), F.col(_MONTH).cast("string"))
+    return filed.withColumn("part", F.pmod(F.hash("gkg_record_id"), n_parts)).hint("rebalance", _MONTH, "part")
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
@@ -69,13 +82,13 @@ class ArticleTable(ParquetTable):
         """File articles under their months."""
         super().append(_sorted(_gathered(rows)))
 
-    def append_with(self, rows: DataFrame, aggregate: Column) -> Any:
+    def append_with(self, rows: DataFrame, aggregate: Column, month_sizes: Mapping[date | None, int]) -> Any:
         """Like :meth:`append`, returning ``aggregate`` over the rows, which may have further columns for it.
 
         It is taken in the writing tasks, which Spark counts once even if they have to be repeated.
         """
         seen = Observation()
-        super().append(_sorted(_gathered(rows).observe(seen, aggregate.alias("value"))))
+        super().append(_sorted(_gathered(rows, month_sizes).observe(seen, aggregate.alias("value"))))
         return seen.get["value"]
 
     def replace(self, rows: DataFrame) -> None:

@@ -19,10 +19,7 @@ from newsweir.sources import schemas
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.store import ArticleStore
 from newsweir.streaming.runtime import replay, start
-from newsweir.streaming.upserts import UpsertTable, latest_per
-
-# Copies of one id are first thinned in this many separate places, so a hot id does not flood one task.
-_SALTS = 64
+from newsweir.streaming.upserts import UpsertTable
 
 
 def start_ingest(
@@ -85,7 +82,17 @@ def stream_best_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_table(spark: SparkSession, path: str) -> UpsertTable:
     """Per publication day: the relevant rows, their distinct ids, the late ones, and the last delivery."""
     schema = "published_day date, n_rows long, n_ids long, n_late long, last_ingest_date date"
-    return UpsertTable(spark, path, schema, latest_per("published_day"))
+    return UpsertTable(spark, path, schema, _merge_days)
+
+
+def _merge_days(changes: DataFrame) -> DataFrame:
+    """A change holds the ids that are new, and the other figures as running totals, which never fall."""
+    return changes.groupBy("published_day").agg(
+        F.max("n_rows").alias("n_rows"),
+        F.sum("n_ids").alias("n_ids"),
+        F.max("n_late").alias("n_late"),
+        F.max("last_ingest_date").alias("last_ingest_date"),
+    )
 
 
 def start_daily_volume(
@@ -93,20 +100,25 @@ def start_daily_volume(
 ) -> StreamingQuery:
     """Keep the :func:`daily_volume_table` at ``path`` up to date.
 
-    Streams cannot count distinct values, so the first sighting of an id on a day is sent along as a row of its own.
+    Streams cannot count distinct values. So each row is counted twice: under its day, and under its day and id, where
+    the state also remembers the micro-batch that first saw it. Being an aggregation, this thins a hot id or day before
+    the shuffle, which ``dropDuplicates`` would not.
     """
     key = ["published_day", "gkgrecordid"]
     rows = feed.where(relevance.holds()).withColumn("published_day", published_day()).dropna(subset=key)
-    salted = rows.select(*key, F.pmod(F.spark_partition_id(), _SALTS).alias("salt"))
-    first_sightings = salted.dropDuplicates().drop("salt").dropDuplicates()
-    events = rows.select(*key, "ingest_date").unionByName(first_sightings, allowMissingColumns=True)
-    days = events.groupBy("published_day").agg(
-        F.count("ingest_date").alias("n_rows"),
-        F.count_if(F.isnull("ingest_date")).alias("n_ids"),
+    twice = rows.withColumn("gkgrecordid", F.explode(F.array("gkgrecordid", F.lit(None))))
+    # In a stream this is the time of the micro-batch, which stays the same when the batch is replayed.
+    stamped = twice.withColumn("seen_at", F.current_timestamp())
+    totals = stamped.groupBy(key).agg(
+        F.count("*").alias("n_rows"),
+        F.min("seen_at").alias("first_seen_at"),
         F.count_if(F.col("ingest_date") > F.col("published_day")).alias("n_late"),
         F.max("ingest_date").alias("last_ingest_date"),
     )
-    return start(days, daily_volume_table(feed.sparkSession, path).upsert, checkpoint, every)
+    is_new_id = F.isnotnull("gkgrecordid") & (F.col("first_seen_at") == F.current_timestamp())
+    totals = totals.withColumn("n_ids", is_new_id.cast("long"))
+    table = daily_volume_table(feed.sparkSession, path)
+    return start(totals, lambda changed, batch: table.upsert(_merge_days(changed), batch), checkpoint, every)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from newsweir.scratch import new_folder
+from newsweir.session import SHUFFLE_TASKS_SETTING, shuffle_tasks
 from newsweir.sources import files
 
 # State grows with the keys ever seen, so it is kept on disk and checkpointed as changes.
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -69,8 +72,10 @@ def replay(
     last_days = table.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
     delivery = sum(((day > last_day).cast("int") for last_day in last_days), F.lit(0))
     table.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
-    for number in range(n_deliveries):
-        waiting = f"{folder}/waiting/delivery={number}"
-        if files.exists(spark, waiting):
-            files.move(spark, waiting, f"{folder}/inbox/delivery={number}")
-            start_stream(watch_folder(spark, f"{folder}/inbox", table.schema), f"{folder}/progress").awaitTermination()
+    # Spark cannot merge the partitions of a stream's state, so its default of 200 suits hardly any cluster.
+    with _defaults(spark, {SHUFFLE_TASKS_SETTING: str(shuffle_tasks(spark))}):
+        for name in (f"delivery={number}" for number in range(n_deliveries)):
+            if files.exists(spark, f"{folder}/waiting/{name}"):
+                files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
+                arriving = watch_folder(spark, f"{folder}/inbox", table.schema)
+                start_stream(arriving, f"{folder}/progress").awaitTermination()
