@@ -8,7 +8,7 @@ then picks every id's copy: years of history cost one shuffle and one look at th
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum
 
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.periods import Grain, is_among, month_of, wall_time
-from newsweir.functions.records import NULL_ID, is_sound, published_day, reject_reason, row_digest
+from newsweir.functions.records import BAD_DATE, NULL_ID, is_sound, published_day, reject_reason, row_digest
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
 from newsweir.operators.copies import keep_best_copy
 from newsweir.operators.keys import narrow_to_keys
 from newsweir.operators.sizes import Size, row_bytes
+from newsweir.parallel import side_by_side
 from newsweir.sources import schemas
 from newsweir.sources.feed import extract_batches
 from newsweir.sources.store import ArticleStore
@@ -35,14 +36,6 @@ log = logging.getLogger(__name__)
 # Progress is recorded at least this often: after every twenty years of months, or eight months of days.
 BATCHES_PER_PASS = 240
 
-_OUTCOME_COLUMNS = {
-    "batch_start": pa.date32(),
-    "status": pa.string(),
-    "rows_loaded": pa.int64(),
-    "rows_rejected": pa.int64(),
-    "rows_inserted": pa.int64(),
-}
-
 
 class BadRows(Enum):
     """What a load does about rows without an id or with an impossible date."""
@@ -53,19 +46,21 @@ class BadRows(Enum):
 
 @dataclass(frozen=True)
 class BatchOutcome:
-    """How one batch ended. ``rows_loaded`` counts the rows extracted, repeated and bad ones included."""
+    """How one batch ended, and why if it failed. ``rows_loaded`` counts all rows extracted, even repeated ones."""
 
     batch_start: date
     status: str = DONE
     rows_loaded: int = 0
     rows_rejected: int = 0
     rows_inserted: int = 0
+    failure: str | None = None
 
 
 def outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> DataFrame:
     """The outcomes as a table."""
-    rows = [asdict(outcome) for outcome in outcomes]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(_OUTCOME_COLUMNS)))
+    # Unlike a list of rows, an Arrow table reaches Spark without starting Python workers.
+    columns = {name: [getattr(outcome, name) for outcome in outcomes] for name in schemas.OUTCOMES.names}
+    return spark.createDataFrame(pa.table(columns), schemas.OUTCOMES)
 
 
 def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp) -> None:
@@ -82,13 +77,13 @@ def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_r
     """Insert the new articles among raw ``rows`` marked with a ``batch_start``; one outcome per batch with rows."""
     tallies = _tally(rows)
     flawed = {start: tally for start, tally in tallies.items() if tally.bad_ids.n_rows}
-    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else set()
+    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else {}
     if flawed and bad_rows is BadRows.QUARANTINE:
         quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
 
     passed = {start: tally for start, tally in tallies.items() if start not in failed}
     inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else {}
-    return [BatchOutcome(start, ERROR) for start in failed] + [
+    return [BatchOutcome(start, ERROR, failure=reason) for start, reason in failed.items()] + [
         BatchOutcome(start, DONE, tally.ids.n_rows, tally.bad_ids.n_rows, inserted[start])
         for start, tally in passed.items()
     ]
@@ -126,15 +121,15 @@ def _tally(rows: DataFrame) -> dict[date, _Tally]:
     return tallies
 
 
-def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> set[date]:
-    """The batches that would keep a bad copy. A bad date does no harm on a copy that loses to a sound one."""
-    failed = {start for start, tally in flawed.items() if tally.has_null_id}
-    if doubtful := flawed.keys() - failed:
+def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> dict[date, str]:
+    """The batches that would keep a bad copy, and why. A bad date does no harm on a copy that loses to a sound one."""
+    failed = {start: NULL_ID for start, tally in flawed.items() if tally.has_null_id}
+    if doubtful := flawed.keys() - failed.keys():
         examined = rows.where(is_among("batch_start", doubtful))
         suspects = examined.where(~is_sound()).select("gkgrecordid")
         rivals = narrow_to_keys(examined, suspects, sum((flawed[start].bad_ids for start in doubtful), Size()))
         spoiled = keep_best_copy(rivals, ["gkgrecordid", "batch_start"]).where(~is_sound())
-        failed.update(row.batch_start for row in spoiled.select("batch_start").distinct().collect())
+        failed |= {row.batch_start: BAD_DATE for row in spoiled.select("batch_start").distinct().collect()}
     return failed
 
 
@@ -150,6 +145,11 @@ def _append_new(
     return dict(zip(tallies, store.articles.append_with(articles, F.expr(f"array({counts})"), month_sizes)))
 
 
+def _headline(error: Exception) -> str:
+    """An error's message without its stack trace."""
+    return str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
+
+
 @dataclass(frozen=True)
 class BatchLoader:
     """Loads months or days of a feed into a store and records how each ended.
@@ -192,17 +192,17 @@ class BatchLoader:
             outcomes = insert_batches(self.store, rows, self.stamp, self.bad_rows)
         except AnalysisException:
             raise
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
             if len(starts) > 1:
                 middle = len(starts) // 2
                 return self.insert(starts[:middle]) + self.insert(starts[middle:])
             log.exception("The %s of %s could not be loaded", self.grain.value, starts[0])
-            outcomes = [BatchOutcome(starts[0], ERROR)]
+            outcomes = [BatchOutcome(starts[0], ERROR, failure=_headline(error))]
         by_start = {outcome.batch_start: outcome for outcome in outcomes}
         return [by_start.get(start, BatchOutcome(start)) for start in starts]
 
     def record(self, outcomes: Sequence[BatchOutcome]) -> None:
-        """Upsert the outcomes into the control table."""
+        """Upsert the outcomes into the control table, and add them to the history."""
         attempts = outcome_frame(self.store.spark, outcomes).withColumns(
             {
                 "granularity": F.lit(self.grain.value),
@@ -211,4 +211,8 @@ class BatchLoader:
             }
         )
         control = self.store.control[self.grain]
-        control.replace(apply_attempts(control.read(), attempts, self.grain))
+        side_by_side(
+            self.store.spark,
+            lambda: control.replace(apply_attempts(control.read(), attempts, self.grain)),
+            lambda: self.store.history.append(attempts.hint("rebalance")),
+        )

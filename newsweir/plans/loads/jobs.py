@@ -1,6 +1,8 @@
 """The jobs that fill and maintain a store. Every one can be stopped and run again without doubling an article."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import batches_between, days_since_first_update
+from newsweir.parallel import side_by_side
 from newsweir.plans.loads.batches import BadRows, BatchLoader, BatchOutcome, insert_batch
 from newsweir.sources.feed import extract
 from newsweir.sources.store import ArticleStore, StoreError
@@ -22,6 +25,21 @@ class NoHistoryError(StoreError):
     """The store has no dated article from which a daily update could go on."""
 
 
+def set_up(store: ArticleStore, existing: Mapping[str, DataFrame] | None = None) -> list[str]:
+    """Declare the store's tables, and move the ``existing`` rows into the tables they are given for.
+
+    A table that has rows is never replaced, so this can be repeated. Returns the tables that were offered rows in vain.
+    """
+    existing = existing or {}
+    filled = [name for name in existing if not store.tables[name].read().isEmpty()]
+    steps = [
+        partial(store.adopt, name, existing[name]) if name in existing and name not in filled else table.create
+        for name, table in store.tables.items()
+    ]
+    side_by_side(store.spark, *steps)
+    return filled
+
+
 def land(store: ArticleStore, rows: DataFrame) -> None:
     """Put raw rows into staging in place of the previous batch."""
     store.staging.replace(rows)
@@ -109,6 +127,7 @@ def rebuild(
 
 
 def compact(store: ArticleStore) -> None:
-    """Rewrite the articles and the quarantine, merging the small files that many loads have left."""
+    """Rewrite the tables that loads append to, merging the small files that many of them have left."""
     store.articles.replace(store.articles.read())
-    store.quarantine.replace(store.quarantine.read().hint("rebalance"))
+    for table in (store.quarantine, store.history):
+        table.replace(table.read().hint("rebalance"))

@@ -79,7 +79,7 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move existing rows into newly declared tables, checking their keys, and profile what was written."""
     store = new_store(spark)
     existing = Snapshot(spark, data_dir).store_tables()
-    side_by_side(spark, *[partial(store.adopt, name, rows) for name, rows in existing.items()])
+    jobs.set_up(store, existing)
     return reduce(DataFrame.unionByName, [profile_columns(name, store.tables[name].read()) for name in existing])
 
 
@@ -205,7 +205,7 @@ def first_install_run(
 ) -> DataFrame:
     """Create a store, backfill it, update it months later, and return every batch of both runs."""
     store, feed = new_store(spark), Snapshot(spark, data_dir).feed()
-    store.create()
+    jobs.set_up(store)
     outcomes = {Grain.MONTH: jobs.backfill(store, feed, installed_on), Grain.DAY: []}
     try:
         outcomes[Grain.DAY] = jobs.update_daily(ArticleStore(spark, store.root), feed, today)

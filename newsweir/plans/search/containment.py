@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from newsweir.functions.aggregates import tone
 from newsweir.functions.lists import contains_all, contains_any, mention_fields, text_array
 from newsweir.functions.logic import all_hold
-from newsweir.functions.periods import wall_time
 from newsweir.sources.snapshot import Snapshot
 
-_LISTING = ("gkg_record_id", "published_at", "media_outlet", "url")
+LISTING = ("gkg_record_id", "published_at", "media_outlet", "url")
 
 
 def find_by_themes(
@@ -37,7 +36,7 @@ def articles_by_themes(
 ) -> DataFrame:
     """A theme search; by default, official news on copper mining and water outside crises."""
     found = find_by_themes(Snapshot(spark, data_dir).articles(), all_of, any_of, none_of)
-    return found.select(*_LISTING, tone(), "n_any")
+    return found.select(*LISTING, tone(), "n_any")
 
 
 def find_by_names(articles: DataFrame, organizations: Collection[str] = (), persons: Collection[str] = ()) -> DataFrame:
@@ -57,7 +56,7 @@ def articles_by_names(
 ) -> DataFrame:
     """A search by organization and person names."""
     found = find_by_names(Snapshot(spark, data_dir).articles(), organizations, persons)
-    return found.select(*_LISTING, tone(), "has_organization", "has_person")
+    return found.select(*LISTING, tone(), "has_organization", "has_person")
 
 
 def find_by_location(articles: DataFrame, **fields: object) -> DataFrame:
@@ -85,14 +84,12 @@ def articles_by_location(spark: SparkSession, data_dir: str, **fields: object) -
     """A search by location fields; by default, for the towns of one region."""
     fields = fields or {"location_type": 4, "country_code": "CI", "adm1_code": "CI03"}
     found = find_by_location(Snapshot(spark, data_dir).articles(), **fields)
-    return found.select(*_LISTING, "n_mentions", "n_places", "first_offset")
+    return found.select(*LISTING, "n_mentions", "n_places", "first_offset")
 
 
-def find_by_outlet(articles: DataFrame, outlet: str, start: date, end: date) -> DataFrame:
-    """What an outlet published from the date or time ``start`` up to but excluding ``end``."""
-    published = F.col("published_at")
-    in_range = (published >= wall_time(start)) & (published < wall_time(end))
-    return articles.where((F.col("media_outlet") == outlet) & in_range)
+def find_by_outlet(articles: DataFrame, outlet: str) -> DataFrame:
+    """What one outlet published."""
+    return articles.where(F.col("media_outlet") == outlet)
 
 
 def articles_by_outlet_and_time(
@@ -102,8 +99,8 @@ def articles_by_outlet_and_time(
     start: date = date(2017, 1, 1),
     end: date = date(2019, 7, 1),
 ) -> DataFrame:
-    """A listing of one outlet's articles in a time range."""
-    found = find_by_outlet(Snapshot(spark, data_dir).articles(), outlet, start, end)
+    """One outlet's articles from the date or time ``start`` up to but excluding ``end``."""
+    found = find_by_outlet(Snapshot(spark, data_dir).articles(start, end), outlet)
     return found.select("gkg_record_id", "published_at", "media_type", "url", tone())
 
 
@@ -130,4 +127,4 @@ def find_in_quotes(articles: DataFrame, phrase: str, context: int = 20) -> DataF
 def quote_search(spark: SparkSession, data_dir: str, phrase: str = "water rights") -> DataFrame:
     """A phrase search over the stored quotations."""
     found = find_in_quotes(Snapshot(spark, data_dir).articles(), phrase)
-    return found.select(*_LISTING, "n_hits", "first_position", "snippet")
+    return found.select(*LISTING, "n_hits", "first_position", "snippet")

@@ -20,6 +20,15 @@ _MONTH = "published_month"
 _UNFILED = f"{_MONTH}=__HIVE_DEFAULT_PARTITION__"
 
 
+def published_between(articles: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The articles published from the date or time ``start`` up to but excluding ``end``; None leaves a side open."""
+    if start is not None:
+        articles = articles.where(F.col("published_at") >= wall_time(start))
+    if end is not None:
+        articles = articles.where(F.col("published_at") < wall_time(end))
+    return articles
+
+
 def _stored_schema() -> StructType:
     return StructType([*schemas.ARTICLES, StructField(_MONTH, schemas.DAY)])
 
@@ -57,15 +66,12 @@ class ArticleTable(ParquetTable):
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All articles, or those published from ``start`` up to but excluding ``end``, skipping the other months."""
-        rows = super().read()
-        month, published = F.col(_MONTH), F.col("published_at")
+        rows, month = super().read(), F.col(_MONTH)
         if start is not None:
             rows = rows.where(month.isNull() | (month >= month_of(wall_time(start))))
-            rows = rows.where(published >= wall_time(start))
         if end is not None:
             rows = rows.where(month.isNull() | (month.cast(schemas.TIME) < wall_time(end)))
-            rows = rows.where(published < wall_time(end))
-        return rows.drop(_MONTH)
+        return published_between(rows.drop(_MONTH), start, end)
 
     def last_published_day(self) -> date | None:
         """The high-water mark, from the latest month and the unfiled articles alone; None if no article is dated."""

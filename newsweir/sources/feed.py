@@ -17,6 +17,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED).parquet(path)
 
 
+def connect_feed(
+    spark: SparkSession, source: str, source_format: str, ingest_column: str = "ingest_date", **options: str
+) -> DataFrame:
+    """Read the feed through any of Spark's data sources, such as ORC files or a warehouse connector."""
+    return as_feed(spark.read.load(source, source_format, **options), ingest_column)
+
+
 def as_feed(source: DataFrame, ingest_column: str = "ingest_date") -> DataFrame:
     """Turn rows from any connector into feed rows: columns are matched by name, in any case, and become text.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from newsweir.functions.periods import Grain
 from newsweir.sources import schemas
+from newsweir.sources.articles import published_between
 from newsweir.sources.store import ArticleStore
 
 # The day taken as "today" when a job runs on a snapshot and is given no other.
@@ -38,9 +39,12 @@ class Snapshot:
         """A landed batch that awaits its transform."""
         return self._read("staging_batch", schemas.STAGING, in_store="staging")
 
-    def articles(self) -> DataFrame:
-        """The stored articles, one row per id."""
-        return self._read("stored_articles", schemas.ARTICLES, in_store="articles")
+    def articles(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored articles, one row per id: all, or those published from ``start`` up to but excluding ``end``."""
+        live = ArticleStore(self.spark, self.folder).articles
+        if live.exists():
+            return live.read(start, end)
+        return published_between(self._read("stored_articles", schemas.ARTICLES), start, end)
 
     def control(self, grain: Grain) -> DataFrame:
         """State of the monthly backfill or of the daily update."""

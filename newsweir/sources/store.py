@@ -1,4 +1,4 @@
-"""The article store: articles, staging, quarantine and the two control tables under one root folder."""
+"""The article store: articles, staging, quarantine and the records of the loads under one root folder."""
 
 from dataclasses import replace
 
@@ -32,6 +32,7 @@ class ArticleStore:
         self.articles = ArticleTable(spark, f"{root}/articles")
         self.staging = self._table("staging", schemas.STAGING, "The batch landed last, as raw text.")
         self.quarantine = self._table("quarantine", schemas.QUARANTINE, "Raw rows that no load can take, and why.")
+        self.history = self._table("load_history", schemas.HISTORY, "Every attempt at a month or day, with its counts.")
         self.control = {
             grain: self._table(grain.control_table, schemas.control(grain.key), f"How each {grain.value}'s load ended.")
             for grain in Grain
@@ -40,17 +41,13 @@ class ArticleStore:
             "articles": self.articles,
             "staging": self.staging,
             "quarantine": self.quarantine,
+            "load_history": self.history,
             **{grain.control_table: table for grain, table in self.control.items()},
         }
 
     def _table(self, name: str, schema: StructType, description: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, description)
 
-    def create(self) -> None:
-        """Declare every table that does not exist yet."""
-        for table in self.tables.values():
-            table.create()
-
     def adopt(self, name: str, rows: DataFrame) -> None:
         """Make existing rows, unchanged, the contents of a table, after checking its key."""
         table = self.tables[name]

@@ -3,7 +3,8 @@
 import pyarrow.parquet as pq
 
 from newsweir.cli import EXIT_NEEDS_ATTENTION, EXIT_OK, EXIT_REFUSED, main
-from tests.building import article, raw, write_snapshot
+from newsweir.sources.feed import write_feed_by_day
+from tests.building import article, articles_of, feed_of, raw, write_snapshot
 
 
 def test_from_setup_to_research(spark, tmp_path, capsys):
@@ -16,6 +17,7 @@ def test_from_setup_to_research(spark, tmp_path, capsys):
     assert main(["daily", *source]) == EXIT_REFUSED
     assert main(["backfill", *source, "--first-month", "2020-01-01", "--closed-months-only"]) == EXIT_OK
     assert main(["daily", *source]) == EXIT_NEEDS_ATTENTION
+    assert "2020-02-01 error: null_id" in capsys.readouterr().out
     assert main(["verify", *store, "--today", "2020-02-02"]) == EXIT_NEEDS_ATTENTION
     assert "2020-02-01 missing: 1 failed days" in capsys.readouterr().out
     assert main(["catch-up", *source]) == EXIT_OK
@@ -30,6 +32,46 @@ def test_from_setup_to_research(spark, tmp_path, capsys):
     for name, (command, n_rows) in outputs.items():
         assert main([*command, f"{tmp_path}/{name}"]) == EXIT_OK
         assert pq.read_table(tmp_path / name).num_rows == n_rows
+    assert main(["sql", "SELECT category FROM thematic_views", *store, "--views", f"{tmp_path}/views"]) == EXIT_OK
+    assert "mining" in capsys.readouterr().out
+
+
+def test_a_range_from_text_files_is_loaded_repaired_and_compacted(spark, tmp_path, store, capsys):
+    feed = feed_of(spark, raw("a", "2020-01-01"), raw("a", "2020-01-02", v2themes="ORE,1"))
+    feed.write.csv(f"{tmp_path}/feed", header=True, sep="\t")
+    source = ["--store", store.root, "--feed", f"{tmp_path}/feed", "--feed-format", "csv"]
+    source += ["--feed-option", "header", "true", "--feed-option", "sep", "\t"]
+    steps = {
+        "1 extracted, 0 rejected, 1 inserted": ["load-range", *source, "--start", "2020-01-01", "--end", "2020-01-02"],
+        "1 extracted, 0 rejected, 0 inserted": ["load-staged", "--store", store.root],
+        "1 articles repaired": ["repair", *source],
+        f"superseded: {store.root}/articles/2": ["compact", "--store", store.root],
+    }
+    for printed, command in steps.items():
+        assert main(command) == EXIT_OK
+        assert printed in capsys.readouterr().out
+    assert [row.theme_codes for row in store.articles.read().collect()] == [["ORE"]]
+
+
+def test_a_feed_stored_by_day_can_be_streamed(spark, tmp_path, store):
+    command = ["stream", "--store", store.root, "--feed", f"{tmp_path}/feed", "--checkpoint", f"{tmp_path}/progress"]
+    for key, day in (("a", "2020-01-01"), ("b", "2020-01-02")):
+        write_feed_by_day(feed_of(spark, raw(key, day), raw("both", day)), f"{tmp_path}/feed")
+        assert main(command) == EXIT_OK
+    labels = store.articles.read().select("gkg_record_id", "extraction_batch_id").collect()
+    assert sorted(labels) == [("a", "stream-0"), ("b", "stream-1"), ("both", "stream-0")]
+
+
+def test_a_search_needs_all_its_conditions(spark, tmp_path, store):
+    hit = {"theme_codes": ["A", "B"], "organization_names": ["Norte"], "person_names": ["Ana"], "media_outlet": "x"}
+    hit |= {"location_mentions": [{"country_code": "QB"}], "mentioned_quotes": "no comment"}
+    misses = [article(name, **hit | {name: article("").get(name)}) for name in hit]
+    misses.append(article("undated", **hit, published_at=None))
+    store.articles.replace(articles_of(spark, article("hit", **hit), *misses))
+    conditions = "--themes A B --organizations Sur Norte --persons Ana --country QB --outlet x --quote comment"
+    command = ["search", "--store", store.root, *conditions.split(), "--end", "2021-01-01"]
+    assert main([*command, "--output", f"{tmp_path}/found"]) == EXIT_OK
+    assert pq.read_table(tmp_path / "found")["gkg_record_id"].to_pylist() == ["hit"]
 
 
 def test_setting_up_again_never_replaces_rows(spark, tmp_path, store):

@@ -1,6 +1,7 @@
 """The load jobs: what they keep, what they refuse, and that they can be stopped and repeated."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -79,6 +80,8 @@ def test_a_failed_month_inserts_nothing_and_is_the_only_one_retried(spark, store
     retried = jobs.backfill(store, feed_of(spark, *january, *later), MARCH, first_month=JANUARY)
     assert retried == [BatchOutcome(FEBRUARY, "done", 2, 0, 1)]
     assert stored(store, "extraction_batch_id") == dict.fromkeys("abc", "historico")
+    attempts = [row for row in sorted(store.history.read().collect()) if row.batch_start == FEBRUARY]
+    assert [(row.failure, row.rows_inserted) for row in attempts] == [("bad_date", 0), (None, 1)]
 
 
 def test_an_unreadable_file_fails_only_its_own_month(spark, store, tmp_path):
@@ -87,6 +90,7 @@ def test_an_unreadable_file_fails_only_its_own_month(spark, store, tmp_path):
     (path / "ingest_date=2020-02-05" / "broken.parquet").write_text("made up: not a Parquet file")
     outcomes = jobs.backfill(store, read_feed(spark, str(path)), MARCH, first_month=JANUARY)
     assert [outcome.status for outcome in outcomes] == ["done", "error", "done"]
+    assert "broken.parquet" in outcomes[1].failure
     assert set(stored(store)) == {"a", "c"}
 
 
@@ -188,6 +192,24 @@ def test_a_repair_replaces_only_themeless_articles_and_only_once(spark, store):
     assert repaired.theme_codes == ["NEW"] and others == untouched.collect()
 
 
+def test_a_busy_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, store, as_if_huge):
+    rows = [raw(str(n), "2020-01-15" if n % 20 == 0 else "2020-02-15") for n in range(400)]
+    jobs.load_days(store, feed_of(spark, *rows), JANUARY, MARCH)
+    n_files = Counter(re.search("published_month=([^/]+)", file)[1] for file in store.articles.read().inputFiles())
+    assert n_files["2020-01-01"] == 1 and n_files["2020-02-01"] > 1
+
+
+def test_compaction_merges_files_and_changes_no_row(spark, store):
+    for key in "abc":
+        jobs.load_days(store, feed_of(spark, raw(key, v2themes="T,1"), raw(key, date="broken")), JANUARY, FEBRUARY)
+    before = [sorted(table.read().collect()) for table in (store.articles, store.quarantine)]
+    old_version = store.articles.current_folder()
+    jobs.compact(store)
+    assert [sorted(table.read().collect()) for table in (store.articles, store.quarantine)] == before
+    assert len(store.articles.read().inputFiles()) == len(store.quarantine.read().inputFiles()) == 1
+    assert store.articles.superseded_folders() == [old_version]
+
+
 def test_a_failure_keeps_the_last_good_count_and_attempts_can_be_repeated(spark):
     first, second = datetime(2020, 4, 1), datetime(2020, 4, 2)
     control = frame(spark, schemas.control("month_start"), [(JANUARY, "done", 3_000_000_000, first)])

@@ -1,6 +1,8 @@
 """Reading the feed, and the tables of the store."""
 
 import json
+from collections import Counter
+from contextvars import Context
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 from newsweir import scratch
 from newsweir.functions.periods import Grain
 from newsweir.functions.relevance import Relevance
+from newsweir.plans.loads import jobs
 from newsweir.plans.parsing.export import articles_json_export
 from newsweir.sources import json_export, schemas
-from newsweir.sources.feed import as_feed, extract, extract_batches, read_feed, write_feed_by_day
+from newsweir.sources.feed import as_feed, connect_feed, extract, extract_batches, read_feed, write_feed_by_day
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.store import BrokenKeyError
 from tests.building import article, articles_of, feed_of, frame, raw, read_rows
@@ -61,8 +64,15 @@ def test_typed_source_columns_become_text(spark):
     assert [row[1:3] for row in feed.collect()] == [("20200115120000", "1"), (None, None)]
 
 
+@pytest.mark.parametrize("source_format", ["orc", "json", "parquet"])
+def test_the_feed_reads_the_same_through_any_data_source(spark, awkward_dir, tmp_path, source_format):
+    feed, path = Snapshot(spark, awkward_dir).feed(), str(tmp_path / "feed")
+    feed.toDF(*map(str.upper, schemas.RAW_COLUMNS), "filed").write.save(path, source_format)
+    assert Counter(connect_feed(spark, path, source_format, "filed").collect()) == Counter(feed.collect())
+
+
 def test_a_new_store_is_empty_and_described(store):
-    store.create()
+    jobs.set_up(store)
     assert all(table.exists() and table.read().isEmpty() for table in store.tables.values())
     assert store.articles.read().schema == schemas.ARTICLES
     assert len(schemas.ARTICLES) == 17 and all(field.metadata["comment"] for field in schemas.ARTICLES)
@@ -71,7 +81,7 @@ def test_a_new_store_is_empty_and_described(store):
 
 def test_descriptions_travel_with_the_files(spark, store):
     store.adopt("articles", articles_of(spark, article("a")))
-    store.create()
+    jobs.set_up(store)
     assert first_column(store.articles.read()) == ["a"]
     assert spark.read.parquet(store.articles.current_folder()).schema["url"] == schemas.ARTICLES["url"]
 
@@ -109,6 +119,7 @@ def test_a_time_range_reads_only_its_months(spark, store):
 def test_a_live_store_can_stand_in_for_a_snapshot(spark, store):
     store.articles.replace(articles_of(spark, article("a")))
     assert first_column(Snapshot(spark, store.root).articles()) == ["a"]
+    assert first_column(Snapshot(spark, store.root).articles(start=JANUARY[1])) == []
 
 
 @pytest.mark.parametrize("file_format", json_export.FORMATS)
@@ -137,6 +148,11 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
+def test_working_tables_go_to_the_folder_that_the_session_names():
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/work/"}, sparkContext=None)
+    assert Context().run(scratch.new_folder, session, "step").startswith("hdfs://shared/work/newsweir-step-")
+
+
 def test_tidying_removes_only_the_folders_made_inside_the_block(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.tidy():
