@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
