@@ -70,7 +70,7 @@ def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp)
     bad = rows.where(~is_sound()).withColumns({"reason": reject_reason(), "extraction_batch_id": stamp.batch_id()})
     digest = row_digest(schemas.QUARANTINE.names).alias("digest")
     known = store.quarantine.read().select(digest).distinct()
-    store.quarantine.append(bad.select("*", digest).join(known, "digest", "left_anti"))
+    store.quarantine.append(bad.select("*", digest).join(known, "digest", "left_anti").hint("rebalance"))
 
 
 def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_rows: BadRows) -> list[BatchOutcome]:
@@ -150,6 +150,11 @@ def _headline(error: Exception) -> str:
     return str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
 
 
+def _may_be_a_batch_at_fault(error: Exception) -> bool:
+    """No batch is to blame for a query that cannot even be planned, or that someone cancelled."""
+    return not isinstance(error, AnalysisException) and "SPARK_JOB_CANCELLED" not in str(error)
+
+
 @dataclass(frozen=True)
 class BatchLoader:
     """Loads months or days of a feed into a store and records how each ended.
@@ -185,14 +190,14 @@ class BatchLoader:
         """Write the articles of the given batches, oldest first.
 
         If the pass breaks, say on an unreadable file, it is halved until the batch at fault stands alone and fails
-        alone. A query that cannot even be planned is no fault of any batch, and is raised.
+        alone.
         """
         rows = extract_batches(self.feed, self.grain, starts, self.relevance)
         try:
             outcomes = insert_batches(self.store, rows, self.stamp, self.bad_rows)
-        except AnalysisException:
-            raise
         except (PySparkException, Py4JJavaError) as error:
+            if not _may_be_a_batch_at_fault(error):
+                raise
             if len(starts) > 1:
                 middle = len(starts) // 2
                 return self.insert(starts[:middle]) + self.insert(starts[middle:])

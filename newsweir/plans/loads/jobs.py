@@ -1,5 +1,6 @@
 """The jobs that fill and maintain a store. Every one can be stopped and run again without doubling an article."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
@@ -16,6 +17,8 @@ from newsweir.plans.loads.batches import BadRows, BatchLoader, BatchOutcome, ins
 from newsweir.sources.feed import extract
 from newsweir.sources.store import ArticleStore, StoreError
 
+log = logging.getLogger(__name__)
+
 DAILY = "daily-{batch}"
 RANGE = "range-{batch}"
 ONE_DAY = timedelta(days=1)
@@ -91,6 +94,8 @@ def days_behind(store: ArticleStore, today: date) -> DataFrame:
     latest = store.articles.last_published_day()
     if latest is None:
         raise NoHistoryError(f"The store at {store.root} has no dated articles; run the backfill first.")
+    if latest > today:
+        log.warning("An article is dated %s. Until then the daily update finds nothing to do; use catch-up.", latest)
     return batches_between(store.spark, Grain.DAY, min(latest, today) + ONE_DAY, today - ONE_DAY)
 
 

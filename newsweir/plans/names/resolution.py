@@ -35,12 +35,7 @@ def resolve_entities(articles: DataFrame) -> DataFrame:
     profiles, profiles_size = materialize_sized(_theme_profiles(studied_mentions, articles))
 
     entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles)))
-    with_traits = entities.join(namesakes.find_traits(profiles, profiles_size), "entity", "left")
-    is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
-    entities, size, n_examined = materialize_sized(with_traits, F.count_if(is_examined))
-    described = join_lookup(mentions, entities, ["form"], weight="n_form", max_bytes=size.n_bytes)
-    entities = entities.drop("traits").join(namesakes.find_bearers(described, n_examined), "entity", "left")
-
+    entities = _with_bearers(entities, namesakes.find_traits(profiles, profiles_size), mentions)
     resolved = join_lookup(mentions, entities, ["form"], weight="n_form")
     entity_id = F.concat_ws("#", "entity", namesakes.bearer_number()).alias("entity_id")
     return resolved.select("gkg_record_id", "kind", "name", entity_id, "entity_name")
@@ -77,3 +72,11 @@ def _with_entities(forms: DataFrame, fullest: DataFrame) -> DataFrame:
     linked = forms.join(fullest.toDF("form", "fullest"), "form", "left")
     linked = linked.select("form", "n_form", F.coalesce("fullest", "form").alias("entity"))
     return linked.join(forms.select("form", "usual_name").toDF("entity", "entity_name"), "entity")
+
+
+def _with_bearers(entities: DataFrame, traits: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Add to each form the ``bearers`` of its entity's name; null where there is only one."""
+    is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
+    entities, size, n_examined = materialize_sized(entities.join(traits, "entity", "left"), F.count_if(is_examined))
+    described = join_lookup(mentions, entities, ["form"], weight="n_form", max_bytes=size.n_bytes)
+    return entities.drop("traits").join(namesakes.find_bearers(described, n_examined), "entity", "left")

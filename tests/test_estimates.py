@@ -13,11 +13,6 @@ from newsweir.sources.snapshot import Snapshot
 from tests.building import read_rows, values_of
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def dated_articles(data_dir):
     return [row for row in read_rows(data_dir, "stored_articles") if row["published_at"]]
 

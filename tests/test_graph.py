@@ -27,9 +27,9 @@ def assert_exact_enough(found, links):
     assert sum(row.score for row in found) == pytest.approx(1, abs=1e-9)
 
 
-def test_centrality_solves_the_linear_system(spark, sample_dir):
-    links = graphs.joint_counts(read_rows(sample_dir, "stored_articles"), "organization_names")
-    assert_exact_enough(organization_centrality(spark, sample_dir).collect(), links)
+def test_centrality_solves_the_linear_system(spark, data_dir):
+    links = graphs.joint_counts(read_rows(data_dir, "stored_articles"), "organization_names")
+    assert_exact_enough(organization_centrality(spark, data_dir).collect(), links)
 
 
 def test_page_rank_with_a_hub_and_without_broadcasts(spark, as_if_huge):
@@ -71,9 +71,9 @@ def test_every_node_of_a_forest_finds_its_root(spark):
     assert dict(roots(parents).collect()) == dict.fromkeys("abcdefghik", "j") | {"x": "y"}
 
 
-def test_theme_communities_are_as_good_as_the_families_in_their_codes(spark, sample_dir):
-    links = graphs.joint_counts(read_rows(sample_dir, "stored_articles"), "theme_codes", least=2)
-    found = theme_communities(spark, sample_dir).collect()
+def test_theme_communities_are_as_good_as_the_families_in_their_codes(spark, data_dir):
+    links = graphs.joint_counts(read_rows(data_dir, "stored_articles"), "theme_codes", least=2)
+    found = theme_communities(spark, data_dir).collect()
     community = {row.theme: row.community for row in found}
     assert set(community) == {theme for pair in links for theme in pair}
     assert all(community[min(group)] == min(group) for group in graphs.groups(community.items()))

@@ -94,6 +94,17 @@ def test_an_unreadable_file_fails_only_its_own_month(spark, store, tmp_path):
     assert set(stored(store)) == {"a", "c"}
 
 
+def test_a_cancelled_load_stops_instead_of_failing_its_months(spark, store):
+    loader = BatchLoader(store, feed_of(spark, raw("a")), Grain.MONTH, LoadStamp())
+    spark.sparkContext.setJobGroup("unwanted", "a load that an operator cancels")
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
+    try:
+        with pytest.raises(Exception, match="cancelled"):
+            loader.insert([JANUARY, FEBRUARY])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_backfill_that_died_before_recording_resumes_without_doubles(spark, store, monkeypatch):
     feed = feed_of(spark, raw("a", "2020-01-05"), raw("b", "2020-02-05"), raw("b", "2020-03-05", v2themes="RICH,1"))
     record = BatchLoader.record
@@ -164,6 +175,12 @@ def test_the_daily_update_leaves_a_current_store_alone(spark, store):
     assert not store.control[Grain.DAY].exists()
 
 
+def test_an_article_from_the_future_is_reported_as_holding_up_the_daily_update(spark, store, caplog):
+    store.articles.replace(articles_of(spark, article("misdated", published_at=datetime(9999, 12, 31))))
+    assert jobs.update_daily(store, feed_of(spark, raw("new")), FEBRUARY) == []
+    assert "dated 9999-12-31" in caplog.text
+
+
 def test_catching_up_fetches_the_day_that_the_daily_update_left_behind(spark, store):
     store.articles.replace(articles_of(spark, article("old", published_at=datetime(2020, 1, 10))))
     feed = feed_of(spark, raw("a", "2020-01-11"), raw(None, "2020-01-11"), raw("b", "2020-01-12"))

@@ -10,7 +10,7 @@ import pytest
 from newsweir.plans.models import outlets
 from newsweir.plans.models.classifier import category_classifier, classify_articles
 from newsweir.plans.models.tone import fit_theme_effects, theme_tone_model
-from newsweir.plans.models.topics import theme_topics
+from newsweir.plans.models.topics import learn_topics, theme_topics
 from newsweir.sources import schemas
 from tests import graphs
 from tests.building import article, articles_of, frame, read_rows, values_of
@@ -60,9 +60,7 @@ def assert_closed_form(found, articles):
         assert row[2:] == pytest.approx((coefficient, fit[0], rmse), abs=1e-8)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_tone_model_is_the_ridge_solution(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_the_tone_model_is_the_ridge_solution(spark, data_dir):
     assert_closed_form(theme_tone_model(spark, data_dir).collect(), read_rows(data_dir, "stored_articles"))
 
 
@@ -79,11 +77,11 @@ def scatter(profiles, labels):
     return np.array([((profile - means[label]) ** 2).sum() for profile, label in zip(profiles, labels)])
 
 
-def test_outlet_clusters_come_close_to_the_best_of_many_searches(spark, sample_dir):
+def test_outlet_clusters_come_close_to_the_best_of_many_searches(spark, data_dir):
     lists = defaultdict(list)
-    for row in read_rows(sample_dir, "stored_articles"):
+    for row in read_rows(data_dir, "stored_articles"):
         lists[row["media_outlet"]].append(values_of(row, "theme_codes"))
-    found = sorted(outlets.outlet_clusters(spark, sample_dir).collect())
+    found = sorted(outlets.outlet_clusters(spark, data_dir).collect())
     names = sorted(name for name, sets in lists.items() if name is not None and len(sets) >= 5)
     assert [row[:2] for row in found] == [(name, len(lists[name])) for name in names]
     themes = set().union(*[themes for name in names for themes in lists[name]])
@@ -131,3 +129,12 @@ def test_topics_rediscover_the_categories_that_curators_assigned(spark, sample_d
             verdicts[main_topic[key]][label] += 1
     purity = sum(max(labels.values()) for labels in verdicts.values()) / sum(map(Counter.total, verdicts.values()))
     assert purity > 0.6
+
+
+def test_two_subjects_become_two_topics_and_a_themeless_article_gets_none(spark):
+    subjects = {"mining": ["ORE", "PIT", "ORE", None], "sport": ["BALL", "GOAL", ""]}
+    rows = [article(f"{subject}/{n}", theme_codes=themes) for subject, themes in subjects.items() for n in range(20)]
+    found = learn_topics(articles_of(spark, *rows, article("bare", theme_codes=["", None])), n_topics=2).collect()
+    main = Counter((row[0].split("/")[0], *sorted(row.top_themes.split(";")[:2])) for row in found if row.is_main)
+    assert main == {("mining", "ORE", "PIT"): 20, ("sport", "BALL", "GOAL"): 20}
+    assert [row.weight for row in found if row.gkg_record_id == "bare"] == [0.5, 0.5]

@@ -87,9 +87,14 @@ def test_namesakes_are_numbered_by_their_coverage(entity_of):
     assert entity_of["Ana Quenzor", "finance"][0] == "organization:ana quenzor#2"
 
 
+def most_named_with(articles, theme):
+    themed = [row for row in articles if theme in row["theme_codes"]]
+    return Counter(name for row in themed for name in values_of(row, "organization_names")).most_common(1)[0][0]
+
+
 def test_two_organizations_given_one_name_are_told_apart_again(spark, sample_dir):
     rows = read_rows(sample_dir, "stored_articles")
-    hidden, truth = {"Minera Torvalque", "Club Vildrilven"}, {}
+    hidden, truth = {most_named_with(rows, "MINING_COPPER"), most_named_with(rows, "SPORT_LEAGUE")}, {}
     for row in rows:
         if len(named := hidden & values_of(row, "organization_names")) == 1:
             truth[row["gkg_record_id"]] = named.pop()
