@@ -2,27 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.records import content_chars, has_themes
 
 
-def keep_best_copy(rows: DataFrame, keys: Sequence[str] = ("gkgrecordid",), earliest: str | None = None) -> DataFrame:
-    """One whole row per key, with ``n_copies``, the number of rows it was chosen from.
+def best_copy_of(columns: Sequence[str], earliest: str | None = None) -> Column:
+    """Aggregate: a struct with these ``columns`` of a group's best row.
 
-    A copy with themes beats one without, then the one with more content wins, then the smallest in all columns
-    (nulls last), so input order never matters. With ``earliest``, the smallest value of that column goes before all
-    this: an older batch keeps its copy even if a later one is richer.
+    A copy with themes beats one without, then the one with more content wins, then the smallest in ``columns`` (nulls
+    last), so input order never matters. With ``earliest``, the smallest value of that column goes before all this: an
+    older batch keeps its copy even if a later one is richer.
 
-    The choice is an aggregate rather than a window, so each task sends one copy of a hot id through the shuffle.
-    Results can be chosen from again: an ``n_copies`` column in ``rows`` is added up.
+    Being an aggregate rather than a window, it lets each task send just one copy of a hot id through the shuffle.
     """
-    payload = [name for name in rows.columns if name not in (*keys, "n_copies")]
     order = [earliest] if earliest else []
     order += [(~has_themes()).alias("lacks_themes"), (-content_chars()).alias("shortfall")]
-    nulls_last = ", ".join(f"`{name}` IS NULL AS `lacks_{name}`, `{name}`" for name in payload)
-    best = F.min(F.struct(*order, F.expr(f"struct({nulls_last}) AS copy")))["copy"]
+    nulls_last = ", ".join(f"`{name}` IS NULL AS `lacks_{name}`, `{name}`" for name in columns)
+    return F.min(F.struct(*order, F.expr(f"struct({nulls_last}) AS copy")))["copy"]
+
+
+def keep_best_copy(rows: DataFrame, earliest: str | None = None) -> DataFrame:
+    """The whole row that :func:`best_copy_of` picks for each id, with ``n_copies``, the rows it was chosen from.
+
+    Results can be chosen from again: an ``n_copies`` column in ``rows`` is added up.
+    """
+    columns = [name for name in rows.columns if name not in ("gkgrecordid", "n_copies")]
     n_copies = F.sum("n_copies") if "n_copies" in rows.columns else F.count("*")
-    chosen = rows.groupBy(*keys).agg(best.alias("best"), n_copies.alias("n_copies"))
-    return chosen.selectExpr(*keys, *[f"best.`{name}`" for name in payload], "n_copies")
+    chosen = rows.groupBy("gkgrecordid").agg(best_copy_of(columns, earliest).alias("best"), n_copies.alias("n_copies"))
+    return chosen.selectExpr("gkgrecordid", *[f"best.`{name}`" for name in columns], "n_copies")

@@ -23,7 +23,7 @@ from newsweir.functions.records import BAD_DATE, NULL_ID, is_sound, published_da
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
-from newsweir.operators.copies import keep_best_copy
+from newsweir.operators.copies import best_copy_of
 from newsweir.operators.keys import narrow_to_keys
 from newsweir.operators.sizes import Size, row_bytes
 from newsweir.parallel import side_by_side
@@ -128,8 +128,10 @@ def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> dict[date
         examined = rows.where(is_among("batch_start", doubtful))
         suspects = examined.where(~is_sound()).select("gkgrecordid")
         rivals = narrow_to_keys(examined, suspects, sum((flawed[start].bad_ids for start in doubtful), Size()))
-        spoiled = keep_best_copy(rivals, ["gkgrecordid", "batch_start"]).where(~is_sound())
-        failed |= {row.batch_start: BAD_DATE for row in spoiled.select("batch_start").distinct().collect()}
+        # The date is the first column to break a tie, so the later ones cannot change which date is kept.
+        kept = rivals.groupBy("gkgrecordid", "batch_start").agg(best_copy_of(["date"])["date"].alias("date"))
+        spoiled = kept.where(~is_sound()).select("batch_start").distinct()
+        failed |= {row.batch_start: BAD_DATE for row in spoiled.collect()}
     return failed
 
 

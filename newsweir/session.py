@@ -18,7 +18,7 @@ DEFAULTS = {
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``DEFAULTS`` and, over them, ``settings``."""
-    return SparkSession.builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ DAYS = ["2015-01-31", "2015-02-01", "2017-10-15", "2018-12-31", "2019-01-01", "2
 DAYS += ["2020-05-01", "2020-05-20", "2020-06-03", "2020-06-09", "2020-06-10", "2020-06-17", "2020-06-18", "2020-07-01"]
 BAD_DATES = ["", "20190230101500", "20200101240000", "20200101235960", "00000101000000", " 20200101000000", "2020010"]
 TONES = ["-1.5,2,3", "0", " 2.50 ,1", "+.5e1", "1e20", "NaN", "1.5f,2", "", ",3", "3\n,1", "٣", None]
-LOCATIONS = ["1#Tonmetun#CI#CI##-33#-68#CI#10", "4#Town#QB#QB01#7#1.5#-.5#CI# 7 ", "0#Odd, , Odd#GG#GG##42#.5#1#GG#417"]
+LOCATIONS = ["1#Tonmetun#CI#CI##-33#-68#CI#10", "4#Town#QB#QB01#7#1.5#-.5#CI# 7 ", "3#Up, Down#QE#QE#7#17#.25#6#QE#88"]
 LOCATIONS += ["1#X", "4.0##QC###NaN#1e30##99999999999", "#", "5#R#QD#QD02##1#2#QD02#12\n", ""]
 AMOUNTS = ["1000,tons of copper, fine,55", "-5,bad,1", "1.2.3,x,9", "7,,3", "7,a\nb,3", "7,x,3\n", "7,3", ""]
 AMOUNTS += ["100000000000000000000,stars,2147483648"]

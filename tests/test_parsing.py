@@ -73,7 +73,7 @@ def test_name_lists(spark):
 def test_locations(spark):
     mentions = {
         "1#Land#CI#CI##-30#-71#CI#10": [(1, "Land", "CI", "CI", None, -30, -71, "CI", 10)],
-        "0#Odd, , Odd#GG#GG##42#.5#1#GG#417": [(0, "Odd, , Odd", "GG", "GG", None, 42, Decimal("0.5"), "1", None)],
+        "3#One too many#QE#QE##17#.25#6#QE#88": [(3, "One too many", "QE", "QE", None, 17, Decimal("0.25"), "6", None)],
         ";1#X;;1#X": [(1, "X", "", None, None, None, None, "", None)] * 2,
     }
     check(spark, parsing.location_mentions, mentions, [None, "", ";"])
