@@ -44,6 +44,7 @@ def add_commands(add_parser: AddParser) -> None:
     parser = add_command(add_parser, stream, store_option, _feed_options)
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     parser.add_argument("--every", help="keep running and look for files at this interval, such as '15 minutes'")
+    parser.add_argument("--batch-bytes", type=int, help="work a backlog off in batches of about this size")
 
     add_command(add_parser, load_staged, store_option)
     add_command(add_parser, repair, *from_feed)
@@ -98,7 +99,7 @@ def load_range(given: Namespace) -> bool:
 
 def stream(given: Namespace) -> None:
     """Load the feed's Parquet files as they appear."""
-    feed = watch_folder(get_session(), given.feed, schemas.FEED)
+    feed = watch_folder(get_session(), given.feed, schemas.FEED, given.batch_bytes)
     start_ingest(feed, given.checkpoint, given.store, _relevance(given), given.every).awaitTermination()
 
 

@@ -32,9 +32,9 @@ def contains_all(values: Column | str, wanted: Column) -> Column:
     return F.size(F.array_except(wanted, F.coalesce(values, text_array([])))) == 0
 
 
-def lists_by_kind(lists: Mapping[str, Column]) -> Column:
-    """A map from each kind to its list, so that several lists can be exploded in one scan."""
-    return F.create_map(*[part for kind, values in lists.items() for part in (F.lit(kind), values)])
+def keyed_by_kind(columns: Mapping[str, Column]) -> Column:
+    """A map from each kind to its column, so that several columns can be exploded into rows in one scan."""
+    return F.create_map(*[part for kind, column in columns.items() for part in (F.lit(kind), column)])
 
 
 def mention_fields(column: str, *fields: str) -> Column:

@@ -5,39 +5,54 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import distinct_values, text_array
+from newsweir.functions.lists import text_array
 from newsweir.operators.joins import join_lookup
+from newsweir.operators.mentions import count_values
 from newsweir.operators.sizes import materialize_sized
 from newsweir.scratch import materialize
 
 
 def frequent_sets(articles: DataFrame, column: str, min_articles: int) -> DataFrame:
-    """Every set of ``members``, of any size, that the lists of at least ``min_articles`` hold, with ``n_articles``.
+    """Every set of two or more ``members`` that the lists of at least ``min_articles`` hold, with ``n_articles``.
 
     Sets grow by one member per pass. Each set carries the ``rest`` of the lists that hold it, cut down to the values
     that can still extend it, so no list is ever expanded into all its subsets. Rare values are added first; the rests
     then consist of common values, and equal ones are merged into one counted row. Unlike a prefix tree, those rows
     stay spread over the cluster however common a set is.
+
+    ``min_articles`` should be a share of all articles. The average length of a list over that share then bounds the
+    number of frequent values, which are collected to give each a number.
     """
-    rests = articles.select(
-        text_array([]).alias("members"), distinct_values(column).alias("rest"), F.lit(1).alias("n_articles")
-    )
-    found = []
-    while True:
+    counts = count_values(articles, column, "value", min_articles).collect()
+    commonest_first = text_array(row.value for row in sorted(counts, key=lambda row: -row.n_articles))
+    numbers = F.transform(column, lambda value: F.array_position(commonest_first, value).cast("int"))
+    rest = F.sort_array(F.array_except(numbers, F.lit([0, None])), asc=False)
+    rests = articles.select(F.array().cast("array<int>"), rest, F.lit(1)).toDF("members", "rest", "n_articles")
+
+    found, n_growing = [], 1
+    while n_growing:
+        rests = materialize(_grown_by_one(rests))
         extensions, size, n_growing = materialize_sized(_extensions(rests, min_articles), F.count_if("can_grow"))
-        grown = extensions.select("members", F.inline(F.arrays_zip("values", "counts")).alias("value", "n_articles"))
-        found.append(grown.select(F.array_append("members", F.col("value")).alias("members"), "n_articles"))
-        if not n_growing:
-            return reduce(DataFrame.unionByName, found)
+        found.append(extensions.select("members", F.inline(F.arrays_zip("values", "counts"))))
         growing = extensions.where("can_grow").select("members", "values")
-        rests = materialize(_next_rests(join_lookup(rests, growing, ["members"], max_bytes=size.n_bytes)))
+        rests = join_lookup(rests, growing, ["members"], max_bytes=size.n_bytes)
+        rests = rests.withColumn("rest", F.array_intersect("values", "rest")).drop("values")
 
+    members = F.transform(F.array_append("members", F.col("values")), lambda number: commonest_first[number - 1])
+    return reduce(DataFrame.union, found).select(members.alias("members"), F.col("counts").alias("n_articles"))
 
-def _extensions(rests: DataFrame, min_articles: int) -> DataFrame:
-    """Per set, the ``values`` that it is still frequent with, rarest first, and their ``counts``.
 
-    If ``min_articles`` is a share of all articles, the average length of a list over that share bounds their number.
-    """
+def _grown_by_one(rests: DataFrame) -> DataFrame:
+    """Move each value of a rest into the set, leaving the more common ones after it, if any, as the new rest."""
+    moved = rests.select("*", F.posexplode_outer("rest").alias("position", "value"))
+    members = F.array_append("members", F.col("value")).alias("members")
+    remainder = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
+    has_remainder = F.col("position") + 1 < F.size("rest")
+    return moved.where(has_remainder).groupBy(members, remainder).agg(F.sum("n_articles").alias("n_articles"))
+
+
+def _extensions(rests: DataFrame, min_articles: int) -> DataFrame:
+    """Per set, the ``values`` that it is still frequent with, rarest first, and their ``counts``."""
     counted = (
         rests.select("members", F.explode("rest").alias("value"), "n_articles")
         .groupBy("members", "value")
@@ -50,13 +65,3 @@ def _extensions(rests: DataFrame, min_articles: int) -> DataFrame:
         rarest_first["n_articles"].alias("counts"),
         (F.count("*") > 1).alias("can_grow"),
     )
-
-
-def _next_rests(rests: DataFrame) -> DataFrame:
-    """Move each of a set's ``values`` that a rest holds into the set, leaving the more common ones as the new rest."""
-    usable = rests.select("members", F.array_intersect("values", "rest").alias("usable"), "n_articles")
-    moved = usable.select("*", F.posexplode_outer("usable").alias("position", "value"))
-    members = F.array_append("members", F.col("value")).alias("members")
-    rest = F.slice("usable", F.col("position") + 2, F.size("usable")).alias("rest")
-    has_rest = F.col("position") + 1 < F.size("usable")
-    return moved.where(has_rest).groupBy(members, rest).agg(F.sum("n_articles").alias("n_articles"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import distinct_values, lists_by_kind
+from newsweir.functions.lists import distinct_values, keyed_by_kind
 from newsweir.functions.logic import all_hold
 
 
@@ -22,7 +22,7 @@ def count_values(articles: DataFrame, column: str, name: str, min_articles: int
 
 def kind_value_rows(articles: DataFrame, columns: Mapping[str, str], name: str, *carried: Column | str) -> DataFrame:
     """Like :func:`value_rows` for several lists in one scan; ``columns`` maps each ``kind`` to its column."""
-    lists = lists_by_kind({kind: F.col(column) for kind, column in columns.items()})
+    lists = keyed_by_kind({kind: F.col(column) for kind, column in columns.items()})
     by_kind = articles.select(*carried, F.explode(lists).alias("kind", "values"))
     return by_kind.withColumn(name, F.explode(distinct_values("values"))).drop("values")
 
@@ -57,17 +57,12 @@ def opens_run(*fields: str) -> Column:
 def counted_value_rows(rows: DataFrame, values: Column, *carried: str) -> DataFrame:
     """One row per input row and distinct ``value`` of a list without nulls, with ``n_mentions``, its repeats.
 
-    Runs are measured in the sorted list, so a long list costs no more than sorting it.
+    The last entry of each run in the sorted list stands for the run, so nothing is shuffled.
     """
-    ordered = F.col("ordered")
-    run_ends = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
-    runs = (
-        rows.select(*carried, F.sort_array(values).alias("ordered"))
-        .withColumn("ends", F.array_compact(run_ends))
-        .select("*", F.posexplode_outer("ends").alias("run", "end"))
-        .where(F.col("run").isNotNull())
-    )
-    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
-    return runs.select(
-        *carried, F.get(ordered, F.col("end")).alias("value"), (F.col("end") - previous_end).alias("n_mentions")
-    )
+    ordered, value, position = F.col("ordered"), F.col("value"), F.col("position")
+    listed = rows.select(*carried, F.sort_array(values).alias("ordered"))
+    entries = listed.select("*", F.posexplode_outer(ordered).alias("position", "value"))
+    is_repeated = value == F.get(ordered, position - 1)
+    run_length = F.when(is_repeated, position + 2 - F.array_position(ordered, value)).otherwise(1)
+    run_ends = entries.where(~value.eqNullSafe(F.get(ordered, position + 1)))
+    return run_ends.select(*carried, value, run_length.cast("int").alias("n_mentions"))

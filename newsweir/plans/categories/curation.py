@@ -91,8 +91,8 @@ def measure_overlap(articles: DataFrame, categories: Categories) -> DataFrame:
     first, second = F.col("category_a"), F.col("category_b")
     pairs = (
         tagged.unionByName(everything)
-        .withColumn("category_a", F.explode("combination"))
-        .withColumn("category_b", F.explode("combination"))
+        .withColumn("category_a", F.explode_outer("combination"))
+        .withColumn("category_b", F.explode_outer("combination"))
         .where(first <= second)
         .groupBy(first, second)
         .agg(F.sum("count").alias("n_both"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
+from newsweir.functions.lists import keyed_by_kind
 from newsweir.functions.periods import FIRST_MONTH, Grain, month_of, whole_calendar
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.control import (
@@ -218,20 +219,17 @@ def find_count_drift(feed: DataFrame, monthly: DataFrame, daily: DataFrame, rele
 
     No job returns to a done batch, so rows that the source files under a past day need a load by range.
     """
+    keys = ["granularity", "batch_start"]
+    batches_of_day = keyed_by_kind({grain.value: grain.start_of(F.col("ingest_date")) for grain in Grain})
     per_day = feed.where(relevance.holds()).groupBy("ingest_date").count()
-    compared = []
-    for grain, control in ((Grain.MONTH, monthly), (Grain.DAY, daily)):
-        per_batch = per_day.groupBy(grain.start_of(F.col("ingest_date")).alias(grain.key))
-        counted = control.join(per_batch.agg(F.sum("count").alias("rows_in_feed")), grain.key, "left")
-        compared.append(
-            counted.where(F.col("status") == DONE).select(
-                F.lit(grain.value).alias("granularity"),
-                F.col(grain.key).alias("batch_start"),
-                F.col("rows_loaded").cast("long"),
-                F.coalesce("rows_in_feed", F.lit(0)).alias("rows_in_feed"),
-            )
-        )
-    return reduce(DataFrame.unionByName, compared).where(F.col("rows_loaded") != F.col("rows_in_feed"))
+    in_feed = per_day.select(F.explode(batches_of_day).alias(*keys), "count").groupBy(keys)
+    recorded = [
+        control.where(F.col("status") == DONE).select(F.lit(grain.value), grain.key, F.col("rows_loaded").cast("long"))
+        for grain, control in ((Grain.MONTH, monthly), (Grain.DAY, daily))
+    ]
+    done = reduce(DataFrame.union, recorded).toDF(*keys, "rows_loaded")
+    compared = done.join(in_feed.agg(F.sum("count").alias("rows_in_feed")), keys, "left").fillna(0, "rows_in_feed")
+    return compared.where(F.col("rows_loaded") != F.col("rows_in_feed"))
 
 
 def batch_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:

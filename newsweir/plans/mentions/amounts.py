@@ -53,8 +53,9 @@ def attribute_amounts(articles: DataFrame, max_distance: int = 300) -> DataFrame
     """
     comparisons = F.array_size("mentioned_amounts").cast("long") * F.array_size("additional_names")
     is_long = is_true(comparisons > MAX_COMPARISONS)
-    amounts = _placed_amounts(articles.where(~is_long), "additional_names")
+    amounts = mention_rows(articles.where(~is_long), "mentioned_amounts", "gkg_record_id", "additional_names")
     amounts = amounts.unionByName(_with_adjacent_names(articles.where(is_long)))
+    amounts = amounts.dropna(subset=["amount", "char_offset"])
 
     def candidate(name: Column) -> Column:
         distance = F.abs(name["char_offset"].cast("long") - F.col("char_offset"))
@@ -71,24 +72,28 @@ def attribute_amounts(articles: DataFrame, max_distance: int = 300) -> DataFrame
     )
 
 
-def _placed_amounts(articles: DataFrame, *carried: str) -> DataFrame:
-    amounts = mention_rows(articles, "mentioned_amounts", "gkg_record_id", *carried)
-    return amounts.dropna(subset=["amount", "char_offset"])
-
-
 def _with_adjacent_names(articles: DataFrame) -> DataFrame:
-    """Placed amounts whose ``additional_names`` are only the closest name on either side."""
-    names = articles.select("gkg_record_id", F.explode("additional_names").alias("named"))
-    names = names.select("*", "named.char_offset").where((F.col("named.name") != "") & F.isnotnull("char_offset"))
+    """One row per amount, whose ``additional_names`` are only the closest name on either side."""
+    positions = mention_rows(articles, F.arrays_zip("mentioned_amounts", "additional_names"), "gkg_record_id")
+    # Each position of the two lists gives one row for its amount and one for its name.
+    sides = positions.withColumn("is_name", F.explode(F.lit([False, True])))
+    is_name, name, amount = F.col("is_name"), F.col("additional_names"), F.col("mentioned_amounts")
+    line = sides.select(
+        "gkg_record_id",
+        "mention_index",
+        F.when(~is_name, amount["amount"]).alias("amount"),
+        amount["object"].alias("object"),
+        F.when(is_name, name["char_offset"]).otherwise(amount["char_offset"]).alias("char_offset"),
+        F.when(is_name & (name["name"] != ""), name).alias("named"),
+    )
 
     def last_name_passed(direction: Column) -> Column:
         # At one offset names come before amounts, and the smallest name comes last.
         sweep = Window.partitionBy("gkg_record_id").orderBy(direction, F.desc_nulls_last("named"))
         return F.last("named", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
 
-    line = _placed_amounts(articles).unionByName(names, allowMissingColumns=True)
     neighbours = F.array(last_name_passed(F.asc("char_offset")), last_name_passed(F.desc("char_offset")))
-    return line.withColumn("additional_names", neighbours).where(F.isnull("named")).drop("named")
+    return line.where(F.isnotnull("char_offset")).withColumn("additional_names", neighbours).drop("named")
 
 
 def amount_nearest_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import lists_by_kind
+from newsweir.functions.lists import keyed_by_kind
 from newsweir.operators.mentions import mention_rows
 from newsweir.sources.snapshot import Snapshot
 
@@ -21,7 +21,7 @@ def list_mentions(articles: DataFrame) -> DataFrame:
     def placed(column: str, field: str) -> Column:
         return F.arrays_zip(F.col(column)[field].alias("text"), F.col(column)["char_offset"].alias("char_offset"))
 
-    lists = lists_by_kind({kind: placed(*source) for kind, source in _MENTION_LISTS.items()})
+    lists = keyed_by_kind({kind: placed(*source) for kind, source in _MENTION_LISTS.items()})
     by_kind = articles.select("gkg_record_id", F.explode(lists).alias("kind", "mentions"))
     return mention_rows(by_kind, "mentions", "gkg_record_id", "kind")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import leader
-from newsweir.functions.lists import NAME_COLUMNS, distinct_values, lists_by_kind
+from newsweir.functions.lists import NAME_COLUMNS, distinct_values, keyed_by_kind
 from newsweir.functions.spelling import fold, without
 from newsweir.operators.components import with_component
 from newsweir.operators.joins import spread, with_group_stats
@@ -22,7 +22,7 @@ def unify_spellings(articles: DataFrame) -> DataFrame:
     def with_fold(name: Column) -> Column:
         return F.struct(fold(name).alias("folded_name"), name.alias("name"))
 
-    lists = lists_by_kind({kind: F.col(column) for kind, column in NAME_COLUMNS.items()})
+    lists = keyed_by_kind({kind: F.col(column) for kind, column in NAME_COLUMNS.items()})
     by_kind = articles.select(F.explode(lists).alias("kind", "names"))
     spellings = (
         sorted_entry_rows(by_kind, F.transform(distinct_values("names"), with_fold), "kind")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsweir.functions import parsing
 from newsweir.functions.casts import safe_timestamp
-from newsweir.functions.lists import lists_by_kind
+from newsweir.functions.lists import keyed_by_kind
 from newsweir.operators.mentions import counted_value_rows
 from newsweir.sources.schemas import NUMBER
 from newsweir.sources.snapshot import Snapshot
@@ -27,7 +27,7 @@ def parse_tone_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's distinct themes, organizations and persons, with how often it mentions them."""
-    texts = lists_by_kind({kind: F.col(column) for kind, column in _RAW_LISTS.items()})
+    texts = keyed_by_kind({kind: F.col(column) for kind, column in _RAW_LISTS.items()})
     by_kind = Snapshot(spark, data_dir).feed().select("gkgrecordid", F.explode(texts).alias("kind", "text"))
     return counted_value_rows(by_kind, parsing.list_values(F.col("text")), "gkgrecordid", "kind")
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from newsweir.functions.periods import month_of
 from newsweir.functions.records import content_chars, has_themes, row_digest
 from newsweir.operators.copies import keep_best_copy
+from newsweir.operators.keys import narrow_to_keys
+from newsweir.operators.sizes import materialize_sized
 from newsweir.sources.schemas import RAW_COLUMNS
 from newsweir.sources.snapshot import Snapshot
 
@@ -34,7 +36,9 @@ def compare_copies(feed: DataFrame) -> DataFrame:
     Such a copy comes too late, because a stored article is never replaced by a load. Only digests and sizes are
     shuffled, not the texts.
     """
-    copies = feed.where(F.isnotnull("gkgrecordid")).select(
+    identified = feed.where(F.isnotnull("gkgrecordid"))
+    repeated_ids = identified.groupBy("gkgrecordid").count().where(F.col("count") > 1).drop("count")
+    copies = narrow_to_keys(identified, *materialize_sized(repeated_ids)).select(
         "gkgrecordid",
         row_digest(RAW_COLUMNS).alias("version"),
         month_of(F.col("ingest_date")).alias("month"),

@@ -8,7 +8,7 @@ conditions are tested on those.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import contains_all, contains_any, lists_by_kind, text_array
+from newsweir.functions.lists import contains_all, contains_any, keyed_by_kind, text_array
 from newsweir.functions.logic import all_hold
 from newsweir.functions.periods import Grain, month_of
 from newsweir.operators.joins import join_lookup
@@ -71,11 +71,11 @@ def match_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     anchors = _anchors()
     cleaned = {name: F.array_except(name, text_array([None])) for name in _SEARCH_LISTS}
     searches = searches.withColumns({name: F.when(F.size(values) > 0, values) for name, values in cleaned.items()})
-    options = [F.when(values.isNotNull(), lists_by_kind({kind: values})) for kind, (values, _) in anchors.items()]
+    options = [F.when(values.isNotNull(), keyed_by_kind({kind: values})) for kind, (values, _) in anchors.items()]
     filed = _under_anchors(searches.withColumnRenamed("media_outlet", "wanted_outlet"), F.coalesce(*options))
 
     searchable = articles.select(*_SEARCHED_COLUMNS, F.col("location_mentions.country_code").alias("countries"))
-    offered = _under_anchors(searchable, lists_by_kind({kind: values for kind, (_, values) in anchors.items()}))
+    offered = _under_anchors(searchable, keyed_by_kind({kind: values for kind, (_, values) in anchors.items()}))
     met = join_lookup(offered, filed, ["kind", "anchor"]).where(_meets_all_conditions() & _is_first_meeting())
     return met.select("search_id", "gkg_record_id", "published_at")
 

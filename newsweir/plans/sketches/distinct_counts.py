@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.lists import lists_by_kind
+from newsweir.functions.lists import keyed_by_kind
 from newsweir.functions.parsing import null_if_empty
 from newsweir.functions.periods import month_of
 from newsweir.scratch import materialize
@@ -20,7 +20,7 @@ def summarize_months(articles: DataFrame) -> DataFrame:
     values = (
         articles.where(F.isnotnull("published_at"))
         .withColumn("month_start", month_of(F.col("published_at")))
-        .select("month_start", F.explode(lists_by_kind(dict(zip(_KINDS, lists)))).alias("kind", "values"))
+        .select("month_start", F.explode(keyed_by_kind(dict(zip(_KINDS, lists)))).alias("kind", "values"))
         .withColumn("value", F.explode("values"))
     )
 

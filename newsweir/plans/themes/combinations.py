@@ -37,7 +37,7 @@ def mine_theme_sets(articles: DataFrame, min_articles: int = 5, min_share: Fract
     """Every set of two or more themes that is contained in ``min_articles`` articles and in ``min_share`` of all."""
     n_all = articles.count()
     sets = frequent_sets(articles, "theme_codes", max(min_articles, math.ceil(min_share * n_all)))
-    return sets.where(F.size("members") > 1).select(
+    return sets.select(
         F.array_join(F.sort_array("members"), ";").alias("themes"),
         F.size("members").alias("set_size"),
         "n_articles",

@@ -23,9 +23,13 @@ _STATE_SETTINGS = {
 }
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder).select(schema.names)
+def watch_folder(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere under ``folder``, as a stream.
+
+    With ``batch_bytes``, a backlog is worked off in micro-batches of about that size, oldest files first.
+    """
+    options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**options).parquet(folder).select(schema.names)
 
 
 @contextmanager

@@ -1,7 +1,9 @@
 """A keyed Parquet table that a stream keeps up to date."""
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,19 @@ def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+class _Span(NamedTuple):
+    """The micro-batches whose changes one part of the table holds."""
+
+    first: int
+    last: int
+
+
 class UpsertTable:
-    """One row per key. Parquet cannot change a row, so a micro-batch writes only its changes.
+    """One row per key. Parquet cannot change a row, so a micro-batch writes only its changes, as a part of their own.
 
-    ``merge`` reduces rows, marked with the ``batch`` that wrote them, to one per key. Readers apply it to the changes
-    that are waiting, and after ``max_waiting`` batches those are folded into the table itself. Changes are filed under
-    their batch's number, so a replayed batch replaces its own earlier attempt.
+    ``merge`` reduces rows, marked with the ``batch`` that wrote them, to one per key; readers apply it across the
+    parts. Every ``fan_in`` parts of equal span are folded into one, so that parts stay few and a row is rewritten only
+    a logarithmic number of times. A part is named after its batches, so a replayed batch replaces its earlier attempt.
     """
 
     def __init__(
@@ -35,56 +44,61 @@ class UpsertTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        max_waiting: int = 32,
+        fan_in: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
-        self.max_waiting = max_waiting
-        self._made_here: set[str] = set()
+        self.fan_in = fan_in
+        self._made_here: set[_Span] = set()
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Write one micro-batch's changes."""
-        self._write(self._part("changes", batch), changes)
-        if len(self._current_parts()) > self.max_waiting:
-            self.compact()
+        """Write one micro-batch's changes, one row per key."""
+        self._write(_Span(batch, batch), changes)
+        n_batches = 1
+        while (batch + 1) % (n_batches * self.fan_in) == 0:
+            n_batches *= self.fan_in
+        self.compact(since=batch + 1 - n_batches)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._current_parts()
-        if len(parts) <= 1:
-            return next(iter(parts.values())).read() if parts else empty_frame(self.spark, self.schema)
-        marked = [part.read().withColumn("batch", F.lit(batch)) for batch, part in parts.items()]
-        return self.merge(reduce(DataFrame.unionByName, marked)).select(self.schema.names)
+        return self._merged(self._current_spans())
 
-    def compact(self) -> None:
-        """Fold the waiting changes into the table.
+    def compact(self, since: int = 0) -> None:
+        """Fold the parts from the batch ``since`` on into one.
 
-        The parts folded now stay for readers that are still on them. Older ones go, if this object wrote them.
+        They stay for readers that are still on them. Parts that were folded earlier go, if this object made them.
         """
-        parts = self._current_parts()
-        if len(parts) <= 1:
-            return
-        for folder in self._made_here - {part.path for part in parts.values()}:
-            self._made_here.remove(folder)
-            files.remove(self.spark, folder)
-        self._write(self._part("merged", max(parts)), self.read())
-
-    def _part(self, role: str, batch: int) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/{role}/{batch}", self.schema)
-
-    def _write(self, part: ParquetTable, rows: DataFrame) -> None:
+        current = self._current_spans()
+        folded = [span for span in current if span.first >= since]
+        if len(folded) > 1:
+            for span in self._made_here.difference(current):
+                self._made_here.remove(span)
+                files.remove(self.spark, self._part(span).path)
+            self._write(_Span(folded[0].first, folded[-1].last), self._merged(folded))
+
+    def _part(self, span: _Span) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/{span.first}-{span.last}", self.schema)
+
+    def _write(self, span: _Span, rows: DataFrame) -> None:
+        part = self._part(span)
         if not files.exists(self.spark, part.path):
-            self._made_here.add(part.path)
+            self._made_here.add(span)
         part.replace(rows)
 
-    def _written(self, role: str, after: int = -1) -> Sequence[int]:
-        batches = files.list_numbers(self.spark, f"{self.path}/{role}")
-        return [batch for batch in batches if batch > after and self._part(role, batch).exists()]
-
-    def _current_parts(self) -> dict[int, ParquetTable]:
-        """The last merged table and the changes since, by batch."""
-        parts = {batch: self._part("merged", batch) for batch in self._written("merged")[-1:]}
-        since = self._written("changes", max(parts, default=-1))
-        return parts | {batch: self._part("changes", batch) for batch in since}
+    def _current_spans(self) -> list[_Span]:
+        """The widest finished parts that together hold every batch once, oldest first."""
+        names = [name for name in files.list_names(self.spark, self.path) if re.fullmatch("[0-9]+-[0-9]+", name)]
+        spans = [_Span(*map(int, name.split("-"))) for name in names]
+        current = []
+        for span in sorted(spans, key=lambda span: (span.first, -span.last)):
+            if (not current or span.first > current[-1].last) and self._part(span).exists():
+                current.append(span)
+        return current
+
+    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
+        if len(spans) <= 1:
+            return self._part(spans[0]).read() if spans else empty_frame(self.spark, self.schema)
+        marked = [self._part(span).read().withColumn("batch", F.lit(span.last)) for span in spans]
+        return self.merge(reduce(DataFrame.unionByName, marked)).select(self.schema.names)

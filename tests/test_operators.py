@@ -94,7 +94,7 @@ def test_frequent_sets_equal_those_among_all_subsets(spark, request, plan):
     lists = random_lists(4, n_values=7, longest=11)
     articles = articles_of(spark, *[article(n, theme_codes=values) for n, values in enumerate(lists)])
     distinct = [sorted(set(filter(None, values))) for values in lists]
-    counts = Counter(members for values in distinct for size in range(1, 8) for members in combinations(values, size))
+    counts = Counter(members for values in distinct for size in range(2, 8) for members in combinations(values, size))
     found = [(tuple(sorted(members)), n) for members, n in frequent_sets(articles, "theme_codes", 5).collect()]
     assert sorted(found) == sorted((members, n) for members, n in counts.items() if n >= 5)
     assert max(len(members) for members, _ in found) >= 4
@@ -102,9 +102,11 @@ def test_frequent_sets_equal_those_among_all_subsets(spark, request, plan):
 
 def test_one_list_with_every_frequent_value_is_not_expanded_into_its_subsets(spark):
     values = [f"T{n}" for n in range(300)]
-    lists = [values, *([value] for value in values)]
+    couples = [sorted(values[at : at + 2]) for at in range(0, 300, 2)]
+    lists = [values, *couples]
     articles = articles_of(spark, *[article(n, theme_codes=themes) for n, themes in enumerate(lists)])
-    assert sorted(frequent_sets(articles, "theme_codes", 2).collect()) == sorted(([value], 2) for value in values)
+    found = frequent_sets(articles, "theme_codes", 2).collect()
+    assert sorted((sorted(members), n) for members, n in found) == sorted((couple, 2) for couple in couples)
 
 
 def test_tiled_pairs_equal_plain_pairs(spark, monkeypatch):

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from newsweir.sources import schemas
+from newsweir.sources.feed import write_feed_by_day
 from newsweir.streaming import articles, feed
 from newsweir.streaming.runtime import watch_folder
 from newsweir.streaming.upserts import UpsertTable, latest_per
-from tests.building import arrow_table, article, frame, raw
+from tests.building import arrow_table, article, feed_of, frame, raw
 from tests.comparing import query_snapshot
 
 
@@ -94,11 +96,29 @@ def test_a_late_article_joins_two_episodes(spark, tmp_path):
 
 def test_compaction_keeps_the_rows_and_removes_only_its_own_old_parts(spark, tmp_path):
     def opened():
-        return UpsertTable(spark, str(tmp_path), "key int, value int", latest_per("key"), max_waiting=1)
+        return UpsertTable(spark, str(tmp_path), "key int, value int", latest_per("key"), fan_in=2)
 
     opened().upsert(frame(spark, "key int, value int", [(9, 0)]), 0)
     table = opened()
     for batch in (1, 2, 3, 3):
         table.upsert(frame(spark, table.schema, [(batch % 2, batch)]), batch)
     assert sorted(opened().read().collect()) == [(0, 2), (1, 3), (9, 0)]
-    assert Path(tmp_path, "changes/0").exists() and not Path(tmp_path, "merged/1").exists()
+    assert Path(tmp_path, "0-0").exists() and not Path(tmp_path, "1-1").exists()
+
+
+def test_folding_leaves_older_parts_alone_and_counts_every_batch_once(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "n long", lambda rows: rows.agg(F.sum("n").alias("n")), fan_in=2)
+    # What a compaction that died leaves behind.
+    Path(tmp_path, "0-6/1").mkdir(parents=True)
+    for batch in (0, 1, 1, 2, 3, 4, 5, 5, 6):
+        table.upsert(frame(spark, table.schema, [(10**batch,)]), batch)
+    assert table.read().first().n == 1111111
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"0-3", "4-5", "6-6"}
+
+
+def test_a_backlog_can_be_taken_in_batches_of_bounded_size(spark, tmp_path):
+    write_feed_by_day(feed_of(spark, raw("a", "2020-01-01"), raw("a", "2020-01-02")), f"{tmp_path}/feed")
+    backlog = watch_folder(spark, f"{tmp_path}/feed", schemas.FEED, batch_bytes=1)
+    feed.start_best_copy(backlog, f"{tmp_path}/progress", f"{tmp_path}/copies").awaitTermination()
+    assert sorted(part.name for part in Path(tmp_path, "copies").iterdir()) == ["0-0", "1-1"]
+    assert feed.best_copy_table(spark, f"{tmp_path}/copies").read().first().n_copies == 2
