@@ -24,9 +24,11 @@ def frequent_sets(articles: DataFrame, column: str, min_articles: int) -> DataFr
     number of frequent values, which are collected to give each a number.
     """
     counts = count_values(articles, column, "value", min_articles).collect()
-    commonest_first = text_array(row.value for row in sorted(counts, key=lambda row: -row.n_articles))
-    numbers = F.transform(column, lambda value: F.array_position(commonest_first, value).cast("int"))
-    rest = F.sort_array(F.array_except(numbers, F.lit([0, None])), asc=False)
+    frequent = [row.value for row in sorted(counts, key=lambda row: -row.n_articles)]
+    commonest_first = text_array(frequent)
+    held = F.filter(column, lambda value: value.isin(frequent))
+    numbers = F.transform(held, lambda value: F.array_position(commonest_first, value).cast("int"))
+    rest = F.sort_array(F.array_distinct(numbers), asc=False)
     rests = articles.select(F.array().cast("array<int>"), rest, F.lit(1)).toDF("members", "rest", "n_articles")
 
     found, n_growing = [], 1
