@@ -9,7 +9,7 @@ from newsweir.cli.options import DAY, AddParser, add_command, open_store, store_
 from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.plans.loads import jobs
-from newsweir.plans.loads.batches import BadRows, BatchOutcome
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome
 from newsweir.plans.loads.monitoring import verify_loads
 from newsweir.plans.loads.repair import repair_themeless
 from newsweir.session import get_session

@@ -15,7 +15,7 @@ from newsweir.operators.mentions import count_values
 from newsweir.scratch import materialize
 
 # No input row expands to more than TILE * TILE pairs.
-TILE = 128
+TILE = 512
 
 
 def pair_rows(

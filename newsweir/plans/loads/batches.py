@@ -1,16 +1,9 @@
-"""Loading any number of batches in one pass, with the result of loading them one by one.
-
-Loaded oldest first, an id ends up with the best copy of the first successful batch that holds it. Whether a batch
-succeeds depends on its own rows alone. So the failures are found first, and one aggregation over all other batches
-then picks every id's copy: years of history cost one shuffle and one look at the store, not one per month.
-"""
+"""Running the months or days that are still open, and recording how each ended."""
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from enum import Enum
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -18,15 +11,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.periods import Grain, is_among, month_of, wall_time
-from newsweir.functions.records import BAD_DATE, NULL_ID, is_sound, published_day, reject_reason, row_digest
+from newsweir.functions.periods import Grain, wall_time
 from newsweir.functions.relevance import HOME, Relevance
-from newsweir.operators.articles import LoadStamp, new_records, parse_articles
-from newsweir.operators.control import DONE, ERROR, apply_attempts, unfinished
-from newsweir.operators.copies import best_copy_of
-from newsweir.operators.keys import narrow_to_keys
-from newsweir.operators.sizes import Size, row_bytes
+from newsweir.operators.articles import LoadStamp
+from newsweir.operators.control import ERROR, apply_attempts, unfinished
 from newsweir.parallel import side_by_side
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome, insert_batches
 from newsweir.sources import schemas
 from newsweir.sources.feed import extract_batches
 from newsweir.sources.store import ArticleStore
@@ -37,126 +27,6 @@ log = logging.getLogger(__name__)
 BATCHES_PER_PASS = 240
 
 
-class BadRows(Enum):
-    """What a load does about rows without an id or with an impossible date."""
-
-    FAIL_BATCH = "fail"
-    QUARANTINE = "quarantine"
-
-
-@dataclass(frozen=True)
-class BatchOutcome:
-    """How one batch ended, and why if it failed. ``rows_loaded`` counts all rows extracted, even repeated ones."""
-
-    batch_start: date
-    status: str = DONE
-    rows_loaded: int = 0
-    rows_rejected: int = 0
-    rows_inserted: int = 0
-    failure: str | None = None
-
-
-def outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> DataFrame:
-    """The outcomes as a table."""
-    # Unlike a list of rows, an Arrow table reaches Spark without starting Python workers.
-    columns = {name: [getattr(outcome, name) for outcome in outcomes] for name in schemas.OUTCOMES.names}
-    return spark.createDataFrame(pa.table(columns), schemas.OUTCOMES)
-
-
-def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp) -> None:
-    """Keep the rows that the store cannot take, whole and with a reason. Running a batch again adds nothing."""
-    if "ingest_date" not in rows.columns:
-        rows = rows.withColumn("ingest_date", F.lit(None).cast("date"))
-    bad = rows.where(~is_sound()).withColumns({"reason": reject_reason(), "extraction_batch_id": stamp.batch_id()})
-    digest = row_digest(schemas.QUARANTINE.names).alias("digest")
-    known = store.quarantine.read().select(digest).distinct()
-    store.quarantine.append(bad.select("*", digest).join(known, "digest", "left_anti").hint("rebalance"))
-
-
-def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_rows: BadRows) -> list[BatchOutcome]:
-    """Insert the new articles among raw ``rows`` marked with a ``batch_start``; one outcome per batch with rows."""
-    tallies = _tally(rows)
-    flawed = {start: tally for start, tally in tallies.items() if tally.bad_ids.n_rows}
-    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else {}
-    if flawed and bad_rows is BadRows.QUARANTINE:
-        quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
-
-    passed = {start: tally for start, tally in tallies.items() if start not in failed}
-    inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else {}
-    return [BatchOutcome(start, ERROR, failure=reason) for start, reason in failed.items()] + [
-        BatchOutcome(start, DONE, tally.ids.n_rows, tally.bad_ids.n_rows, inserted[start])
-        for start, tally in passed.items()
-    ]
-
-
-def insert_batch(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, start: date | None = None) -> BatchOutcome:
-    """Insert the new articles of one batch, which is dated by the run unless ``start`` is given."""
-    start = start or stamp.loaded_at.date()
-    outcomes = insert_batches(store, rows.withColumn("batch_start", F.lit(start)), stamp, BadRows.QUARANTINE)
-    return outcomes[0] if outcomes else BatchOutcome(start)
-
-
-@dataclass
-class _Tally:
-    """What a first, narrow scan learns about a batch. It decides which further steps are needed, and their plans."""
-
-    ids: Size = Size()
-    bad_ids: Size = Size()
-    has_null_id: bool = False
-    rows_by_month: Counter = field(default_factory=Counter)
-
-
-def _tally(rows: DataFrame) -> dict[date, _Tally]:
-    """Count per batch and publication month, so the calendar bounds what is collected."""
-    id_bytes = row_bytes([schemas.FEED["gkgrecordid"]])
-    cells = rows.groupBy("batch_start", month_of(published_day()), reject_reason()).agg(F.count("*"), F.sum(id_bytes))
-    tallies = defaultdict(_Tally)
-    for start, month, reason, n_rows, n_bytes in cells.collect():
-        tally = tallies[start]
-        tally.ids += Size(n_rows, n_bytes)
-        tally.rows_by_month[month] += n_rows
-        if reason:
-            tally.bad_ids += Size(n_rows, n_bytes)
-            tally.has_null_id |= reason == NULL_ID
-    return tallies
-
-
-def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> dict[date, str]:
-    """The batches that would keep a bad copy, and why. A bad date does no harm on a copy that loses to a sound one."""
-    failed = {start: NULL_ID for start, tally in flawed.items() if tally.has_null_id}
-    if doubtful := flawed.keys() - failed.keys():
-        examined = rows.where(is_among("batch_start", doubtful))
-        suspects = examined.where(~is_sound()).select("gkgrecordid")
-        rivals = narrow_to_keys(examined, suspects, sum((flawed[start].bad_ids for start in doubtful), Size()))
-        # The date is the first column to break a tie, so the later ones cannot change which date is kept.
-        kept = rivals.groupBy("gkgrecordid", "batch_start").agg(best_copy_of(["date"])["date"].alias("date"))
-        spoiled = kept.where(~is_sound()).select("batch_start").distinct()
-        failed |= {row.batch_start: BAD_DATE for row in spoiled.collect()}
-    return failed
-
-
-def _append_new(
-    store: ArticleStore, rows: DataFrame, tallies: Mapping[date, _Tally], stamp: LoadStamp
-) -> dict[date, int]:
-    """Append the articles that the store lacks, and return how many each of the tallied batches brought."""
-    ids = sum((tally.ids for tally in tallies.values()), Size())
-    month_sizes = sum((tally.rows_by_month for tally in tallies.values()), Counter())
-    chosen = new_records(rows, store.articles.read(), ids, earliest="batch_start")
-    counts = ", ".join(f"count_if(batch_start = DATE '{start}')" for start in tallies)
-    articles = parse_articles(chosen, stamp, "batch_start")
-    return dict(zip(tallies, store.articles.append_with(articles, F.expr(f"array({counts})"), month_sizes)))
-
-
-def _headline(error: Exception) -> str:
-    """An error's message without its stack trace."""
-    return str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
-
-
-def _may_be_a_batch_at_fault(error: Exception) -> bool:
-    """No batch is to blame for a query that cannot even be planned, or that someone cancelled."""
-    return not isinstance(error, AnalysisException) and "SPARK_JOB_CANCELLED" not in str(error)
-
-
 @dataclass(frozen=True)
 class BatchLoader:
     """Loads months or days of a feed into a store and records how each ended.
@@ -210,7 +80,7 @@ class BatchLoader:
 
     def record(self, outcomes: Sequence[BatchOutcome]) -> None:
         """Upsert the outcomes into the control table, and add them to the history."""
-        attempts = outcome_frame(self.store.spark, outcomes).withColumns(
+        attempts = _outcome_frame(self.store.spark, outcomes).withColumns(
             {
                 "granularity": F.lit(self.grain.value),
                 "attempt_id": F.lit(0),
@@ -223,3 +93,19 @@ class BatchLoader:
             lambda: control.replace(apply_attempts(control.read(), attempts, self.grain)),
             lambda: self.store.history.append(attempts.hint("rebalance")),
         )
+
+
+def _outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> DataFrame:
+    # Unlike a list of rows, an Arrow table reaches Spark without starting Python workers.
+    columns = {name: [getattr(outcome, name) for outcome in outcomes] for name in schemas.OUTCOMES.names}
+    return spark.createDataFrame(pa.table(columns), schemas.OUTCOMES)
+
+
+def _headline(error: Exception) -> str:
+    """An error's message without its stack trace."""
+    return str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
+
+
+def _may_be_a_batch_at_fault(error: Exception) -> bool:
+    """No batch is to blame for a query that cannot even be planned, or that someone cancelled."""
+    return not isinstance(error, AnalysisException) and "SPARK_JOB_CANCELLED" not in str(error)

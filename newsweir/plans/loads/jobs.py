@@ -13,7 +13,8 @@ from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import batches_between, days_since_first_update
 from newsweir.parallel import side_by_side
-from newsweir.plans.loads.batches import BadRows, BatchLoader, BatchOutcome, insert_batch
+from newsweir.plans.loads.batches import BatchLoader
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome, insert_batch
 from newsweir.sources.feed import extract
 from newsweir.sources.store import ArticleStore, StoreError
 

@@ -17,12 +17,14 @@ from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import apply_attempts, batches_between, with_status
 from newsweir.parallel import side_by_side
 from newsweir.plans.loads import jobs
-from newsweir.plans.loads.batches import BatchLoader, BatchOutcome, insert_batch, outcome_frame
+from newsweir.plans.loads.batches import BatchLoader
+from newsweir.plans.loads.inserting import insert_batch
 from newsweir.plans.loads.repair import REPAIR, find_repairs, is_themeless
 from newsweir.scratch import new_folder
 from newsweir.sources.feed import extract
 from newsweir.sources.snapshot import SNAPSHOT_DAY, Snapshot
 from newsweir.sources.store import KEYS, ArticleStore, StoreError
+from newsweir.sources.table import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +56,9 @@ def working_copy(snapshot: Snapshot, *grains: Grain) -> ArticleStore:
     return store
 
 
-def _batch_report(store: ArticleStore, grain: Grain, batches: DataFrame, outcomes: Sequence[BatchOutcome]) -> DataFrame:
-    """The recorded state of each batch, skipped ones too, with what this run inserted."""
-    inserted = outcome_frame(store.spark, outcomes).select("batch_start", "rows_inserted")
+def _batch_report(store: ArticleStore, grain: Grain, batches: DataFrame) -> DataFrame:
+    """The recorded state of each batch, skipped ones too, with what the one run on this working copy inserted."""
+    inserted = store.history.read().select("batch_start", "rows_inserted")
     report = with_status(batches, store.control[grain].read(), grain).join(inserted, "batch_start", "left")
     return report.fillna(0, "rows_inserted").withColumnRenamed("batch_start", grain.key)
 
@@ -141,8 +143,8 @@ def historical_backfill(spark: SparkSession, data_dir: str, today: date = SNAPSH
     """Run the backfill, and return every month's resulting state."""
     snapshot = Snapshot(spark, data_dir)
     store = working_copy(snapshot, Grain.MONTH)
-    outcomes = jobs.backfill(store, snapshot.feed(), today)
-    return _batch_report(store, Grain.MONTH, batches_between(spark, Grain.MONTH, FIRST_MONTH, today), outcomes)
+    jobs.backfill(store, snapshot.feed(), today)
+    return _batch_report(store, Grain.MONTH, batches_between(spark, Grain.MONTH, FIRST_MONTH, today))
 
 
 def backfill_restart(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
@@ -168,19 +170,20 @@ def daily_update(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY)
     store = working_copy(snapshot, Grain.DAY)
     try:
         days = jobs.days_behind(store, today)
+        jobs.update_daily(store, snapshot.feed(), today)
     except jobs.NoHistoryError as refusal:
         log.warning("%s", refusal)
-        return _batch_report(store, Grain.DAY, outcome_frame(spark, []).select("batch_start"), [])
-    return _batch_report(store, Grain.DAY, days, jobs.update_daily(store, snapshot.feed(), today))
+        days = empty_frame(spark, "batch_start date")
+    return _batch_report(store, Grain.DAY, days)
 
 
 def daily_catch_up(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Reload the failed and missed days, and return each one's earlier status and new counts."""
     snapshot = Snapshot(spark, data_dir)
     store = working_copy(snapshot, Grain.DAY)
-    outcomes = outcome_frame(spark, jobs.catch_up(store, snapshot.feed(), today))
+    jobs.catch_up(store, snapshot.feed(), today)
     before = snapshot.control(Grain.DAY).select("day_start", F.col("status").alias("previous_status"))
-    days = outcomes.withColumnRenamed("batch_start", "day_start").join(before, "day_start", "left")
+    days = store.history.read().withColumnRenamed("batch_start", "day_start").join(before, "day_start", "left")
     return days.select("day_start", "previous_status", "rows_loaded", "rows_rejected", "rows_inserted")
 
 
@@ -206,19 +209,17 @@ def first_install_run(
     """Create a store, backfill it, update it months later, and return every batch of both runs."""
     store, feed = new_store(spark), Snapshot(spark, data_dir).feed()
     jobs.set_up(store)
-    outcomes = {Grain.MONTH: jobs.backfill(store, feed, installed_on), Grain.DAY: []}
+    outcomes = jobs.backfill(store, feed, installed_on)
     try:
-        outcomes[Grain.DAY] = jobs.update_daily(ArticleStore(spark, store.root), feed, today)
+        outcomes += jobs.update_daily(ArticleStore(spark, store.root), feed, today)
     except jobs.NoHistoryError as refusal:
         log.warning("%s", refusal)
 
-    n_inserted = sum(outcome.rows_inserted for run in outcomes.values() for outcome in run)
+    n_inserted = sum(outcome.rows_inserted for outcome in outcomes)
     n_stored = store.articles.read().count()
     if n_stored != n_inserted:
         raise StoreError(f"The loads inserted {n_inserted} articles, but the store holds {n_stored}.")
-    runs = [outcome_frame(spark, run).withColumn("granularity", F.lit(grain.value)) for grain, run in outcomes.items()]
-    report = reduce(DataFrame.unionByName, runs)
-    return report.select("granularity", "batch_start", "status", "rows_loaded", "rows_inserted")
+    return store.history.read().select("granularity", "batch_start", "status", "rows_loaded", "rows_inserted")
 
 
 def control_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from newsweir.operators.articles import LoadStamp
 from newsweir.operators.joins import join_lookup
 from newsweir.operators.keys import narrow_to_keys
 from newsweir.operators.sizes import measure
-from newsweir.plans.loads.batches import quarantine_bad_rows
+from newsweir.plans.loads.inserting import quarantine_bad_rows
 from newsweir.plans.loads.rehearsals import new_store
 from newsweir.sources.feed import extract
 from newsweir.sources.schemas import RAW_COLUMNS

@@ -12,7 +12,7 @@ from newsweir.functions.records import published_day
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.copies import keep_best_copy
-from newsweir.plans.loads.batches import insert_batch
+from newsweir.plans.loads.inserting import insert_batch
 from newsweir.plans.loads.rehearsals import working_copy
 from newsweir.scratch import new_folder
 from newsweir.sources import schemas

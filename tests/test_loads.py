@@ -12,7 +12,8 @@ from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import apply_attempts
 from newsweir.operators.copies import keep_best_copy
 from newsweir.plans.loads import jobs
-from newsweir.plans.loads.batches import BatchLoader, BatchOutcome
+from newsweir.plans.loads.batches import BatchLoader
+from newsweir.plans.loads.inserting import BatchOutcome
 from newsweir.plans.loads.repair import repair_themeless
 from newsweir.sources import schemas
 from newsweir.sources.feed import read_feed, write_feed_by_day

@@ -61,7 +61,8 @@ def on_awkward(request, spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_as_if_huge(request, spark, awkward_dir):
-    with settings(spark, AS_IF_HUGE):
+    with settings(spark, AS_IF_HUGE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("newsweir.operators.pairs.TILE", 64)
         return run_selected(request, spark, awkward_dir)
 
 
