@@ -1,5 +1,6 @@
 """The table of articles, and how it is laid out on disk."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,6 +16,10 @@ from newsweir.session import shuffle_tasks
 from newsweir.sources import files, schemas
 from newsweir.sources.table import ParquetTable, conform
 
+# Bounds on the size of the files into which a load cuts a busy month.
+MIN_ROWS_PER_FILE = 10_000
+MAX_ROWS_PER_FILE = 2_000_000
+
 _MONTH = "published_month"
 # Spark's name for the folder of rows whose partition value is null.
 _UNFILED = f"{_MONTH}=__HIVE_DEFAULT_PARTITION__"
@@ -33,20 +38,32 @@ def _stored_schema() -> StructType:
     return StructType([*schemas.ARTICLES, StructField(_MONTH, schemas.DAY)])
 
 
-def _gathered(rows: DataFrame, month_sizes: Mapping[date | None, int] | None = None) -> DataFrame:
-    """Bring each month's rows together, so that a small month makes one file. Spark splits a large one by size.
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_MONTH, month_of(F.col("published_at")))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small month into one file and splits a large one over many tasks."""
+    return _with_month(rows).hint("rebalance", _MONTH)
+
+
+def _dealt_out(rows: DataFrame, month_sizes: Mapping[date | None, int]) -> DataFrame:
+    """Like :func:`_gathered` where the rows per month are roughly known, so that each month gets its share of tasks.
 
-    Where the rows per month are known roughly, a month also gets its share of the tasks. Otherwise one task would write
-    nearly all of a daily load.
+    Rebalancing goes by bytes alone, and would leave one task to write nearly all of a daily load.
     """
-    filed = rows.withColumn(_MONTH, month_of(F.col("published_at")))
-    if not month_sizes:
-        return filed.hint("rebalance", _MONTH)
-    rows_per_task = sum(month_sizes.values()) / shuffle_tasks(rows.sparkSession)
-    # Two parts per task, because some hash to the same one.
-    busy = {str(month): round(2 * size / rows_per_task) for month, size in month_sizes.items() if size > rows_per_task}
-    n_parts = F.try_element_at(constant(busy, "map<string, int>"), F.col(_MONTH).cast("string"))
-    return filed.withColumn("part", F.pmod(F.hash("gkg_record_id"), n_parts)).hint("rebalance", _MONTH, "part")
+    n_tasks, n_rows = shuffle_tasks(rows.sparkSession), sum(month_sizes.values())
+    rows_per_file = min(max(n_rows / n_tasks, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    # Files are numbered through all months, the busiest first, and go to the writers in turn.
+    files_by_month, n_files = {}, 0
+    for month, size in sorted(month_sizes.items(), key=lambda item: -item[1]):
+        files_by_month[str(month or "")] = {"first": n_files, "count": math.ceil(size / rows_per_file)}
+        n_files += math.ceil(size / rows_per_file)
+    month_text = F.coalesce(F.col(_MONTH).cast("string"), F.lit(""))
+    own_files = constant(files_by_month, "map<string, struct<first: int, count: int>>")[month_text]
+    file_number = own_files["first"] + F.pmod(F.hash("gkg_record_id"), own_files["count"])
+    n_writers = max(min(n_tasks, n_files), n_rows // MAX_ROWS_PER_FILE)
+    return _with_month(rows).repartitionById(n_writers, file_number)
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ class ArticleTable(ParquetTable):
         It is taken in the writing tasks, which Spark counts once even if they have to be repeated.
         """
         seen = Observation()
-        super().append(_sorted(_gathered(rows, month_sizes).observe(seen, aggregate.alias("value"))))
+        super().append(_sorted(_dealt_out(rows, month_sizes).observe(seen, aggregate.alias("value"))))
         return seen.get["value"]
 
     def replace(self, rows: DataFrame) -> None:

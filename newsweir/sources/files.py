@@ -1,10 +1,15 @@
 """The few folder operations that DataFrames lack, on any file system Spark can reach."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything but the markers and checksums that Spark skips."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location, _hadoop_class(spark, "GlobFilter")("[^_.]*"))) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -66,9 +66,9 @@ class ParquetTable:
             self.replace(empty_frame(self.spark, self.schema))
 
     def read(self) -> DataFrame:
-        """The rows present now; none if the table was never written."""
+        """The rows present now. A table without files reads as one that the optimizer knows to be empty."""
         folder = self.current_folder()
-        if folder is None:
+        if folder is None or not files.holds_data(self.spark, folder):
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(folder)
 

@@ -17,7 +17,7 @@ from newsweir.streaming.upserts import UpsertTable, latest_per
 
 WEEKS_PER_WINDOW = 4
 
-_TIMED_TONE = ("loaded_at", "published_at", "tone_avg")
+_TIMED_TONE = ("published_at", "loaded_at", "tone_avg")
 
 
 def category_tone_table(spark: SparkSession, path: str) -> UpsertTable:

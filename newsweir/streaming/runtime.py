@@ -64,17 +64,18 @@ def start(
 def replay(
     table: DataFrame, arrival: str, start_stream: Callable[[DataFrame, str], StreamingQuery], n_deliveries: int = 3
 ) -> None:
-    """Feed a whole table to a stream in deliveries of about equal size, ordered by the day in ``arrival``.
+    """Feed a whole table, unchanged, to a stream in deliveries of about equal size.
 
-    ``start_stream`` gets the streaming rows and a checkpoint folder. The stream stops after each delivery and is
-    started again for the next, as it would be under a scheduler.
+    Rows are ordered by the day in ``arrival``, and within a day by a hash of their first column, so that even one very
+    busy day is cut. ``start_stream`` gets the streaming rows and a checkpoint folder. The stream stops after each
+    delivery and is started again for the next, as it would be under a scheduler.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "replay")
-    day = F.unix_date(F.col(arrival).cast("date"))
+    position = F.unix_date(F.col(arrival).cast("date")) + F.hash(table.columns[0]) / 2.0**32
     shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    last_days = table.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
-    delivery = sum(((day > last_day).cast("int") for last_day in last_days), F.lit(0))
+    cuts = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    delivery = sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     table.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
     # Spark cannot merge the partitions of a stream's state, so its default of 200 suits hardly any cluster.
     with _defaults(spark, {SHUFFLE_TASKS_SETTING: str(shuffle_tasks(spark))}):

@@ -14,13 +14,15 @@ from tests.building import AS_IF_HUGE, settings, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark():
-    # This zone skips midnight once a year, which exposes any result that depends on the session's zone.
     session = get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # This zone skips midnight once a year, which exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            # Any join that the optimizer would turn into a cross product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

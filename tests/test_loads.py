@@ -210,7 +210,8 @@ def test_a_repair_replaces_only_themeless_articles_and_only_once(spark, store):
     assert repaired.theme_codes == ["NEW"] and others == untouched.collect()
 
 
-def test_a_busy_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, store, as_if_huge):
+def test_a_busy_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, store, monkeypatch):
+    monkeypatch.setattr("newsweir.sources.articles.MIN_ROWS_PER_FILE", 10)
     rows = [raw(str(n), "2020-01-15" if n % 20 == 0 else "2020-02-15") for n in range(400)]
     jobs.load_days(store, feed_of(spark, *rows), JANUARY, MARCH)
     n_files = Counter(re.search("published_month=([^/]+)", file)[1] for file in store.articles.read().inputFiles())

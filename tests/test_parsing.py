@@ -3,7 +3,7 @@
 import random
 import re
 from datetime import datetime
-from decimal import Decimal
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Decimal, localcontext
 from functools import partial
 
 import pytest
@@ -103,6 +103,29 @@ def test_random_lists_agree_with_plain_splitting(spark):
         assert all(len(found or []) == len(values[text]) for text, found in parsed(spark, function, texts).items())
 
 
+def plain_decimal(text):
+    with localcontext(prec=60, Emax=MAX_EMAX, Emin=MIN_EMIN, traps=[]):
+        number = Decimal(text.strip(" ")).quantize(Decimal("1e-18"), ROUND_HALF_UP)
+        return number if abs(number) < 10**20 else None
+
+
+def plain_int(text):
+    try:
+        return int(text) if -(2**31) <= int(text) < 2**31 else None
+    except ValueError:
+        return None
+
+
+def test_random_numbers_agree_with_plain_conversion(spark):
+    generator = random.Random(5)
+    pieces = [*"0019..eE+- ", "2147483648", "0" * 19, "9" * 10]
+    texts = {"".join(generator.choices(pieces, k=generator.randint(1, 6))) for _ in range(20_000)}
+    # Python cannot hold an exponent of more than 18 digits.
+    texts = {text for text in texts if not re.search("[eE][+-]?0*[1-9][0-9]{17}", text)}
+    assert parsed(spark, safe_decimal, texts) == {text: plain_decimal(text) for text in texts}
+    assert parsed(spark, safe_int, texts) == {text: plain_int(text) for text in texts}
+
+
 def test_a_huge_block_is_parsed_whole(spark):
     value = "x,1" * 200_000
     assert parsed(spark, parsing.name_list, [f"{value},5"]) == {f"{value},5": [value]}

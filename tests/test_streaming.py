@@ -1,5 +1,6 @@
 """Streams under late data, restarts and replayed batches."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from newsweir.sources import schemas
 from newsweir.sources.feed import write_feed_by_day
 from newsweir.streaming import articles, feed
-from newsweir.streaming.runtime import watch_folder
+from newsweir.streaming.runtime import replay, start, watch_folder
 from newsweir.streaming.upserts import UpsertTable, latest_per
 from tests.building import arrow_table, article, feed_of, frame, raw
 from tests.comparing import query_snapshot
@@ -122,3 +123,16 @@ def test_a_backlog_can_be_taken_in_batches_of_bounded_size(spark, tmp_path):
     feed.start_best_copy(backlog, f"{tmp_path}/progress", f"{tmp_path}/copies").awaitTermination()
     assert sorted(part.name for part in Path(tmp_path, "copies").iterdir()) == ["0-0", "1-1"]
     assert feed.best_copy_table(spark, f"{tmp_path}/copies").read().first().n_copies == 2
+
+
+def test_a_replay_delivers_every_row_once_in_order_even_if_one_day_holds_most(spark):
+    rows = [raw(str(n), "2020-01-02") for n in range(88)] + [raw("first", "2020-01-01"), raw(None, "2020-01-03")]
+    batches = []
+
+    def start_listening(arriving, checkpoint):
+        return start(arriving, lambda batch, _: batches.append([row[0] for row in batch.collect()]), checkpoint)
+
+    replay(feed_of(spark, *rows), "ingest_date", start_listening)
+    assert Counter(sum(batches, [])) == Counter(row["gkgrecordid"] for row in rows)
+    assert len(batches) == 3 and min(map(len, batches)) > 20
+    assert "first" in batches[0] and None in batches[2]
