@@ -7,6 +7,8 @@
 All decisions are made on counts per form. The mentions only look them up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +28,17 @@ def resolve_entities(articles: DataFrame) -> DataFrame:
     """One row per article and name in it, with an ``entity_id`` and the entity's usual spelling, ``entity_name``."""
     mentions = kind_value_rows(articles, NAME_COLUMNS, "name", "gkg_record_id", "theme_codes")
     mentions = mentions.withColumn("form", F.concat_ws(":", "kind", core(F.col("name"), F.col("kind"))))
-    forms, size = materialize_sized(_count_forms(mentions))
 
-    candidates = materialize(shortenings.find_candidates(forms, size))
-    well_known = forms.where(F.col("n_form") >= namesakes.MIN_ARTICLES_TO_SPLIT).select("form", "n_form")
-    studied = well_known.union(shortenings.forms_to_compare(candidates)).distinct()
-    studied_mentions = join_lookup(mentions, studied, ["form"], weight="n_form", max_bytes=size.n_bytes)
-    profiles, profiles_size = materialize_sized(_theme_profiles(studied_mentions, articles))
+    is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
+    entities, size, n_examined = materialize_sized(_describe_forms(mentions, articles), F.count_if(is_examined))
+    with_entity = partial(join_lookup, lookup=entities, keys=["form"], weight="n_form", max_bytes=size.n_bytes)
 
-    entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles)))
-    entities = _with_bearers(entities, namesakes.find_traits(profiles, profiles_size), mentions)
-    resolved = join_lookup(mentions, entities, ["form"], weight="n_form")
-    entity_id = F.concat_ws("#", "entity", namesakes.bearer_number()).alias("entity_id")
-    return resolved.select("gkg_record_id", "kind", "name", entity_id, "entity_name")
+    # Few names have several bearers. Settling those first keeps the themes out of the large join.
+    bearers = entities.join(namesakes.find_bearers(with_entity(mentions), n_examined), "entity")
+    numbered = join_lookup(mentions, bearers.select("form", "bearers"), ["form"], "left")
+    numbered = numbered.select("gkg_record_id", "kind", "name", "form", namesakes.bearer_number().alias("bearer"))
+    entity_id = F.concat_ws("#", "entity", "bearer").alias("entity_id")
+    return with_entity(numbered).select("gkg_record_id", "kind", "name", entity_id, "entity_name")
 
 
 def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,21 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_entities(Snapshot(spark, data_dir).articles())
 
 
+def _describe_forms(mentions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each ``form`` with its ``entity``, that one's ``entity_name`` and, if it is well known, its ``traits``."""
+    forms, size = materialize_sized(_count_forms(mentions))
+    candidates = materialize(shortenings.find_candidates(forms, size))
+
+    well_known = forms.where(F.col("n_form") >= namesakes.MIN_ARTICLES_TO_SPLIT).select("form", "n_form")
+    studied = well_known.union(shortenings.forms_to_compare(candidates)).distinct()
+    contexts = mentions.select("form", "theme_codes")
+    contexts = join_lookup(contexts, studied, ["form"], weight="n_form", max_bytes=size.n_bytes)
+    profiles, profiles_size = materialize_sized(_theme_profiles(contexts, articles))
+
+    entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles)))
+    return entities.join(namesakes.find_traits(profiles, profiles_size), "entity", "left")
+
+
 def _count_forms(mentions: DataFrame) -> DataFrame:
     """Each ``form`` with its mentions, ``n_form``, and its most used spelling, ``usual_name``."""
     spellings = mentions.groupBy("form", "name").count()
@@ -72,11 +87,3 @@ def _with_entities(forms: DataFrame, fullest: DataFrame) -> DataFrame:
     linked = forms.join(fullest.toDF("form", "fullest"), "form", "left")
     linked = linked.select("form", "n_form", F.coalesce("fullest", "form").alias("entity"))
     return linked.join(forms.select("form", "usual_name").toDF("entity", "entity_name"), "entity")
-
-
-def _with_bearers(entities: DataFrame, traits: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Add to each form the ``bearers`` of its entity's name; null where there is only one."""
-    is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
-    entities, size, n_examined = materialize_sized(entities.join(traits, "entity", "left"), F.count_if(is_examined))
-    described = join_lookup(mentions, entities, ["form"], weight="n_form", max_bytes=size.n_bytes)
-    return entities.drop("traits").join(namesakes.find_bearers(described, n_examined), "entity", "left")

@@ -7,7 +7,7 @@ import pytest
 from newsweir.plans.names.resolution import entity_resolution, resolve_entities
 from newsweir.plans.names.variants import cluster_spellings, name_variant_clusters
 from tests import graphs
-from tests.building import article, articles_of, read_rows, values_of
+from tests.building import AS_IF_HUGE, article, articles_of, read_rows, settings, values_of
 
 
 def are_linked(a, b):
@@ -115,3 +115,9 @@ def test_every_mention_in_an_awkward_store_is_resolved_once(spark, awkward_dir):
         for name in values_of(row, f"{kind}_names")
     ]
     assert sorted(row[:3] for row in entity_resolution(spark, awkward_dir).collect()) == sorted(mentions)
+
+
+def test_resolution_is_the_same_with_the_plans_for_huge_tables(spark, awkward_dir):
+    usual = sorted(entity_resolution(spark, awkward_dir).collect())
+    with settings(spark, AS_IF_HUGE):
+        assert sorted(entity_resolution(spark, awkward_dir).collect()) == usual

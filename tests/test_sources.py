@@ -148,6 +148,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    folder = Context().run(scratch.new_folder, SimpleNamespace(conf={}, sparkContext=context), "step")
+    assert Path(folder).parent == Path(folders[-1]) and Path(folders[-1]).is_dir()
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/work/"}, sparkContext=None)
     assert Context().run(scratch.new_folder, session, "step").startswith("hdfs://shared/work/newsweir-step-")
