@@ -6,23 +6,43 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsweir.operators.graph import Graph
+from newsweir.operators import crowds
+from newsweir.operators.graph import Graph, both_ways
+from newsweir.operators.pairs import joint_mentions
 from newsweir.scratch import materialize_with
 
 # Steps that are planned as one query before their result is written down and checked.
 _STEPS_PER_TABLE = 6
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def rank_by_joint_mentions(articles: DataFrame, column: str) -> DataFrame:
+    """The :func:`page_rank` of a list column's values, linked by the articles that they share."""
+    is_long = F.size(column) >= crowds.MIN_CROWD
+    links = joint_mentions(articles.where(~is_long), column)
+    if not articles.where(is_long).count():
+        return page_rank(Graph.of(links))
+    members = crowds.crowd_members(articles.where(is_long), column)
+    graph = Graph.of_edges(both_ways(links).unionByName(crowds.stand_in_loops(members)))
+    recounted = crowds.count_partners(graph, members).withColumnRenamed("n_partners", "n_recounted")
+    scores = page_rank(graph, members).join(recounted, "node", "left")
+    return scores.withColumn("n_partners", F.coalesce("n_recounted", "n_partners")).drop("n_recounted")
+
+
+def page_rank(
+    graph: Graph, members: DataFrame | None = None, damping: float = 0.85, tolerance: float = 0.001
+) -> DataFrame:
     """The nodes with their ``score``, each within the share ``tolerance`` of its exact value.
 
+    ``members`` are those of the crowds whose stand-in loops the graph has.
+
     The steps work on 64-bit hashes instead of names. Should two names share one, another hash function is tried.
     """
     if not graph.n_nodes:
         return graph.nodes.withColumn("score", F.lit(0.0))
     for number in map(_hash_function, count()):
+        numbered_members = None if members is None else members.withColumn("node", number("node"))
         with graph.renamed(number).cached() as numbered:
-            scores = _solve(numbered, damping, tolerance)
+            scores = _solve(numbered, numbered_members, damping, tolerance)
         if scores is not None:
             return graph.nodes.withColumn("number", number("node")).join(scores, "number").drop("number")
 
@@ -31,15 +51,16 @@ def _hash_function(seed: int) -> Callable[[str], Column]:
     return lambda column: F.xxhash64(F.lit(seed), column)
 
 
-def _solve(graph: Graph, damping: float, tolerance: float) -> DataFrame | None:
+def _solve(graph: Graph, members: DataFrame | None, damping: float, tolerance: float) -> DataFrame | None:
     """The ``score`` of each ``number``; None if the graph has fewer numbers than nodes."""
     teleport = (1 - damping) / graph.n_nodes
-    step, converged = _stepper(graph, damping, teleport), _has_converged(damping, teleport, tolerance)
+    step, converged = _stepper(graph, members, damping, teleport), _has_converged(damping, teleport, tolerance)
     # Without teleporting, scores would be proportional to strength.
     guess = teleport + damping * F.col("strength") / graph.total_strength
     state = graph.nodes.withColumns({"guess": guess, "earlier": guess, "boost": F.lit(None).cast("double")})
     while True:
-        for _ in range(_STEPS_PER_TABLE):
+        # With crowds a step reads the state twice, so a chain of steps would double in size with each.
+        for _ in range(_STEPS_PER_TABLE if members is None else 1):
             state = step(state)
         state, n_numbers, has_converged = materialize_with(state, F.count("*"), converged)
         if n_numbers < graph.n_nodes:
@@ -48,7 +69,9 @@ def _solve(graph: Graph, damping: float, tolerance: float) -> DataFrame | None:
             return state.select(F.col("node").alias("number"), "score")
 
 
-def _stepper(graph: Graph, damping: float, teleport: float) -> Callable[[DataFrame], DataFrame]:
+def _stepper(
+    graph: Graph, members: DataFrame | None, damping: float, teleport: float
+) -> Callable[[DataFrame], DataFrame]:
     """One step: the ``score`` that follows from each node's ``guess``, and from that the next guess.
 
     The transition matrix of an undirected graph has real eigenvalues, so Chebyshev acceleration applies and needs under
@@ -57,14 +80,22 @@ def _stepper(graph: Graph, damping: float, teleport: float) -> Callable[[DataFra
     """
     is_own = F.col("node") == F.col("partner")
     own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in ("strength", "guess", "earlier", "boost")]
-    score = (teleport + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))).alias("score")
+    flow = F.col("guess") / F.col("strength")
+    score = (teleport + damping * F.sum("inflow")).alias("score")
     advanced = {
         "guess": F.coalesce(F.col("earlier") + F.col("boost") * (F.col("score") - F.col("earlier")), "score"),
         "earlier": F.col("guess"),
         "boost": 1 / (1 - damping**2 * F.coalesce("boost", F.lit(2.0)) / 4),
     }
-    receiver = F.col("partner").alias("node")
-    return lambda state: graph.send(state).groupBy(receiver).agg(*own, score).withColumns(advanced)
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = graph.send(state).withColumn("inflow", flow * F.col("weight"))
+        if members is not None:
+            to_itself = F.col("node").alias("partner"), crowds.beyond_stand_in(flow).alias("inflow")
+            sent = sent.unionByName(graph.send(state, along=members).select(*to_itself), allowMissingColumns=True)
+        return sent.groupBy(F.col("partner").alias("node")).agg(*own, score).withColumns(advanced)
+
+    return step
 
 
 def _has_converged(damping: float, teleport: float, tolerance: float) -> Column:

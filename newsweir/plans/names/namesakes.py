@@ -36,7 +36,7 @@ def find_traits(profiles: DataFrame, size: Size) -> DataFrame:
 
 
 def find_bearers(mentions: DataFrame, n_examined: int) -> DataFrame:
-    """Each ``entity`` that several bear, with ``bearers``: the traits of each, the most covered bearer first.
+    """Each ``entity`` that several bear, with ``bearers``: their traits, and each one's bearer numbered by coverage.
 
     ``mentions`` have the entity's ``traits`` and their article's ``theme_codes``. A mention ties the traits that it
     shows to the commonest of them, its lead. Traits that chains of frequent ties connect are one bearer's. The more
@@ -62,13 +62,17 @@ def find_bearers(mentions: DataFrame, n_examined: int) -> DataFrame:
     )
     expected_meetings = F.get("bearers.n_articles", 0) / F.col("n_entity") * F.get("bearers.n_articles", 1)
     split = entities.where(n_examined * F.exp(-expected_meetings) <= FALSE_SPLIT_RISK)
-    return split.select("entity", F.col("bearers.traits").alias("bearers"))
+    numbers = F.transform("bearers.traits", lambda traits, at: F.array_repeat(at + 1, F.size(traits)))
+    bearers = F.struct(F.flatten("bearers.traits").alias("traits"), F.flatten(numbers).alias("numbers"))
+    return split.select("entity", bearers.alias("bearers"))
 
 
 def bearer_number() -> Column:
-    """Which of its entity's ``bearers`` a mention means, from 1: the one with the most traits among its themes."""
-    n_shown = F.transform("bearers", lambda traits: F.size(F.array_intersect(traits, "theme_codes")))
-    return F.coalesce(F.array_position(n_shown, F.array_max(n_shown)), F.lit(1))
+    """Which of its entity's ``bearers`` a mention means: the first with a trait among its themes, or else number 1."""
+    # A lambda here would end the generated code, and copy the article's themes once for every name in it.
+    first_shown = F.get(F.array_intersect("bearers.traits", "theme_codes"), 0)
+    position = F.array_position("bearers.traits", first_shown).cast("int")
+    return F.coalesce(F.get("bearers.numbers", position - 1), F.lit(1))
 
 
 def _is_bearer(group: Column) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.operators.centrality import page_rank
-from newsweir.operators.graph import Graph, nearest_origins
+from newsweir.operators.centrality import rank_by_joint_mentions
+from newsweir.operators.graph import nearest_origins
 from newsweir.operators.joins import join_lookup
 from newsweir.operators.mentions import count_values
 from newsweir.operators.pairs import joint_mentions, pair_rows
@@ -38,8 +38,7 @@ def person_organization_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_organizations(articles: DataFrame) -> DataFrame:
     """Weighted PageRank of the organizations that share an article with another."""
-    scores = page_rank(Graph.of(joint_mentions(articles, "organization_names")))
-    return scores.withColumnRenamed("node", "organization")
+    return rank_by_joint_mentions(articles, "organization_names").withColumnRenamed("node", "organization")
 
 
 def organization_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

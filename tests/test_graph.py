@@ -12,7 +12,7 @@ from newsweir.operators.graph import Graph, nearest_origins
 from newsweir.plans.organizations.network import organization_centrality
 from newsweir.plans.themes.combinations import theme_communities
 from tests import graphs
-from tests.building import frame, read_rows
+from tests.building import AS_IF_HUGE, article, articles_of, frame, read_rows, settings
 
 
 def links_of(spark, links):
@@ -37,6 +37,16 @@ def test_page_rank_with_a_hub_and_without_broadcasts(spark, as_if_huge):
     assert_exact_enough(centrality.page_rank(Graph.of(links_of(spark, links))).collect(), links)
 
 
+@pytest.mark.parametrize("overrides", [{}, AS_IF_HUGE])
+def test_long_lists_rank_as_if_all_their_pairs_were_formed(spark, monkeypatch, overrides):
+    monkeypatch.setattr("newsweir.operators.crowds.MIN_CROWD", 4)
+    lists = ["abcdef", "abcdef", "defgh", "wxyz", "ab", "ah", "hij", "ij", "kkkk", ["l", "m", "", None]]
+    rows = [article(n, organization_names=list(names)) for n, names in enumerate(lists)]
+    with settings(spark, overrides):
+        found = centrality.rank_by_joint_mentions(articles_of(spark, *rows), "organization_names").collect()
+    assert_exact_enough(found, graphs.joint_counts(rows, "organization_names"))
+
+
 def test_page_rank_notices_names_that_hash_alike(spark, monkeypatch):
     sound = centrality._hash_function
     monkeypatch.setattr(centrality, "_hash_function", lambda seed: sound(seed) if seed else F.length)
