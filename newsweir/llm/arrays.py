@@ -1,5 +1,7 @@
 """Runs of uneven length inside flat numpy arrays, such as the words of many texts."""
 
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -31,3 +33,9 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     differs = np.ones(len(columns[0]), bool)
     differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return differs
+
+
+def portions(lengths: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive runs in groups that hold at most ``limit`` elements before their last run."""
+    starts = np.flatnonzero(changes(boundaries(lengths)[:-1] // limit)).tolist()
+    return [slice(start, end) for start, end in pairwise([*starts, len(lengths)])]

@@ -1,7 +1,6 @@
 """What counts as a text and as a word, and how a task goes through texts in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from newsweir.llm.arrays import boundaries, changes, run_sums
+from newsweir.llm.arrays import portions, run_sums
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,9 +52,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``n_bytes`` of ``text`` before their last row. No text is cut."""
     for batch in batches:
-        starts = np.flatnonzero(changes(boundaries(byte_lengths(batch["text"]))[:-1] // n_bytes))
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+        for portion in portions(byte_lengths(batch["text"]), n_bytes):
+            yield batch[portion]
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
