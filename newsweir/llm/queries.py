@@ -1,14 +1,34 @@
 """Each operator applied, with production parameters, to the whole of its table in a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.llm.corpus import Corpus
 from newsweir.llm.exact_dedup import find_exact_copies, normalised_text
+from newsweir.llm.hamming_search import nearest_codes, sign_codes
 from newsweir.llm.language import identify_languages
 from newsweir.llm.letter_model import LetterModel
+from newsweir.llm.ngram.encoding import encode_texts
+from newsweir.llm.ngram.model import NgramModel
+from newsweir.llm.pii.rules import KINDS
+from newsweir.llm.pii.tagging import find_personal_data
+from newsweir.llm.pii.training import train_tagger
+from newsweir.llm.quality.cotraining import score_quality
 from newsweir.llm.recipe import pack_for_training, training_mix
 from newsweir.llm.simhash import find_near_copies
+from newsweir.llm.warc.normalising import normalise_archives
+from newsweir.llm.warc.reading import fetch_records, read_index
+from newsweir.llm.warc.writing import write_archives
+from newsweir.scratch import new_folder, tidy
+
+SEARCH_FROM_EVERY = 100
+HOLD_OUT_ONE_IN = 10
+
+
+def quality_cotraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, by both views and by each alone."""
+    corpus = Corpus(spark, data_dir)
+    return score_quality(corpus.documents(), corpus.pages(), corpus.labels())
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +44,37 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, corpus.pages(), LetterModel.fit(docs))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with the counts and a digest of those that the rules alone find."""
+    docs = Corpus(spark, data_dir).documents()
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found, digest = find_personal_data(docs, train_tagger(docs)), F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, KINDS), digest, listed("spans").alias("spans"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe each record as it is read back by its offset."""
+    folder = new_folder(spark, "archives")
+    with tidy():
+        streams = write_archives(Corpus(spark, data_dir).pages(), new_folder(spark, "streams"))
+        if damaged := normalise_archives(streams, folder).where("error IS NOT NULL").first():
+            raise OSError(f"{damaged.source} is damaged: {damaged.error}")
+    return fetch_records(read_index(spark, folder)).drop("payload")
+
+
+def hamming_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the nearest of all embeddings by the signs of their values."""
+    codes = sign_codes(Corpus(spark, data_dir).embeddings())
+    return nearest_codes(codes.where(F.col("id") % SEARCH_FROM_EVERY == 0), codes)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return pack_for_training(Corpus(spark, data_dir).documents())
@@ -38,3 +89,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays in its place, and the SHA-256 of its text without white space."""
     digest = F.sha2(normalised_text(), 256).alias("text_sha256")
     return find_exact_copies(Corpus(spark, data_dir).documents(), report=[digest])
+
+
+def ngram_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of them. A row without id is held out."""
+    trains = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_ONE_IN != 0
+    texts = encode_texts(Corpus(spark, data_dir).documents(), trains)
+    model = NgramModel.fit(texts)
+    held_out, train_tokens = ~F.col("trains"), F.lit(model.counts.n_tokens).cast("long")
+    scores = model.score(texts).withColumns({"held_out": held_out, "train_tokens": train_tokens})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
