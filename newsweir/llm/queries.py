@@ -96,6 +96,6 @@ def ngram_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     trains = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_ONE_IN != 0
     texts = encode_texts(Corpus(spark, data_dir).documents(), trains)
     model = NgramModel.fit(texts)
-    held_out, train_tokens = ~F.col("trains"), F.lit(model.counts.n_tokens).cast("long")
+    held_out, train_tokens = ~F.col("trains"), F.lit(model.vocabulary.counts.n_tokens).cast("long")
     scores = model.score(texts).withColumns({"held_out": held_out, "train_tokens": train_tokens})
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
