@@ -33,3 +33,8 @@ def total(counts: Column | str) -> Column:
 def leader(value: str, count: str) -> Column:
     """The non-null ``value`` with the greatest ``count``, ties going to the smallest value."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
+
+
+def vector_sum(column: str, width: int) -> Column:
+    """The sum of lists of ``width`` numbers, place by place; zeros without any."""
+    return F.expr(f"array({', '.join(f'coalesce(sum(`{column}`[{at}]), 0)' for at in range(width))})")

@@ -1 +1 @@
-"""Models learned from the store with Spark's distributed trainers."""
+"""Models learned from the whole store. What grows with it, such as a vocabulary, stays in DataFrames."""

@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweir.functions.aggregates import vector_sum
 from newsweir.functions.lists import distinct_values, text_array
 from newsweir.functions.periods import wall_time
 from newsweir.operators.categories import RULE_COLUMNS, latest_labels
-from newsweir.scratch import materialize
+from newsweir.operators.joins import join_lookup
+from newsweir.operators.sizes import materialize_sized
+from newsweir.scratch import materialize_with
 from newsweir.sources.snapshot import Snapshot
 
-# The model holds one weight per category and term; this bounds its size however many names the store has.
-MAX_TERMS = 1 << 18
+_EVERY_ARTICLE = "article"
 
 
 def _terms() -> Column:
@@ -25,7 +23,7 @@ def _terms() -> Column:
     def of_kind(kind: str, column: str) -> Column:
         return F.transform(distinct_values(column), lambda value: F.concat(F.lit(f"{kind}:"), value))
 
-    return F.concat(*[of_kind(kind, column) for kind, column in RULE_COLUMNS.items()], text_array(["article"]))
+    return F.concat(*[of_kind(kind, column) for kind, column in RULE_COLUMNS.items()], text_array([_EVERY_ARTICLE]))
 
 
 def classify_articles(articles: DataFrame, reviews: DataFrame, train_before: date = date(2019, 1, 1)) -> DataFrame:
@@ -36,23 +34,35 @@ def classify_articles(articles: DataFrame, reviews: DataFrame, train_before: dat
     is_early = F.col("published_at") < wall_time(train_before)
     role = F.when(F.isnull("label"), "unlabelled").when(is_early, "train").otherwise("test").alias("role")
     labelled = articles.join(latest_labels(reviews), "gkg_record_id", "left")
-    examples = materialize(labelled.select("gkg_record_id", role, "label", _terms().alias("terms")))
-    training = examples.where(F.col("role") == "train")
-    if training.isEmpty():
-        predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    else:
-        stages = [
-            StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS),
-            NaiveBayes(labelCol="target"),
-        ]
-        indexer, vectorizer, model = Pipeline(stages=stages).fit(training).stages
-        examples = model.transform(vectorizer.transform(examples))
-        predicted = F.get(text_array(indexer.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return examples.select(
-        "gkg_record_id", "role", "label", predicted.alias("predicted"), confidence.alias("confidence")
-    )
+    examples = labelled.select("gkg_record_id", role, "label", _terms().alias("terms"))
+    examples, labels = materialize_with(examples, F.collect_set(F.when(F.col("role") == "train", F.col("label"))))
+    if not labels:
+        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return examples.drop("terms").withColumns(unknown)
+
+    labels, best = sorted(labels), F.array_max("scores")
+    predicted = F.get(text_array(labels), F.array_position("scores", best).cast("int") - 1)
+    confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    scored = _naive_bayes(examples, examples.where(F.col("role") == "train"), labels)
+    return scored.withColumns({"predicted": predicted, "confidence": confidence}).drop("scores")
+
+
+def _naive_bayes(examples: DataFrame, training: DataFrame, labels: list[str]) -> DataFrame:
+    """Replace the ``terms`` of each example by ``scores``, its log probability jointly with each of the ``labels``.
+
+    The model is a table with a row for every term of ``training``, so no term is too rare to count.
+    """
+    per_label = F.array([F.count_if(F.col("label") == label) for label in labels])
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("term").agg(per_label.alias("counts"))
+    n_examples = F.max(F.when(F.col("term") == _EVERY_ARTICLE, F.col("counts")))
+    counts, size, n_uses, n_examples = materialize_sized(counts, vector_sum("counts", len(labels)), n_examples)
+    weights = F.zip_with("counts", F.lit(list(n_uses)), lambda n, n_all: F.log((n + 1) / (n_all + size.n_rows)))
+
+    uses = examples.withColumn("term", F.explode("terms")).drop("terms")
+    weighed = join_lookup(uses, counts.select("term", weights.alias("weights")), ["term"], max_bytes=size.n_bytes)
+    scores = F.zip_with("evidence", F.lit(list(n_examples)), lambda evidence, n: evidence + F.log(n))
+    summed = weighed.groupBy(examples.drop("terms").columns).agg(vector_sum("weights", len(labels)).alias("evidence"))
+    return summed.withColumn("scores", scores).drop("evidence")
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,49 @@
-"""Grouping outlets by what they write about."""
+"""Grouping outlets by what they write about: k-means on their exact, sparse profiles."""
+
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweir.functions.aggregates import total
+from newsweir.functions.building import constant
 from newsweir.functions.lists import distinct_values, text_array
 from newsweir.operators.joins import join_lookup, with_group_stats
-from newsweir.operators.sizes import materialize_sized
-from newsweir.scratch import materialize
+from newsweir.operators.sizes import Size, materialize_sized
+from newsweir.parallel import side_by_side
+from newsweir.scratch import materialize, materialize_with
 from newsweir.sources.snapshot import Snapshot
 
-# Profiles are clustered in a signed hash projection of this size. It nearly preserves distances, and keeps an outlet
-# one small row however many themes it uses. Reported distances come from the full profiles.
-DIMENSIONS = 256
-
 # Every article is counted under this theme too, which gives an outlet's total and keeps themeless outlets in.
 _ANY_THEME = ""
-# No later table has more rows than the counts per outlet and theme, nor rows more than this many times as wide.
-_MAX_GROWTH = 3
+# A search ends with the first step that lowers the sum of squared distances by less than this share.
+_TOLERANCE = 1e-3
+# Squared distances below this are rounding errors.
+_SAME_PROFILE = 1e-12
 
 
-def cluster_outlets(articles: DataFrame, n_clusters: int = 5, min_articles: int = 5, seed: int = 0) -> DataFrame:
+def cluster_outlets(
+    articles: DataFrame, n_clusters: int = 5, min_articles: int = 5, n_starts: int = 3, seed: int = 0
+) -> DataFrame:
     """K-means on the outlets' theme profiles, a profile being the share of an outlet's articles with each theme.
 
-    There are ``n_clusters`` clusters unless there are fewer distinct profiles. Each is named by its smallest outlet,
-    and ``squared_distance`` is an outlet's exact distance from its cluster's mean profile.
+    The best of ``n_starts`` searches counts. There are ``n_clusters`` clusters unless there are fewer distinct
+    profiles. Each is named by its smallest outlet, and ``squared_distance`` is an outlet's from its cluster's mean.
     """
-    themes = F.concat(distinct_values("theme_codes"), text_array([_ANY_THEME]))
-    uses = articles.where(F.isnotnull("media_outlet")).select("media_outlet", F.explode(themes).alias("theme"))
-    counts, size = materialize_sized(uses.groupBy("media_outlet", "theme").count())
-    max_bytes = _MAX_GROWTH * size.n_bytes
-
-    counts = with_group_stats(counts, ["media_outlet"], max_bytes, n_articles=F.max("count"))
-    n_with = F.when(F.col("theme") == _ANY_THEME, 0).otherwise(F.col("count"))
-    profiles = counts.where(F.col("n_articles") >= min_articles).select(
-        "media_outlet", "n_articles", "theme", n_with.alias("n_with"), (n_with / F.col("n_articles")).alias("share")
-    )
-    members = _assign(materialize(_projected(profiles)), n_clusters, seed).select("media_outlet", "n_themes", "cluster")
-    clustered = join_lookup(profiles, members, ["media_outlet"], weight="n_themes", max_bytes=max_bytes)
-    return _distances(clustered, max_bytes)
+    profiles = _Profiles.of(articles, min_articles, n_clusters)
+    fingerprint = F.bit_xor(F.xxhash64("theme", "share")).alias("fingerprint")
+    outlets, size = materialize_sized(profiles.shares.groupBy("media_outlet").agg(fingerprint))
+    few = [row.fingerprint for row in outlets.select("fingerprint").distinct().take(n_clusters + 1)]
+    if len(few) <= n_clusters:
+        own = F.array_position(constant(few, "array<long>"), F.col("fingerprint")) - 1
+        best = profiles.divide(outlets, own, size)
+    else:
+        starts = [F.pmod(F.xxhash64(F.lit(seed), F.lit(start), "fingerprint"), n_clusters) for start in range(n_starts)]
+        searches = [partial(profiles.search, outlets, start, size) for start in starts]
+        best = min(side_by_side(articles.sparkSession, *searches), key=lambda division: division.cost)
+    name = F.get(text_array(best.names), F.col("cluster")).alias("cluster_name")
+    return best.outlets.select("media_outlet", "n_articles", name, "squared_distance")
 
 
 def outlet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,67 +51,89 @@ def outlet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_outlets(Snapshot(spark, data_dir).articles())
 
 
-def _projected(profiles: DataFrame) -> DataFrame:
-    """One row per outlet with its projected ``features``, and a ``fingerprint`` that equal profiles share."""
-    sign = F.when(F.hash("theme") < 0, -1).otherwise(1)
-    slots = profiles.groupBy("media_outlet", F.pmod(F.xxhash64("theme"), DIMENSIONS).cast("int").alias("slot")).agg(
-        (F.sum(sign * F.col("n_with")) / F.max("n_articles")).alias("value"),
-        F.bit_xor(F.xxhash64("theme", "share")).alias("fingerprint"),
-        F.count("*").alias("n_themes"),
-    )
-    outlets = slots.groupBy("media_outlet").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("filled"),
-        F.bit_xor("fingerprint").alias("fingerprint"),
-        F.sum("n_themes").alias("n_themes"),
-    )
-    return outlets.withColumn("features", array_to_vector(_dense(F.col("filled")))).drop("filled")
-
-
-def _dense(filled: Column) -> Column:
-    """Ascending ``(slot, value)`` entries as a list of all ``DIMENSIONS`` values."""
-
-    def with_zeros_before(entry: Column, position: Column) -> Column:
-        previous_slot = F.coalesce(F.get(filled, position - 1)["slot"], F.lit(-1))
-        return F.array_append(F.array_repeat(F.lit(0.0), entry["slot"] - previous_slot - 1), entry["value"])
-
-    padded = F.concat(F.flatten(F.transform(filled, with_zeros_before)), F.array_repeat(F.lit(0.0), DIMENSIONS))
-    return F.slice(padded, 1, DIMENSIONS)
-
-
-def _assign(outlets: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    """Add a ``cluster`` number, leaving no cluster empty that a distinct profile could fill."""
-    if outlets.select("fingerprint").distinct().limit(n_clusters + 1).count() <= n_clusters:
-        return outlets.withColumn("cluster", F.col("fingerprint"))
-    # The means of k clusters span k - 1 directions. In the others lies the noise of small outlets, which k-means would
-    # take for clusters of their own.
-    axes = PCA(k=min(n_clusters - 1, DIMENSIONS), inputCol="features", outputCol="position").fit(outlets)
-    placed = axes.transform(outlets)
-    model = KMeans(k=n_clusters, seed=seed, featuresCol="position", predictionCol="cluster").fit(placed)
-    assigned = model.transform(placed)
-    for empty in (number for number, size in enumerate(model.summary.clusterSizes) if not size):
-        spans = assigned.groupBy("cluster").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        spare = spans.where(F.col("low") < F.col("high")).agg(F.min("high")).first()[0]
-        moved = F.when(F.col("fingerprint") == spare, empty).otherwise(F.col("cluster"))
-        assigned = assigned.withColumn("cluster", moved)
-    return assigned
-
-
-def _distances(profiles: DataFrame, max_bytes: int) -> DataFrame:
-    """Each outlet's squared distance from its cluster's mean, using only the themes that the outlet has.
-
-    The distance from x to m is the sum of x(x - 2m), which is 0 wherever x is, plus the squared length of m.
-    """
-    share, mean = F.col("share"), F.col("mean_share")
-    is_outlet = F.col("theme") == _ANY_THEME
-    sized = with_group_stats(profiles, ["cluster"], max_bytes, n_members=F.count(F.when(is_outlet, 1)))
-    centred = with_group_stats(
-        sized, ["cluster", "theme"], max_bytes, n_users=F.count("*"), mean_share=F.sum(share / F.col("n_members"))
-    )
-    outlets = centred.groupBy("media_outlet", "n_articles", "cluster").agg(
-        F.sum(share * (share - 2 * mean)).alias("own_part"), F.sum(mean * mean / F.col("n_users")).alias("centre_part")
-    )
-    outlets = with_group_stats(
-        outlets, ["cluster"], max_bytes, cluster_name=F.min("media_outlet"), centre_length=F.sum("centre_part")
-    )
-    distance = F.greatest(F.col("own_part") + F.col("centre_length"), F.lit(0.0)).alias("squared_distance")
-    return outlets.select("media_outlet", "n_articles", "cluster_name", distance)
+@dataclass(frozen=True)
+class _Division:
+    """``outlets`` with their ``cluster``, ``distances`` from all means and ``squared_distance`` from their own."""
+
+    outlets: DataFrame
+    sizes: list[int]
+    names: list[str | None]
+    cost: float
+    farthest: str | None
+
+    def refilled(self) -> Column:
+        """Clusters in which the outlet farthest from its mean has moved to an empty one."""
+        return F.when(F.col("media_outlet") == self.farthest, self.sizes.index(0)).otherwise(F.col("cluster"))
+
+    def improved(self) -> Column:
+        """Each outlet's cheapest cluster by Hartigan's rule, which discounts its pull on its own mean."""
+
+        def cost(distance: Column, cluster: Column) -> Column:
+            size = F.get(F.lit(self.sizes), cluster)
+            size_after = F.when(cluster == F.col("cluster"), size - 1).otherwise(size + 1)
+            return distance * size / F.greatest(size_after, F.lit(1))
+
+        costs = F.transform("distances", cost)
+        return F.array_position(costs, F.array_min(costs)) - 1
+
+
+@dataclass(frozen=True)
+class _Profiles:
+    """``shares`` has a row (media_outlet, n_articles, theme, share) for each theme that an outlet uses."""
+
+    shares: DataFrame
+    n_clusters: int
+
+    @classmethod
+    def of(cls, articles: DataFrame, min_articles: int, n_clusters: int) -> "_Profiles":
+        themes = F.concat(distinct_values("theme_codes"), text_array([_ANY_THEME]))
+        uses = articles.where(F.isnotnull("media_outlet")).select("media_outlet", F.explode(themes).alias("theme"))
+        counts = with_group_stats(uses.groupBy(uses.columns).count(), ["media_outlet"], n_articles=F.max("count"))
+        share = F.when(F.col("theme") == _ANY_THEME, 0.0).otherwise(F.col("count") / F.col("n_articles"))
+        shares = counts.where(F.col("n_articles") >= min_articles).withColumn("share", share).drop("count")
+        return cls(materialize(shares), n_clusters)
+
+    def search(self, outlets: DataFrame, start: Column, size: Size) -> _Division:
+        """Move outlets for as long as that pays, leaving no cluster empty."""
+        best, division = None, self.divide(outlets, start, size)
+        while True:
+            while 0 in division.sizes and division.farthest is not None:
+                division = self.divide(division.outlets, division.refilled(), size)
+            if best and division.cost >= (1 - _TOLERANCE) * best.cost:
+                return division if division.cost < best.cost else best
+            best, division = division, self.divide(division.outlets, division.improved(), size)
+
+    def divide(self, outlets: DataFrame, cluster: Column, size: Size) -> _Division:
+        """Put ``outlets`` into clusters and measure them, using only the themes that each outlet has.
+
+        The squared distance from x to m is the sum of x(x - 2m), which is 0 wherever x is, plus that of m from 0.
+        """
+
+        def per_cluster(term: str) -> Column:
+            return F.expr(f"array({', '.join(term.format(number) for number in range(self.n_clusters))})")
+
+        members = outlets.select("media_outlet", cluster.cast("int").alias("cluster"))
+        shares = join_lookup(self.shares, members, ["media_outlet"], max_bytes=size.n_bytes)
+        sums = shares.groupBy("theme").agg(
+            per_cluster("sum(if(cluster = {}, share, 0))").alias("sums"),
+            per_cluster("count_if(cluster = {})").alias("n"),
+        )
+        sums, sums_size, sizes, squares = materialize_sized(
+            sums, per_cluster("coalesce(max(n[{}]), 0)"), per_cluster("coalesce(sum(pow(sums[{}], 2)), 0)")
+        )
+        products = join_lookup(shares, sums.drop("n"), ["theme"], max_bytes=sums_size.n_bytes)
+        products = products.groupBy("media_outlet", "n_articles", "cluster").agg(
+            F.sum(F.pow("share", 2)).alias("square"), per_cluster("sum(share * sums[{}])").alias("products")
+        )
+
+        def distance(product: Column, number: Column) -> Column:
+            n, square = F.greatest(F.get(F.lit(list(sizes)), number), F.lit(1)), F.get(F.lit(list(squares)), number)
+            return F.greatest(F.col("square") - 2 * product / n + square / n / n, F.lit(0.0))
+
+        own = F.get("distances", F.col("cluster"))
+        measured = products.withColumn("distances", F.transform("products", distance))
+        measured = measured.withColumn("squared_distance", own)
+        farthest = F.max_by("media_outlet", F.when(own > _SAME_PROFILE, F.struct(F.round(own, 9), "media_outlet")))
+        names = per_cluster("min(if(cluster = {}, media_outlet, NULL))")
+        measured, names, cost, farthest = materialize_with(measured, names, total(own), farthest)
+        return _Division(measured, list(sizes), list(names), cost, farthest)

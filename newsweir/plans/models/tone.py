@@ -14,6 +14,9 @@ from newsweir.operators.mentions import count_values
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
 
+# Beyond 4,096 features MLlib iterates instead of solving the normal equations.
+_MAX_ITERATIONS = 10_000
+
 
 def fit_theme_effects(articles: DataFrame, min_share: Fraction = Fraction(1, 100), penalty: float = 0.001) -> DataFrame:
     """Ridge regression of tone on the themes that at least ``min_share`` of the articles with a tone have.
@@ -31,7 +34,9 @@ def fit_theme_effects(articles: DataFrame, min_share: Fraction = Fraction(1, 100
         vectors = CountVectorizerModel.from_vocabulary(varying, "themes", "features").transform(toned)
         # Spark divides its penalty by the label's standard deviation, which is the error of the mean alone.
         ridge = LinearRegression(labelCol="tone_avg", regParam=penalty * rmse, standardization=False, tol=1e-12)
-        model = ridge.fit(vectors)
+        model = ridge.setMaxIter(_MAX_ITERATIONS).fit(vectors)
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"The regression on {len(varying)} themes did not converge; raise the penalty.")
         coefficients = model.coefficients.toArray().tolist()
         intercept, rmse = model.intercept, model.summary.rootMeanSquaredError
     by_theme = F.map_from_arrays(text_array(varying), F.lit(coefficients).cast("array<double>"))

@@ -1,58 +1,97 @@
-"""Latent topics behind the themes."""
+"""Latent topics behind the themes, by expectation maximization over every article and every theme."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweir.functions.aggregates import vector_sum
 from newsweir.functions.lists import distinct_values, text_array
-from newsweir.operators.joins import spread
+from newsweir.operators.joins import join_lookup, spread
+from newsweir.operators.ranking import first_per_group
+from newsweir.operators.sizes import Size, materialize_sized
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
-from newsweir.sources.table import empty_frame
 
-# The model holds one weight per topic and theme; this bounds its size.
-MAX_THEMES = 1 << 16
 _THEMES_PER_LABEL = 5
-_ITERATIONS = 20
-# Together the iterations see about as many articles as the store has; a small store is seen several times.
-_MIN_ARTICLES_PER_ITERATION = 3000
+# The Dirichlet priors: what is added to each topic's count in an article, and to each theme's count in a topic.
+_TOPIC_PRIOR = 0.1
+_THEME_PRIOR = 0.05
 
 
-def learn_topics(articles: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
-    """Latent Dirichlet allocation over theme lists: one row per article and ``topic``, with weights that sum to 1.
+def learn_topics(articles: DataFrame, n_topics: int = 12, n_iterations: int = 12, seed: int = 0) -> DataFrame:
+    """A topic model of the theme lists: one row per article and ``topic``, with weights that sum to 1.
 
     ``top_themes`` labels a topic by its heaviest themes, and ``is_main`` marks each article's heaviest topic. An
     article without themes has even weights and no main topic.
     """
-    lists = articles.select("gkg_record_id", distinct_values("theme_codes").alias("themes"))
-    documents = materialize(spread(lists, "gkg_record_id"))
-    themed = documents.where(F.size("themes") > 0)
-    n_themed = themed.count()
-    if not n_themed:
-        columns = "gkg_record_id string, topic int, top_themes string, weight double, is_main boolean"
-        return empty_frame(articles.sparkSession, columns)
-
-    vectorizer = CountVectorizer(inputCol="themes", outputCol="features", vocabSize=MAX_THEMES).fit(themed)
-    batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_ARTICLES_PER_ITERATION / n_themed))
-    trainer = LDA(k=n_topics, seed=seed, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0)
-    model = trainer.fit(vectorizer.transform(themed))
-    vocabulary, weights = vectorizer.vocabulary, model.topicsMatrix().toArray()
-    labels = [";".join(vocabulary[at] for at in (-topic).argsort()[:_THEMES_PER_LABEL]) for topic in weights.T]
-
-    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mixes = model.transform(vectorizer.transform(documents)).select("gkg_record_id", mix)
-    is_known = F.array_max("mix") > 0
-    return mixes.select("*", F.posexplode_outer("mix").alias("topic", "weight")).select(
+    lists = spread(articles.select("gkg_record_id", distinct_values("theme_codes").alias("themes")), "gkg_record_id")
+    lists = materialize(lists.withColumn("n", F.size("themes")))
+    uses = lists.select("gkg_record_id", "n", F.explode("themes").alias("theme"))
+    lot = f"pmod(xxhash64({seed:d}, gkg_record_id), {n_topics})"
+    topics = _Topics.counted(uses.withColumn("shares", _per_topic(n_topics, f"double({lot} = {{0}})")), n_topics)
+    for _ in range(n_iterations):
+        topics = _Topics.counted(topics.share_out(uses), n_topics)
+
+    themeless = lists.where(F.col("n") == 0).drop("themes")
+    shared = topics.share_out(uses).unionByName(themeless, allowMissingColumns=True)
+    mixes = shared.groupBy("gkg_record_id", "n").agg(vector_sum("shares", n_topics).alias("mix"))
+    return mixes.select("*", F.posexplode_outer("mix").alias("topic", "count")).select(
         "gkg_record_id",
         "topic",
-        F.get(text_array(labels), F.col("topic")).alias("top_themes"),
-        F.when(is_known, F.col("weight")).otherwise(1 / n_topics).alias("weight"),
-        (is_known & (F.col("topic") + 1 == F.array_position("mix", F.array_max("mix")))).alias("is_main"),
+        F.get(text_array(topics.labels()), F.col("topic")).alias("top_themes"),
+        ((F.col("count") + _TOPIC_PRIOR) / (F.col("n") + n_topics * _TOPIC_PRIOR)).alias("weight"),
+        ((F.col("n") > 0) & (F.col("topic") + 1 == F.array_position("mix", F.array_max("mix")))).alias("is_main"),
     )
 
 
 def theme_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's topic mix, for discovering categories that curators missed."""
     return learn_topics(Snapshot(spark, data_dir).articles())
+
+
+def _per_topic(n_topics: int, term: str) -> Column:
+    """A list of ``term`` for each topic, whose number stands for ``{0}``. Unlike a lambda, this is compiled."""
+    return F.expr(f"array({', '.join(term.format(topic) for topic in range(n_topics))})")
+
+
+@dataclass(frozen=True)
+class _Topics:
+    """``themes`` has each ``theme`` with its ``counts`` of uses per topic, and ``totals`` sums them per topic."""
+
+    themes: DataFrame
+    size: Size
+    totals: list[float]
+
+    @classmethod
+    def counted(cls, uses: DataFrame, n_topics: int) -> "_Topics":
+        """Sum up the ``shares`` that the topics have in each use of a theme."""
+        themes = uses.groupBy("theme").agg(vector_sum("shares", n_topics).alias("counts"), F.count("*").alias("n_uses"))
+        return cls(*materialize_sized(themes, vector_sum("counts", n_topics)))
+
+    def share_out(self, uses: DataFrame) -> DataFrame:
+        """Add each topic's share in each use: how well it explains the theme, times how well the whole article."""
+        n_topics = len(self.totals)
+
+        def normalised(rows: DataFrame, name: str, term: str) -> DataFrame:
+            whole = " + ".join(f"{name}[{topic}]" for topic in range(n_topics))
+            summed = rows.withColumn(name, _per_topic(n_topics, term)).withColumn("whole", F.expr(whole))
+            return summed.withColumn(name, _per_topic(n_topics, f"{name}[{{0}}] / whole"))
+
+        smoothed_totals = F.lit([n + self.size.n_rows * _THEME_PRIOR for n in self.totals])
+        chances = F.zip_with("counts", smoothed_totals, lambda n, n_all: (n + _THEME_PRIOR) / n_all).alias("chances")
+        lookup = self.themes.select("theme", "n_uses", chances)
+        lookup = lookup.withColumn("logs", F.transform("chances", lambda chance: F.log(chance)))
+        rated = join_lookup(uses, lookup, ["theme"], weight="n_uses", max_bytes=2 * self.size.n_bytes)
+
+        fits = rated.groupBy("gkg_record_id").agg(vector_sum("logs", n_topics).alias("logs"))
+        fits = normalised(fits.withColumn("best", F.array_max("logs")), "fits", "exp(logs[{0}] - best)")
+        joined = rated.join(fits.select("gkg_record_id", "fits"), "gkg_record_id")
+        return normalised(joined, "shares", f"chances[{{0}}] * (n * fits[{{0}}] + {_TOPIC_PRIOR}D)")
+
+    def labels(self) -> list[str]:
+        """Each topic's heaviest themes."""
+        counts = self.themes.select("theme", F.posexplode("counts").alias("topic", "count"))
+        heaviest = first_per_group(counts, ["topic"], [F.desc("count"), "theme"], _THEMES_PER_LABEL, "rank")
+        ranked = sorted(heaviest.select("rank", "topic", "theme").collect())
+        return [";".join(row.theme for row in ranked if row.topic == topic) for topic in range(len(self.totals))]

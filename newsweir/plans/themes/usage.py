@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import tone
 from newsweir.functions.periods import month_of
-from newsweir.operators.joins import join_lookup
 from newsweir.operators.mentions import count_values, value_rows
 from newsweir.operators.ranking import first_per_group
 from newsweir.scratch import materialize
@@ -51,12 +50,10 @@ def sample_per_theme(articles: DataFrame, size: int = 10, seed: int = 0) -> Data
     The articles with the lowest lots win, a lot being a hash of theme and id. So a sample changes only where a new
     article displaces an old one.
     """
-    lot = F.xxhash64(F.lit(seed), "theme", "gkg_record_id") / 2.0**64 + 0.5
     uses = value_rows(articles, "theme_codes", "theme", "gkg_record_id", "url")
-    counted = join_lookup(uses, count_values(articles, "theme_codes", "theme"), ["theme"], weight="n_articles")
-    # Only lots low enough to have a chance are sorted. That too few are so low has a probability below 1e-30.
-    contenders = counted.where(lot * F.col("n_articles") <= 4 * size + 100)
-    return first_per_group(contenders, ["theme"], [lot, "gkg_record_id"], size, "draw").drop("draw")
+    lot = F.xxhash64(F.lit(seed), "theme", "gkg_record_id")
+    drawn = first_per_group(uses, ["theme"], [lot, "gkg_record_id"], size, "draw").drop("draw")
+    return drawn.join(count_values(articles, "theme_codes", "theme"), "theme")
 
 
 def curation_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsweir.plans.models import outlets
 from newsweir.plans.models.classifier import category_classifier, classify_articles
@@ -46,6 +47,14 @@ def test_test_labels_never_reach_the_model(spark):
     assert classify_articles(articles_of(spark, rows[1]), reviews).first()[3:] == (None, None)
 
 
+def test_the_rarest_of_many_terms_still_decides(spark):
+    early, crowd = datetime(2018, 1, 1), [f"Firm {n}" for n in range(2**18 + 1)]
+    rows = [article(label, published_at=early, organization_names=[*crowd, label]) for label in ("finance", "mining")]
+    reviews = frame(spark, schemas.REVIEWS, [(1, "finance", "finance"), (2, "mining", "mining")])
+    found = classify_articles(articles_of(spark, *rows, article("new", organization_names=["mining"])), reviews)
+    assert found.where("gkg_record_id = 'new'").first()[3:] == ("mining", pytest.approx(2 / 3))
+
+
 def assert_closed_form(found, articles):
     toned = [row for row in articles if row["tone_avg"] is not None]
     counts = Counter(theme for row in toned for theme in values_of(row, "theme_codes"))
@@ -102,8 +111,7 @@ def test_outlet_clusters_come_close_to_the_best_of_many_searches(spark, data_dir
 
 
 @pytest.mark.parametrize("n_profiles", [1, 3, 7])
-def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, monkeypatch, n_profiles):
-    monkeypatch.setattr(outlets, "DIMENSIONS", 1)
+def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, n_profiles):
     rows = [
         article(f"{profile}/{size}/{n}", media_outlet=f"{profile}/{size}", theme_codes=[f"T{profile}"] * bool(profile))
         for profile in range(n_profiles)
@@ -114,6 +122,23 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, monkeypatc
     assert len(found) == 2 * n_profiles and len({row.cluster_name for row in found}) == min(5, n_profiles)
 
 
+def test_five_subjects_become_five_clusters_whatever_their_themes_are_called(spark):
+    subjects = ["SPORT_LEAGUE", "SPORT_PULSOR", "SUSTAIN_BORMEL", "TERM_BRERKALKAR", "TERM_BRUNLILUR"]
+    rows = [
+        article(f"{subject}/{n}/{k}", media_outlet=f"{subject}/{n}", theme_codes=[subject, f"NOISE_{n % 6}" * (k == 0)])
+        for subject in subjects
+        for n in range(12)
+        for k in range(5)
+    ]
+    found = outlets.cluster_outlets(articles_of(spark, *rows)).collect()
+    assert [row.cluster_name for row in found] == [row.media_outlet.split("/")[0] + "/0" for row in found]
+
+
+def test_each_of_very_many_articles_with_a_theme_of_its_own_gets_a_topic(spark):
+    articles = spark.range(70_000).select(F.hex("id").alias("gkg_record_id"), F.array(F.hex("id")).alias("theme_codes"))
+    assert learn_topics(articles, n_topics=2, n_iterations=1).where("is_main AND weight > 0.6").count() == 70_000
+
+
 def test_topics_rediscover_the_categories_that_curators_assigned(spark, sample_dir):
     mixes, main_topic = Counter(), {}
     for row in theme_topics(spark, sample_dir).collect():
