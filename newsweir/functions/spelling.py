@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 # The accented letters of Spanish, and what each folds to.
 _ACCENTED, _PLAIN = "áéíóúüñ", "aeiouun"
 
-# Endings that are left off as often as not: legal forms of companies, and generational marks of persons.
-SUFFIXES = {
-    "organization": ("sa", "s a", "spa", "ltda", "limitada", "eirl", "inc", "ltd", "llc", "plc", "corp", "gmbh"),
-    "person": ("jr", "sr"),
-}
+# Legal forms of companies, which are left off as often as not.
+LEGAL_FORMS = ("sa", "s a", "spa", "ltda", "limitada", "eirl", "inc", "ltd", "llc", "plc", "corp", "gmbh")
 
 
 def fold(name: Column) -> Column:
@@ -22,10 +19,10 @@ def fold(name: Column) -> Column:
 
 
 def core(name: Column, kind: Column) -> Column:
-    """The folded ``name`` without points, commas and a final suffix of its ``kind``."""
+    """The folded ``name`` without points, commas and an organization's legal form."""
     folded = fold(F.replace(F.replace(name, F.lit(","), F.lit(" ")), F.lit(".")))
-    endings = {of_kind: rf" (?:{'|'.join(suffixes)})\z" for of_kind, suffixes in SUFFIXES.items()}
-    return F.coalesce(*[F.when(kind == of_kind, F.regexp_replace(folded, end, "")) for of_kind, end in endings.items()])
+    bare = F.regexp_replace(folded, rf" (?:{'|'.join(LEGAL_FORMS)})\z", "")
+    return F.when(kind == "organization", bare).otherwise(folded)
 
 
 def without(text: Column, position: Column, length: Column | int = 1) -> Column:

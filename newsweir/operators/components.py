@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsweir.operators.graph import both_ways
 from newsweir.operators.joins import join_lookup
 from newsweir.operators.sizes import Size, materialize_sized
-from newsweir.scratch import materialize, materialize_with
+from newsweir.scratch import materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,9 +52,10 @@ def roots(parents: DataFrame) -> DataFrame:
 
     Every pass replaces a node's ancestor by that one's ancestor, and so doubles the distance covered.
     """
-    ancestors, n_moved = materialize(parents.select("node", F.col("parent").alias("root"))), 1
+    ancestors, size = materialize_sized(parents.select("node", F.col("parent").alias("root")))
+    n_moved = size.n_rows
     while n_moved:
-        stepped = ancestors.join(ancestors.toDF("root", "higher"), "root", "left")
-        stepped, n_moved = materialize_with(stepped, F.count("higher"))
+        stepped = join_lookup(ancestors, ancestors.toDF("root", "higher"), ["root"], "left", max_bytes=size.n_bytes)
+        stepped, size, n_moved = materialize_sized(stepped, F.count("higher"))
         ancestors = stepped.select("node", F.coalesce("higher", "root").alias("root"))
     return ancestors

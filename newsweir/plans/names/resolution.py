@@ -1,6 +1,6 @@
 """Resolving each mention of a name to an entity, from its spelling and the themes around it.
 
-1. Spellings with the same core (no case, accents, punctuation or suffix) are one *form*, written 'kind:core'.
+1. Spellings with the same core (no case, accents, punctuation or legal form) are one *form*, written 'kind:core'.
 2. A form that is another with letters lost or a word left off joins it, if their themes allow.
 3. A name whose articles fall into groups with hardly a characteristic theme in common is split into namesakes.
 
@@ -20,25 +20,28 @@ from newsweir.operators.joins import join_lookup
 from newsweir.operators.mentions import count_values, kind_value_rows, value_rows
 from newsweir.operators.sizes import materialize_sized
 from newsweir.plans.names import namesakes, shortenings
-from newsweir.scratch import materialize
+from newsweir.scratch import materialize, materialize_with
 from newsweir.sources.snapshot import Snapshot
 
 
 def resolve_entities(articles: DataFrame) -> DataFrame:
     """One row per article and name in it, with an ``entity_id`` and the entity's usual spelling, ``entity_name``."""
     mentions = kind_value_rows(articles, NAME_COLUMNS, "name", "gkg_record_id", "theme_codes")
-    mentions = mentions.withColumn("form", F.concat_ws(":", "kind", core(F.col("name"), F.col("kind"))))
+    spellings = mentions.groupBy("kind", "name").agg(F.count("*").alias("n_spelled"))
+    spellings = materialize(spellings.withColumn("form", F.concat_ws(":", "kind", core(F.col("name"), F.col("kind")))))
+    look_up = partial(_look_up, spellings)
 
     is_examined = (F.col("form") == F.col("entity")) & F.isnotnull("traits")
-    entities, size, n_examined = materialize_sized(_describe_forms(mentions, articles), F.count_if(is_examined))
-    with_entity = partial(join_lookup, lookup=entities, keys=["form"], weight="n_form", max_bytes=size.n_bytes)
+    entities, n_examined = materialize_with(_describe_forms(spellings, mentions, articles), F.count_if(is_examined))
 
     # Few names have several bearers. Settling those first keeps the themes out of the large join.
-    bearers = entities.join(namesakes.find_bearers(with_entity(mentions), n_examined), "entity")
-    numbered = join_lookup(mentions, bearers.select("form", "bearers"), ["form"], "left")
-    numbered = numbered.select("gkg_record_id", "kind", "name", "form", namesakes.bearer_number().alias("bearer"))
+    with_traits = look_up(mentions, entities.where(F.isnotnull("traits")).select("form", "entity", "traits"))
+    bearers = entities.join(namesakes.find_bearers(with_traits, n_examined), "entity")
+    numbered = look_up(mentions, bearers.select("form", "bearers"), "left")
+    numbered = numbered.select("gkg_record_id", "kind", "name", namesakes.bearer_number().alias("bearer"))
+    named = look_up(numbered, entities.select("form", "entity", "entity_name"))
     entity_id = F.concat_ws("#", "entity", "bearer").alias("entity_id")
-    return with_entity(numbered).select("gkg_record_id", "kind", "name", entity_id, "entity_name")
+    return named.select("gkg_record_id", "kind", "name", entity_id, "entity_name")
 
 
 def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,25 +49,29 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_entities(Snapshot(spark, data_dir).articles())
 
 
-def _describe_forms(mentions: DataFrame, articles: DataFrame) -> DataFrame:
+def _look_up(spellings: DataFrame, mentions: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Give mentions the ``facts`` about their form by way of their spelling, so that each is normalized only once."""
+    return join_lookup(mentions, spellings.join(facts, "form"), ["kind", "name"], how)
+
+
+def _describe_forms(spellings: DataFrame, mentions: DataFrame, articles: DataFrame) -> DataFrame:
     """Each ``form`` with its ``entity``, that one's ``entity_name`` and, if it is well known, its ``traits``."""
-    forms, size = materialize_sized(_count_forms(mentions))
+    forms, size = materialize_sized(_count_forms(spellings))
     candidates = materialize(shortenings.find_candidates(forms, size))
 
     well_known = forms.where(F.col("n_form") >= namesakes.MIN_ARTICLES_TO_SPLIT).select("form", "n_form")
     studied = well_known.union(shortenings.forms_to_compare(candidates)).distinct()
-    contexts = mentions.select("form", "theme_codes")
-    contexts = join_lookup(contexts, studied, ["form"], weight="n_form", max_bytes=size.n_bytes)
+    contexts = _look_up(spellings, mentions.drop("gkg_record_id"), studied)
     profiles, profiles_size = materialize_sized(_theme_profiles(contexts, articles))
 
-    entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles)))
+    entities = _with_entities(forms, roots(shortenings.confirm(candidates, profiles, profiles_size)))
     return entities.join(namesakes.find_traits(profiles, profiles_size), "entity", "left")
 
 
-def _count_forms(mentions: DataFrame) -> DataFrame:
+def _count_forms(spellings: DataFrame) -> DataFrame:
     """Each ``form`` with its mentions, ``n_form``, and its most used spelling, ``usual_name``."""
-    spellings = mentions.groupBy("form", "name").count()
-    return spellings.groupBy("form").agg(F.sum("count").alias("n_form"), leader("name", "count").alias("usual_name"))
+    usual_name = leader("name", "n_spelled").alias("usual_name")
+    return spellings.groupBy("form").agg(F.sum("n_spelled").alias("n_form"), usual_name)
 
 
 def _theme_profiles(mentions: DataFrame, articles: DataFrame) -> DataFrame:

@@ -1,83 +1,97 @@
 """Forms of a name that stand for a fuller one: slips that lost letters, and names with a word left off."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import leader
 from newsweir.functions.spelling import without
-from newsweir.operators.joins import join_lookup, spread
+from newsweir.operators.deletions import numbered, remainder_keys
+from newsweir.operators.joins import join_lookup
 from newsweir.operators.sizes import Size
 
 # A slip loses up to two adjacent letters of a name this long, and is this much rarer than the name, or very rare.
 MIN_SLIP_LENGTH = 10
 MAX_SLIP_SHARE = 0.2
-# Below this many articles, a slip's themes are too few to speak against its spelling.
+# Below this many articles, a slip's themes are too few to resemble the name's. They must only not be foreign to them.
 FEW_ARTICLES = 5
-# Cosine similarity of two theme profiles from which they count as the same subject.
+# Cosine similarities of two theme profiles: from which they are the same subject, and below which they are foreign.
 MIN_SIMILARITY = 0.2
+MIN_OVERLAP = 0.05
 # A short form that fits several full ones joins the commonest only if that has this share of their articles.
 MIN_DOMINANCE = 0.8
 
+# Marks of a person's generation. They are left off as often as not, but two different ones mean two people.
+_WITH_GENERATION = r"^person:.* (?:jr|sr)\z"
+
 
 def find_candidates(forms: DataFrame, size: Size) -> DataFrame:
-    """Pairs of a ``short`` and a ``full`` form that spelling and frequency allow, with ``is_certain``.
+    """Pairs of a ``short`` and a ``full`` form that spelling and frequency allow; some are ``is_likely`` by that alone.
 
     They are found by shortening every form and looking the result up, so no two names are ever compared.
     """
-    fulls = spread(forms.select("form", "n_form").toDF("full", "n_full"), "full")
-    kind = F.substring_index("full", ":", 1)
-    fulls = fulls.withColumns({"kind": kind, "text": F.substr("full", F.length(kind) + 2)})
-    shortened = _slips(fulls).unionByName(_clippings(fulls))
-    shortened = shortened.select(F.concat_ws(":", "kind", "text").alias("short"), "full", "n_full", "is_slip")
-    shorts = forms.select("form", "n_form").toDF("short", "n_short")
-    found = join_lookup(shortened, shorts, ["short"], max_bytes=size.n_bytes)
-
-    is_certain = F.col("is_slip") & (F.col("n_short") < FEW_ARTICLES)
-    is_rarer = F.col("n_short") <= F.when(F.col("is_slip"), MAX_SLIP_SHARE).otherwise(1) * F.col("n_full")
-    pairs = found.where(is_certain | is_rarer).groupBy("short", "full", "n_short", "n_full")
-    return pairs.agg(F.bool_or(is_certain).alias("is_certain"))
+    forms = forms.select("form", "n_form")
+    found = _slips(numbered(forms), size).unionByName(_clippings(forms, size))
+    is_slip, n_short, n_full = F.col("is_slip"), F.col("n_short"), F.col("n_full")
+    is_rare_slip = (n_short < FEW_ARTICLES) & (n_short < n_full)
+    is_likely = F.when(is_slip, is_rare_slip).otherwise(F.col("lacks_generation"))
+    is_rarer = n_short <= F.when(is_slip, MAX_SLIP_SHARE).otherwise(1) * n_full
+    pairs = found.where(is_likely | is_rarer).groupBy("short", "full", "n_short", "n_full")
+    return pairs.agg(F.bool_or(is_likely).alias("is_likely"))
 
 
 def forms_to_compare(candidates: DataFrame) -> DataFrame:
-    """The ``form`` and ``n_form`` of both sides of the candidates that only their themes can settle."""
+    """The ``form`` and ``n_form`` of both sides of the candidates."""
     sides = [F.struct(F.col(side).alias("form"), F.col(f"n_{side}").alias("n_form")) for side in ("short", "full")]
-    return candidates.where(~F.col("is_certain")).select(F.inline(F.array(sides)))
-
-
-def confirm(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each short form, as ``node``, with the one full form that it stands for, its ``parent``; none if ambiguous."""
-    weights = profiles.select("form", "theme", "weight")
-    same_subject = (
-        candidates.where(~F.col("is_certain"))
-        .join(weights.toDF("full", "theme", "full_weight"), "full")
-        .join(weights.toDF("short", "theme", "short_weight"), ["short", "theme"])
-        .groupBy("short", "full", "n_full")
-        .agg(F.sum(F.col("full_weight") * F.col("short_weight")).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .drop("similarity")
-    )
-    accepted = same_subject.union(candidates.where("is_certain").select(same_subject.columns))
+    return candidates.select(F.inline(F.array(sides)))
+
+
+def confirm(candidates: DataFrame, profiles: DataFrame, size: Size) -> DataFrame:
+    """Each short form, as ``node``, with the one full form that it stands for, its ``parent``; none if ambiguous.
+
+    A likely pair holds unless both have themes and these are foreign to each other. Others need similar themes.
+    """
+    weights = profiles.where(F.col("weight") > 0).select("form", "theme", "weight")
+    short_weights, full_weights = (weights.toDF(side, "theme", f"{side}_weight") for side in ("short", "full"))
+    themed = weights.select(F.col("form").alias("full"), F.lit(True).alias("full_has_themes")).distinct()
+    compared = candidates
+    for lookup, keys in ((themed, ["full"]), (short_weights, ["short"]), (full_weights, ["full", "theme"])):
+        compared = join_lookup(compared, lookup, keys, "left", max_bytes=size.n_bytes)
+
+    product = F.when(F.col("full_has_themes"), F.col("short_weight") * F.coalesce("full_weight", F.lit(0.0)))
+    pairs = compared.groupBy("short", "full", "n_full", "is_likely").agg(F.sum(product).alias("similarity"))
+    not_foreign = F.coalesce(F.col("similarity") >= MIN_OVERLAP, F.lit(True))
+    accepted = pairs.where(F.when(F.col("is_likely"), not_foreign).otherwise(F.col("similarity") >= MIN_SIMILARITY))
     readings = accepted.groupBy(F.col("short").alias("node")).agg(
         leader("full", "n_full").alias("parent"), (F.max("n_full") / F.sum("n_full")).alias("dominance")
     )
     return readings.where(F.col("dominance") >= MIN_DOMINANCE).drop("dominance")
 
 
-def _slips(fulls: DataFrame) -> DataFrame:
-    cuts = (
-        fulls.where(F.length("text") >= MIN_SLIP_LENGTH)
-        .withColumn("cut", F.explode(F.sequence(F.lit(2), F.length("text"))))
-        .withColumn("lost", F.explode(F.lit([1, 2])))
+def _slips(forms: DataFrame, size: Size) -> DataFrame:
+    keys = remainder_keys(forms, "form", n_lost=(1, 2))
+    wholes = keys.where(F.col("lost") == 0).select("key", F.col("text_id").alias("short_id"))
+    matches = join_lookup(keys.where(F.col("lost") > 0), wholes, ["key"], max_bytes=size.n_bytes)
+    pairs = (
+        matches.groupBy(F.col("text_id").alias("full_id"), "short_id", "lost")
+        .agg(F.max("cut").alias("cut"))
+        .join(forms.toDF("full", "n_full", "full_id"), "full_id")
+        .join(forms.toDF("short", "n_short", "short_id"), "short_id")
     )
-    # Names that differ in a number are different things.
-    of_letters = cuts.where(~F.substr("text", "cut", "lost").rlike("[0-9]"))
-    return _as_shortened(of_letters, without(F.col("text"), F.col("cut"), F.col("lost")), is_slip=True)
-
-
-def _clippings(fulls: DataFrame) -> DataFrame:
-    word_dropped = F.array(F.regexp_replace("text", r"^[^ ]+ ", ""), F.regexp_replace("text", r" [^ ]+\z", ""))
-    return _as_shortened(fulls.where(F.col("text").contains(" ")), F.explode(word_dropped), is_slip=False)
-
-
-def _as_shortened(fulls: DataFrame, text: Column, is_slip: bool) -> DataFrame:
-    return fulls.select("full", "n_full", "kind", text.alias("text"), F.lit(is_slip).alias("is_slip"))
+    full, cut, colon = F.col("full"), F.col("cut"), F.instr("full", ":")
+    is_slip = (without(full, cut, F.col("lost")) == F.col("short")) & (F.length(full) - colon >= MIN_SLIP_LENGTH)
+    # Names that differ in their initial or in a number are different things.
+    is_harmless = (cut > colon + 1) & ~F.substr(full, cut, F.col("lost")).rlike("[0-9]")
+    flags = F.lit(True).alias("is_slip"), F.lit(False).alias("lacks_generation")
+    return pairs.where(is_slip & is_harmless).select("short", "full", "n_short", "n_full", *flags)
+
+
+def _clippings(forms: DataFrame, size: Size) -> DataFrame:
+    full = F.col("full")
+    ways = [
+        (F.regexp_replace(full, r"^(\w+:)[^ ]+ ", "$1"), F.lit(False)),
+        (F.regexp_replace(full, r" [^ ]+\z", ""), full.rlike(_WITH_GENERATION)),
+    ]
+    clipped = F.array([F.struct(short.alias("short"), bare.alias("lacks_generation")) for short, bare in ways])
+    shortened = forms.toDF("full", "n_full").where(full.contains(" ")).select("*", F.inline(clipped))
+    found = join_lookup(shortened, forms.toDF("short", "n_short"), ["short"], max_bytes=size.n_bytes)
+    return found.withColumn("is_slip", F.lit(False))

@@ -7,7 +7,8 @@ from newsweir.functions.aggregates import leader
 from newsweir.functions.lists import NAME_COLUMNS, distinct_values, keyed_by_kind
 from newsweir.functions.spelling import fold, without
 from newsweir.operators.components import with_component
-from newsweir.operators.joins import spread, with_group_stats
+from newsweir.operators.deletions import numbered, remainder_keys
+from newsweir.operators.joins import with_group_stats
 from newsweir.operators.mentions import count_values, opens_run, sorted_entry_rows
 from newsweir.scratch import materialize
 from newsweir.sources.snapshot import Snapshot
@@ -53,22 +54,25 @@ def one_slip_links(forms: DataFrame) -> DataFrame:
     Each form is filed under itself and under what is left when any one letter is cut. Forms with the same remainder
     and cut differ by a replaced letter, and a form that is the remainder differs from the rest by an inserted one.
     Each is linked to one hub of its file rather than to all the others, so links grow linearly. The alphabet and the
-    name's length bound a file, whatever the number of names.
+    name's length bound a file, whatever the number of names. Only fixed-width keys are filed.
     """
-    form, cut = F.col("form"), F.col("cut")
-    cuts = forms.select(form, F.explode(F.sequence(F.lit(0), F.length(form))).alias("cut"))
-    filed = cuts.withColumn("remainder", F.when(cut == 0, form).otherwise(without(form, cut)))
-    by_cut = Window.partitionBy(F.xxhash64("remainder"), "remainder").orderBy(cut)
+    forms, cut = numbered(forms), F.col("cut")
+    by_cut = Window.partitionBy("key").orderBy(cut)
     remainder_is_a_form = F.first(cut).over(by_cut) == 0
-    hub = F.when(remainder_is_a_form, F.col("remainder")).otherwise(F.min(form).over(by_cut.rangeBetween(0, 0)))
-    return filed.select(form.alias("left"), hub.alias("right")).where(F.col("left") != F.col("right"))
+    hub = F.when(remainder_is_a_form, F.first("text_id").over(by_cut))
+    hub = hub.otherwise(F.min("text_id").over(by_cut.rangeBetween(0, 0)))
+    filed = remainder_keys(forms, "form").withColumn("hub", hub)
+    pairs = filed.where(F.col("text_id") != F.col("hub")).groupBy("text_id", "hub").agg(F.min(cut).alias("cut"))
+    spelled = pairs.join(forms.toDF("left", "text_id"), "text_id").join(forms.toDF("right", "hub"), "hub")
+    remainder, right = without(F.col("left"), cut), F.col("right")
+    return spelled.where(remainder.isin(right, without(right, cut))).select("left", "right")
 
 
 def cluster_spellings(articles: DataFrame, min_length: int = 8) -> DataFrame:
     """Organization spellings, joined by chains of case changes and, from ``min_length`` letters, one-letter slips."""
     counts = count_values(articles, "organization_names", "organization")
     spellings = materialize(counts.withColumn("form", F.lower("organization")))
-    forms = spread(spellings.select("form").where(F.length("form") >= min_length), "form").distinct()
+    forms = spellings.select("form").where(F.length("form") >= min_length).distinct()
     clustered = with_component(spellings, "form", one_slip_links(forms), "cluster")
     most_used = leader("organization", "n_articles")
     clusters = with_group_stats(clustered, ["cluster"], cluster_size=F.count("*"), canonical_name=most_used)

@@ -1,5 +1,6 @@
 """Clustering and resolving names. All names are made up."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -41,6 +42,34 @@ def test_clusters_follow_chains_but_not_swaps_or_short_names(spark):
     assert_clusters_of_all_pairs(cluster_spellings(articles_of(spark, *rows)).collect(), rows)
 
 
+def test_very_long_names_are_linked_by_one_letter(spark):
+    name = "".join(random.Random(0).choices("abcdefgh", k=100_000))
+    names = [name, name, name[:50_000] + "z" + name[50_001:], name[:70_000] + name[70_001:]]
+    articles = articles_of(spark, *[article(n, organization_names=[spelled]) for n, spelled in enumerate(names)])
+    assert [row[2:] for row in cluster_spellings(articles).collect()] == [(name, 3)] * 3
+    assert [row.entity_name for row in sorted(resolve_entities(articles).collect())] == [name, name, names[2], name]
+
+
+def test_different_people_with_similar_names_stay_apart(spark):
+    stories = [
+        ("Gabriel Soto", "sport", 4, "Gabriel Soto"),
+        ("Gabriela Soto", "mining", 1, "Gabriela Soto"),
+        ("Daniel Quenzor", "sport", 2, "Daniel Quenzor"),
+        ("Daniela Quenzor", "mining", 20, "Daniela Quenzor"),
+        ("Danela Quenzor", "mining", 1, "Daniela Quenzor"),
+        ("Juan Perez Sr.", "banking", 3, "Juan Perez Sr."),
+        ("Juan Perez Jr.", "sport", 4, "Juan Perez Jr."),
+        ("Juan Perez", "banking", 6, "Juan Perez Sr."),
+    ]
+    rows = [
+        article(f"{name}/{n}", person_names=[name], theme_codes=["NEWS", topic])
+        for name, topic, count, _ in stories
+        for n in range(count)
+    ]
+    resolved = resolve_entities(articles_of(spark, *rows)).collect()
+    assert {(row.name, row.entity_name) for row in resolved} == {(name, entity) for name, *_, entity in stories}
+
+
 @pytest.fixture(scope="module")
 def entity_of(spark):
     """Resolves a small store, and tells the entity of a name in articles on a subject."""
