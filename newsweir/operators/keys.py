@@ -1,59 +1,21 @@
-"""Looking up the keys of a batch in a far larger table without shuffling that table."""
+"""Looking up the keys of a batch in a far larger table, without shuffling that table if the batch is small."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.operators.sizes import Size, fits_broadcast
 
-# A Bloom filter of 64-bit words with these settings lets about one stranger in two hundred through.
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 4
-_BYTES_PER_WORD = 8
-_WORDS_PER_PAGE = 512
-
 
 def narrow_to_keys(table: DataFrame, keys: DataFrame, size: Size) -> DataFrame:
-    """Drop rows of ``table`` that have none of the ``keys``, as far as that is possible without a shuffle.
-
-    ``size`` is the measured size of ``keys``. If they fit a broadcast, exactly their rows remain. If only a Bloom
-    filter of them does, at two bytes a key, a few others remain too. Beyond that nothing is dropped.
-    """
-    spark = table.sparkSession
-    if fits_broadcast(spark, size.n_bytes):
-        return table.join(F.broadcast(keys), keys.columns, "left_semi")
-    if fits_broadcast(spark, _BYTES_PER_WORD * _words_for(size.n_rows)):
-        return _through_bloom_filter(table, keys, size.n_rows)
-    return table
+    """The rows of ``table`` that have one of the ``keys``, whose measured ``size`` decides whether to broadcast them."""
+    is_small = fits_broadcast(table.sparkSession, size.n_bytes)
+    return table.join(F.broadcast(keys) if is_small else keys.distinct(), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, table: DataFrame, keys: DataFrame, size: Size) -> DataFrame:
-    """Exactly the ``rows`` whose key is not in ``table``; ``keys`` holds the keys of ``rows`` and has ``size``."""
-    taken = narrow_to_keys(table.select(keys.columns), keys, size)
+    """The ``rows`` whose key is not in ``table``; ``keys`` holds the keys of ``rows`` and has ``size``."""
+    taken = table.select(keys.columns)
     if fits_broadcast(rows.sparkSession, size.n_bytes):
         # The table's keys are unique, so the matches are no larger than the keys looked for.
-        taken = F.broadcast(taken)
+        taken = F.broadcast(narrow_to_keys(taken, keys, size))
     return rows.join(taken, keys.columns, "left_anti")
-
-
-def _through_bloom_filter(table: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """Each key sets some bits in one word. Words travel in pages, since a row apiece would multiply their size."""
-    n_words, fingerprint, one = _words_for(n_keys), F.hash(*keys.columns), F.lit(1).cast("long")
-    word = F.pmod(F.xxhash64(*keys.columns), n_words)
-    # A shift of a long reads only the lowest six bits of its distance.
-    chosen = [F.call_function("shiftleft", one, F.shiftright(fingerprint, 6 * n)) for n in range(_BITS_PER_KEY)]
-    bits = reduce(Column.bitwiseOR, chosen)
-
-    blank = keys.sparkSession.range(n_words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
-    words = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    pages = words.groupBy(F.floor(F.col("word") / _WORDS_PER_PAGE).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")
-    )
-    paged = table.withColumn("page", F.floor(word / _WORDS_PER_PAGE)).join(F.broadcast(pages), "page")
-    held = F.get("words", (word % _WORDS_PER_PAGE).cast("int"))
-    return paged.where(held.bitwiseAND(bits) == bits).select(table.columns)
-
-
-def _words_for(n_keys: int) -> int:
-    return n_keys // _KEYS_PER_WORD + 1

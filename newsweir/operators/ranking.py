@@ -4,8 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsweir.scratch import materialize
+from newsweir.session import shuffle_tasks
+
+_CUTS_PER_TASK = 2
+_MAX_CUTS = 4096
 
 
 def first_per_group(
@@ -30,49 +35,50 @@ def with_cumulative_counts(
 ) -> DataFrame:
     """Add ``n_at_most``, the weight of a group's rows whose ``value`` is at most this one's, and ``n_group``, of all.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into ordered slices of even size,
-    counted within each slice, and shifted by what the other slices hold. ``spread_by`` names columns that tell rows
-    of equal value apart, so that even a hot value is cut. ``group_stats`` are further aggregates to attach to every
-    row of a group. Keys must not be null, and a null value must weigh nothing.
+    A plain window would sort a whole group in one task. Here sampled values cut the rows into ordered slices, which are
+    counted apart, in one shuffle, and shifted by what the earlier slices hold. The sample affects only the balance. A
+    hot value gets a slice of its own, which the columns ``spread_by`` part further. ``group_stats`` are aggregates to
+    attach to every row of a group. Keys must not be null, and a null value must weigh nothing.
     """
-    keys, part = list(keys), [*keys, "slice"]
-    sliced = rows.repartitionByRange(*keys, value, *spread_by).withColumn("slice", F.spark_partition_id())
-    so_far = F.sum(F.col(weight) if weight else F.lit(1)).over(Window.partitionBy(part).orderBy(value))
-    counted = materialize(sliced.withColumn("within", so_far))
+    keys, n_tasks = list(keys), shuffle_tasks(rows.sparkSession)
+    sliced = rows.withColumn("slice", _slice_number(rows, value, [*keys, *spread_by], _CUTS_PER_TASK * n_tasks))
+    is_one_value = F.col("slice") % 2 == 1
+    sliced = sliced.withColumn("part", F.when(is_one_value, F.pmod(F.hash(*keys, *spread_by), n_tasks)).otherwise(0))
+    in_order = Window.partitionBy(*keys, "slice", "part").orderBy(value)
+    counted = materialize(sliced.withColumn("within", F.sum(F.col(weight) if weight else F.lit(1)).over(in_order)))
 
-    slices = _slice_offsets(counted, keys, value)
+    parts = counted.groupBy(*keys, "slice", "part").agg(F.max("within").alias("n"))
+    group = Window.partitionBy(keys)
+    slices = (
+        parts.groupBy(*keys, "slice")
+        .agg(F.sum("n").alias("n_slice"))
+        .withColumn("through", F.sum("n_slice").over(group.orderBy("slice")))
+        .withColumn("n_group", F.sum("n_slice").over(group))
+    )
     if group_stats:
         slices = slices.join(counted.groupBy(keys).agg(*group_stats), keys)
-    ties_after = F.when(F.col(value) == F.col("highest"), F.col("ties_after")).otherwise(0)
+    n_after = F.when(is_one_value, 0).otherwise(F.col("n_slice") - F.col("within"))
     return (
-        counted.join(slices, part)
-        .withColumn("n_at_most", F.col("before") + F.col("within") + ties_after)
-        .drop("slice", "within", "before", "highest", "ties_after")
+        counted.join(slices, [*keys, "slice"])
+        .withColumn("n_at_most", F.col("through") - n_after)
+        .drop("slice", "part", "within", "n_slice", "through")
     )
 
 
-def _slice_offsets(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group and slice: the weight in earlier slices, and in later ones that ties with its highest value."""
-    slices = counted.groupBy(*keys, "slice").agg(
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-        F.min("within").alias("n_lowest"),
-        F.max("within").alias("n_slice"),
-    )
-    group = Window.partitionBy(keys)
-    in_order = group.orderBy("slice")
-    same_start = Window.partitionBy(*keys, "lowest").orderBy(F.desc("slice"))
-    slices = slices.withColumn("n_group", F.sum("n_slice").over(group))
-    slices = slices.withColumn("ties_from_here", F.sum("n_lowest").over(same_start))
-    continues = F.lead("lowest").over(in_order) == F.col("highest")
-    return slices.select(
-        *keys,
-        "slice",
-        "highest",
-        "n_group",
-        (F.sum("n_slice").over(in_order) - F.col("n_slice")).alias("before"),
-        F.when(continues, F.lead("ties_from_here").over(in_order)).otherwise(0).alias("ties_after"),
-    )
+def _slice_number(rows: DataFrame, value: str, others: list[str], n_cuts: int) -> Column:
+    """Twice the number of sampled cut points below ``value``, and one more if it is a cut point itself."""
+    sample = rows.where(F.isnotnull(value)).orderBy(F.xxhash64(value, *others)).limit(min(n_cuts, _MAX_CUTS))
+    listed = sample.agg(F.to_json(F.sort_array(F.collect_set(value)))).first()[0]
+    cuts = F.from_json(F.lit(listed), ArrayType(rows.schema[value].dataType))
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, n_below + step - 1) < F.col(value), n_below + step).otherwise(n_below)
+
+    def numbered(n_below: Column) -> Column:
+        return 2 * n_below + F.when(F.get(cuts, n_below) == F.col(value), 1).otherwise(0)
+
+    halving_steps = [1 << power for power in reversed(range(min(n_cuts, _MAX_CUTS).bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance, numbered)
 
 
 def exact_median(value: str) -> Column:

@@ -70,13 +70,13 @@ def test_a_lookup_is_broadcast_only_up_to_the_configured_size(spark):
             assert ("salt" in physical_plan(joins.join_lookup(rows, lookup.toDF("key", "texts"), ["key"]))) == is_salted
 
 
-@pytest.mark.parametrize(("limit", "most_kept"), [(100_000, 1000), (10_000, 2000), (100, 100_000)])
-def test_keys_are_found_exactly_however_far_the_table_can_be_narrowed(spark, limit, most_kept):
+@pytest.mark.parametrize("limit", [100_000, 100])
+def test_keys_are_found_exactly_with_and_without_a_broadcast(spark, limit):
     table = spark.range(100_000).select(F.hex("id").alias("key"))
     rows = spark.range(0, 200_000, 100).select(F.hex("id").alias("key"), "id")
     keys = rows.select("key")
     with settings(spark, {BROADCAST_SETTING: str(limit)}):
-        assert 1000 <= narrow_to_keys(table, keys, measure(keys)).count() <= most_kept
+        assert narrow_to_keys(table, keys, measure(keys)).count() == 1000
         absent = without_keys(rows, table, keys, measure(keys)).collect()
     assert sorted(row.id for row in absent) == list(range(100_000, 200_000, 100))
 

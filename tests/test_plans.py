@@ -45,6 +45,13 @@ def test_copies_are_thinned_before_their_only_shuffle(plan_of):
     assert count_nodes(plan, "Exchange") == 1 and "partial_min" in plan
 
 
+def test_rows_are_ranked_in_one_shuffle(spark, sample_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr("newsweir.operators.ranking.materialize", lambda rows: written.append(rows) or rows)
+    all_reports()["outlet_adjusted_tone"](spark, sample_dir)
+    assert [count_nodes(physical_plan(rows), "Exchange") for rows in written] == [1]
+
+
 def test_a_sample_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("curation_sample"))
 
