@@ -19,7 +19,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
 _WORDS_REMEMBERED = 1_000_000
 _WORDS_PER_CALL = 2_000
-_PROBE_WORDS = ("It's", "a", "déjà-vu,", "12", "3.5%", "(世界)", "end.")
+_PROBE_WORDS = ("It's", "a", "the", "unheardofword", "déjà-vu,", "12", "3.5%", "(世界)", "end.")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,15 +31,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids of a tokenizer. If that drops white space, each distinct word is encoded only once."""
+    """Gives the ids of a tokenizer, by those shortcuts that give the same ids on a probe.
+
+    ``by_word``: if the tokenizer drops white space, each distinct word is encoded only once. ``skips_preparing``: if it
+    also leaves a word of the letters a to z as it is, such a word goes straight to its model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        probes = pa.array([(space * n).join(["", *_PROBE_WORDS, ""]) for space in WHITE_SPACE for n in (1, 2)])
-        self.by_word = all(map(np.array_equal, self._encode_words(probes), self._encode_whole(probes)))
+        words = ["", *_PROBE_WORDS, *map(str, self._tokenizer.get_added_tokens_decoder().values()), ""]
+        probes = pa.array([(space * n).join(words) for space in WHITE_SPACE for n in (1, 2)])
+        for shortcuts in ((True, True), (True, False), (False, False)):
+            self.by_word, self.skips_preparing = shortcuts
+            self._forget()
+            if all(map(np.array_equal, self.encode(probes), self._encode_whole(probes))):
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
@@ -62,13 +70,20 @@ class Encoder:
         return self._ids[ranges(boundaries(self._n_ids)[entries], n_ids)], run_sums(n_ids, n_words, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, n_ids = [self._ids], [self._n_ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self.skips_preparing
+        split = self._tokenizer.model.tokenize
+        plain = [[token.id for token in split(word)] for word in words.filter(is_plain).to_pylist()]
+        ids = [np.fromiter(chain.from_iterable(plain), TOKEN_TYPE)]
+        word_of = [np.flatnonzero(is_plain).repeat(np.fromiter(map(len, plain), np.int64))]
+        others = np.flatnonzero(~is_plain)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = others[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(words.take(some).tolist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, TOKEN_TYPE))
-            n_ids.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._n_ids = np.concatenate(ids), np.concatenate(n_ids)
+            word_of.append(some[encoding.word_ids])
+        ids, word_of = np.concatenate(ids), np.concatenate(word_of)
+        self._ids = np.append(self._ids, ids[np.argsort(word_of, kind="stable")])
+        self._n_ids = np.append(self._n_ids, np.bincount(word_of, minlength=len(words)))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())

@@ -47,7 +47,7 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer(name, by_word):
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, n_ids = encoder.encode(pa.array(texts))
         assert (ids.tolist(), n_ids.tolist()) == (sum(wanted, []), list(map(len, wanted)))
-    assert encoder.by_word == by_word
+    assert encoder.by_word == encoder.skips_preparing == by_word
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
