@@ -11,6 +11,9 @@ DONE = "done"
 ERROR = "error"
 MISSING = "missing"
 
+# The granularity under which the history lists loads by range, which have no control table.
+BY_RANGE = "range"
+
 
 def batches_between(spark: SparkSession, grain: Grain, first: date, last: date) -> DataFrame:
     """One ``batch_start`` per month or day from ``first`` through ``last``."""

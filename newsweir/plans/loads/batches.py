@@ -1,30 +1,31 @@
 """Running the months or days that are still open, and recording how each ended."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsweir.functions.periods import Grain, wall_time
+from newsweir.functions.periods import Grain
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import ERROR, apply_attempts, unfinished
 from newsweir.parallel import side_by_side
-from newsweir.plans.loads.inserting import BadRows, BatchOutcome, insert_batches
-from newsweir.sources import schemas
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome, Tally, as_attempts, insert_batches, tally_batches
 from newsweir.sources.feed import extract_batches
 from newsweir.sources.store import ArticleStore
 
 log = logging.getLogger(__name__)
 
-# Progress is recorded at least this often: after every twenty years of months, or eight months of days.
-BATCHES_PER_PASS = 240
+# A lost run costs the work on at most this many extracted rows, or on one batch if that has more.
+ROWS_PER_PASS = 200_000_000
+
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,27 @@ class BatchLoader:
     bad_rows: BadRows = BadRows.FAIL_BATCH
     relevance: Relevance = HOME
 
-    def run(self, batches: DataFrame, batches_per_pass: int | None = None) -> list[BatchOutcome]:
-        """Load those of ``batches`` that are not done, saving progress after every ``batches_per_pass``."""
-        starts = self.pending(batches)
-        step = batches_per_pass or BATCHES_PER_PASS
+    def run(
+        self,
+        batches: DataFrame,
+        rows_per_pass: int = ROWS_PER_PASS,
+        batches_per_pass: int | None = None,
+        after_pass: Callable[[list[BatchOutcome]], None] | None = None,
+    ) -> list[BatchOutcome]:
+        """Load those of ``batches`` that are not done, oldest first, recording each pass before the next starts.
+
+        A pass takes one batch, and then more while they keep within ``rows_per_pass`` and ``batches_per_pass``.
+        """
+        if not (starts := self.pending(batches)):
+            return []
+        tallies, unreadable = self._on_readable(starts, lambda readable: tally_batches(self._rows(readable)), {})
         outcomes = []
-        for at in range(0, len(starts), step):
-            finished = self.insert(starts[at : at + step])
+        for own in _cut_into_passes(starts, tallies, rows_per_pass, batches_per_pass):
+            loaded = self.insert([start for start in own if start not in unreadable], tallies)
+            finished = sorted(loaded + [unreadable[start] for start in own if start in unreadable])
             self.record(finished)
+            if after_pass:
+                after_pass(finished)
             outcomes += finished
         return outcomes
 
@@ -58,47 +72,74 @@ class BatchLoader:
         still_open = unfinished(batches, self.store.control[self.grain].read(), self.grain)
         return sorted(row.batch_start for row in still_open.collect())
 
-    def insert(self, starts: Sequence[date]) -> list[BatchOutcome]:
-        """Write the articles of the given batches, oldest first.
+    def insert(self, starts: Sequence[date], tallies: Mapping[date, Tally] | None = None) -> list[BatchOutcome]:
+        """Write the articles of the given batches, oldest first, tallying them unless ``tallies`` has done so."""
 
-        If the pass breaks, say on an unreadable file, it is halved until the batch at fault stands alone and fails
-        alone.
-        """
-        rows = extract_batches(self.feed, self.grain, starts, self.relevance)
-        try:
-            outcomes = insert_batches(self.store, rows, self.stamp, self.bad_rows)
-        except (PySparkException, Py4JJavaError) as error:
-            if not _may_be_a_batch_at_fault(error):
-                raise
-            if len(starts) > 1:
-                middle = len(starts) // 2
-                return self.insert(starts[:middle]) + self.insert(starts[middle:])
-            log.exception("The %s of %s could not be loaded", self.grain.value, starts[0])
-            outcomes = [BatchOutcome(starts[0], ERROR, failure=_headline(error))]
-        by_start = {outcome.batch_start: outcome for outcome in outcomes}
+        def load(readable: Sequence[date]) -> list[BatchOutcome]:
+            rows = self._rows(readable)
+            known = tally_batches(rows) if tallies is None else tallies
+            own = {start: known[start] for start in readable if start in known}
+            return insert_batches(self.store, rows, own, self.stamp, self.bad_rows)
+
+        outcomes, unreadable = self._on_readable(starts, load, [])
+        by_start = {outcome.batch_start: outcome for outcome in outcomes} | unreadable
         return [by_start.get(start, BatchOutcome(start)) for start in starts]
 
     def record(self, outcomes: Sequence[BatchOutcome]) -> None:
         """Upsert the outcomes into the control table, and add them to the history."""
-        attempts = _outcome_frame(self.store.spark, outcomes).withColumns(
-            {
-                "granularity": F.lit(self.grain.value),
-                "attempt_id": F.lit(0),
-                "processed_at": wall_time(self.stamp.loaded_at),
-            }
-        )
-        control = self.store.control[self.grain]
+        spark, control = self.store.spark, self.store.control[self.grain]
+        attempts = as_attempts(spark, outcomes, self.grain.value, self.stamp).withColumn("attempt_id", F.lit(0))
         side_by_side(
-            self.store.spark,
+            spark,
             lambda: control.replace(apply_attempts(control.read(), attempts, self.grain)),
-            lambda: self.store.history.append(attempts.hint("rebalance")),
+            lambda: self.store.history.append(attempts),
         )
 
+    def _rows(self, starts: Sequence[date]) -> DataFrame:
+        return extract_batches(self.feed, self.grain, starts, self.relevance)
 
-def _outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> DataFrame:
-    # Unlike a list of rows, an Arrow table reaches Spark without starting Python workers.
-    columns = {name: [getattr(outcome, name) for outcome in outcomes] for name in schemas.OUTCOMES.names}
-    return spark.createDataFrame(pa.table(columns), schemas.OUTCOMES)
+    def _on_readable(
+        self, starts: Sequence[date], work: Callable[[Sequence[date]], Result], of_none: Result
+    ) -> tuple[Result, dict[date, BatchOutcome]]:
+        """The result of ``work`` on those batches that the feed can deliver, and the failures of the others.
+
+        If the work breaks although the feed alone reads well, the fault is not a batch's, and is raised.
+        """
+        try:
+            return work(starts) if starts else of_none, {}
+        except (PySparkException, Py4JJavaError) as error:
+            if not _may_be_a_batch_at_fault(error) or not (failures := self._find_unreadable(starts)):
+                raise
+        readable = [start for start in starts if start not in failures]
+        return work(readable) if readable else of_none, failures
+
+    def _find_unreadable(self, starts: Sequence[date]) -> dict[date, BatchOutcome]:
+        """Only read the batches, halving them until each one at fault stands alone."""
+        try:
+            self._rows(starts).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError) as error:
+            if not _may_be_a_batch_at_fault(error):
+                raise
+            if len(starts) > 1:
+                middle = len(starts) // 2
+                return self._find_unreadable(starts[:middle]) | self._find_unreadable(starts[middle:])
+            log.exception("The %s of %s could not be read", self.grain.value, starts[0])
+            return {starts[0]: BatchOutcome(starts[0], ERROR, failure=_headline(error))}
+        return {}
+
+
+def _cut_into_passes(
+    starts: Sequence[date], tallies: Mapping[date, Tally], max_rows: int, max_batches: int | None
+) -> Iterator[list[date]]:
+    own, n_rows = [], 0
+    for start in starts:
+        size = tallies.get(start, Tally()).ids.n_rows
+        if own and (n_rows + size > max_rows or len(own) == max_batches):
+            yield own
+            own, n_rows = [], 0
+        own.append(start)
+        n_rows += size
+    yield own
 
 
 def _headline(error: Exception) -> str:

@@ -6,15 +6,16 @@ then picks every id's copy: years of history cost one shuffle and one look at th
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.periods import is_among, month_of
+from newsweir.functions.periods import is_among, month_of, wall_time
 from newsweir.functions.records import BAD_DATE, NULL_ID, is_sound, published_day, reject_reason, row_digest
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
 from newsweir.operators.control import DONE, ERROR
@@ -22,6 +23,7 @@ from newsweir.operators.copies import best_copy_of
 from newsweir.operators.keys import narrow_to_keys
 from newsweir.operators.sizes import Size, row_bytes
 from newsweir.sources import schemas
+from newsweir.sources.ids import StoredIds
 from newsweir.sources.store import ArticleStore
 
 
@@ -32,7 +34,7 @@ class BadRows(Enum):
     QUARANTINE = "quarantine"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class BatchOutcome:
     """How one batch ended, and why if it failed. ``rows_loaded`` counts all rows extracted, even repeated ones."""
 
@@ -44,41 +46,8 @@ class BatchOutcome:
     failure: str | None = None
 
 
-def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp) -> None:
-    """Keep the rows that the store cannot take, whole and with a reason. Running a batch again adds nothing."""
-    if "ingest_date" not in rows.columns:
-        rows = rows.withColumn("ingest_date", F.lit(None).cast("date"))
-    bad = rows.where(~is_sound()).withColumns({"reason": reject_reason(), "extraction_batch_id": stamp.batch_id()})
-    digest = row_digest(schemas.QUARANTINE.names).alias("digest")
-    known = store.quarantine.read().select(digest).distinct()
-    store.quarantine.append(bad.select("*", digest).join(known, "digest", "left_anti").hint("rebalance"))
-
-
-def insert_batches(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, bad_rows: BadRows) -> list[BatchOutcome]:
-    """Insert the new articles among raw ``rows`` marked with a ``batch_start``; one outcome per batch with rows."""
-    tallies = _tally(rows)
-    flawed = {start: tally for start, tally in tallies.items() if tally.bad_ids.n_rows}
-    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else {}
-    if flawed and bad_rows is BadRows.QUARANTINE:
-        quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
-
-    passed = {start: tally for start, tally in tallies.items() if start not in failed}
-    inserted = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp) if passed else {}
-    return [BatchOutcome(start, ERROR, failure=reason) for start, reason in failed.items()] + [
-        BatchOutcome(start, DONE, tally.ids.n_rows, tally.bad_ids.n_rows, inserted[start])
-        for start, tally in passed.items()
-    ]
-
-
-def insert_batch(store: ArticleStore, rows: DataFrame, stamp: LoadStamp, start: date | None = None) -> BatchOutcome:
-    """Insert the new articles of one batch, which is dated by the run unless ``start`` is given."""
-    start = start or stamp.loaded_at.date()
-    outcomes = insert_batches(store, rows.withColumn("batch_start", F.lit(start)), stamp, BadRows.QUARANTINE)
-    return outcomes[0] if outcomes else BatchOutcome(start)
-
-
 @dataclass
-class _Tally:
+class Tally:
     """What a first, narrow scan learns about a batch. It decides which further steps are needed, and their plans."""
 
     ids: Size = Size()
@@ -87,11 +56,11 @@ class _Tally:
     rows_by_month: Counter = field(default_factory=Counter)
 
 
-def _tally(rows: DataFrame) -> dict[date, _Tally]:
-    """Count per batch and publication month, so the calendar bounds what is collected."""
+def tally_batches(rows: DataFrame) -> dict[date, Tally]:
+    """Count per ``batch_start`` and publication month, so the calendar bounds what is collected."""
     id_bytes = row_bytes([schemas.FEED["gkgrecordid"]])
     cells = rows.groupBy("batch_start", month_of(published_day()), reject_reason()).agg(F.count("*"), F.sum(id_bytes))
-    tallies = defaultdict(_Tally)
+    tallies = defaultdict(Tally)
     for start, month, reason, n_rows, n_bytes in cells.collect():
         tally = tallies[start]
         tally.ids += Size(n_rows, n_bytes)
@@ -99,10 +68,69 @@ def _tally(rows: DataFrame) -> dict[date, _Tally]:
         if reason:
             tally.bad_ids += Size(n_rows, n_bytes)
             tally.has_null_id |= reason == NULL_ID
-    return tallies
+    return dict(tallies)
+
 
+def as_attempts(spark: SparkSession, outcomes: Sequence[BatchOutcome], granularity: str, stamp: LoadStamp) -> DataFrame:
+    """Outcomes as rows of the load history."""
+    # Unlike a list of rows, an Arrow table reaches Spark without starting Python workers.
+    columns = {name: [getattr(outcome, name) for outcome in outcomes] for name in schemas.OUTCOMES.names}
+    run = {"granularity": F.lit(granularity), "processed_at": wall_time(stamp.loaded_at), "batch_end": F.lit(None)}
+    return spark.createDataFrame(pa.table(columns), schemas.OUTCOMES).withColumns(run).coalesce(1)
 
-def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> dict[date, str]:
+
+def quarantine_bad_rows(store: ArticleStore, rows: DataFrame, stamp: LoadStamp) -> None:
+    """Keep the rows that the store cannot take, whole and with a reason, unless any earlier load has kept them.
+
+    Rows are the same if their texts are, and their ``ingest_date`` too where both have one.
+    """
+    if "ingest_date" not in rows.columns:
+        rows = rows.withColumn("ingest_date", F.lit(None).cast("date"))
+    bad = rows.where(~is_sound()).withColumns({"reason": reject_reason(), "extraction_batch_id": stamp.batch_id()})
+    digest = row_digest(schemas.RAW_COLUMNS)
+    known = store.quarantine.read().select(digest.alias("known_digest"), F.col("ingest_date").alias("known_day"))
+    is_known = (digest == F.col("known_digest")) & F.coalesce(F.col("ingest_date") == F.col("known_day"), F.lit(True))
+    store.quarantine.append(bad.join(known.distinct(), is_known, "left_anti").hint("rebalance"))
+
+
+def insert_batches(
+    store: ArticleStore, rows: DataFrame, tallies: Mapping[date, Tally], stamp: LoadStamp, bad_rows: BadRows
+) -> list[BatchOutcome]:
+    """Insert the new articles among raw ``rows`` marked with a ``batch_start``; one outcome per tallied batch."""
+    flawed = {start: tally for start, tally in tallies.items() if tally.bad_ids.n_rows}
+    failed = _failed_batches(rows, flawed) if bad_rows is BadRows.FAIL_BATCH else {}
+    if flawed and bad_rows is BadRows.QUARANTINE:
+        quarantine_bad_rows(store, rows.where(is_among("batch_start", flawed)), stamp)
+
+    passed = {start: tally for start, tally in tallies.items() if start not in failed}
+    done = _append_new(store, rows.where(~is_among("batch_start", failed)), passed, stamp)
+    return [BatchOutcome(start, ERROR, failure=reason) for start, reason in failed.items()] + done
+
+
+def insert_batch(
+    store: ArticleStore,
+    rows: DataFrame,
+    stamp: LoadStamp,
+    start: date | None = None,
+    extracted: DataFrame | None = None,
+    stored_ids: StoredIds | None = None,
+) -> BatchOutcome:
+    """Insert the new articles of one batch, which is dated by the run unless ``start`` is given.
+
+    Bad rows are quarantined, and taken from ``extracted`` if that still has the days which landing dropped. With
+    ``stored_ids``, which must be up to date and stay so, no earlier article is opened.
+    """
+    start = start or stamp.loaded_at.date()
+    rows, extracted = (frame.withColumn("batch_start", F.lit(start)) for frame in (rows, extracted or rows))
+    if not (tallies := tally_batches(rows)):
+        return BatchOutcome(start)
+    if tallies[start].bad_ids.n_rows:
+        quarantine_bad_rows(store, extracted, stamp)
+    (outcome,) = _append_new(store, rows, tallies, stamp, stored_ids)
+    return outcome
+
+
+def _failed_batches(rows: DataFrame, flawed: Mapping[date, Tally]) -> dict[date, str]:
     """The batches that would keep a bad copy, and why. A bad date does no harm on a copy that loses to a sound one."""
     failed = {start: NULL_ID for start, tally in flawed.items() if tally.has_null_id}
     if doubtful := flawed.keys() - failed.keys():
@@ -117,12 +145,24 @@ def _failed_batches(rows: DataFrame, flawed: Mapping[date, _Tally]) -> dict[date
 
 
 def _append_new(
-    store: ArticleStore, rows: DataFrame, tallies: Mapping[date, _Tally], stamp: LoadStamp
-) -> dict[date, int]:
-    """Append the articles that the store lacks, and return how many each of the tallied batches brought."""
+    store: ArticleStore,
+    rows: DataFrame,
+    tallies: Mapping[date, Tally],
+    stamp: LoadStamp,
+    stored_ids: StoredIds | None = None,
+) -> list[BatchOutcome]:
+    """Append the articles that the store lacks, and return what each of the tallied batches brought."""
+    if not tallies:
+        return []
     ids = sum((tally.ids for tally in tallies.values()), Size())
     month_sizes = sum((tally.rows_by_month for tally in tallies.values()), Counter())
-    chosen = new_records(rows, store.articles.read(), ids, earliest="batch_start")
+    stored = stored_ids.covering(rows.select("gkgrecordid")) if stored_ids else store.articles.read()
+    articles = parse_articles(new_records(rows, stored, ids, earliest="batch_start"), stamp, "batch_start")
     counts = ", ".join(f"count_if(batch_start = DATE '{start}')" for start in tallies)
-    articles = parse_articles(chosen, stamp, "batch_start")
-    return dict(zip(tallies, store.articles.append_with(articles, F.expr(f"array({counts})"), month_sizes)))
+    inserted = store.articles.append_with(articles, F.expr(f"array({counts})"), month_sizes)
+    if stored_ids:
+        stored_ids.catch_up(month_sizes)
+    return [
+        BatchOutcome(start, DONE, tally.ids.n_rows, tally.bad_ids.n_rows, n_inserted)
+        for (start, tally), n_inserted in zip(tallies.items(), inserted)
+    ]

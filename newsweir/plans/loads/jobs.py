@@ -1,7 +1,7 @@
 """The jobs that fill and maintain a store. Every one can be stopped and run again without doubling an article."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
-from newsweir.operators.control import batches_between, days_since_first_update
+from newsweir.operators.control import BY_RANGE, batches_between, days_since_first_update
 from newsweir.parallel import side_by_side
-from newsweir.plans.loads.batches import BatchLoader
-from newsweir.plans.loads.inserting import BadRows, BatchOutcome, insert_batch
+from newsweir.plans.loads.batches import ROWS_PER_PASS, BatchLoader
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome, as_attempts, insert_batch
 from newsweir.sources.feed import extract
 from newsweir.sources.store import ArticleStore, StoreError
 
@@ -64,9 +64,13 @@ def load_days(
     inclusive_end: bool = False,
     stamp: LoadStamp | None = None,
 ) -> BatchOutcome:
-    """Extract, land and insert the days from ``start`` up to but excluding ``end`` as one batch."""
-    land(store, extract(feed, start, end, relevance, inclusive_end))
-    return load_staged(store, stamp or LoadStamp(RANGE), start)
+    """Extract, land and insert the days from ``start`` up to but excluding ``end`` as one batch, and record that."""
+    rows, stamp = extract(feed, start, end, relevance, inclusive_end), stamp or LoadStamp(RANGE)
+    land(store, rows)
+    outcome = insert_batch(store, store.staging.read(), stamp, start, extracted=rows)
+    attempt = as_attempts(store.spark, [outcome], BY_RANGE, stamp)
+    store.history.append(attempt.withColumn("batch_end", F.date_add(F.lit(end), int(inclusive_end))))
+    return outcome
 
 
 def backfill(
@@ -76,18 +80,22 @@ def backfill(
     *,
     first_month: date = FIRST_MONTH,
     closed_months_only: bool = False,
+    rows_per_pass: int = ROWS_PER_PASS,
     months_per_pass: int | None = None,
+    after_pass: Callable[[list[BatchOutcome]], None] | None = None,
     bad_rows: BadRows = BadRows.FAIL_BATCH,
     relevance: Relevance = HOME,
     stamp: LoadStamp | None = None,
 ) -> list[BatchOutcome]:
     """Load every month through today's that is not done, and record each outcome.
 
+    Progress is saved after every pass of at most ``rows_per_pass`` extracted rows, whose outcomes ``after_pass`` gets.
     Today's month is marked done although it is not over; ``closed_months_only`` leaves it to the daily update.
     """
     last = today.replace(day=1) - ONE_DAY if closed_months_only else today
     loader = BatchLoader(store, feed, Grain.MONTH, stamp or LoadStamp(), bad_rows, relevance)
-    return loader.run(batches_between(store.spark, Grain.MONTH, first_month, last), months_per_pass)
+    months = batches_between(store.spark, Grain.MONTH, first_month, last)
+    return loader.run(months, rows_per_pass, months_per_pass, after_pass)
 
 
 def days_behind(store: ArticleStore, today: date) -> DataFrame:
@@ -105,21 +113,31 @@ def update_daily(
     feed: DataFrame,
     today: date,
     *,
+    days: DataFrame | None = None,
+    rows_per_pass: int = ROWS_PER_PASS,
     bad_rows: BadRows = BadRows.FAIL_BATCH,
     relevance: Relevance = HOME,
 ) -> list[BatchOutcome]:
     """Load the days by which the store is behind; nothing changes if there are none.
 
-    A failed day falls behind the high-water mark as soon as a later one loads; :func:`catch_up` fetches those.
+    A failed day falls behind the high-water mark as soon as a later one loads; :func:`catch_up` fetches those. A
+    caller that already has the :func:`days_behind` passes them as ``days``.
     """
     loader = BatchLoader(store, feed, Grain.DAY, LoadStamp(DAILY), bad_rows, relevance)
-    return loader.run(days_behind(store, today))
+    return loader.run(days or days_behind(store, today), rows_per_pass)
 
 
-def catch_up(store: ArticleStore, feed: DataFrame, today: date, *, relevance: Relevance = HOME) -> list[BatchOutcome]:
+def catch_up(
+    store: ArticleStore,
+    feed: DataFrame,
+    today: date,
+    *,
+    rows_per_pass: int = ROWS_PER_PASS,
+    relevance: Relevance = HOME,
+) -> list[BatchOutcome]:
     """Load every failed or missed day since daily updates began, quarantining bad rows so that no day stays lost."""
     loader = BatchLoader(store, feed, Grain.DAY, LoadStamp(DAILY), BadRows.QUARANTINE, relevance)
-    return loader.run(days_since_first_update(store.control[Grain.DAY].read(), today - ONE_DAY))
+    return loader.run(days_since_first_update(store.control[Grain.DAY].read(), today - ONE_DAY), rows_per_pass)
 
 
 def rebuild(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from newsweir.functions.aggregates import total
 from newsweir.functions.lists import keyed_by_kind
 from newsweir.functions.periods import FIRST_MONTH, Grain, month_of, whole_calendar
+from newsweir.functions.records import is_sound
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.control import (
+    BY_RANGE,
     DONE,
     ERROR,
     MISSING,
@@ -28,12 +30,15 @@ def _months_through(spark: SparkSession, today: date) -> DataFrame:
     return batches_between(spark, Grain.MONTH, FIRST_MONTH, today)
 
 
-def _rows_per_day(feed: DataFrame, days: DataFrame, relevance: Relevance) -> DataFrame:
-    """``n_rows``, the relevant rows of each ``ingest_date`` in ``days``; a feed stored by day is read only there."""
+def _on_days(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of each ``ingest_date`` in ``days``; a feed stored by day is read only there."""
     # Distinct dates are bounded by the calendar; broadcasting them lets the scan prune its folders at run time.
-    wanted = F.broadcast(days.select("ingest_date").distinct())
-    rows = feed.where(relevance.holds()).join(wanted, "ingest_date", "left_semi")
-    return rows.groupBy("ingest_date").agg(F.count("*").alias("n_rows"))
+    return feed.join(F.broadcast(days.select("ingest_date").distinct()), "ingest_date", "left_semi")
+
+
+def _rows_per_day(feed: DataFrame, days: DataFrame, relevance: Relevance) -> DataFrame:
+    """``n_rows``, the relevant rows of each ``ingest_date`` in ``days``."""
+    return _on_days(feed.where(relevance.holds()), days).groupBy("ingest_date").agg(F.count("*").alias("n_rows"))
 
 
 def plan_next_runs(
@@ -189,50 +194,77 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(snapshot.articles(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
 
 
+def _not_stored(feed: DataFrame, articles: DataFrame, relevance: Relevance) -> DataFrame:
+    """Per ``ingest_date``, each sound and relevant ``gkg_record_id`` that the store lacks, with its rows' ``count``."""
+    offered = feed.where(relevance.holds() & is_sound()).withColumnRenamed("gkgrecordid", "gkg_record_id")
+    return offered.groupBy("ingest_date", "gkg_record_id").count().join(articles, "gkg_record_id", "left_anti")
+
+
 def find_unfetched_days(
-    feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME
+    feed: DataFrame,
+    articles: DataFrame,
+    monthly: DataFrame,
+    daily: DataFrame,
+    history: DataFrame,
+    relevance: Relevance = HOME,
 ) -> DataFrame:
-    """Days whose month was marked done before they were over, and that no daily batch finished either.
+    """Days whose month was loaded before they were over, and that no daily batch or later load by range fetched.
 
-    The backfill never returns to a done month, so their ``rows_waiting`` stay out of the store until loaded by range.
+    The backfill never returns to a done month, so their ``rows_waiting``, whose ids the store lacks, stay out until
+    loaded by range. A control row dates a month's first attempt, so its last success in ``history`` goes before that.
     """
-    month = F.col("month_start")
-    rest_of_month = Grain.DAY.starts(F.greatest(month, F.col("processed_at").cast("date")), F.last_day(month))
-    finished = daily.where(F.col("status") == DONE).select(F.col("day_start").alias("ingest_date"))
-    days = (
-        monthly.where(F.col("status") == DONE)
-        .select(F.explode(rest_of_month).alias("ingest_date"), F.col("processed_at").alias("month_recorded_at"))
-        .join(finished, "ingest_date", "left_anti")
-    )
-    counted = days.join(_rows_per_day(feed, days, relevance), "ingest_date", "left").fillna(0)
-    return counted.withColumnsRenamed({"ingest_date": "day_start", "n_rows": "rows_waiting"})
+    successes, start = history.where(F.col("status") == DONE), F.col("batch_start")
+    loaded = successes.where(F.col("granularity") == Grain.MONTH.value).groupBy(start.alias("month_start"))
+    months = monthly.where(F.col("status") == DONE)
+    months = months.join(loaded.agg(F.max("processed_at").alias("loaded_at")), "month_start", "left")
+    recorded_at, month = F.coalesce("loaded_at", "processed_at"), F.col("month_start")
+    rest_of_month = Grain.DAY.starts(F.greatest(month, recorded_at.cast("date")), F.last_day(month))
+
+    over_by_then = Grain.DAY.starts(start, F.date_sub(F.least("batch_end", F.col("processed_at").cast("date")), 1))
+    by_range = successes.where(F.col("granularity") == BY_RANGE).select(F.explode(over_by_then))
+    fetched = daily.where(F.col("status") == DONE).select(F.col("day_start").alias("ingest_date")).union(by_range)
+    days = months.select(F.explode(rest_of_month).alias("ingest_date"), recorded_at.alias("month_recorded_at"))
+    days = days.join(fetched, "ingest_date", "left_anti")
+
+    waiting = _not_stored(_on_days(feed, days), articles, relevance).groupBy("ingest_date")
+    counted = days.join(waiting.agg(F.sum("count").alias("rows_waiting")), "ingest_date", "left").fillna(0)
+    return counted.withColumnRenamed("ingest_date", "day_start")
 
 
 def unfetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a backfill of the running month marked done without fetching them."""
     snapshot = Snapshot(spark, data_dir)
-    return find_unfetched_days(snapshot.feed(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
+    controls = snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY)
+    return find_unfetched_days(snapshot.feed(), snapshot.articles(), *controls, snapshot.history())
 
 
-def find_count_drift(feed: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME) -> DataFrame:
-    """The done batches for which the feed now holds another number of relevant rows than was recorded.
+def find_count_drift(
+    feed: DataFrame, articles: DataFrame, monthly: DataFrame, daily: DataFrame, relevance: Relevance = HOME
+) -> DataFrame:
+    """The done batches whose relevant rows in the feed are not as many as recorded, and that have ``ids_missing``.
 
-    No job returns to a done batch, so rows that the source files under a past day need a load by range.
+    No job returns to a done batch, so rows that the source files under a past day need a load by range. Once that has
+    stored them, their batch leaves this report.
     """
     keys = ["granularity", "batch_start"]
     batches_of_day = keyed_by_kind({grain.value: grain.start_of(F.col("ingest_date")) for grain in Grain})
+
+    def per_batch(by_day: DataFrame, figure: Column) -> DataFrame:
+        return by_day.select("*", F.explode(batches_of_day).alias(*keys)).groupBy(keys).agg(figure)
+
     per_day = feed.where(relevance.holds()).groupBy("ingest_date").count()
-    in_feed = per_day.select(F.explode(batches_of_day).alias(*keys), "count").groupBy(keys)
+    in_feed = per_batch(per_day, F.sum("count").alias("rows_in_feed"))
+    missing = per_batch(_not_stored(feed, articles, relevance), F.count_distinct("gkg_record_id").alias("ids_missing"))
     recorded = [
         control.where(F.col("status") == DONE).select(F.lit(grain.value), grain.key, F.col("rows_loaded").cast("long"))
         for grain, control in ((Grain.MONTH, monthly), (Grain.DAY, daily))
     ]
     done = reduce(DataFrame.union, recorded).toDF(*keys, "rows_loaded")
-    compared = done.join(in_feed.agg(F.sum("count").alias("rows_in_feed")), keys, "left").fillna(0, "rows_in_feed")
-    return compared.where(F.col("rows_loaded") != F.col("rows_in_feed"))
+    return done.join(in_feed, keys).join(missing, keys).where(F.col("rows_loaded") != F.col("rows_in_feed"))
 
 
 def batch_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished months and days that the source has changed since they were loaded."""
+    """The finished months and days that the source has changed since they were loaded, and that lack articles."""
     snapshot = Snapshot(spark, data_dir)
-    return find_count_drift(snapshot.feed(), snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY))
+    controls = snapshot.control(Grain.MONTH), snapshot.control(Grain.DAY)
+    return find_count_drift(snapshot.feed(), snapshot.articles(), *controls)

@@ -4,21 +4,23 @@ The snapshot itself is never changed, so these show what a job would do before i
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import tone
 from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.operators.articles import LoadStamp
-from newsweir.operators.control import apply_attempts, batches_between, with_status
+from newsweir.operators.control import DONE, apply_attempts, batches_between, with_status
 from newsweir.parallel import side_by_side
 from newsweir.plans.loads import jobs
 from newsweir.plans.loads.batches import BatchLoader
-from newsweir.plans.loads.inserting import insert_batch
+from newsweir.plans.loads.inserting import BadRows, BatchOutcome, insert_batch
 from newsweir.plans.loads.repair import REPAIR, find_repairs, is_themeless
 from newsweir.scratch import new_folder
 from newsweir.sources.feed import extract
@@ -36,6 +38,7 @@ LANDINGS = (
 
 # A label that lets the store itself tell which month brought an article.
 _BY_MONTH = "month-{batch}"
+_COUNTS = ("rows_loaded", "rows_rejected", "rows_inserted")
 
 
 def _month_from_label() -> Column:
@@ -164,13 +167,30 @@ def backfill_restart(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_
     return added.select("gkg_record_id", _month_from_label(), "published_at", "url", "tone_raw")
 
 
+def backfill_in_passes(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, n_shares: int = 5) -> DataFrame:
+    """Fill an empty store in passes of a fifth of the rows, and describe its tables as each pass left them."""
+    store, feed, passes = new_store(spark), Snapshot(spark, data_dir).feed(), []
+
+    def describe(months: list[BatchOutcome]) -> None:
+        counts = {name: sum(getattr(month, name) for month in months) for name in _COUNTS}
+        counts["months_done"] = store.control[Grain.MONTH].read().where(F.col("status") == DONE).count()
+        counts["n_stored"] = store.articles.read().count()
+        span = {"first_month": months[0].batch_start, "last_month": months[-1].batch_start}
+        passes.append({"pass_number": len(passes) + 1} | span | counts)
+
+    budget = math.ceil(extract(feed, FIRST_MONTH, Grain.MONTH.following(today)).count() / n_shares)
+    jobs.backfill(store, feed, today, rows_per_pass=budget, after_pass=describe, bad_rows=BadRows.QUARANTINE)
+    report = spark.createDataFrame(pa.Table.from_pylist(passes))
+    return report.withColumn("pass_number", F.col("pass_number").cast("int"))
+
+
 def daily_update(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Run the daily update, and return the resulting state of each day it covers; none without history."""
     snapshot = Snapshot(spark, data_dir)
     store = working_copy(snapshot, Grain.DAY)
     try:
         days = jobs.days_behind(store, today)
-        jobs.update_daily(store, snapshot.feed(), today)
+        jobs.update_daily(store, snapshot.feed(), today, days=days)
     except jobs.NoHistoryError as refusal:
         log.warning("%s", refusal)
         days = empty_frame(spark, "batch_start date")
@@ -184,7 +204,7 @@ def daily_catch_up(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DA
     jobs.catch_up(store, snapshot.feed(), today)
     before = snapshot.control(Grain.DAY).select("day_start", F.col("status").alias("previous_status"))
     days = store.history.read().withColumnRenamed("batch_start", "day_start").join(before, "day_start", "left")
-    return days.select("day_start", "previous_status", "rows_loaded", "rows_rejected", "rows_inserted")
+    return days.select("day_start", "previous_status", *_COUNTS)
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

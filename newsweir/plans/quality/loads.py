@@ -1,18 +1,31 @@
 """How complete the articles are that each load stored."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.logic import is_filled, is_true
+from newsweir.functions.logic import is_filled
 from newsweir.sources.snapshot import Snapshot
 
-_MENTION_COLUMNS = ("location_mentions", "mentioned_amounts", "additional_names")
 
+def _damage_by_list() -> dict[str, Column]:
+    """Whether each list has a mention in which a number could not be read, or that lies nowhere on Earth."""
+
+    def lacks(column: str, *numbers: str) -> list[Column]:
+        return [F.exists(f"{column}.{number}", F.isnull) for number in (*numbers, "char_offset")]
+
+    def beyond(axis: str, limit: int) -> Column:
+        return F.exists(f"location_mentions.{axis}", lambda degrees: F.abs(degrees) > limit)
 
-def _has_damaged_mention() -> Column:
-    """Every well-formed block ends in an offset, so a mention without one came from a malformed block."""
-    damaged = [is_true(F.exists(f"{column}.char_offset", F.isnull)) for column in _MENTION_COLUMNS]
-    return F.greatest(*damaged)
+    nowhere = [beyond("lat", 90), beyond("long", 180)]
+    faults = {
+        "location": lacks("location_mentions", "location_type", "lat", "long") + nowhere,
+        "amount": lacks("mentioned_amounts", "amount"),
+        "name": lacks("additional_names"),
+    }
+    return {kind: reduce(or_, tests) for kind, tests in faults.items()}
 
 
 def profile_loads(articles: DataFrame) -> DataFrame:
@@ -20,6 +33,7 @@ def profile_loads(articles: DataFrame) -> DataFrame:
 
     Tolerant parsing turns a change in the feed's format into nulls rather than errors; this is where it shows.
     """
+    damage = _damage_by_list()
     return articles.groupBy(F.col("loaded_at").cast("date").alias("load_day"), "extraction_batch_id").agg(
         F.count("*").alias("n_articles"),
         F.min("published_at").alias("first_published_at"),
@@ -28,7 +42,8 @@ def profile_loads(articles: DataFrame) -> DataFrame:
         F.count_if(~is_filled(F.col("media_outlet"))).alias("n_without_outlet"),
         F.count_if(F.isnull("tone_avg")).alias("n_without_tone"),
         F.count_if(F.size("theme_codes") == 0).alias("n_without_themes"),
-        F.count_if(_has_damaged_mention()).alias("n_with_damaged_mention"),
+        F.count_if(reduce(or_, damage.values())).alias("n_with_damaged_mention"),
+        *[F.count_if(is_damaged).alias(f"n_with_damaged_{kind}") for kind, is_damaged in damage.items()],
     )
 
 

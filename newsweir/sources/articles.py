@@ -1,7 +1,7 @@
 """The table of articles, and how it is laid out on disk."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -101,6 +101,15 @@ class ArticleTable(ParquetTable):
         latest = self.spark.read.schema(schemas.ARTICLES).parquet(*paths)
         return latest.agg(F.max("published_at").cast("date")).first()[0]
 
+    def list_files(self, months: Collection[date | None] | None = None) -> list[str]:
+        """The paths of all data files, or of those filed under ``months``, where None stands for no month."""
+        if months is None:
+            return super().read().inputFiles()
+        root = self.current_folder()
+        folders = [f"{root}/{_MONTH}={month}" if month else f"{root}/{_UNFILED}" for month in months]
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.schema(schemas.ARTICLES).parquet(*present).inputFiles()
+
     def append(self, rows: DataFrame) -> None:
         """File articles under their months."""
         super().append(_sorted(_gathered(rows)))

@@ -90,7 +90,7 @@ REVIEWS = _record(review_id=LONG, gkg_record_id=TEXT, category=TEXT)
 RULES = _record(category=TEXT, kind=TEXT, value=TEXT)
 ATTEMPTS = _record(attempt_id=LONG, granularity=TEXT, batch_start=DAY, status=TEXT, rows_loaded=INT, processed_at=TIME)
 OUTCOMES = _record(batch_start=DAY, status=TEXT, rows_loaded=LONG, rows_rejected=LONG, rows_inserted=LONG, failure=TEXT)
-HISTORY = StructType([*_record(processed_at=TIME, granularity=TEXT), *OUTCOMES])
+HISTORY = StructType([*_record(processed_at=TIME, granularity=TEXT), *OUTCOMES, *_record(batch_end=DAY)])
 SEARCHES = _record(
     search_id=LONG,
     all_themes=TEXTS,

@@ -26,9 +26,9 @@ class Snapshot:
     folder: str
 
     def _read(self, table: str, schema: StructType, in_store: str | None = None) -> DataFrame:
-        live = ArticleStore(self.spark, self.folder).tables.get(in_store)
-        if live and live.exists():
-            return live.read()
+        store = ArticleStore(self.spark, self.folder)
+        if in_store and (store.tables[in_store].exists() or store.articles.exists()):
+            return store.tables[in_store].read()
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
     def feed(self) -> DataFrame:
@@ -50,6 +50,10 @@ class Snapshot:
         """State of the monthly backfill or of the daily update."""
         return self._read(grain.control_table, schemas.control(grain.key, schemas.INT), in_store=grain.control_table)
 
+    def history(self) -> DataFrame:
+        """Every attempt that a live store has recorded; a plain snapshot has none."""
+        return ArticleStore(self.spark, self.folder).history.read()
+
     def store_tables(self) -> dict[str, DataFrame]:
         """The rows that a store takes over, by the name of its table."""
         controls = {grain.control_table: self.control(grain) for grain in Grain}

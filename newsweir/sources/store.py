@@ -32,7 +32,8 @@ class ArticleStore:
         self.articles = ArticleTable(spark, f"{root}/articles")
         self.staging = self._table("staging", schemas.STAGING, "The batch landed last, as raw text.")
         self.quarantine = self._table("quarantine", schemas.QUARANTINE, "Raw rows that no load can take, and why.")
-        self.history = self._table("load_history", schemas.HISTORY, "Every attempt at a month or day, with its counts.")
+        self.history = self._table("load_history", schemas.HISTORY, "Every attempt at a batch, with its counts.")
+        self.withdrawn = self._table("withdrawn", schemas.ARTICLES, "Articles that a revised outlet rule took out.")
         self.control = {
             grain: self._table(grain.control_table, schemas.control(grain.key), f"How each {grain.value}'s load ended.")
             for grain in Grain
@@ -42,6 +43,7 @@ class ArticleStore:
             "staging": self.staging,
             "quarantine": self.quarantine,
             "load_history": self.history,
+            "withdrawn": self.withdrawn,
             **{grain.control_table: table for grain, table in self.control.items()},
         }
 

@@ -2,9 +2,10 @@
 
 import json
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ class ParquetTable:
     schema: StructType
     description: str = ""
     partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = MappingProxyType({})
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -106,4 +108,4 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = conform(rows, self.schema).write.option(_ATTEMPT_NUMBER, secrets.randbits(31))
-        writer.parquet(folder, mode="append", partitionBy=list(self.partition_by))
+        writer.options(**self.options).parquet(folder, mode="append", partitionBy=list(self.partition_by))
