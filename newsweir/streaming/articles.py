@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsweir.functions.aggregates import pooled_tone, tone, tone_totals
 from newsweir.operators.categories import RULE_COLUMNS, Categories
 from newsweir.operators.mentions import value_rows
-from newsweir.scratch import new_folder
+from newsweir.scratch import new_folder, tidy
 from newsweir.sources.snapshot import Snapshot
 from newsweir.streaming.runtime import replay, start
 from newsweir.streaming.upserts import UpsertTable, latest_per
@@ -20,26 +20,40 @@ WEEKS_PER_WINDOW = 4
 _TIMED_TONE = ("published_at", "loaded_at", "tone_avg")
 
 
-def category_tone_table(spark: SparkSession, path: str) -> UpsertTable:
+def _add_up(totals: DataFrame) -> DataFrame:
+    figures = ("n_articles", "n_negative", "tone_sum", "n_toned")
+    return totals.groupBy("category", "window_start").agg(*[F.sum(name).alias(name) for name in figures])
+
+
+def _window_totals(spark: SparkSession, path: str) -> UpsertTable:
+    schema = "category string, window_start date, n_articles long, n_negative long, tone_sum double, n_toned long"
+    return UpsertTable(spark, path, schema, _add_up)
+
+
+def read_category_tone(spark: SparkSession, path: str) -> DataFrame:
     """Volume and tone per category and four-week window; a window starts every Monday."""
-    schema = "category string, window_start date, n_articles long, n_negative long, mean_tone double"
-    return UpsertTable(spark, path, schema, latest_per("category", "window_start"))
+    mean_tone = F.try_divide("tone_sum", "n_toned")
+    return _window_totals(spark, path).read().withColumn("mean_tone", mean_tone).drop("tone_sum", "n_toned")
 
 
 def start_category_tone(
     articles: DataFrame, checkpoint: str, path: str, categories: Categories, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the :func:`category_tone_table` at ``path`` up to date."""
-    members = categories.streamed_members(articles.where(F.isnotnull("published_at")), "published_at", "tone_avg")
+    """Keep what :func:`read_category_tone` finds at ``path`` up to date.
+
+    Each micro-batch adds its totals to the table. So the stream has no state, and can be resumed with any rules.
+    """
+    table = _window_totals(articles.sparkSession, path)
     # Windows are counted from 1970-01-01, a Thursday, so four days on they start on Mondays.
     window = F.window("published_at", f"{WEEKS_PER_WINDOW} weeks", "1 week", "4 days")
-    windows = members.groupBy("category", window).agg(
-        F.count("*").alias("n_articles"),
-        F.count_if(F.col("tone_avg") < 0).alias("n_negative"),
-        F.avg(tone()).alias("mean_tone"),
-    )
-    windows = windows.withColumn("window_start", F.col("window.start").cast("date"))
-    return start(windows, category_tone_table(articles.sparkSession, path).upsert, checkpoint, every)
+
+    def add(arrived: DataFrame, batch: int) -> None:
+        with tidy():
+            windows = categories.members(arrived).groupBy("category", window)
+            totals = windows.agg(*tone_totals(), F.count_if(F.col("tone_avg") < 0).alias("n_negative"))
+            table.upsert(totals.withColumn("window_start", F.col("window.start").cast("date")), batch)
+
+    return start(articles.where(F.isnotnull("published_at")), add, checkpoint, every)
 
 
 def stream_category_tone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +62,7 @@ def stream_category_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = Categories(snapshot.rules())
     articles = snapshot.articles().select("gkg_record_id", *_TIMED_TONE, *RULE_COLUMNS.values())
     replay(articles, "loaded_at", partial(start_category_tone, path=path, categories=categories))
-    return category_tone_table(spark, path).read()
+    return read_category_tone(spark, path)
 
 
 def organization_days_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -16,10 +16,13 @@ from newsweir.plans.loads.inserting import insert_batch
 from newsweir.plans.loads.rehearsals import working_copy
 from newsweir.scratch import new_folder
 from newsweir.sources import schemas
+from newsweir.sources.ids import StoredIds
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.store import ArticleStore
 from newsweir.streaming.runtime import replay, start
-from newsweir.streaming.upserts import UpsertTable
+from newsweir.streaming.upserts import UpsertTable, latest_per
+
+_N_SALTS = 256
 
 
 def start_ingest(
@@ -32,11 +35,17 @@ def start_ingest(
 ) -> StreamingQuery:
     """Load each micro-batch as a batch load would, marking its articles with ``label`` and the batch's number.
 
-    The store itself tells which ids were seen, so the stream has no state, and a replayed batch inserts nothing.
+    The store's table of ids tells which were seen, so the stream has no state, and a replayed batch inserts nothing.
+    Only the first batch after a start lists the store's files, for those that a crash or another job has left.
     """
+    store, stored_ids = ArticleStore(feed.sparkSession, store_root), None
 
     def load(rows: DataFrame, batch: int) -> None:
-        insert_batch(ArticleStore(rows.sparkSession, store_root), rows, LoadStamp(f"{label}-{batch}"))
+        nonlocal stored_ids
+        if not stored_ids:
+            stored_ids = StoredIds(store.articles)
+            stored_ids.catch_up()
+        insert_batch(store, rows, LoadStamp(f"{label}-{batch}"), stored_ids=stored_ids)
 
     return start(feed.where(relevance.holds()), load, checkpoint, every)
 
@@ -82,17 +91,7 @@ def stream_best_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_table(spark: SparkSession, path: str) -> UpsertTable:
     """Per publication day: the relevant rows, their distinct ids, the late ones, and the last delivery."""
     schema = "published_day date, n_rows long, n_ids long, n_late long, last_ingest_date date"
-    return UpsertTable(spark, path, schema, _merge_days)
-
-
-def _merge_days(changes: DataFrame) -> DataFrame:
-    """A change holds the ids that are new, and the other figures as running totals, which never fall."""
-    return changes.groupBy("published_day").agg(
-        F.max("n_rows").alias("n_rows"),
-        F.sum("n_ids").alias("n_ids"),
-        F.max("n_late").alias("n_late"),
-        F.max("last_ingest_date").alias("last_ingest_date"),
-    )
+    return UpsertTable(spark, path, schema, latest_per("published_day"))
 
 
 def start_daily_volume(
@@ -100,25 +99,21 @@ def start_daily_volume(
 ) -> StreamingQuery:
     """Keep the :func:`daily_volume_table` at ``path`` up to date.
 
-    Streams cannot count distinct values. So each row is counted twice: under its day, and under its day and id, where
-    the state also remembers the micro-batch that first saw it. Being an aggregation, this thins a hot id or day before
-    the shuffle, which ``dropDuplicates`` would not.
+    Streams cannot count distinct values. So the state lets each id of a day through once, and those rows are counted
+    beside all the others. A first, salted pass thins a hot id in many tasks before its rows meet in one.
     """
     key = ["published_day", "gkgrecordid"]
     rows = feed.where(relevance.holds()).withColumn("published_day", published_day()).dropna(subset=key)
-    twice = rows.withColumn("gkgrecordid", F.explode(F.array("gkgrecordid", F.lit(None))))
-    # In a stream this is the time of the micro-batch, which stays the same when the batch is replayed.
-    stamped = twice.withColumn("seen_at", F.current_timestamp())
-    totals = stamped.groupBy(key).agg(
-        F.count("*").alias("n_rows"),
-        F.min("seen_at").alias("first_seen_at"),
+    salted = rows.select(*key, F.spark_partition_id() % _N_SALTS).dropDuplicates()
+    firsts = salted.select(key).dropDuplicates()
+    events = rows.select("published_day", "ingest_date").unionByName(firsts, allowMissingColumns=True)
+    days = events.groupBy("published_day").agg(
+        F.count_if(F.isnull("gkgrecordid")).alias("n_rows"),
+        F.count("gkgrecordid").alias("n_ids"),
         F.count_if(F.col("ingest_date") > F.col("published_day")).alias("n_late"),
         F.max("ingest_date").alias("last_ingest_date"),
     )
-    is_new_id = F.isnotnull("gkgrecordid") & (F.col("first_seen_at") == F.current_timestamp())
-    totals = totals.withColumn("n_ids", is_new_id.cast("long"))
-    table = daily_volume_table(feed.sparkSession, path)
-    return start(totals, lambda changed, batch: table.upsert(_merge_days(changed), batch), checkpoint, every)
+    return start(days, daily_volume_table(feed.sparkSession, path).upsert, checkpoint, every)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

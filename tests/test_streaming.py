@@ -1,5 +1,6 @@
 """Streams under late data, restarts and replayed batches."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -9,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from newsweir.operators.categories import MAX_INLINE_RULES, Categories
 from newsweir.sources import schemas
+from newsweir.sources.articles import ArticleTable
 from newsweir.sources.feed import write_feed_by_day
 from newsweir.streaming import articles, feed
 from newsweir.streaming.runtime import replay, start, watch_folder
 from newsweir.streaming.upserts import UpsertTable, latest_per
-from tests.building import arrow_table, article, feed_of, frame, raw
+from tests.building import arrow_table, article, articles_of, feed_of, frame, raw
 from tests.comparing import query_snapshot
 
 
@@ -34,8 +37,8 @@ class Inbox:
         """Let the batch be written, but die before Spark records it, so that the next start replays it."""
         write = getattr(owner, writer)
 
-        def write_and_die(*arguments):
-            write(*arguments)
+        def write_and_die(*arguments, **named):
+            write(*arguments, **named)
             raise OSError("made-up crash")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -52,6 +55,20 @@ def test_ingest_keeps_the_first_arrival_and_survives_a_replay(spark, tmp_path, s
     assert store.quarantine.read().count() == 1
 
 
+def test_ingest_opens_no_earlier_article_and_survives_a_crash_between_its_writes(spark, tmp_path, store, monkeypatch):
+    store.articles.replace(articles_of(spark, article("old")))
+    inbox = Inbox(spark, tmp_path, schemas.FEED, feed.start_ingest)
+    inbox.deliver_and_crash(monkeypatch, ArticleTable, "append_with", raw("a"), raw("old"))
+    inbox.deliver(raw("b"))
+    earlier = {file: file.read_bytes() for file in Path(store.articles.current_folder()).glob("published*/*.parquet")}
+    for file in earlier:
+        file.write_text("made up: not a Parquet file")
+    inbox.deliver(*[raw(key, "2023-03-03") for key in ("old", "a", "b", "c")])
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert sorted(row[0] for row in store.articles.read().collect()) == ["a", "b", "c", "old"]
+
+
 def test_ingest_adds_one_delivered_copy_of_every_new_id(spark, awkward_dir):
     offered = query_snapshot(
         awkward_dir,
@@ -79,6 +96,32 @@ def test_daily_volume_knows_an_id_years_later_and_a_replay_counts_once(spark, tm
     assert days == [(date(2020, 1, 15), 3, 2, 1, date(2024, 1, 1))]
 
 
+def test_daily_volume_does_not_mind_a_clock_that_went_back(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, schemas.FEED, feed.start_daily_volume)
+    inbox.deliver_and_crash(monkeypatch, UpsertTable, "upsert", raw("a"))
+    log = tmp_path / "progress/offsets/0"
+    log.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', lambda ms: str(int(ms[0]) + 3_600_000), log.read_text()))
+    log.with_name(".0.crc").unlink()
+    inbox.deliver(raw("a"))
+    assert feed.daily_volume_table(spark, inbox.target).read().first()[1:3] == (2, 1)
+
+
+def test_category_tone_resumes_with_any_number_of_rules_and_keeps_no_state(spark, tmp_path, monkeypatch):
+    rules = [("mining", "theme", f"T{n}") for n in range(MAX_INLINE_RULES)]
+
+    def start_with_rules(*arguments):
+        return articles.start_category_tone(*arguments, Categories(frame(spark, schemas.RULES, rules)))
+
+    inbox = Inbox(spark, tmp_path, schemas.ARTICLES, start_with_rules)
+    inbox.deliver_and_crash(monkeypatch, UpsertTable, "upsert", article("a", theme_codes=["T1", "T2"], tone_avg=-1))
+    rules.append(("mining", "theme", "ONE_MORE"))
+    inbox.deliver(article("b", theme_codes=["ONE_MORE"], tone_avg=4))
+    mondays = [date(2020, 1, 6) - timedelta(weeks=n) for n in (3, 2, 1, 0)]
+    windows = articles.read_category_tone(spark, inbox.target).collect()
+    assert sorted(windows) == [("mining", monday, 2, 1, 1.5) for monday in mondays]
+    assert not (tmp_path / "progress/state").exists()
+
+
 def test_a_late_article_joins_two_episodes(spark, tmp_path):
     def after(*hours):
         times = [datetime(2020, 1, 1) + timedelta(hours=n) for n in hours]
