@@ -2,13 +2,14 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.cli.options import DAY, AddParser, add_command, open_store, store_option, today_option
 from newsweir.functions.periods import wall_time
-from newsweir.operators.categories import Categories
+from newsweir.operators.categories import Categories, Demand
 from newsweir.plans.categories.views import ThematicViews
 from newsweir.plans.search import containment
 from newsweir.reports import all_reports
@@ -35,7 +36,15 @@ def add_commands(add_parser: AddParser) -> None:
     parser = add_command(add_parser, views, store_option)
     parser.add_argument("--rules", required=True, help="Parquet table of category, kind and value")
     parser.add_argument("--to", required=True, help="folder of the views")
-    parser.add_argument("--loaded-since", **DAY, help="only add the articles loaded from this day on")
+    parser.add_argument("--loaded-since", **DAY, help="only follow withdrawals, and what was loaded from this day on")
+    parser.add_argument(
+        "--demand",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("CATEGORY", "THEMES", "ORGANIZATIONS"),
+        help="one way into a category: so many of its themes and organizations together; by default, any one rule",
+    )
 
     parser = add_command(add_parser, export, store_option)
     parser.add_argument("--to", required=True, help="new folder to write")
@@ -73,12 +82,15 @@ def sql(given: Namespace) -> None:
 
 
 def views(given: Namespace) -> None:
-    """Publish the thematic views, or add recent articles to them."""
-    spark, articles = get_session(), open_store(given).articles.read()
-    published = ThematicViews(spark, given.to)
-    categories = Categories(spark.read.schema(schemas.RULES).parquet(given.rules))
+    """Publish the thematic views, or let them follow the articles that were added, replaced or withdrawn."""
+    store, definitions = open_store(given), defaultdict(list)
+    for category, *counts in given.demand:
+        definitions[category].append(Demand(*map(int, counts)))
+    categories = Categories(store.spark.read.schema(schemas.RULES).parquet(given.rules), definitions)
+    published, articles = ThematicViews(store.spark, given.to), store.articles.read()
     if given.loaded_since:
-        published.add(articles.where(F.col("loaded_at") >= wall_time(given.loaded_since)), categories)
+        changed = articles.where(F.col("loaded_at") >= wall_time(given.loaded_since))
+        published.follow(changed, categories, store.withdrawn.read())
     else:
         published.publish(articles, categories)
 

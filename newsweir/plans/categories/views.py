@@ -6,25 +6,38 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from newsweir.functions.aggregates import tone
 from newsweir.operators.articles import LoadStamp, new_records, parse_articles
-from newsweir.operators.categories import Categories
-from newsweir.operators.keys import without_keys
+from newsweir.operators.categories import Categories, Demand
+from newsweir.operators.keys import narrow_to_keys, without_keys
 from newsweir.operators.sizes import measure
-from newsweir.scratch import materialize, new_folder, tidy
+from newsweir.plans.loads.rehearsals import working_copy
+from newsweir.plans.loads.repair import REPAIR, repair_themeless
+from newsweir.scratch import materialize, materialize_with, new_folder, tidy
 from newsweir.sources import schemas
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.table import ParquetTable
 
+_TOGETHER = Demand(themes=1, organizations=1)
+COMBINED_DEFINITIONS = {
+    "mining": [_TOGETHER],
+    "financial_system": [_TOGETHER],
+    "environment": [_TOGETHER, Demand(themes=2)],
+    "corporate_governance": [_TOGETHER, Demand(themes=2)],
+}
+
 VIEW_SCHEMA = StructType(
     [
         *schemas.ARTICLES,
-        StructField("via_theme", BooleanType()),
-        StructField("via_organization", BooleanType()),
+        *[StructField(name, BooleanType()) for name in ("via_theme", "via_organization")],
+        *[StructField(name, schemas.INT) for name in ("alternative", "n_themes", "n_organizations")],
         StructField("category", schemas.TEXT),
         StructField("view", schemas.TEXT),
+        StructField("published_year", schemas.INT),
     ]
 )
 
 _KEY = ["category", "gkg_record_id"]
+# An article that is replaced keeps its id, and gets a new time of loading.
+_VERSION = ["gkg_record_id", "loaded_at"]
 
 
 def _folder_name(category: Column) -> Column:
@@ -33,36 +46,59 @@ def _folder_name(category: Column) -> Column:
 
 
 def _filed(members: DataFrame) -> DataFrame:
-    return members.withColumn("view", _folder_name(F.col("category")))
+    return members.withColumns({"view": _folder_name(F.col("category")), "published_year": F.year("published_at")})
 
 
 class ThematicViews:
-    """One table with a folder per category, each holding all article columns.
+    """One table with a folder per category and ``published_year``, each holding all article columns.
 
-    Every task files the articles that it reads under their categories, so publishing shuffles nothing.
+    Every task files the articles that it reads under their categories, so publishing shuffles nothing. Rows of replaced
+    articles are listed as retired and skipped by :meth:`read`, until the next publication leaves them out.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         description = "One row per research category and article that belongs to it."
-        self.table = ParquetTable(spark, path, VIEW_SCHEMA, description, partition_by=("view",))
+        self.table = ParquetTable(spark, path, VIEW_SCHEMA, description, partition_by=("view", "published_year"))
 
     def publish(self, articles: DataFrame, categories: Categories) -> None:
         """Build all views anew, as is needed when rules change."""
-        self.table.replace(_filed(categories.members(articles)))
+        self.table.replace(_filed(categories.members(articles, explained=True)))
 
     def add(self, articles: DataFrame, categories: Categories) -> None:
         """Add a batch of articles to the views that do not hold them yet; nothing is rewritten."""
         with tidy():
-            members = materialize(categories.members(articles))
+            members = materialize(categories.members(articles, explained=True))
             keys = members.select(_KEY)
             self.table.append(_filed(without_keys(members, self.read(), keys, measure(keys))))
 
+    def follow(self, changed: DataFrame, categories: Categories, withdrawn: DataFrame | None = None) -> None:
+        """Catch up with articles that were added or replaced, and with ``withdrawn`` ones. It can be repeated.
+
+        Only their rows are written, however large the views are.
+        """
+        current = changed.select(_VERSION)
+        touched = (current.union(withdrawn.select(_VERSION)) if withdrawn else current).select("gkg_record_id")
+        held = narrow_to_keys(self.read().select(_VERSION), touched, measure(touched)).distinct()
+        with tidy():
+            held = materialize(held)
+            stale = held.join(current, "gkg_record_id", "left_semi").join(current, _VERSION, "left_anti")
+            if withdrawn:
+                stale = stale.union(held.join(withdrawn, _VERSION, "left_semi"))
+            stale, n_stale = materialize_with(stale, F.count("*"))
+            if n_stale:
+                self._retired().append(stale)
+        self.add(changed, categories)
+
     def read(self, category: str | None = None) -> DataFrame:
         """All views together, or one category from its own folder."""
         rows = self.table.read()
         if category is not None:
             rows = rows.where((F.col("view") == _folder_name(F.lit(category))) & (F.col("category") == category))
-        return rows.drop("view")
+        return rows.join(self._retired().read(), _VERSION, "left_anti").select(rows.drop("view").columns)
+
+    def _retired(self) -> ParquetTable:
+        path = f"{self.table.current_folder() or self.table.path}/_retired"
+        return ParquetTable(self.table.spark, path, StructType([VIEW_SCHEMA[name] for name in _VERSION]))
 
     def sizes(self, name: str) -> DataFrame:
         """The number of articles in each category's view, under ``name``."""
@@ -88,3 +124,27 @@ def thematic_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = categories.names.join(before, "category", "left").join(views.sizes("n_after"), "category", "left")
     n_added = (F.col("n_after") - F.col("n_before")).alias("n_added")
     return counts.fillna(0).select("category", "n_before", n_added, "n_after")
+
+
+def combined_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish views whose categories demand themes and organizations together, and list why each article is in."""
+    snapshot, views = Snapshot(spark, data_dir), ThematicViews(spark, new_folder(spark, "views"))
+    views.publish(snapshot.articles(), Categories(snapshot.rules(), COMBINED_DEFINITIONS))
+    reasons = ["alternative", "n_themes", "n_organizations"]
+    return views.read().select(*_KEY, *reasons, "published_at", "media_outlet", "url", tone())
+
+
+def views_follow_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views, repair a working copy of the store, let the views follow, and tell each row's change."""
+    snapshot, views = Snapshot(spark, data_dir), ThematicViews(spark, new_folder(spark, "views"))
+    store, categories, stamp = working_copy(snapshot), Categories(snapshot.rules()), LoadStamp(REPAIR)
+    views.publish(store.articles.read(), categories)
+    before = materialize(views.read().select(*_KEY, F.struct("url", "tone_raw").alias("old")))
+    repair_themeless(store, snapshot.feed(), stamp=stamp)
+    views.follow(store.articles.read().where(stamp.wrote()), categories)
+
+    after = views.read().select(*_KEY, "loaded_at", F.struct("url", "tone_raw").alias("new"))
+    in_both = F.when(stamp.wrote(), "updated").otherwise("kept")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise(in_both)
+    compared = before.join(after, _KEY, "full").withColumns({"change": change, "shown": F.coalesce("new", "old")})
+    return compared.select(*_KEY, "change", "shown.*")

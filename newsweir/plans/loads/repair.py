@@ -42,10 +42,12 @@ def find_repairs(articles: DataFrame, feed: DataFrame, stamp: LoadStamp, relevan
     return Repairs(repaired.unionByName(unhelped), n_repaired)
 
 
-def repair_themeless(store: ArticleStore, feed: DataFrame, *, relevance: Relevance = HOME) -> int:
+def repair_themeless(
+    store: ArticleStore, feed: DataFrame, *, relevance: Relevance = HOME, stamp: LoadStamp | None = None
+) -> int:
     """Repair a store all at once and return how many articles changed. With nothing to repair it is not rewritten."""
     with tidy():
-        repairs = find_repairs(store.articles.read(), feed, LoadStamp(REPAIR), relevance)
+        repairs = find_repairs(store.articles.read(), feed, stamp or LoadStamp(REPAIR), relevance)
         if repairs.n_repaired:
             store.articles.exchange(is_themeless(), repairs.articles)
     return repairs.n_repaired

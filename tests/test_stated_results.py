@@ -19,6 +19,7 @@ SIZE_SENSITIVE = [
     "category_monthly_tone",
     "category_organization_reach",
     "category_overlap",
+    "combined_category_views",
     "frequent_theme_sets",
     "historical_backfill",
     "name_variants",
@@ -32,6 +33,7 @@ SIZE_SENSITIVE = [
     "stream_category_tone",
     "thematic_views_refresh",
     "theme_cooccurrence",
+    "views_follow_repair",
 ]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
