@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from newsweir.cli.options import DAY, AddParser, add_command, open_store, store_option, today_option
 from newsweir.functions.periods import FIRST_MONTH, Grain
 from newsweir.functions.relevance import HOME, Relevance
-from newsweir.plans.loads import jobs
+from newsweir.plans.loads import jobs, rescoping
+from newsweir.plans.loads.batches import ROWS_PER_PASS
 from newsweir.plans.loads.inserting import BadRows, BatchOutcome
 from newsweir.plans.loads.monitoring import verify_loads
 from newsweir.plans.loads.repair import repair_themeless
 from newsweir.session import get_session
 from newsweir.sources import schemas
+from newsweir.sources.archive import FeedArchive
 from newsweir.sources.feed import connect_feed, read_feed
 from newsweir.sources.snapshot import Snapshot
 from newsweir.streaming.feed import start_ingest
@@ -27,13 +29,13 @@ def add_commands(add_parser: AddParser) -> None:
     parser = add_command(add_parser, setup, store_option)
     parser.add_argument("--snapshot", help="folder of existing tables to move in")
 
-    parser = add_command(add_parser, backfill, *from_feed, today_option, _quarantine_option)
+    parser = add_command(add_parser, backfill, *from_feed, today_option, _quarantine_option, _pass_option)
     parser.add_argument("--first-month", **DAY, default=FIRST_MONTH, help="where history begins")
     parser.add_argument("--closed-months-only", action="store_true", help="leave the running month to the daily update")
     parser.add_argument("--months-per-pass", type=int, help="record progress after this many months")
 
-    add_command(add_parser, daily, *from_feed, today_option, _quarantine_option)
-    add_command(add_parser, catch_up, *from_feed, today_option)
+    add_command(add_parser, daily, *from_feed, today_option, _quarantine_option, _pass_option)
+    add_command(add_parser, catch_up, *from_feed, today_option, _pass_option)
     add_command(add_parser, rebuild, *from_feed)
 
     parser = add_command(add_parser, load_range, *from_feed)
@@ -46,6 +48,15 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--every", help="keep running and look for files at this interval, such as '15 minutes'")
     parser.add_argument("--batch-bytes", type=int, help="work a backlog off in batches of about this size")
 
+    parser = add_command(add_parser, archive, _connector_options)
+    parser.add_argument("--feed", required=True, help="the delivered rows")
+    parser.add_argument("--to", required=True, help="folder of the archive, which the loads take as their --feed")
+    parser.add_argument("--delivery", type=int, required=True, help="number of this delivery")
+
+    parser = add_command(add_parser, rescope, *from_feed)
+    parser.add_argument("--old-outlet-mark", default=HOME.outlet_mark, help="the mark that the store was loaded with")
+    parser.add_argument("--old-strict-outlets", action="store_true", help="the old mark had to be a whole label")
+
     add_command(add_parser, load_staged, store_option)
     add_command(add_parser, repair, *from_feed)
     add_command(add_parser, compact, store_option)
@@ -68,6 +79,7 @@ def backfill(given: Namespace) -> bool:
         given.today,
         first_month=given.first_month,
         closed_months_only=given.closed_months_only,
+        rows_per_pass=given.rows_per_pass,
         months_per_pass=given.months_per_pass,
         bad_rows=given.bad_rows,
         relevance=_relevance(given),
@@ -77,13 +89,14 @@ def backfill(given: Namespace) -> bool:
 
 def daily(given: Namespace) -> bool:
     """Load the days after the latest stored article, through yesterday."""
-    store, feed, relevance = open_store(given), _feed(given), _relevance(given)
-    return _print_outcomes(jobs.update_daily(store, feed, given.today, bad_rows=given.bad_rows, relevance=relevance))
+    how = {"rows_per_pass": given.rows_per_pass, "bad_rows": given.bad_rows, "relevance": _relevance(given)}
+    return _print_outcomes(jobs.update_daily(open_store(given), _feed(given), given.today, **how))
 
 
 def catch_up(given: Namespace) -> bool:
     """Load every day that failed or was missed."""
-    return _print_outcomes(jobs.catch_up(open_store(given), _feed(given), given.today, relevance=_relevance(given)))
+    how = {"rows_per_pass": given.rows_per_pass, "relevance": _relevance(given)}
+    return _print_outcomes(jobs.catch_up(open_store(given), _feed(given), given.today, **how))
 
 
 def rebuild(given: Namespace) -> bool:
@@ -113,6 +126,18 @@ def repair(given: Namespace) -> None:
     print(f"{repair_themeless(open_store(given), _feed(given), relevance=_relevance(given))} articles repaired")
 
 
+def archive(given: Namespace) -> None:
+    """File a delivery of the feed by day, in place of what the archive holds for those days."""
+    FeedArchive(get_session(), given.to).deliver(_feed(given), given.delivery)
+
+
+def rescope(given: Namespace) -> None:
+    """Apply a revised rule for local outlets: withdraw the articles taken by accident, and load the missed ones."""
+    old = Relevance(given.country, given.old_outlet_mark, given.old_strict_outlets)
+    n_withdrawn, n_added = rescoping.rescope(open_store(given), _feed(given), old, _relevance(given))
+    print(f"{n_withdrawn} articles withdrawn, {n_added} added")
+
+
 def compact(given: Namespace) -> None:
     """Merge the small files that many loads leave, and list the old table versions that may be deleted."""
     store = open_store(given)
@@ -149,6 +174,10 @@ def _connector_options(parser: ArgumentParser) -> None:
     group.add_argument("--ingest-column", default="ingest_date", help="column with the day that a row was filed under")
 
 
+def _pass_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows-per-pass", type=int, default=ROWS_PER_PASS, help="record progress after this many rows")
+
+
 def _quarantine_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--quarantine",

@@ -10,11 +10,13 @@ from pyspark.sql.types import DoubleType, FloatType
 from newsweir.functions.periods import Grain, is_among
 from newsweir.functions.relevance import HOME, Relevance
 from newsweir.sources import schemas
+from newsweir.sources.archive import FeedArchive
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet feed with its declared schema."""
-    return spark.read.schema(schemas.FEED).parquet(path)
+    """Read a Parquet feed, or a :class:`FeedArchive`, with its declared schema."""
+    archive = FeedArchive(spark, path)
+    return archive.read() if archive.days.exists() else spark.read.schema(schemas.FEED).parquet(path)
 
 
 def connect_feed(

@@ -53,6 +53,16 @@ def test_a_range_from_text_files_is_loaded_repaired_and_compacted(spark, tmp_pat
     assert [row.theme_codes for row in store.articles.read().collect()] == [["ORE"]]
 
 
+def test_an_archived_feed_is_loaded_and_rescoped(spark, tmp_path, store, capsys):
+    hosts = {"accident": "diario.club.example", "missed": "diario.CL.example"}
+    write_snapshot(tmp_path, news_feed=[raw(key, sourcecommonname=host) for key, host in hosts.items()])
+    source = ["--store", store.root, "--feed", f"{tmp_path}/archive"]
+    assert main(["archive", "--feed", f"{tmp_path}/news_feed.parquet", "--to", source[3], "--delivery", "1"]) == EXIT_OK
+    assert main(["load-range", *source, "--start", "2020-01-01", "--end", "2020-02-01"]) == EXIT_OK
+    assert main(["rescope", *source, "--strict-outlets"]) == EXIT_OK
+    assert "1 articles withdrawn, 1 added" in capsys.readouterr().out
+
+
 def test_a_feed_stored_by_day_can_be_streamed(spark, tmp_path, store):
     command = ["stream", "--store", store.root, "--feed", f"{tmp_path}/feed", "--checkpoint", f"{tmp_path}/progress"]
     for key, day in (("a", "2020-01-01"), ("b", "2020-01-02")):

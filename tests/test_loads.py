@@ -4,10 +4,12 @@ import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from newsweir.functions.periods import Grain
+from newsweir.functions.relevance import HOME, Relevance
 from newsweir.operators.articles import LoadStamp
 from newsweir.operators.control import apply_attempts
 from newsweir.operators.copies import keep_best_copy
@@ -15,6 +17,7 @@ from newsweir.plans.loads import jobs
 from newsweir.plans.loads.batches import BatchLoader
 from newsweir.plans.loads.inserting import BatchOutcome
 from newsweir.plans.loads.repair import repair_themeless
+from newsweir.plans.loads.rescoping import rescope
 from newsweir.sources import schemas
 from newsweir.sources.feed import read_feed, write_feed_by_day
 from newsweir.sources.snapshot import Snapshot
@@ -95,6 +98,40 @@ def test_an_unreadable_file_fails_only_its_own_month(spark, store, tmp_path):
     assert set(stored(store)) == {"a", "c"}
 
 
+def test_a_broken_store_stops_the_run_and_marks_no_month(spark, store):
+    store.articles.replace(articles_of(spark, article("old")))
+    Path(store.articles.current_folder(), "published_month=2020-01-01/broken.parquet").write_text("made up: no Parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        jobs.backfill(store, feed_of(spark, raw("a"), raw("b", "2020-02-05")), MARCH, first_month=JANUARY)
+    assert recorded(store, Grain.MONTH) == []
+
+
+def test_daily_loads_are_recorded_in_passes_sized_by_rows(spark, store, monkeypatch):
+    store.articles.replace(articles_of(spark, article("old", published_at=datetime(2020, 1, 10))))
+    feed = feed_of(spark, *[raw(str(n), f"2020-01-{day}") for n, day in enumerate((11, 11, 11, 12, 14))])
+    passes = []
+    monkeypatch.setattr(BatchLoader, "record", lambda _, days: passes.append((len(days), len(stored(store)))))
+    jobs.update_daily(store, feed, date(2020, 1, 15), rows_per_pass=2)
+    assert passes == [(1, 4), (3, 6)]
+
+
+def test_overlapping_ranges_quarantine_a_row_once_and_with_its_day(spark, store):
+    feed = feed_of(spark, raw(None, "2020-01-15"))
+    for start in (JANUARY, date(2020, 1, 10)):
+        jobs.load_days(store, feed, start, FEBRUARY)
+    jobs.load_staged(store)
+    assert store.quarantine.read().select("ingest_date", "reason").collect() == [(date(2020, 1, 15), "null_id")]
+
+
+def test_a_revised_outlet_rule_withdraws_and_adds_articles_only_once(spark, store):
+    wrong = articles_of(spark, article("accident", media_outlet="a.club.example", theme_codes=["KEPT_WHOLE"]))
+    store.articles.replace(wrong.union(articles_of(spark, article("local", media_outlet="a.cl.example"))))
+    feed = feed_of(spark, *[raw(key, sourcecommonname="b.CL.example") for key in ("missed", "accident")])
+    assert [rescope(store, feed, HOME, Relevance(strict_outlets=True)) for _ in range(2)] == [(1, 1), (0, 0)]
+    assert stored(store, "media_outlet") == {"local": "a.cl.example", "missed": "b.CL.example"}
+    assert store.withdrawn.read().collect() == wrong.collect()
+
+
 def test_a_cancelled_load_stops_instead_of_failing_its_months(spark, store):
     loader = BatchLoader(store, feed_of(spark, raw("a")), Grain.MONTH, LoadStamp())
     spark.sparkContext.setJobGroup("unwanted", "a load that an operator cancels")

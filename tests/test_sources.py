@@ -18,6 +18,7 @@ from newsweir.functions.relevance import Relevance
 from newsweir.plans.loads import jobs
 from newsweir.plans.parsing.export import articles_json_export
 from newsweir.sources import json_export, schemas
+from newsweir.sources.archive import FeedArchive
 from newsweir.sources.feed import as_feed, connect_feed, extract, extract_batches, read_feed, write_feed_by_day
 from newsweir.sources.snapshot import Snapshot
 from newsweir.sources.store import BrokenKeyError
@@ -46,6 +47,18 @@ def test_the_end_day_is_taken_only_on_request(spark):
     assert first_column(extract(feed, *JANUARY, inclusive_end=True)) == ["end", "start"]
 
 
+def test_a_delivery_replaces_only_its_own_days_of_the_archive(spark, tmp_path):
+    archive = FeedArchive(spark, str(tmp_path))
+    archive.deliver(feed_of(spark, raw("stays", "2020-01-15", v2themes=""), raw("goes", "2020-02-15")), 1)
+    for _ in range(2):
+        archive.deliver(feed_of(spark, raw("twice", "2020-02-15"), raw("twice", "2020-02-15")), 2)
+    feed = read_feed(spark, str(tmp_path))
+    assert sorted(feed.select("gkgrecordid", "v2themes").collect()) == [("stays", ""), ("twice", None), ("twice", None)]
+    for file in tmp_path.glob("ingest_date=2020-02-15/*/*.parquet"):
+        file.write_text("made up: not a Parquet file")
+    assert first_column(extract(feed, *JANUARY)) == ["stays"]
+
+
 def test_days_outside_the_batches_are_never_opened(spark, tmp_path):
     rows = feed_of(spark, raw("a", "2020-01-15"), raw("b", "2020-02-15"), raw("c", "2020-03-15"))
     write_feed_by_day(rows, str(tmp_path))
