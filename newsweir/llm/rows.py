@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsweir.functions.building import constant
 from newsweir.operators.ranking import first_per_group
 from newsweir.operators.sizes import check_small, materialize_sized
 from newsweir.session import shuffle_tasks
@@ -72,16 +73,11 @@ def with_random_offsets(rows: DataFrame, group: str, unique: Sequence[str], leng
 def bounded_samples(rows: DataFrame, limits: dict[str, int]) -> dict[str, pa.Table]:
     """Collect training examples: of each ``stratum``, at most its limit of rows, those of the smallest ``lot``.
 
-    A lot is a 64-bit hash, and rows of the same lot are one example. Rows are thinned by it where they lie, so a few
-    times the limits are all that is sorted.
+    A lot is a 64-bit hash, and rows of the same lot are one example. Rows are thinned by it where they lie, so that
+    about twice the limits are collected, whatever the size of ``rows``.
     """
     sizes = dict(rows.groupBy("stratum").count().collect())
-
-    def of_stratum(values: dict) -> Column:
-        return F.create_map([F.lit(part) for entry in values.items() for part in entry])[F.col("stratum")]
-
     shares = {name: (2 * limit + 100) / sizes.get(name, 1) for name, limit in limits.items()}
-    thinned = rows.where(F.col("lot") / 2.0**64 + 0.5 <= of_stratum(shares)).dropDuplicates(["stratum", "lot"])
-    ranked = first_per_group(thinned, ["stratum"], ["lot"], max(limits.values()), "rank")
-    sample = ranked.where(F.col("rank") <= of_stratum(limits)).toArrow().sort_by("rank")
-    return {name: sample.filter(pc.equal(sample["stratum"], name)) for name in limits}
+    thinned = rows.where(F.col("lot") / 2.0**64 + 0.5 <= constant(shares, "map<string, double>")[F.col("stratum")])
+    sample = thinned.dropDuplicates(["stratum", "lot"]).toArrow().sort_by("lot")
+    return {name: sample.filter(pc.equal(sample["stratum"], name))[:limit] for name, limit in limits.items()}
