@@ -1,8 +1,9 @@
 """Mixing sources to target weights, into shuffled shards.
 
 A source's documents are laid end to end in a random order, and that stream is repeated up to the source's target and
-cut into blocks. A document lies in the block that holds its middle, so none is cut, and a source misses its target by
-half a document at most. A splitting tree deals the blocks out to the shards, and each shard shuffles only itself.
+cut into blocks. A document lies in the block where it starts, so none is cut, and short ones fill the room before the
+target, which a source misses by half a document at most. A splitting tree deals the blocks out to the shards, and each
+shard shuffles only itself.
 """
 
 import math
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
@@ -19,7 +20,7 @@ from newsweir.llm.rows import attach, identity, with_random_offsets
 from newsweir.llm.splitting_tree import MAX_BLOCKS, draw_blocks
 from newsweir.llm.texts import whole_text, word_count
 from newsweir.operators.joins import join_lookup
-from newsweir.operators.ranking import with_cumulative_counts
+from newsweir.operators.ranking import first_per_group, with_cumulative_counts
 from newsweir.operators.sizes import materialize_sized
 from newsweir.scratch import materialize, materialize_with
 from newsweir.session import shuffle_tasks
@@ -31,6 +32,8 @@ BLOCKS_PER_SHARD = 32
 # The tree keeps a quota per urn, and a source is filed under an urn by its hash. That bounds the quotas however many
 # sources there are. Sources that meet in an urn are permuted together, which splits them by the same distribution.
 _MAX_URNS = 1 << 16
+# How many documents beyond the end of a stream are tried for its last room.
+_FILLERS_TRIED = 64
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -101,21 +104,40 @@ def plan_mix(
     sources, size = materialize_sized(sources.withColumn("first_block", first_block))
 
     placed = with_random_offsets(sizes, "key", ["doc_id"], F.col("size"), seed)
-    placed = join_lookup(placed, sources, ["key"], weight="n_documents", max_bytes=size.n_bytes)
-    middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
-    copies = placed.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-    copies = copies.where((F.col("size") > 0) & (middle < F.col("target")))
-    copies = copies.withColumn("block", F.col("first_block") + F.floor(middle / block_words))
+    placed = materialize(join_lookup(placed, sources, ["key"], weight="n_documents", max_bytes=size.n_bytes))
+    worded, start = placed.where(F.col("size") > 0), F.col("epoch") * F.col("source_size") + F.col("offset")
+    copies = worded.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+    copies = copies.where(start + F.col("size") <= F.col("target")).unionByName(_fillers(worded))
+    block = F.least(F.floor(start / block_words), F.col("quota") - 1)
+    copies = copies.withColumn("block", F.col("first_block") + block)
 
     quotas = dict(sources.groupBy("urn").agg(F.sum("quota")).collect())
     draws = copies.join(_deal_blocks(docs.sparkSession, quotas, blocks_per_shard, seed), ["urn", "block"])
-    documents = join_lookup(sizes, sources, ["key"], weight="n_documents", max_bytes=size.n_bytes)
     return Mix(
-        documents.select("doc_id", "source", "size", "source_size", "target"),
+        placed.select("doc_id", "source", "size", "source_size", "target"),
         draws.select("doc_id", "source", "shard", F.xxhash64(F.lit(seed), "epoch", "doc_id", "source").alias("lot")),
     )
 
 
+def _fillers(placed: DataFrame) -> DataFrame:
+    """What ends each stream, with its ``epoch``: the document across the target, or later ones if they come nearer."""
+    size, last_words = F.col("size"), F.try_mod("target", "source_size")
+    beyond = placed.where(F.col("offset") + size > last_words)
+    tried = first_per_group(beyond, ["key"], ["offset"], _FILLERS_TRIED, "turn")
+    of_source = Window.partitionBy("key").orderBy("offset")
+    of_source = of_source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    room = last_words - F.min("offset").over(of_source)
+    tried = tried.withColumns({"room": room, "sizes": F.collect_list(size).over(of_source)})
+
+    def room_after(sizes: Column | str) -> Column:
+        return F.aggregate(sizes, F.col("room"), lambda left, n: F.when(n <= left, left - n).otherwise(left))
+
+    overshoot_is_nearer = F.get("sizes", 0) - F.col("room") < room_after("sizes")
+    fits = size <= room_after(F.slice("sizes", 1, F.col("turn") - 1))
+    chosen = tried.where(F.when(overshoot_is_nearer, F.col("turn") == 1).otherwise(fits))
+    return chosen.select(*placed.columns, F.floor(F.col("target") / F.col("source_size")).alias("epoch"))
+
+
 def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """One row per source, with a ``target`` in words that follows its weight as far as its size allows."""
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))

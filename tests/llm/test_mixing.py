@@ -59,6 +59,13 @@ def test_what_a_source_cannot_supply_goes_to_the_others(spark):
         assert max(repeats) <= 3 and max(repeats) - min(repeats) <= 1
 
 
+def test_short_documents_fill_the_room_that_a_long_one_would_overrun(spark):
+    sizes = [1000] * 10 + [10] * 100
+    docs = documents(spark, [(n, "word " * size, "en", "hot") for n, size in enumerate(sizes)])
+    summary = plan_mix(docs, weights(spark), share=0.03).summary().collect()
+    assert sum(row.taken for row in summary) == summary[0].target == 330
+
+
 def test_shards_hold_the_drawn_documents_mixed_and_shuffled(spark):
     docs = with_clashing_columns(documents(spark, ROWS))
     mix = small_blocks(docs)

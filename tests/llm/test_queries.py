@@ -134,8 +134,8 @@ def test_the_pipeline_packs_only_what_the_earlier_stages_keep(result_of, texts):
 
 
 def test_every_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, empty_corpus):
-    long = prose(1, 5000)
-    rows = [*ODD_ROWS[:3], (1, long), (1, long), (2, f" {long}"), (3, f"{long} and"), (None, prose(4, 5000), None, None)]
+    long, other = prose(1, 5000), prose(4, 5000)
+    rows = [*ODD_ROWS[:3], (1, long), (1, long), (2, f" {long}"), (3, f"{long} and"), (None, other, None, None)]
     docs, found = with_clashing_columns(documents(spark, rows)), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
