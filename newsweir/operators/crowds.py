@@ -14,7 +14,7 @@ from newsweir.operators.mentions import value_rows
 from newsweir.scratch import materialize
 
 # Shorter lists are cheaper to expand into pairs, as a step over crowds takes more jobs.
-MIN_CROWD = 2000
+MIN_CROWD = 300
 
 
 def crowd_members(articles: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from newsweir.operators.sizes import Size, fits_broadcast
 
 
 def narrow_to_keys(table: DataFrame, keys: DataFrame, size: Size) -> DataFrame:
-    """The rows of ``table`` that have one of the ``keys``, whose measured ``size`` decides whether to broadcast them."""
+    """The rows of ``table`` that have one of the ``keys``, which are broadcast if their ``size`` allows."""
     is_small = fits_broadcast(table.sparkSession, size.n_bytes)
     return table.join(F.broadcast(keys) if is_small else keys.distinct(), keys.columns, "left_semi")
 

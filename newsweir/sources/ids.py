@@ -5,7 +5,6 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsweir.sources.articles import ArticleTable
@@ -31,7 +30,7 @@ class StoredIds:
         self.covered = ParquetTable(spark, f"{folder}/files", StructType.fromDDL("file string"))
 
     def catch_up(self, months: Collection[date | None] | None = None) -> None:
-        """Add the ids of the article files that are not covered yet; only ``months`` are searched for them, if given."""
+        """Add the ids of the article files that are not covered yet; look only under ``months``, if given."""
         spark = self.articles.spark
         listed = spark.createDataFrame(pa.table({"file": pa.array(self.articles.list_files(months), pa.string())}))
         new = listed.join(self.covered.read(), "file", "left_anti").toArrow()

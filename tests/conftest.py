@@ -18,6 +18,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Jobs this small end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # This zone skips midnight once a year, which exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -16,7 +16,8 @@ def test_peers_have_exact_similarities_that_add_up_to_nearly_the_best(spark, sam
         for name in values_of(row, "organization_names"):
             lists[name].append(values_of(row, "theme_codes"))
     uses = {name: Counter(theme for themes in own for theme in themes) for name, own in lists.items() if len(own) >= 10}
-    profiles = np.array([[own[theme] * np.log(len(rows) / n) for theme, n in n_themed.items()] for own in uses.values()])
+    rarities = np.log([len(rows) / n for n in n_themed.values()])
+    profiles = np.array([[own[theme] for theme in n_themed] for own in uses.values()]) * rarities
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
     cosines, names = profiles @ profiles.T - np.eye(len(uses)), list(uses)
 
