@@ -30,7 +30,7 @@ def find_exact_copies(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES, report:
     Texts are equal if they differ only in white space; null, empty and blank texts are one group. Of equal texts the
     longest original stays, then the smallest id, a null id last. Repeated rows each count towards ``group_size`` and
     get the same answer. ``prefix_bytes`` changes the work, never the result. The columns ``report`` are computed from
-    ``docs`` and only passed along.
+    ``docs`` and only passed along. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     reported = F.struct("doc_id", *report).alias("reported")
     texts = docs.select(identity("doc_id"), reported, normalised_text().cast("binary").alias("content"))

@@ -46,7 +46,7 @@ def nearest_codes(
 
     Both tables are ``(id, code)`` with binary codes; shorter ones count as padded with zeros. Ties go to the smaller
     id, and a query that is among the codes finds itself. Rows with a null id or code take no part, and repeated rows
-    count once.
+    count once. Other columns are ignored, and without queries or codes there are no rows.
     """
     queries, codes = (rows.select("id", "code").dropna().distinct() for rows in (queries, codes))
     # Of rows with the same code, only the k smallest ids can ever be an answer.

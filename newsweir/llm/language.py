@@ -52,7 +52,8 @@ def identify_languages(
     Evidence that is null is left out. A text without letters (null and empty ones too) or in none of the model's
     languages is ``und``. Such documents, and those below ``min_confidence``, are not ``kept``. Ties go to the first
     language by name, and repeated rows get the same answer. ``prior_strength`` is the number of documents at which a
-    group's own counts weigh as much as its parent's.
+    group's own counts weigh as much as its parent's. Texts of any length count whole, other columns are ignored, and no
+    rows give none.
     """
     return _identify(docs, pages, model, min_confidence, prior_strength).drop("row_id")
 

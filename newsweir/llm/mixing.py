@@ -92,7 +92,7 @@ def plan_mix(
     No document is drawn more than ``max_epochs`` times; what a source cannot supply goes to the others by weight. Null
     is a source like any other, and a source without a weight is not drawn. Nor is a text without words, null included.
     Rows that share id and source are one document of their joint size, and are drawn together. The plan depends only on
-    the rows and the parameters.
+    the rows and the parameters. No text is cut, however long; other columns are ignored, and no rows give an empty mix.
     """
     sizes = docs.select("doc_id", "source", word_count(whole_text()).alias("size"))
     sizes = materialize(sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))

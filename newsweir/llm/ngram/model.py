@@ -81,6 +81,7 @@ class NgramModel:
         ``score`` is the log10 probability of the whole text and its end, and ``base_score`` that under additively
         smoothed word counts. A null or empty text is its end alone. Ids may be null or repeated: each row is counted
         and scored by itself. A model without training texts knows only the unknown word, and gives every text 0.
+        No texts give no rows.
         """
         if texts.vocabulary is not self.vocabulary:
             raise ValueError("Encode the texts by the model's own vocabulary.")

@@ -33,7 +33,7 @@ def pack_pieces(
     Offsets run from 0 without gaps. The certificate follows: the piece's ``partition``, that one's ``n_sequences`` and
     its ``lower_bound``. Columns of these names are replaced and all others kept. Repeated rows are placed separately,
     and pieces of equal ``length`` in the order of the input. A null length counts as 0; one that no sequence can hold
-    is refused.
+    is refused. No rows give none.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     key = F.monotonically_increasing_id().alias("key")

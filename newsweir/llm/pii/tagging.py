@@ -37,7 +37,8 @@ def find_personal_data(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, by_rule) of each row of ``docs``, by kind and then by start.
 
     Positions are code points and the end is excluded. Every span of the rules stays; the network adds those that touch
-    none of them. A null or empty text has no spans. Each row is read alone, so ids may be null or repeated.
+    none of them. A null or empty text has no spans. Each row is read alone, so ids may be null or repeated. Texts of
+    any length are read whole, other columns are ignored, and no rows give none.
     """
     measure = partial(_all_spans, network=network)
     return map_texts(docs.select("doc_id", "text"), measure, "spans", from_arrow_type(_FOUND).simpleString())

@@ -64,7 +64,8 @@ def score_quality(docs: DataFrame, pages: DataFrame, labels: DataFrame, threshol
     """Co-train on ``docs`` (doc_id, text, source, lang), their ``pages`` and ``labels``, and score every row.
 
     A null text is an empty one, and a document without a page has only its source and language as metadata. Repeated
-    rows get the same score. Without any label all scores are 0.5, and a score equal to the threshold is kept.
+    rows get the same score. Without any label all scores are 0.5, and a score equal to the threshold is kept. Texts of
+    any length count whole, other columns are ignored, and no rows give none.
     """
     features = labelled_views(docs, pages, labels)
     return co_train(features).score(features, threshold)

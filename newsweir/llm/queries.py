@@ -1,5 +1,7 @@
 """Each operator applied, with production parameters, to the whole of its table in a corpus folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +101,20 @@ def ngram_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out, train_tokens = ~F.col("trains"), F.lit(model.vocabulary.counts.n_tokens).cast("long")
     scores = model.score(texts).withColumns({"held_out": held_out, "train_tokens": train_tokens})
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    query.__name__: query
+    for query in (
+        quality_cotraining,
+        simhash_near_dedup,
+        language_id,
+        personal_data,
+        warc_round_trip,
+        hamming_top_k,
+        best_fit_packing,
+        source_mixing,
+        exact_dedup,
+        ngram_scoring,
+    )
+}

@@ -129,7 +129,8 @@ def find_near_copies(
 
     Fingerprints within ``max_distance`` bits are linked, and a component is named after its smallest id. Null, empty
     and blank texts have the fingerprint 0 and link like any other. Repeated rows get the same answer. A row without an
-    id takes part, but names no component.
+    id takes part, but names no component. Texts of any length count whole, other columns are ignored, and no rows give
+    none.
     """
     return group_fingerprints(fingerprint_documents(docs, shingle_words), max_distance)
 

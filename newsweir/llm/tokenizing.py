@@ -95,7 +95,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_lengt
 
     A document is its ids followed by ``end_id``, so a null or empty text is one token. Only one of more than
     ``max_length`` tokens is cut, into full pieces and a rest. Each row is a document, whether its id is null or
-    repeated. The tokenizer's file is read here and travels with the job.
+    repeated. Other columns are ignored, and no rows give none. The tokenizer's file travels with the job.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 

@@ -37,7 +37,8 @@ def write_archives(
     An archive is one gzip stream of about ``archive_bytes``; only those returned count, since a lost task may leave
     others. The payload is the html in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``, the
     largest ``page_id`` is the response and the others revisit it; a null id is the smallest, and a repeated row is
-    written again as what it was. A page without a URL is addressed as ``urn:page:<id>``.
+    written again as what it was. A page without a URL is addressed as ``urn:page:<id>``. A payload of any length is
+    written whole, other columns are ignored, and no rows give no archive.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     page = F.struct("page_id", F.make_valid_utf8("url").alias("url")).alias("page")

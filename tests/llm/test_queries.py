@@ -1,7 +1,6 @@
 """The queries and the pipeline, from a corpus folder to their results."""
 
 import hashlib
-import inspect
 import re
 import zlib
 from collections import Counter
@@ -14,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from newsweir.llm import expected, queries
+from newsweir.llm.__main__ import main
 from newsweir.llm.pii.rules import KINDS, match_rules
 from newsweir.llm.recipe import TOKENIZER
 from newsweir.llm.tokenizing import tokenizer_file
@@ -22,11 +22,7 @@ from tests.building import read_rows
 from tests.comparing import Result, assert_same_rows
 from tests.llm.building import ODD_ROWS, documents, prose, with_clashing_columns
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-} | {"pipeline": corpus_pipeline.run}
+QUERIES = queries.QUERIES | {"pipeline": corpus_pipeline.run}
 
 
 def run_all(spark, folder):
@@ -78,6 +74,11 @@ def test_exact_copies_are_as_stated(result_of, stated):
     assert_same_rows(result_of("exact_dedup").rows, stated(expected.EXACT_COPIES))
 
 
+def test_the_command_writes_the_result_of_a_query(spark, gappy_corpus, result_of, tmp_path):
+    main(["hamming_top_k", "--data", gappy_corpus, "--output", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), result_of("hamming_top_k").rows)
+
+
 def test_fingerprints_are_sixteen_hex_digits(result_of):
     assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in result_of("simhash_near_dedup").rows)
 
