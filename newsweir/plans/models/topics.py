@@ -1,6 +1,7 @@
 """Latent topics behind the themes, by expectation maximization over every article and every theme."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,14 @@ def learn_topics(articles: DataFrame, n_topics: int = 12, n_iterations: int = 12
     """
     lists = spread(articles.select("gkg_record_id", distinct_values("theme_codes").alias("themes")), "gkg_record_id")
     lists = materialize(lists.withColumn("n", F.size("themes")))
-    uses = lists.select("gkg_record_id", "n", F.explode("themes").alias("theme"))
     lot = f"pmod(xxhash64({seed:d}, gkg_record_id), {n_topics})"
-    topics = _Topics.counted(uses.withColumn("shares", _per_topic(n_topics, f"double({lot} = {{0}})")), n_topics)
+    at_random = _per_topic(n_topics, f"double({lot} = {{0}})")
+    topics = _Topics.counted(_uses(lists.withColumn("shares", at_random)), n_topics)
     for _ in range(n_iterations):
-        topics = _Topics.counted(topics.share_out(uses), n_topics)
+        topics = _Topics.counted(topics.share_out(lists), n_topics)
 
     themeless = lists.where(F.col("n") == 0).drop("themes")
-    shared = topics.share_out(uses).unionByName(themeless, allowMissingColumns=True)
+    shared = topics.share_out(lists).unionByName(themeless, allowMissingColumns=True)
     mixes = shared.groupBy("gkg_record_id", "n").agg(vector_sum("shares", n_topics).alias("mix"))
     return mixes.select("*", F.posexplode_outer("mix").alias("topic", "count")).select(
         "gkg_record_id",
@@ -50,6 +51,10 @@ def theme_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_topics(Snapshot(spark, data_dir).articles())
 
 
+def _uses(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("theme", F.explode("themes")).drop("themes")
+
+
 def _per_topic(n_topics: int, term: str) -> Column:
     """A list of ``term`` for each topic, whose number stands for ``{0}``. Unlike a lambda, this is compiled."""
     return F.expr(f"array({', '.join(term.format(topic) for topic in range(n_topics))})")
@@ -69,8 +74,8 @@ class _Topics:
         themes = uses.groupBy("theme").agg(vector_sum("shares", n_topics).alias("counts"), F.count("*").alias("n_uses"))
         return cls(*materialize_sized(themes, vector_sum("counts", n_topics)))
 
-    def share_out(self, uses: DataFrame) -> DataFrame:
-        """Add each topic's share in each use: how well it explains the theme, times how well the whole article."""
+    def share_out(self, lists: DataFrame) -> DataFrame:
+        """Each use of a theme with the topics' ``shares``: how well each explains it, times how well its article."""
         n_topics = len(self.totals)
 
         def normalised(rows: DataFrame, name: str, term: str) -> DataFrame:
@@ -81,13 +86,13 @@ class _Topics:
         smoothed_totals = F.lit([n + self.size.n_rows * _THEME_PRIOR for n in self.totals])
         chances = F.zip_with("counts", smoothed_totals, lambda n, n_all: (n + _THEME_PRIOR) / n_all).alias("chances")
         lookup = self.themes.select("theme", "n_uses", chances)
-        lookup = lookup.withColumn("logs", F.transform("chances", lambda chance: F.log(chance)))
-        rated = join_lookup(uses, lookup, ["theme"], weight="n_uses", max_bytes=2 * self.size.n_bytes)
+        logs = lookup.withColumn("logs", F.transform("chances", lambda chance: F.log(chance))).drop("chances")
+        look_up = partial(join_lookup, keys=["theme"], weight="n_uses", max_bytes=self.size.n_bytes)
 
-        fits = rated.groupBy("gkg_record_id").agg(vector_sum("logs", n_topics).alias("logs"))
+        fits = look_up(_uses(lists), logs).groupBy("gkg_record_id").agg(vector_sum("logs", n_topics).alias("logs"))
         fits = normalised(fits.withColumn("best", F.array_max("logs")), "fits", "exp(logs[{0}] - best)")
-        joined = rated.join(fits.select("gkg_record_id", "fits"), "gkg_record_id")
-        return normalised(joined, "shares", f"chances[{{0}}] * (n * fits[{{0}}] + {_TOPIC_PRIOR}D)")
+        rated = look_up(_uses(lists.join(fits.select("gkg_record_id", "fits"), "gkg_record_id")), lookup)
+        return normalised(rated, "shares", f"chances[{{0}}] * (n * fits[{{0}}] + {_TOPIC_PRIOR}D)")
 
     def labels(self) -> list[str]:
         """Each topic's heaviest themes."""
