@@ -10,6 +10,7 @@ import numpy as np
 
 from newsweir.llm.arrays import boundaries
 
+_MAX_WIDTH = 56
 # For each byte, the places of its set bits from the lowest.
 _SET_BITS = np.array([sorted(range(8), key=lambda bit: -(byte >> bit & 1)) for byte in range(256)], np.uint8)
 
@@ -18,7 +19,7 @@ def encode(values: np.ndarray) -> np.ndarray:
     """64-bit words: the count and the width of the low bits, then the low bits, then the high bits."""
     values, count = values.astype(np.uint64), len(values)
     last = int(values[-1]) if count else 0
-    width = max((last // max(count, 1)).bit_length() - 1, 0)
+    width = min(max((last // max(count, 1)).bit_length() - 1, 0), _MAX_WIDTH)
     places = np.arange(count, dtype=np.uint64)
 
     low, (word, shift) = np.zeros(_n_low_words(count, width), np.uint64), np.divmod(places * width, 64)
@@ -53,7 +54,9 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray):
         self.count, self.width = words[:2].tolist()
-        self.low, high = np.split(words[2:], [_n_low_words(self.count, self.width)])
+        low, high = np.split(words[2:], [_n_low_words(self.count, self.width)])
+        # A word starts at every byte, so that one read gets any number's low bits.
+        self.low = np.ndarray(low.nbytes - 7, "<i8", low, strides=1)
         self.high = high.view(np.uint8)
 
     @cached_property
@@ -66,9 +69,7 @@ class EliasFano:
 
     def _remainders(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.width
-        word, shift = bits >> 6, (bits & 63).view(np.uint64)
-        joined = self.low[word] >> shift | self.low[word + 1] << 1 << 63 - shift
-        return joined.view(np.int64) & (1 << self.width) - 1
+        return self.low[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._select_one(places) - places) << self.width | self._remainders(places)

@@ -62,7 +62,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class EncodedTexts:
-    """``blocks`` has a row per ``block`` of texts: their ``doc_ids``, ``trains``, ``n_tokens`` and ``tokens``."""
+    """``blocks`` has a row per ``block`` of texts: their ``doc_ids``, ``trains``, ``n_tokens`` and ``tokens``.
+
+    ``tokens`` is two packed rows: the block's distinct word ids, ascending, and each token's place among them.
+    """
 
     blocks: DataFrame
     vocabulary: Vocabulary
@@ -73,7 +76,8 @@ def encode_texts(
 ) -> EncodedTexts:
     """Encode ``docs`` (doc_id, text) by ``vocabulary``, or by a new one from the rows for which ``trains`` is true.
 
-    Tokens are a text's words, with A to Z in lower case, and then one end; a null text has only that.
+    Tokens are a text's words, with A to Z in lower case, and then one end; a null text has only that. A text of any
+    length lies whole in one block, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(F.lit(trains), F.lit(False)).alias("trains"))
@@ -82,9 +86,8 @@ def encode_texts(
         local = materialize(_local_blocks(texts, block_bytes))
         vocabulary = vocabulary or _rank_words(local, words_folder)
         entries = local.select("block", F.posexplode("words").alias("entry", "word"))
-        word_ids = entries.join(vocabulary.words, "word").drop("word").groupBy("block")
+        word_ids = materialize(entries.join(vocabulary.words, "word").drop("word")).groupBy("block")
         blocks = local.drop("words", "counts")
-        blocks = blocks.toDF(*blocks.columns)
         blocks.groupBy("block").cogroup(word_ids).applyInArrow(_renumber, blocks.schema).write.parquet(blocks_folder)
     return EncodedTexts(spark.read.schema(blocks.schema).parquet(blocks_folder), vocabulary)
 
@@ -132,6 +135,9 @@ def _rank_words(local: DataFrame, folder: str) -> Vocabulary:
 
 def _renumber(block: pa.Table, known: pa.Table) -> pa.Table:
     entries = unpack(block["tokens"][0].as_py())
-    word_ids = np.full(entries.max() + 1, NO_WORD)
+    # One entry more than is used, so that NO_WORD always has a place.
+    word_ids = np.full(entries.max() + 2, NO_WORD)
     word_ids[known["entry"].to_numpy()] = known["word_id"].to_numpy()
-    return block.set_column(block.column_names.index("tokens"), block.field("tokens"), [[pack(word_ids[entries])]])
+    word_ids, places = np.unique(word_ids, return_inverse=True)
+    tokens = pack(word_ids[None], ascending=True) + pack(places[entries])
+    return block.set_column(block.column_names.index("tokens"), block.field("tokens"), [[tokens]])

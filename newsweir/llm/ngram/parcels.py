@@ -41,18 +41,40 @@ def unpack(parts: list[bytes]) -> np.ndarray:
     return np.stack(rows)
 
 
+class _Keys:
+    """One number per column of a matrix, which sorts as the column does."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.keys, self._steps = np.zeros(matrix.shape[1], np.int64), []
+        for row in matrix:
+            width, replaced = int(row.max(initial=0)).bit_length(), None
+            if int(self.keys.max(initial=0)).bit_length() + width > 63:
+                replaced, self.keys = np.unique(self.keys, return_inverse=True)
+            self.keys <<= width
+            self.keys |= row
+            self._steps.append((width, replaced))
+
+    def columns(self, keys: np.ndarray) -> np.ndarray:
+        matrix = np.empty((len(self._steps), len(keys)), np.int64)
+        for row, (width, replaced) in zip(matrix[::-1], self._steps[::-1]):
+            np.bitwise_and(keys, (1 << width) - 1, out=row)
+            keys = keys >> width if replaced is None else replaced[keys >> width]
+        return matrix
+
+
+def count_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in ascending order, and how often each occurs."""
+    coded = _Keys(matrix)
+    coded.keys.sort()
+    firsts = np.flatnonzero(changes(coded.keys))
+    return coded.columns(coded.keys[firsts]), np.diff(firsts, append=len(coded.keys))
+
+
 def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in ascending order, and the place among them of each original one."""
-    keys = np.zeros(matrix.shape[1], np.int64)
-    for row in matrix:
-        base = int(row.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + row
-    order = np.argsort(keys)
-    is_first, places = changes(keys[order]), np.empty_like(order)
-    places[order] = np.cumsum(is_first) - 1
-    return matrix[:, order[is_first]], places
+    coded = _Keys(matrix)
+    keys, places = np.unique(coded.keys, return_inverse=True)
+    return coded.columns(keys), places
 
 
 def by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from newsweir.llm.arrays import changes, portions, run_sums
 from newsweir.llm.ngram.encoding import WordCounts
-from newsweir.llm.ngram.parcels import by_shard, distinct_columns, pack, unpack
+from newsweir.llm.ngram.parcels import by_shard, count_columns, distinct_columns, pack, unpack
 from newsweir.llm.ngram.trie import NO_WORD, PROBABILITY, Trie, build_levels, map_arrays, quantise, save_arrays
 
 # What the baseline adds to the count of every word, an unknown one included.
@@ -40,19 +40,24 @@ class _Block(NamedTuple):
     doc_ids: pa.Array
     trains: np.ndarray
     n_tokens: np.ndarray
-    tokens: np.ndarray
+    word_ids: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Block"]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             trains, n_tokens = (row[name].values.to_numpy(zero_copy_only=False) for name in ("trains", "n_tokens"))
-            yield cls(row["block"].as_py(), row["doc_ids"].values, trains, n_tokens, unpack(row["tokens"].as_py())[0])
+            word_ids, places = (unpack([part])[0] for part in row["tokens"].as_py())
+            yield cls(row["block"].as_py(), row["doc_ids"].values, trains, n_tokens, word_ids, places)
 
     def grams(self, order: int) -> np.ndarray:
-        """The n-gram whose second word each token is. A text follows an end, and no n-gram goes past its own."""
-        grams = np.stack([np.roll(self.tokens, 1 - place) for place in range(order)])
-        for place in range(2, order):
-            grams[place:, (np.cumsum(self.n_tokens) + 1 - place) % len(self.tokens)] = NO_WORD
+        """The n-gram whose second word each token is, as places in ``word_ids``, which sort faster than ids.
+
+        A text follows an end, and no n-gram goes past its own.
+        """
+        grams = np.stack([np.roll(self.places, 1 - at) for at in range(order)])
+        for at in range(2, order):
+            grams[at:, (np.cumsum(self.n_tokens) + 1 - at) % len(self.places)] = self.word_ids.searchsorted(NO_WORD)
         return grams
 
 
@@ -78,13 +83,13 @@ class Shards:
 
     def _addressed(self, part: str, block: int, keys: np.ndarray) -> pa.RecordBatch:
         homes = self._homes(part, keys).items()
-        return _parcels([(part, shard, block, len(own), pack(keys[:, own], ascending=True)) for shard, own in homes])
+        return _parcels([(part, shard, block, len(own), pack(keys.take(own, axis=1), True)) for shard, own in homes])
 
     def count_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send the distinct n-grams of each block's training texts to their shards, with their counts."""
         for block in _Block.each(batches):
-            grams, places = distinct_columns(block.grams(self.order)[:, block.trains.repeat(block.n_tokens)])
-            yield self._addressed("grams", block.number, np.vstack([grams, np.bincount(places)]))
+            grams, counts = count_columns(block.grams(self.order).compress(block.trains.repeat(block.n_tokens), axis=1))
+            yield self._addressed("grams", block.number, np.vstack([block.word_ids[grams], counts]))
 
     def write_trie(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write a shard's trie, and tell each word's shard how many distinct words follow and precede it here.
@@ -133,16 +138,12 @@ class Shards:
         save_arrays(self._path("words", shard), [table])
         yield _parcels([])
 
-    def _questions(self, block: _Block) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """Per part of the model: the block's distinct keys, and which of them belongs to each token."""
-        yield "words", *distinct_columns(block.tokens[None])
-        yield "grams", *distinct_columns(block.grams(self.order))
-
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send the distinct words and n-grams of each block to their shards."""
         for block in _Block.each(batches):
-            for part, keys, _ in self._questions(block):
-                yield self._addressed(part, block.number, keys)
+            grams, _ = count_columns(block.grams(self.order))
+            yield self._addressed("words", block.number, block.word_ids[None])
+            yield self._addressed("grams", block.number, block.word_ids[grams])
 
     def _open(self, part: str, shard: int) -> Callable[[np.ndarray], np.ndarray]:
         """A function that gives the bytes which a shard holds for some keys."""
@@ -164,11 +165,13 @@ class Shards:
     def score_block(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """Score the texts of one block from all the replies to it."""
         (block,), answers, codes = _Block.each(blocks.to_batches()), answers.sort_by("shard"), []
-        for part, keys, places in self._questions(block):
+        grams, gram_of_token = distinct_columns(block.grams(self.order))
+        questions = {"words": (block.word_ids[None], block.places), "grams": (block.word_ids[grams], gram_of_token)}
+        for part, (keys, places) in questions.items():
             arrived = _opened(answers.filter(pc.equal(answers["part"], part)))
             in_order = np.empty(arrived.shape, np.uint8)
             in_order[:, np.concatenate(list(self._homes(part, keys).values()))] = arrived
-            codes += list(in_order[:, places])
+            codes += list(in_order.take(places, axis=1))
 
         # The codes alternate between probability and backoff, from single words up. Those of a pair lie with its second
         # word, as do those of the longer n-grams that begin with it.
@@ -177,15 +180,15 @@ class Shards:
             backoff = np.roll(codes[2 * length - 3], max(length - 2, 1))
             chances = PROBABILITY[np.roll(codes[2 * length - 2], length - 2)] + PROBABILITY[backoff] * chances
 
-        counts = self.counts.of(block.tokens)
+        counts = self.counts.of(block.word_ids)
         base = (counts + BASE_PSEUDO_COUNT) / (self.counts.n_tokens + BASE_PSEUDO_COUNT * (self.counts.n_distinct + 1))
         return pa.table(
             {
                 "doc_id": block.doc_ids,
                 "trains": block.trains,
                 "n_tokens": block.n_tokens,
-                "n_known": run_sums(counts > 0, block.n_tokens, np.int64),
-                "base_score": run_sums(np.log10(base), block.n_tokens),
+                "n_known": run_sums((counts > 0)[block.places], block.n_tokens, np.int64),
+                "base_score": run_sums(np.log10(base)[block.places], block.n_tokens),
                 "score": run_sums(np.log10(chances), block.n_tokens),
             }
         )

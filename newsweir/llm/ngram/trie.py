@@ -58,7 +58,7 @@ def build_levels(
     levels, parents, parent_counts = [], np.zeros(len(counts), np.int64), np.ones(1)
     for depth in range(len(grams)):
         is_word = grams[depth] != NO_WORD
-        grams, counts, parents = grams[:, is_word], counts[is_word], parents[is_word]
+        grams, counts, parents = grams.compress(is_word, axis=1), counts[is_word], parents[is_word]
         is_first = changes(parents, grams[depth])
         words, parent_of, nodes = grams[depth][is_first], parents[is_first], np.cumsum(is_first) - 1
         n_children = np.bincount(parent_of, minlength=len(parent_counts))
@@ -86,8 +86,10 @@ class _Level(NamedTuple):
         """The node of each word after its context, or -1. Equal neighbours are searched once."""
         is_first = changes(contexts, words)
         contexts, words = contexts[is_first], words[is_first]
-        start, end = self.pointers[contexts], self.pointers[contexts + 1]
-        places, is_exact = self.words.successors(self.words[start] + words)
+        is_new_context = changes(contexts)
+        start, end = self.pointers[contexts[is_new_context]], self.pointers[contexts[is_new_context] + 1]
+        start, end, base = np.stack([start, end, self.words[start]]).take(np.cumsum(is_new_context) - 1, axis=1)
+        places, is_exact = self.words.successors(base + words)
         return np.where(is_exact & (start < places) & (places <= end), places - 1, -1)[np.cumsum(is_first) - 1]
 
 
