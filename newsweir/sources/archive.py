@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsweir.functions.building import constant
+from newsweir.session import shuffle_tasks
 from newsweir.sources import schemas
 from newsweir.sources.table import ParquetTable, conform, empty_frame
 
@@ -26,7 +27,10 @@ class FeedArchive:
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         """Replace the days for which ``rows`` has any, and leave all others alone. Repeating it doubles nothing."""
         filing, seen = f"f{uuid.uuid4().hex}", Observation()
-        by_day = conform(rows, schemas.FEED).hint("rebalance", "ingest_date").withColumn("filing", F.lit(filing))
+        # Even ranges give every task some quiet days, or a part of a busy one.
+        order = "ingest_date", F.hash(*schemas.RAW_COLUMNS)
+        by_day = conform(rows, schemas.FEED).repartitionByRange(shuffle_tasks(self.spark), *order)
+        by_day = by_day.withColumn("filing", F.lit(filing))
         by_day = by_day.observe(seen, F.collect_set(F.col("ingest_date").cast("string")).alias("days"))
         by_day.write.parquet(self.path, mode="append", partitionBy=["ingest_date", "filing"])
 
