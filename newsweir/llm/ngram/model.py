@@ -27,18 +27,19 @@ ORDER = 3
 DISCOUNT = 0.9
 TOKENS_PER_SHARD = 1 << 20
 
+_LOOKUPS_PER_TASK = 1 << 21
 _PARCEL = from_arrow_schema(PARCEL)
 
 Receiver = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _deliver(parcels: DataFrame, receive: Receiver) -> DataFrame:
+def _deliver(parcels: DataFrame, receive: Receiver, *apart_by: str) -> DataFrame:
     """Stream the parcels of each part of each shard through ``receive``, which sends parcels on."""
 
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from receive(batches)
 
-    return parcels.groupBy("part", "shard").applyInArrow(streamed, _PARCEL)
+    return parcels.groupBy("part", "shard", *apart_by).applyInArrow(streamed, _PARCEL)
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,11 @@ class NgramModel:
         if texts.vocabulary is not self.vocabulary:
             raise ValueError("Encode the texts by the model's own vocabulary.")
         shards = self.shards
+        # Any task can map a shard, so one that a hot pair of words makes busy answers in as many as its parcels need.
+        n_tasks = F.ceil(F.col("size") * shards.n_shards / _LOOKUPS_PER_TASK)
+        asked = texts.blocks.mapInArrow(shards.ask, _PARCEL).withColumn("salt", F.pmod(F.xxhash64("block"), n_tasks))
         with freeing_shuffles(texts.blocks.sparkSession):
-            answers = materialize(_deliver(texts.blocks.mapInArrow(shards.ask, _PARCEL), shards.answer))
+            answers = materialize(_deliver(asked, shards.answer, "salt"))
         schema = (
             f"doc_id {texts.blocks.schema['doc_ids'].dataType.elementType.simpleString()}, trains boolean,"
             " n_tokens long, n_known long, base_score double, score double"

@@ -98,7 +98,8 @@ def test_the_chances_of_all_words_add_up_to_one(context):
 
 
 @pytest.mark.parametrize(("order", "tokens_per_shard"), [(2, 10**6), (3, 300), (4, 4000)])
-def test_scores_equal_those_of_plain_dictionaries(spark, order, tokens_per_shard):
+def test_scores_equal_those_of_plain_dictionaries(spark, monkeypatch, order, tokens_per_shard):
+    monkeypatch.setattr("newsweir.llm.ngram.model._LOOKUPS_PER_TASK", 500)
     docs = with_clashing_columns(documents(spark, ROWS))
     texts = encode_texts(docs, F.col("doc_id") % 4 != 0, block_bytes=5000)
     found = NgramModel.fit(texts, order, tokens_per_shard=tokens_per_shard).score(texts).collect()
