@@ -19,7 +19,7 @@ from newsweir.llm.ngram.trie import NO_WORD
 from newsweir.llm.rows import with_random_offsets
 from newsweir.llm.texts import in_slices, split_words, whole_text
 from newsweir.operators.joins import join_lookup
-from newsweir.scratch import materialize, new_folder, tidy
+from newsweir.scratch import materialize, materialize_with, new_folder, tidy
 
 BLOCK_BYTES = 8 << 20
 
@@ -68,6 +68,7 @@ class EncodedTexts:
     """
 
     blocks: DataFrame
+    n_blocks: int
     vocabulary: Vocabulary
 
 
@@ -83,13 +84,13 @@ def encode_texts(
     texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(F.lit(trains), F.lit(False)).alias("trains"))
     words_folder, blocks_folder = new_folder(spark, "vocabulary"), new_folder(spark, "tokens")
     with freeing_shuffles(spark), tidy():
-        local = materialize(_local_blocks(texts, block_bytes))
+        local, n_blocks = materialize_with(_local_blocks(texts, block_bytes), F.count("*"))
         vocabulary = vocabulary or _rank_words(local, words_folder)
         entries = local.select("block", F.posexplode("words").alias("entry", "word"))
         word_ids = materialize(entries.join(vocabulary.words, "word").drop("word")).groupBy("block")
         blocks = local.drop("words", "counts")
         blocks.groupBy("block").cogroup(word_ids).applyInArrow(_renumber, blocks.schema).write.parquet(blocks_folder)
-    return EncodedTexts(spark.read.schema(blocks.schema).parquet(blocks_folder), vocabulary)
+    return EncodedTexts(spark.read.schema(blocks.schema).parquet(blocks_folder), n_blocks, vocabulary)
 
 
 def _local_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

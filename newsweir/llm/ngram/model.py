@@ -5,6 +5,10 @@
 Every n-gram of the training texts is kept. The model grows with them, so it is sharded by the first two words of an
 n-gram, which spreads even the commonest word over all shards. No task ever maps more than one shard: a block of texts
 sends its distinct n-grams to the shards, and gets a few bytes back for each.
+
+Among millions of shards, a block would have hardly one n-gram for each. They then form districts, about as many as a
+district has shards. A block sends one parcel per district to a relay, which merges those of many blocks and sends one
+per shard. That costs a second shuffle, keeps parcels large enough to compress, and changes no score.
 """
 
 import math
@@ -26,6 +30,7 @@ from newsweir.scratch import materialize, materialize_with, new_folder
 ORDER = 3
 DISCOUNT = 0.9
 TOKENS_PER_SHARD = 1 << 20
+SHARDS_WITHOUT_RELAYS = 1 << 13
 
 _LOOKUPS_PER_TASK = 1 << 21
 _PARCEL = from_arrow_schema(PARCEL)
@@ -42,6 +47,30 @@ def _deliver(parcels: DataFrame, receive: Receiver, *apart_by: str) -> DataFrame
     return parcels.groupBy("part", "shard", *apart_by).applyInArrow(streamed, _PARCEL)
 
 
+def _salted(parcels: DataFrame, n_senders: int) -> DataFrame:
+    """Add a ``salt`` that parts the parcels for one address into as many tasks as their sizes need."""
+    n_tasks = F.ceil(F.col("size") * n_senders / _LOOKUPS_PER_TASK)
+    return parcels.withColumn("salt", F.pmod(F.xxhash64("block"), n_tasks))
+
+
+def _to_shards(parcels: DataFrame, n_senders: int, shards: Shards) -> DataFrame:
+    """Turn parcels for districts into parcels for shards."""
+    return parcels if shards.district_size == 1 else _deliver(_salted(parcels, n_senders), shards.pass_on, "salt")
+
+
+def _answers(asked: DataFrame, n_blocks: int, shards: Shards) -> DataFrame:
+    """A reply to each parcel of the blocks. Any task can map a shard, so a busy one answers in many."""
+    if shards.district_size == 1:
+        return _deliver(_salted(asked, n_blocks), shards.answer, "salt")
+    # A relay takes in about as much as a block sends out.
+    relays_per_district = math.ceil(n_blocks * shards.district_size / shards.n_shards)
+    answers = _deliver(_salted(_to_shards(asked, n_blocks, shards), relays_per_district), shards.answer, "salt")
+    answers = answers.withColumn("district", F.floor(F.col("shard") / shards.district_size))
+    relays = _salted(asked, n_blocks).groupBy("part", "shard", "salt")
+    paired = relays.cogroup(answers.groupBy("part", "district", "block"))
+    return paired.applyInArrow(lambda merged, replies: shards.pass_back(merged, replies), _PARCEL)
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """The words that the model knows, and its files."""
@@ -57,13 +86,15 @@ class NgramModel:
         discount: float = DISCOUNT,
         tokens_per_shard: int = TOKENS_PER_SHARD,
         folder: str | None = None,
+        shards_without_relays: int = SHARDS_WITHOUT_RELAYS,
     ) -> "NgramModel":
         """Count the training texts and write the shards, by default to a working folder. Sharding changes no score."""
         if order < 2 or not 0 < discount < 1:
             raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
         spark, counts = texts.blocks.sparkSession, texts.vocabulary.counts
         n_shards = max(math.ceil(counts.n_tokens / tokens_per_shard), 1)
-        shards = Shards(folder or new_folder(spark, "ngrams"), order, discount, n_shards, counts)
+        district_size = 1 if n_shards <= shards_without_relays else math.isqrt(n_shards)
+        shards = Shards(folder or new_folder(spark, "ngrams"), order, discount, n_shards, district_size, counts)
 
         def to_all(parcels: DataFrame, part: str, receive: Receiver) -> DataFrame:
             """Every shard also gets an empty parcel, so that each writes its file."""
@@ -71,8 +102,10 @@ class NgramModel:
             return _deliver(parcels.unionByName(empty, allowMissingColumns=True), receive)
 
         with freeing_shuffles(spark):
-            counted = texts.blocks.mapInArrow(shards.count_grams, _PARCEL)
-            tallies, n_pairs = materialize_with(to_all(counted, "grams", shards.write_trie), total("size"))
+            counted = _to_shards(texts.blocks.mapInArrow(shards.count_grams, _PARCEL), texts.n_blocks, shards)
+            pairs = F.when(F.col("part") == "pairs", F.col("size"))
+            told, n_pairs = materialize_with(to_all(counted, "grams", shards.write_trie), total(pairs))
+            tallies = _to_shards(told.where(F.col("part") == "words"), n_shards, shards)
             to_all(tallies, "words", partial(shards.write_words, n_pairs=n_pairs)).count()
         return cls(texts.vocabulary, shards)
 
@@ -87,11 +120,8 @@ class NgramModel:
         if texts.vocabulary is not self.vocabulary:
             raise ValueError("Encode the texts by the model's own vocabulary.")
         shards = self.shards
-        # Any task can map a shard, so one that a hot pair of words makes busy answers in as many as its parcels need.
-        n_tasks = F.ceil(F.col("size") * shards.n_shards / _LOOKUPS_PER_TASK)
-        asked = texts.blocks.mapInArrow(shards.ask, _PARCEL).withColumn("salt", F.pmod(F.xxhash64("block"), n_tasks))
         with freeing_shuffles(texts.blocks.sparkSession):
-            answers = materialize(_deliver(asked, shards.answer, "salt"))
+            answers = materialize(_answers(texts.blocks.mapInArrow(shards.ask, _PARCEL), texts.n_blocks, shards))
         schema = (
             f"doc_id {texts.blocks.schema['doc_ids'].dataType.elementType.simpleString()}, trains boolean,"
             " n_tokens long, n_known long, base_score double, score double"

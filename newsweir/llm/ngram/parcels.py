@@ -77,6 +77,12 @@ def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.columns(keys), places
 
 
+def sum_columns(matrix: np.ndarray, n_keys: int) -> np.ndarray:
+    """Merge the columns that agree in their first ``n_keys`` rows, in ascending order, and add up their other rows."""
+    keys, places = distinct_columns(matrix[:n_keys])
+    return np.vstack([keys, *(np.bincount(places, row).astype(np.int64) for row in matrix[n_keys:])])
+
+
 def by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:
     """The places that belong to each shard, in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")

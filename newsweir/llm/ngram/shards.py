@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 
 from newsweir.llm.arrays import changes, portions, run_sums
 from newsweir.llm.ngram.encoding import WordCounts
-from newsweir.llm.ngram.parcels import by_shard, count_columns, distinct_columns, pack, unpack
+from newsweir.llm.ngram.parcels import by_shard, count_columns, distinct_columns, pack, sum_columns, unpack
 from newsweir.llm.ngram.trie import NO_WORD, PROBABILITY, Trie, build_levels, map_arrays, quantise, save_arrays
 
 # What the baseline adds to the count of every word, an unknown one included.
 BASE_PSEUDO_COUNT = 0.1
 
-# A parcel goes to, or comes from, the part "grams" or "words" of a shard.
+# A parcel goes to, or comes from, the part "grams" or "words" of a shard or of a district. Its "block" is its sender.
 _ADDRESS = {"part": pa.string(), "shard": pa.int64(), "block": pa.int64()}
 PARCEL = pa.schema(_ADDRESS | {"size": pa.int64(), "numbers": pa.list_(pa.binary())})
 
@@ -33,6 +33,13 @@ def _opened(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.hstack([unpack(numbers.as_py()) for numbers in parcels["numbers"]])
 
 
+def _replies(asked: pa.RecordBatch | pa.Table, found: np.ndarray) -> pa.RecordBatch:
+    """Cut what was found into a reply per parcel. A reply has no keys: it keeps the order of its question."""
+    addresses = zip(*(asked[name].to_pylist() for name in _ADDRESS))
+    shares = np.hsplit(found, np.cumsum(asked["size"].to_numpy()))
+    return _parcels([(*address, own.shape[1], pack(own)) for address, own in zip(addresses, shares)])
+
+
 class _Block(NamedTuple):
     """One block of encoded texts."""
 
@@ -63,28 +70,53 @@ class _Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """The files in ``folder``: per shard a trie of n-grams, and a table of every ``n_shards``-th single word."""
+    """The files in ``folder``: per shard a trie of n-grams, and a table of every ``n_shards``-th single word.
+
+    Parcels are addressed to districts of ``district_size`` shards. Unless that is 1, relays pass them on.
+    """
 
     folder: str
     order: int
     discount: float
     n_shards: int
+    district_size: int
     counts: WordCounts
 
     def _path(self, part: str, shard: int) -> str:
         return f"{self.folder}/{part}/{shard}.arrow"
 
-    def _homes(self, part: str, keys: np.ndarray) -> dict[int, np.ndarray]:
-        """Which columns of ``keys`` belong to each shard."""
+    def _homes(self, part: str, keys: np.ndarray, at_relay: bool) -> dict[int, np.ndarray]:
+        """Which columns of ``keys`` belong to each district or, at a relay, to each shard."""
+        width = 1 if at_relay else self.district_size
         if part == "words":
-            return by_shard(keys[0] % self.n_shards)
+            return by_shard(keys[0] % self.n_shards // width)
         first, second = keys[:2].view(np.uint64)
-        return by_shard(((first * _HASH_MULTIPLIER ^ second) * _HASH_MULTIPLIER >> 32) % self.n_shards)
+        return by_shard(((first * _HASH_MULTIPLIER ^ second) * _HASH_MULTIPLIER >> 32) % self.n_shards // width)
 
-    def _addressed(self, part: str, block: int, keys: np.ndarray) -> pa.RecordBatch:
-        homes = self._homes(part, keys).items()
+    def _addressed(self, part: str, block: int, keys: np.ndarray, at_relay: bool = False) -> pa.RecordBatch:
+        homes = self._homes(part, keys, at_relay).items()
         return _parcels([(part, shard, block, len(own), pack(keys.take(own, axis=1), True)) for shard, own in homes])
 
+    def _gathered(self, part: str, keys: np.ndarray, answers: pa.Table, at_relay: bool = False) -> np.ndarray:
+        """The bytes of each key, from the replies to all parcels that the keys were sent in."""
+        arrived = _opened(answers.filter(pc.equal(answers["part"], part)).sort_by("shard"))
+        in_order = np.empty(arrived.shape, np.uint8)
+        in_order[:, np.concatenate(list(self._homes(part, keys, at_relay).values()))] = arrived
+        return in_order
+
+    def pass_on(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """As a relay, merge a district's parcels of one ``salt`` and send each of its shards a single one."""
+        parcels = pa.Table.from_batches(batches)
+        part, relay = parcels["part"][0].as_py(), parcels["salt"][0].as_py()
+        merged = sum_columns(_opened(parcels), self.order if part == "grams" else 1)
+        yield self._addressed(part, relay, merged, at_relay=True)
+
+    def pass_back(self, asked: pa.Table, answers: pa.Table) -> pa.Table:
+        """As a relay, reply to the parcels that it merged, from the shards' replies to it."""
+        keys, places = distinct_columns(_opened(asked))
+        found = self._gathered(asked["part"][0].as_py(), keys, answers, at_relay=True)
+        return pa.Table.from_batches([_replies(asked, found.take(places, axis=1))])
+
     def count_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send the distinct n-grams of each block's training texts to their shards, with their counts."""
         for block in _Block.each(batches):
@@ -94,14 +126,13 @@ class Shards:
     def write_trie(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write a shard's trie, and tell each word's shard how many distinct words follow and precede it here.
 
-        The sizes of those parcels add up to the shard's distinct pairs of words.
+        One more parcel, of the part "pairs", has only a size: the shard's number of distinct pairs of words.
         """
 
         def merged(parts: list[np.ndarray]) -> np.ndarray:
             counted = np.hstack(parts)
             parts.clear()
-            grams, places = distinct_columns(counted[:-1])
-            return np.vstack([grams, np.bincount(places, counted[-1]).astype(np.int64)])
+            return sum_columns(counted, self.order)
 
         parts, room = [np.empty((self.order + 1, 0), np.int64)], _UNMERGED_GRAMS
         for batch in batches:
@@ -118,8 +149,8 @@ class Shards:
         pairs = counted[:2, changes(*counted[:2])]
         words, places = np.unique(pairs, return_inverse=True)
         tallies = np.vstack([words, *(np.bincount(row, minlength=len(words)) for row in places.reshape(pairs.shape))])
-        homes = self._homes("words", tallies).items()
-        yield _parcels([("words", to, shard, tallies[1, own].sum(), pack(tallies[:, own], True)) for to, own in homes])
+        yield self._addressed("words", shard, tallies)
+        yield _parcels([("pairs", shard, shard, pairs.shape[1], None)])
 
     def write_words(self, batches: Iterator[pa.RecordBatch], n_pairs: int) -> Iterator[pa.RecordBatch]:
         """Write a shard's single words. The unknown word counts as having followed one word."""
@@ -153,25 +184,20 @@ class Shards:
         return lambda words: np.stack([codes[words[0] // self.n_shards] for codes in arrays[0].values()])
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reply to the parcels for one part of one shard. A reply has no keys: it keeps the order of its question."""
+        """Reply to the parcels for one part of one shard."""
         for batch in batches:
             part, shard = batch["part"][0].as_py(), batch["shard"][0].as_py()
             look_up, sizes = self._open(part, shard), batch["size"].to_numpy()
             for some in portions(sizes, _LOOKUPS_AT_ONCE):
-                found = look_up(_opened(batch[some]))
-                replies = zip(batch["block"][some].to_pylist(), np.hsplit(found, np.cumsum(sizes[some])))
-                yield _parcels([(part, shard, block, own.shape[1], pack(own)) for block, own in replies])
+                yield _replies(batch[some], look_up(_opened(batch[some])))
 
     def score_block(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """Score the texts of one block from all the replies to it."""
-        (block,), answers, codes = _Block.each(blocks.to_batches()), answers.sort_by("shard"), []
+        (block,), codes = _Block.each(blocks.to_batches()), []
         grams, gram_of_token = distinct_columns(block.grams(self.order))
         questions = {"words": (block.word_ids[None], block.places), "grams": (block.word_ids[grams], gram_of_token)}
         for part, (keys, places) in questions.items():
-            arrived = _opened(answers.filter(pc.equal(answers["part"], part)))
-            in_order = np.empty(arrived.shape, np.uint8)
-            in_order[:, np.concatenate(list(self._homes(part, keys).values()))] = arrived
-            codes += list(in_order.take(places, axis=1))
+            codes += list(self._gathered(part, keys, answers).take(places, axis=1))
 
         # The codes alternate between probability and backoff, from single words up. Those of a pair lie with its second
         # word, as do those of the longer n-grams that begin with it.

@@ -14,6 +14,7 @@ from newsweir.llm.ngram.elias_fano import EliasFano, encode
 from newsweir.llm.ngram.encoding import encode_texts
 from newsweir.llm.ngram.model import DISCOUNT, NgramModel
 from newsweir.llm.ngram.parcels import distinct_columns, pack, unpack
+from newsweir.llm.ngram.shards import Shards
 from newsweir.llm.ngram.trie import PROBABILITY, map_arrays, quantise, save_arrays
 from tests.llm.building import ODD_ROWS, ascii_lower, documents, prose, with_clashing_columns, words_of
 
@@ -108,6 +109,32 @@ def test_scores_equal_those_of_plain_dictionaries(spark, monkeypatch, order, tok
     assert {row.doc_id: row.score for row in found} == pytest.approx({row[0]: plain.score(row[1]) for row in ROWS})
 
 
+@pytest.mark.parametrize(("order", "tokens_per_shard"), [(2, 1500), (3, 300)])
+def test_relays_change_no_score(spark, monkeypatch, order, tokens_per_shard):
+    monkeypatch.setattr("newsweir.llm.ngram.model._LOOKUPS_PER_TASK", 200)
+    texts = encode_texts(documents(spark, ROWS), F.col("doc_id") % 4 != 0, block_bytes=5000)
+    model = NgramModel.fit(texts, order, tokens_per_shard=tokens_per_shard, shards_without_relays=1)
+    found = model.score(texts).collect()
+    plain = PlainModel([text for doc_id, text, *_ in ROWS if doc_id is not None and doc_id % 4], order)
+    assert model.shards.district_size > 1 and len(found) == len(ROWS)
+    assert {row.doc_id: row.score for row in found} == pytest.approx({row[0]: plain.score(row[1]) for row in ROWS})
+
+
+def test_a_model_of_one_shard_answers_a_larger_corpus_in_many_groups(spark, monkeypatch):
+    model = NgramModel.fit(encode_texts(documents(spark, [(0, prose(0, 100))])))
+    others = encode_texts(documents(spark, [(n, prose(n, 200)) for n in range(50)]), False, model.vocabulary, 500)
+    n_groups, answer = spark.sparkContext.accumulator(0), Shards.answer
+
+    def counting(shards, batches):
+        n_groups.add(1)
+        return answer(shards, batches)
+
+    monkeypatch.setattr("newsweir.llm.ngram.model._LOOKUPS_PER_TASK", 1000)
+    monkeypatch.setattr(Shards, "answer", counting)
+    assert model.score(others).count() == 50
+    assert model.shards.n_shards == 1 and n_groups.value >= 10
+
+
 def test_other_texts_are_scored_by_the_vocabulary_of_the_model(spark):
     model = NgramModel.fit(encode_texts(documents(spark, [(n, "the cat sat on the mat") for n in range(5)])))
     others = documents(spark, [(1, "The cat sat on the mat"), (2, "mat the on sat cat the"), (3, "a b c d e f")])
