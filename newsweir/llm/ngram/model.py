@@ -16,15 +16,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsweir.functions.aggregates import total
-from newsweir.llm.ngram.encoding import EncodedTexts, Vocabulary
+from newsweir.llm.ngram.encoding import EncodedTexts, Vocabulary, WordCounts
 from newsweir.llm.ngram.parcels import freeing_shuffles
 from newsweir.llm.ngram.shards import PARCEL, Shards
+from newsweir.llm.ngram.trie import map_arrays, save_arrays
 from newsweir.scratch import materialize, materialize_with, new_folder
 
 ORDER = 3
@@ -34,6 +36,9 @@ SHARDS_WITHOUT_RELAYS = 1 << 13
 
 _LOOKUPS_PER_TASK = 1 << 21
 _PARCEL = from_arrow_schema(PARCEL)
+_VOCABULARY_TABLE = "vocabulary"
+_SETTINGS_FILE = "settings.arrow"
+_SETTINGS = ("order", "discount", "n_shards", "district_size")
 
 Receiver = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -88,13 +93,18 @@ class NgramModel:
         folder: str | None = None,
         shards_without_relays: int = SHARDS_WITHOUT_RELAYS,
     ) -> "NgramModel":
-        """Count the training texts and write the shards, by default to a working folder. Sharding changes no score."""
+        """Count the training texts and write the shards, by default to a working folder. Sharding changes no score.
+
+        A model in a ``folder`` of its own can be opened again by :meth:`load`. One that holds a model is refused.
+        """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
         spark, counts = texts.blocks.sparkSession, texts.vocabulary.counts
         n_shards = max(math.ceil(counts.n_tokens / tokens_per_shard), 1)
         district_size = 1 if n_shards <= shards_without_relays else math.isqrt(n_shards)
         shards = Shards(folder or new_folder(spark, "ngrams"), order, discount, n_shards, district_size, counts)
+        if folder:
+            texts.vocabulary.words.write.parquet(f"{folder}/{_VOCABULARY_TABLE}")
 
         def to_all(parcels: DataFrame, part: str, receive: Receiver) -> DataFrame:
             """Every shard also gets an empty parcel, so that each writes its file."""
@@ -107,8 +117,20 @@ class NgramModel:
             told, n_pairs = materialize_with(to_all(counted, "grams", shards.write_trie), total(pairs))
             tallies = _to_shards(told.where(F.col("part") == "words"), n_shards, shards)
             to_all(tallies, "words", partial(shards.write_words, n_pairs=n_pairs)).count()
+        if folder:
+            # Written last, so that a model whose fit was cut short cannot be loaded.
+            settings = {name: np.array([getattr(shards, name)]) for name in _SETTINGS}
+            save_arrays(f"{folder}/{_SETTINGS_FILE}", [settings | vars(counts)])
         return cls(texts.vocabulary, shards)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
+        """The model that was fitted into ``folder``. It needs none of that run's working tables."""
+        (saved,) = map_arrays(f"{folder}/{_SETTINGS_FILE}")
+        counts = WordCounts(saved["counts"], saved["n_words"])
+        shards = Shards(folder, counts=counts, **{name: saved[name].item() for name in _SETTINGS})
+        return cls(Vocabulary(spark.read.parquet(f"{folder}/{_VOCABULARY_TABLE}"), counts), shards)
+
     def score(self, texts: EncodedTexts) -> DataFrame:
         """Per row of the texts: ``doc_id``, ``trains``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from newsweir.llm.ngram.elias_fano import EliasFano, encode
@@ -16,6 +17,7 @@ from newsweir.llm.ngram.model import DISCOUNT, NgramModel
 from newsweir.llm.ngram.parcels import distinct_columns, pack, unpack
 from newsweir.llm.ngram.shards import Shards
 from newsweir.llm.ngram.trie import PROBABILITY, map_arrays, quantise, save_arrays
+from newsweir.scratch import tidy
 from tests.llm.building import ODD_ROWS, ascii_lower, documents, prose, with_clashing_columns, words_of
 
 END = ""
@@ -143,6 +145,18 @@ def test_other_texts_are_scored_by_the_vocabulary_of_the_model(spark):
     assert found[0].score > found[1].score and found[0].base_score == pytest.approx(found[1].base_score)
 
 
+def test_a_model_outlives_the_run_that_fitted_it_and_is_never_overwritten(spark, tmp_path):
+    folder, training = f"{tmp_path}/model", [(n, prose(n, 100)) for n in range(10)]
+    with tidy():
+        texts = encode_texts(documents(spark, training))
+        NgramModel.fit(texts, order=4, tokens_per_shard=300, folder=folder)
+        with pytest.raises(AnalysisException, match="already exists"):
+            NgramModel.fit(texts, order=2, folder=folder)
+    model, plain = NgramModel.load(spark, folder), PlainModel([text for _, text in training], 4)
+    found = model.score(encode_texts(documents(spark, ROWS), False, model.vocabulary)).collect()
+    assert {row.doc_id: row.score for row in found} == pytest.approx({row[0]: plain.score(row[1]) for row in ROWS})
+
+
 def test_a_model_without_training_texts_scores_zero(spark):
     texts = encode_texts(documents(spark, [(1, "some words"), (2, None)]), trains=False)
     assert sorted(NgramModel.fit(texts).score(texts).collect()) == [(1, False, 3, 0, 0, 0), (2, False, 1, 0, 0, 0)]
