@@ -4,12 +4,14 @@ Both directions advance in one array, and sequences are the last axis, so every
 Gates use the hard sigmoid and states the softsign, which cost a fraction of their exponential kin.
 """
 
+import io
 import string
 from typing import NamedTuple
 
 import numpy as np
 
 from newsweir.llm.pii.crf import N_TAGS, OUTSIDE, loss_and_gradients
+from newsweir.llm.storage import create_file, open_file
 
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 12
@@ -58,6 +60,19 @@ class Network(NamedTuple):
         )
         return cls(*(values.astype(np.float32) for values in parameters))
 
+    @classmethod
+    def load(cls, path: str) -> "Network":
+        """The network that :meth:`save` wrote."""
+        with open_file(path) as file:
+            return cls(**np.load(io.BytesIO(file.read())))
+
+    def save(self, path: str) -> None:
+        """Write the parameters as an ``.npz`` file, so that later corpora are tagged alike and without training."""
+        content = io.BytesIO()
+        np.savez(content, **self._asdict())
+        with create_file(path) as file:
+            file.write(content.getvalue())
+
     def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Scores (position, tag, sequence) for symbols (position, sequence). ``trace`` gets the state of each step."""
         (length, n_sequences), size = symbols.shape, self.output.shape[2]

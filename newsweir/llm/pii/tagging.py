@@ -1,4 +1,4 @@
-"""Finding personal data in whole texts.
+"""Finding and masking personal data in whole texts.
 
 The network reads every character, in overlapping windows, and each window is decoded. Where neighbouring windows mark
 anything they are reconciled: every position takes its scores from the window in which it has the most context, and the
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from newsweir.llm.arrays import boundaries, changes, owners, ranges
@@ -44,6 +45,32 @@ def find_personal_data(docs: DataFrame, network: Network) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), measure, "spans", from_arrow_type(_FOUND).simpleString())
 
 
+def mask_personal_data(docs: DataFrame, network: Network, placeholder: str = "<{kind}>") -> DataFrame:
+    """The rows of ``docs``, with each span of :func:`find_personal_data` replaced by the ``placeholder`` of its kind.
+
+    Spans that overlap become one placeholder, that of the first and then the longest. A null text stays null and an
+    empty one empty. Texts of any length are read whole and never shuffled. Repeated rows and all other columns stay as
+    they are, a stated length too, and no rows give none.
+    """
+
+    def masked(texts: pa.Array) -> pa.Array:
+        found = zip(texts.to_pylist(), _all_spans(texts, network).to_pylist())
+        return pa.array([_replaced(text, spans, placeholder) for text, spans in found], pa.string())
+
+    emptied = F.struct("*").withField("text", F.when(F.isnotnull("text"), "")).alias("row")
+    rows = map_texts(docs.select(emptied, "text"), masked, "masked", "string")
+    return rows.select(F.col("row").withField("text", F.concat("row.text", "masked")).alias("row")).select("row.*")
+
+
+def _replaced(text: str, spans: list[dict], placeholder: str) -> str:
+    parts, reached = [], 0
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if span["start"] >= reached:
+            parts += [text[reached : span["start"]], placeholder.format(kind=span["kind"])]
+        reached = max(reached, span["end"])
+    return "".join([*parts, text[reached:]])
+
+
 def _all_spans(column: pa.Array, network: Network) -> pa.Array:
     texts, found = column.to_pylist(), []
     for text, tagged in zip(texts, tag_texts(texts, network)):

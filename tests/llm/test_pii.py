@@ -13,7 +13,7 @@ import pytest
 from newsweir.llm.pii import crf
 from newsweir.llm.pii.network import Network
 from newsweir.llm.pii.rules import KINDS, Span, match_rules
-from newsweir.llm.pii.tagging import STRIDE, find_personal_data, tag_texts
+from newsweir.llm.pii.tagging import STRIDE, find_personal_data, mask_personal_data, tag_texts
 from newsweir.llm.pii.training import train_tagger
 from newsweir.scratch import tidy
 from tests.llm.building import ODD_ROWS, documents, prose, with_clashing_columns
@@ -120,3 +120,20 @@ def test_the_network_adds_to_the_rules_on_odd_rows(spark, network):
         (1, "card", MISTYPED_CARD, False),
         (1, "card", CARD, True),
     ]
+
+
+def test_masking_replaces_every_span_and_nothing_else(spark, network):
+    sentence = prose(0, 30_000) + " é😀 {} and the ea {} or {} and {} the end"
+    text = sentence.format(MISTYPED_CARD, "thing@mail.example.org", "192.0.2.1", "+192.168.2.100")
+    masked = sentence.format("<card>", "<email>", "<ip>", "<phone>")
+    docs, wanted = (with_clashing_columns(documents(spark, [*ODD_ROWS, (1, last)])) for last in (text, masked))
+    found = mask_personal_data(docs, network)
+    assert (found.dtypes, found.collect()) == (docs.dtypes, wanted.collect())
+    assert mask_personal_data(documents(spark, []), network).collect() == []
+
+
+def test_a_saved_network_tags_as_before(network, tmp_path):
+    network.save(f"{tmp_path}/tagger.npz")
+    loaded, (text, _) = Network.load(f"{tmp_path}/tagger.npz"), labelled_text(1000)
+    assert all(map(np.array_equal, loaded, network))
+    assert tag_texts([text], loaded) == tag_texts([text], network) != [[]]
