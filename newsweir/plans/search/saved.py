@@ -36,7 +36,7 @@ def _anchors() -> dict[str, tuple[Column, Column]]:
         "person": (F.col("any_persons"), F.col("person_names")),
         "organization": (F.col("any_organizations"), F.col("organization_names")),
         "outlet": (alone(F.col("wanted_outlet")), F.array("media_outlet")),
-        "theme": (alone(F.array_max("all_themes")), F.col("theme_codes")),
+        "theme": (alone(F.col("anchor_theme")), F.col("theme_codes")),
         "country": (alone(F.col("country_code")), F.col("countries")),
         "month": (months, F.array(month_of(F.col("published_at")).cast("string"))),
         "everything": (text_array([""]), text_array([""])),
@@ -66,11 +66,26 @@ def _is_first_meeting() -> Column:
     return F.col("anchor") == F.coalesce(F.array_min(shared), "anchor")
 
 
-def match_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
-    """One row per search and article that meets all its conditions. A null field or empty list sets none."""
+def with_anchor_theme(searches: DataFrame, theme_counts: DataFrame | None) -> DataFrame:
+    """Add the ``anchor_theme``: the rarest of ``all_themes``, an uncounted one first; without counts, the last."""
+    if theme_counts is None:
+        return searches.withColumn("anchor_theme", F.array_max("all_themes"))
+    demanded = searches.select("all_themes", F.explode("all_themes").alias("theme"))
+    counted = demanded.join(theme_counts.select("theme", "n_articles"), "theme", "left")
+    rarest = F.min(F.struct("n_articles", "theme"))["theme"].alias("anchor_theme")
+    return searches.join(counted.groupBy("all_themes").agg(rarest), "all_themes", "left")
+
+
+def match_searches(articles: DataFrame, searches: DataFrame, theme_counts: DataFrame | None = None) -> DataFrame:
+    """One row per search and article that meets all its conditions. A null field or empty list sets none.
+
+    ``theme_counts`` (theme, n_articles), such as an earlier report on theme frequency, lets fewer articles be tested
+    against a search for several themes. Counts that are out of date change the work, never the result.
+    """
     anchors = _anchors()
     cleaned = {name: F.array_except(name, text_array([None])) for name in _SEARCH_LISTS}
     searches = searches.withColumns({name: F.when(F.size(values) > 0, values) for name, values in cleaned.items()})
+    searches = with_anchor_theme(searches, theme_counts)
     options = [F.when(values.isNotNull(), keyed_by_kind({kind: values})) for kind, (values, _) in anchors.items()]
     filed = _under_anchors(searches.withColumnRenamed("media_outlet", "wanted_outlet"), F.coalesce(*options))
 
