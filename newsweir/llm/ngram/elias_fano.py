@@ -38,15 +38,16 @@ def _n_low_words(count: int, width: int) -> int:
 
 
 class _Selector:
-    """Finds the n-th set bit of a bit vector."""
+    """Finds the n-th set bit of a bit vector in constant time, by a directory of the byte that holds each."""
 
     def __init__(self, octets: np.ndarray):
-        self.octets = octets
-        self.before = boundaries(np.bitwise_count(octets))
+        self.octets, n_set = octets, np.bitwise_count(octets)
+        self.before = boundaries(n_set)
+        self.holders = np.arange(len(octets), dtype=np.min_scalar_type(len(octets))).repeat(n_set)
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.before, ranks, side="right") - 1
-        return 8 * at + _SET_BITS[self.octets[at], ranks - self.before[at]]
+        at = self.holders.take(ranks).astype(np.intp)
+        return 8 * at + _SET_BITS.take(8 * self.octets.take(at).astype(np.intp) + ranks - self.before.take(at))
 
 
 class EliasFano:
@@ -81,11 +82,10 @@ class EliasFano:
         first = np.where(buckets > 0, self._select_zero(earlier) - earlier, 0)
         end = self._select_zero(buckets) - buckets
 
-        limit, searching = end.copy(), np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + limit[searching]) >> 1
-            is_before = self._remainders(middle) < remainders[searching]
-            first[searching[is_before]] = middle[is_before] + 1
-            limit[searching[~is_before]] = middle[~is_before]
-            searching = searching[first[searching] < limit[searching]]
+        # Steps of falling powers of two pass over the smaller numbers of each bucket.
+        for bit in reversed(range(int((end - first).max(initial=0)).bit_length())):
+            searching = np.flatnonzero(end - first >= 1 << bit)
+            reached = first.take(searching)
+            is_before = self._remainders(reached + ((1 << bit) - 1)) < remainders.take(searching)
+            first[searching] = reached + (is_before << bit)
         return first, (first < end) & (self._remainders(first) == remainders)

@@ -24,7 +24,7 @@ def pack(matrix: np.ndarray, ascending: bool = False) -> list[bytes]:
         numbers = np.ascontiguousarray(np.diff(row, prepend=0) if as_gaps else row, "<i8")
         n_bytes = max(-(-int(numbers.max(initial=0)).bit_length() // 8), 1)
         stream = compressor.compressobj(n_bytes * len(numbers))
-        planes = numbers.view(np.uint8).reshape(-1, 8).T[:n_bytes]
+        planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T[:n_bytes])
         blocks = [stream.compress(plane.tobytes()) + stream.flush(_END_OF_BLOCK) for plane in planes]
         parts.append(b"".join([bytes([n_bytes, as_gaps]), *blocks, stream.flush()]))
     return parts

@@ -21,6 +21,7 @@ _ADDRESS = {"part": pa.string(), "shard": pa.int64(), "block": pa.int64()}
 PARCEL = pa.schema(_ADDRESS | {"size": pa.int64(), "numbers": pa.list_(pa.binary())})
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_QUESTIONS_MERGED = 1 << 19
 _LOOKUPS_AT_ONCE = 1 << 15
 _UNMERGED_GRAMS = 1 << 20
 
@@ -184,12 +185,14 @@ class Shards:
         return lambda words: np.stack([codes[words[0] // self.n_shards] for codes in arrays[0].values()])
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reply to the parcels for one part of one shard."""
+        """Reply to the parcels for one part of one shard. What many ask is looked up once, in the shard's order."""
         for batch in batches:
             part, shard = batch["part"][0].as_py(), batch["shard"][0].as_py()
             look_up, sizes = self._open(part, shard), batch["size"].to_numpy()
-            for some in portions(sizes, _LOOKUPS_AT_ONCE):
-                yield _replies(batch[some], look_up(_opened(batch[some])))
+            for some in portions(sizes, _QUESTIONS_MERGED):
+                keys, places = distinct_columns(_opened(batch[some]))
+                runs = np.hsplit(keys, range(_LOOKUPS_AT_ONCE, keys.shape[1], _LOOKUPS_AT_ONCE))
+                yield _replies(batch[some], np.hstack([look_up(run) for run in runs]).take(places, axis=1))
 
     def score_block(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """Score the texts of one block from all the replies to it."""
