@@ -2,18 +2,18 @@
 
 An organization first meets the leading organizations of its heaviest themes. It then meets the acquaintances of its
 acquaintances, for as long as that finds better ones (nearest-neighbour descent: Dong, Charikar and Li, 2011). Every
-similarity is the exact cosine of two whole profiles.
+similarity is the exact cosine of two whole profiles. During the search, organizations and themes go by numbers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.aggregates import total
-from newsweir.operators.joins import join_lookup, spread, with_group_stats
+from newsweir.operators.joins import join_lookup, with_group_stats
 from newsweir.operators.mentions import count_values, value_rows
 from newsweir.operators.ranking import first_per_group
-from newsweir.operators.sizes import Size, materialize_sized
-from newsweir.scratch import materialize_with
+from newsweir.operators.vectors import SparseVectors
+from newsweir.scratch import materialize, materialize_with
 from newsweir.sources.snapshot import Snapshot
 
 _HEAVIEST_THEMES = 5
@@ -27,16 +27,17 @@ def find_peers(articles: DataFrame, n_peers: int = 5, min_articles: int = 10) ->
 
     A profile weighs each theme by the organization's articles with it, times the log of its rarity in the store.
     """
-    profiles, size = materialize_sized(_unit_profiles(articles, min_articles))
+    covered = _numbered(count_values(articles, "organization_names", "name", min_articles), "organization")
+    profiles = materialize(_unit_profiles(articles, covered))
     n_kept, by_similarity = 2 * n_peers, [F.desc("similarity"), "peer"]
+    vectors = SparseVectors.of(profiles.select("organization", "theme", "weight"), pairs_per_vector=(2 * n_kept) ** 2)
     candidates, reached = _first_acquaintances(profiles, n_kept), None
     while True:
-        compared = _compared(candidates, profiles, size)
+        compared = _compared(candidates, vectors)
         nearest = first_per_group(compared, ["organization"], by_similarity, n_kept, "peer_rank")
         nearest, similarities = materialize_with(nearest, total("similarity"))
         if reached is not None and similarities <= (1 + _TOLERANCE) * reached:
-            best = nearest.where(F.col("peer_rank") <= n_peers)
-            return best.select("organization", "peer_rank", "peer", "similarity", "n_articles")
+            return _named(nearest.where(F.col("peer_rank") <= n_peers), covered)
         admirers = first_per_group(nearest, ["peer"], [F.desc("similarity"), "organization"], n_kept, "rank")
         known = nearest.select(_PAIR).union(admirers.select(_PAIR[::-1]))
         introduced = known.toDF("organization", "via").join(known.toDF("via", "peer"), "via")
@@ -48,36 +49,46 @@ def organization_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_peers(Snapshot(spark, data_dir).articles())
 
 
-def _unit_profiles(articles: DataFrame, min_articles: int) -> DataFrame:
+def _numbered(names: DataFrame, number: str) -> DataFrame:
+    """Give each ``name`` a ``number``. Numbers sort as the names do, so ties fall the same way on any cluster."""
+    return materialize(names.orderBy("name").withColumn(number, F.monotonically_increasing_id()))
+
+
+def _named(best: DataFrame, covered: DataFrame) -> DataFrame:
+    """Ranked pairs with names in place of their numbers, and the organization's ``n_articles``."""
+    best = join_lookup(best, covered, ["organization"])
+    best = join_lookup(best, covered.select("organization", "name").toDF("peer", "peer_name"), ["peer"])
+    organization, peer = F.col("name").alias("organization"), F.col("peer_name").alias("peer")
+    return best.select(organization, "peer_rank", peer, "similarity", "n_articles")
+
+
+def _unit_profiles(articles: DataFrame, covered: DataFrame) -> DataFrame:
     """Rows ``(organization, n_articles, theme, weight)``; each organization's weights are a vector of length 1."""
-    covered = count_values(articles, "organization_names", "organization", min_articles)
-    mentions = value_rows(articles, "organization_names", "organization", "theme_codes")
-    mentions = join_lookup(mentions, covered, ["organization"], weight="n_articles")
-    uses = value_rows(mentions, "theme_codes", "theme", "organization", "n_articles")
-    themes = count_values(articles, "theme_codes", "theme").toDF("theme", "n_themed")
+    mentions = value_rows(articles, "organization_names", "name", "theme_codes")
+    mentions = join_lookup(mentions, covered, ["name"], weight="n_articles")
+    uses = value_rows(mentions, "theme_codes", "name", "organization", "n_articles")
+    themes = count_values(articles, "theme_codes", "name").toDF("name", "n_themed")
     themes = themes.withColumn("rarity", F.log(articles.agg(F.count("*")).scalar() / F.col("n_themed")))
-    rated = join_lookup(uses.groupBy(uses.columns).count(), themes.where("rarity > 0"), ["theme"], weight="n_themed")
-    weight = F.col("count") * F.col("rarity")
+    themes = _numbered(themes.where("rarity > 0"), "theme")
+    rated = join_lookup(uses.groupBy(uses.columns).count(), themes, ["name"], weight="n_themed")
+    rated = rated.select("organization", "n_articles", "theme", (F.col("count") * F.col("rarity")).alias("weight"))
+    weight = F.col("weight")
     measured = with_group_stats(rated, ["organization"], squares=F.sum(weight * weight))
-    return measured.select(*uses.columns, (weight / F.sqrt("squares")).alias("weight"))
+    return measured.withColumn("weight", weight / F.sqrt("squares")).drop("squares")
 
 
 def _first_acquaintances(profiles: DataFrame, n_leaders: int) -> DataFrame:
     """Pairs to start from. All also meet the most covered organizations, so that none ends with too few peers."""
     heaviest = first_per_group(profiles, ["organization"], [F.desc("weight"), "theme"], _HEAVIEST_THEMES, "rank")
-    # No theme is empty, so this stands for one that every organization has.
-    everyone = heaviest.where("rank = 1").withColumns({"theme": F.lit(""), "weight": F.col("n_articles")})
+    # No theme has a negative number, so this stands for one that every organization has.
+    everyone = heaviest.where("rank = 1").withColumns({"theme": F.lit(-1), "weight": F.col("n_articles")})
     offered = profiles.unionByName(everyone.drop("rank"))
     leaders = first_per_group(offered, ["theme"], [F.desc("weight"), "organization"], n_leaders, "rank")
     leaders = leaders.select("theme", F.col("organization").alias("peer"))
     return join_lookup(heaviest.unionByName(everyone), leaders, ["theme"]).select(_PAIR)
 
 
-def _compared(pairs: DataFrame, profiles: DataFrame, size: Size) -> DataFrame:
-    """Each distinct pair with its ``similarity`` and the organization's ``n_articles``."""
-    pairs = spread(pairs.where(F.col("organization") != F.col("peer")), "organization").distinct()
-    own = join_lookup(pairs, profiles, ["organization"], max_bytes=size.n_bytes)
-    peers = profiles.select(F.col("organization").alias("peer"), "theme", F.col("weight").alias("peer_weight"))
-    both = join_lookup(own, peers, ["peer", "theme"], "left", max_bytes=size.n_bytes)
-    cosine = F.least(total(F.col("weight") * F.col("peer_weight")), F.lit(1.0))
-    return both.groupBy(*_PAIR, "n_articles").agg(cosine.alias("similarity"))
+def _compared(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
+    """Each distinct pair of two organizations with its ``similarity``."""
+    cosines = vectors.dot_products(pairs.where(F.col("organization") != F.col("peer"))).toDF(*_PAIR, "similarity")
+    return cosines.withColumn("similarity", F.least("similarity", F.lit(1.0)))

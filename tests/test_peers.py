@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from newsweir.operators.vectors import SparseVectors
 from newsweir.plans.organizations.peers import find_peers, organization_peers
-from tests.building import article, articles_of, read_rows, values_of
+from tests.building import article, articles_of, frame, read_rows, values_of
+from tests.shuffles import shuffled
 
 
 def test_peers_have_exact_similarities_that_add_up_to_nearly_the_best(spark, sample_dir):
@@ -33,3 +35,25 @@ def test_strangers_are_peers_too_but_an_organization_without_a_telling_theme_has
     rows = [article(name, organization_names=[name], theme_codes=own) for name, own in themes.items()]
     found = find_peers(articles_of(spark, *rows), min_articles=1).collect()
     assert sorted(found) == [("Club", 1, "Mine", 0, 1), ("Mine", 1, "Club", 0, 1)]
+
+
+def test_profiles_too_large_to_broadcast_are_not_shuffled_once_per_pair(spark, as_if_huge, tmp_path):
+    n_organizations, n_themes, random = 40, 200, np.random.default_rng(0)
+    lists = [[f"T{theme}" for theme in random.choice(1000, n_themes, replace=False)] for _ in range(n_organizations)]
+    rows = [article(n, organization_names=[f"Firm {n}"], theme_codes=themes) for n, themes in enumerate(lists)]
+    with shuffled(spark, tmp_path) as written:
+        found = find_peers(articles_of(spark, *rows), min_articles=1).collect()
+    assert len(found) == 5 * n_organizations
+    assert 0 < written["rows"] < 15 * n_organizations * n_themes
+
+
+def test_each_distinct_pair_gets_its_dot_product_when_vectors_fill_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("newsweir.operators.vectors._ENTRIES_PER_BLOCK", 20)
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(30, 30)) * (random.random((30, 30)) < 0.2) + np.eye(30)
+    entries = [(owner, axis, matrix[owner, axis]) for owner, axis in np.argwhere(matrix).tolist()]
+    pairs = [*map(tuple, random.integers(30, size=(200, 2)).tolist()), *[(owner, 0) for owner in range(30)] * 2]
+    vectors = SparseVectors.of(frame(spark, "owner long, axis long, weight double", entries), pairs_per_vector=10)
+    found = sorted(vectors.dot_products(frame(spark, "a long, b long", pairs)).collect())
+    assert vectors.n_blocks >= len(entries) / 20
+    assert found == [(a, b, pytest.approx(matrix[a] @ matrix[b])) for a, b in sorted(set(pairs))]
