@@ -1,22 +1,21 @@
 """Latent topics behind the themes, by expectation maximization over every article and every theme."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.aggregates import vector_sum
+from newsweir.functions.aggregates import total, vector_sum
 from newsweir.functions.lists import distinct_values, text_array
-from newsweir.operators.joins import join_lookup, spread
+from newsweir.operators.joins import join_lookup
 from newsweir.operators.ranking import first_per_group
 from newsweir.operators.sizes import Size, materialize_sized
-from newsweir.scratch import materialize
+from newsweir.plans.models.topic_batches import TOPIC_PRIOR, Batches
+from newsweir.scratch import materialize_with
 from newsweir.sources.snapshot import Snapshot
 
 _THEMES_PER_LABEL = 5
-# The Dirichlet priors: what is added to each topic's count in an article, and to each theme's count in a topic.
-_TOPIC_PRIOR = 0.1
+# A Dirichlet prior: what is added to each theme's count in a topic.
 _THEME_PRIOR = 0.05
 
 
@@ -26,22 +25,23 @@ def learn_topics(articles: DataFrame, n_topics: int = 12, n_iterations: int = 12
     ``top_themes`` labels a topic by its heaviest themes, and ``is_main`` marks each article's heaviest topic. An
     article without themes has even weights and no main topic.
     """
-    lists = spread(articles.select("gkg_record_id", distinct_values("theme_codes").alias("themes")), "gkg_record_id")
-    lists = materialize(lists.withColumn("n", F.size("themes")))
+    lists = articles.select("gkg_record_id", distinct_values("theme_codes").alias("themes"))
+    lists, n_uses = materialize_with(lists.withColumn("n", F.size("themes")), total("n"))
+    batches = Batches.of(lists, n_uses * n_topics)
     lot = f"pmod(xxhash64({seed:d}, gkg_record_id), {n_topics})"
     at_random = _per_topic(n_topics, f"double({lot} = {{0}})")
     topics = _Topics.counted(_uses(lists.withColumn("shares", at_random)), n_topics)
     for _ in range(n_iterations):
-        topics = _Topics.counted(topics.share_out(lists), n_topics)
+        topics = _Topics.counted(batches.shares_by_theme(topics.rate(batches.themes())), n_topics)
 
     themeless = lists.where(F.col("n") == 0).drop("themes")
-    shared = topics.share_out(lists).unionByName(themeless, allowMissingColumns=True)
+    shared = batches.shares_by_article(topics.rate(batches.themes())).unionByName(themeless, allowMissingColumns=True)
     mixes = shared.groupBy("gkg_record_id", "n").agg(vector_sum("shares", n_topics).alias("mix"))
     return mixes.select("*", F.posexplode_outer("mix").alias("topic", "count")).select(
         "gkg_record_id",
         "topic",
         F.get(text_array(topics.labels()), F.col("topic")).alias("top_themes"),
-        ((F.col("count") + _TOPIC_PRIOR) / (F.col("n") + n_topics * _TOPIC_PRIOR)).alias("weight"),
+        ((F.col("count") + TOPIC_PRIOR) / (F.col("n") + n_topics * TOPIC_PRIOR)).alias("weight"),
         ((F.col("n") > 0) & (F.col("topic") + 1 == F.array_position("mix", F.array_max("mix")))).alias("is_main"),
     )
 
@@ -70,29 +70,16 @@ class _Topics:
 
     @classmethod
     def counted(cls, uses: DataFrame, n_topics: int) -> "_Topics":
-        """Sum up the ``shares`` that the topics have in each use of a theme."""
-        themes = uses.groupBy("theme").agg(vector_sum("shares", n_topics).alias("counts"), F.count("*").alias("n_uses"))
+        """Sum up the ``shares`` that the topics have in the uses of each theme."""
+        themes = uses.groupBy("theme").agg(vector_sum("shares", n_topics).alias("counts"), F.count("*").alias("n_rows"))
         return cls(*materialize_sized(themes, vector_sum("counts", n_topics)))
 
-    def share_out(self, lists: DataFrame) -> DataFrame:
-        """Each use of a theme with the topics' ``shares``: how well each explains it, times how well its article."""
-        n_topics = len(self.totals)
-
-        def normalised(rows: DataFrame, name: str, term: str) -> DataFrame:
-            whole = " + ".join(f"{name}[{topic}]" for topic in range(n_topics))
-            summed = rows.withColumn(name, _per_topic(n_topics, term)).withColumn("whole", F.expr(whole))
-            return summed.withColumn(name, _per_topic(n_topics, f"{name}[{{0}}] / whole"))
-
+    def rate(self, rows: DataFrame) -> DataFrame:
+        """Add ``chances``: how likely each topic is to give the row's ``theme``."""
         smoothed_totals = F.lit([n + self.size.n_rows * _THEME_PRIOR for n in self.totals])
         chances = F.zip_with("counts", smoothed_totals, lambda n, n_all: (n + _THEME_PRIOR) / n_all).alias("chances")
-        lookup = self.themes.select("theme", "n_uses", chances)
-        logs = lookup.withColumn("logs", F.transform("chances", lambda chance: F.log(chance))).drop("chances")
-        look_up = partial(join_lookup, keys=["theme"], weight="n_uses", max_bytes=self.size.n_bytes)
-
-        fits = look_up(_uses(lists), logs).groupBy("gkg_record_id").agg(vector_sum("logs", n_topics).alias("logs"))
-        fits = normalised(fits.withColumn("best", F.array_max("logs")), "fits", "exp(logs[{0}] - best)")
-        rated = look_up(_uses(lists.join(fits.select("gkg_record_id", "fits"), "gkg_record_id")), lookup)
-        return normalised(rated, "shares", f"chances[{{0}}] * (n * fits[{{0}}] + {_TOPIC_PRIOR}D)")
+        lookup = self.themes.select("theme", "n_rows", chances)
+        return join_lookup(rows, lookup, ["theme"], weight="n_rows", max_bytes=self.size.n_bytes).drop("n_rows")
 
     def labels(self) -> list[str]:
         """Each topic's heaviest themes."""

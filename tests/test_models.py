@@ -15,6 +15,7 @@ from newsweir.plans.models.topics import learn_topics, theme_topics
 from newsweir.sources import schemas
 from tests import graphs
 from tests.building import article, articles_of, frame, read_rows, values_of
+from tests.shuffles import shuffled
 
 
 def labels_of(data_dir):
@@ -163,3 +164,30 @@ def test_two_subjects_become_two_topics_and_a_themeless_article_gets_none(spark)
     main = Counter((row[0].split("/")[0], *sorted(row.top_themes.split(";")[:2])) for row in found if row.is_main)
     assert main == {("mining", "ORE", "PIT"): 20, ("sport", "BALL", "GOAL"): 20}
     assert [row.weight for row in found if row.gkg_record_id == "bare"] == [0.5, 0.5]
+
+
+def test_a_step_of_the_topic_model_shuffles_far_less_than_a_topic_mix_per_article(spark, as_if_huge, tmp_path):
+    n_articles, n_bytes = 30_000, []
+    themes = F.array(*[F.concat(F.lit("THEME_"), F.pmod(F.hash("id", F.lit(at)), 30)) for at in range(4)])
+    articles = spark.range(n_articles).select(F.hex("id").alias("gkg_record_id"), themes.alias("theme_codes"))
+    for n_iterations in (0, 1):
+        with shuffled(spark, tmp_path / str(n_iterations)) as written:
+            assert learn_topics(articles, n_iterations=n_iterations).where("is_main").count() == n_articles
+        n_bytes.append(written["bytes"])
+    assert 0 < n_bytes[1] - n_bytes[0] < 32 * n_articles
+
+
+def test_topic_mixes_equal_those_of_plain_expectation_maximization(spark, as_if_huge):
+    has_theme = np.random.default_rng(0).random((60, 20)) < 0.2
+    lists = [[f"T{theme}" for theme in np.flatnonzero(own)] for own in has_theme]
+    articles = articles_of(spark, *[article(f"{n:02}", theme_codes=themes) for n, themes in enumerate(lists)])
+    lots = [row[1] for row in sorted(articles.selectExpr("gkg_record_id", "xxhash64(0, gkg_record_id)").collect())]
+    counts, n_themes = has_theme.T @ np.eye(3)[np.mod(lots, 3)], has_theme.sum(axis=1, keepdims=True)
+    for _ in range(3):
+        chances = (counts + 0.05) / (counts + 0.05).sum(axis=0)
+        fits = np.exp(has_theme @ np.log(chances))
+        shares = chances * (n_themes * fits / fits.sum(axis=1, keepdims=True) + 0.1)[:, None]
+        shares *= has_theme[..., None] / shares.sum(axis=2, keepdims=True)
+        counts = shares.sum(axis=0)
+    found = [row.weight for row in sorted(learn_topics(articles, n_topics=3, n_iterations=2).collect())]
+    assert found == pytest.approx(((shares.sum(axis=1) + 0.1) / (n_themes + 0.3)).ravel().tolist())
